@@ -1,0 +1,12 @@
+"""Counting edges per vertex. Counts combine before the shuffle, so hot vertices cost nothing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_ends(edges: DataFrame) -> DataFrame:
+    """The number of ``edges`` per ``relation``, ``side`` (``src`` or ``dst``) and ``vertex_id``."""
+    ends = edges.unpivot("relation", ["src", "dst"], "side", "vertex_id")
+    return ends.groupBy("relation", "side", "vertex_id").agg(F.count("*").alias("edges"))
