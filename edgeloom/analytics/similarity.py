@@ -32,8 +32,7 @@ def similar_interests(
 
     fewest_shared = math.ceil(2 * min_interests * needed / (1 + needed))
     spread = sets.repartition(tasks_for(sets.sparkSession, count * shuffles), "set_id")
-    met = group_mates(checkpoint(_signatures(spread, fewest_shared, shuffles)))
-    candidates = met.where(F.col("member") < F.col("partner")).distinct()
+    candidates = group_mates(checkpoint(_signatures(spread, fewest_shared, shuffles))).distinct()
     for side in ("member", "partner"):
         candidates = skew_join(candidates, sets.toDF(f"{side}_tags", side), side)
     shared = F.size(F.array_intersect("member_tags", "partner_tags")).cast("bigint")
@@ -45,7 +44,7 @@ def similar_interests(
         expanded = skew_join(alike, holders.toDF(side, "person_id"), side)
         alike = expanded.withColumn(side, F.col("person_id")).drop("person_id")
 
-    twins = group_mates(holders.toDF("group", "member")).where(F.col("member") < F.col("partner"))
+    twins = group_mates(holders.toDF("group", "member"))
     sizes = persons.select(F.col("person_id").alias("member"), F.size("tags").alias("shared"))
     identical = skew_join(twins, sizes, "member").withColumn("similarity", F.lit(1.0))
     return alike.unionByName(identical).select(

@@ -38,6 +38,7 @@ def audit_edge_files(lines: DataFrame) -> DataFrame:
         F.bool_or(is_first & is_data).alias("opens_with_data"),
     )
     findings = {
+        "relation": F.col("relation"),
         "header_state": F.when(F.col("opens_with_header"), "ok")
         .when(F.col("opens_with_data"), "missing")
         .otherwise("other"),
@@ -45,7 +46,7 @@ def audit_edge_files(lines: DataFrame) -> DataFrame:
         "malformed": F.col("data_lines") - F.col("edges"),
         "skipped": F.col("total_lines") - F.col("data_lines"),
     }
-    is_read = F.col("relation").isNotNull()
+    is_read = F.col("relation") != ""
     return files.withColumns({k: F.when(is_read, v) for k, v in findings.items()}).select(
         "file_name", "relation", "header_state", "total_lines", "edges", "malformed", "skipped"
     )

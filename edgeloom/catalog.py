@@ -32,12 +32,12 @@ class ShardSet:
         return f"{self.name}_[0-9]*.csv" if self.numbered else f"{self.name}*.csv"
 
     @property
-    def pattern(self) -> str:
-        """A regular expression that matches exactly the whole names of this set's files."""
-        return rf"{self.name}_[0-9]+_[0-9]+\.csv" if self.numbered else rf"{self.name}(?s:.*)\.csv"
+    def ending(self) -> str:
+        """A regular expression for all that follows ``name`` in the name of one of its files."""
+        return r"_[0-9]+_[0-9]+\.csv" if self.numbered else r"(?s:.*)\.csv"
 
     def matches(self, file_name: str) -> bool:
-        return re.fullmatch(self.pattern, file_name) is not None
+        return re.fullmatch(self.name + self.ending, file_name) is not None
 
 
 @dataclass(frozen=True)

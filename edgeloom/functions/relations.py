@@ -12,15 +12,10 @@ from edgeloom.functions.constants import translate_name
 
 
 def table_of_file(shard_sets: Sequence[ShardSet]) -> Column:
-    """The name of the shard set that ``file_name`` belongs to, or null. The longest name wins."""
-    branches = []
-    for shards in sorted(shard_sets, key=lambda shards: -len(shards.name)):
-        ending = rf"RLIKE r'\A{shards.pattern}\z'" if shards.numbered else "LIKE '%.csv'"
-        branches.append(
-            f"WHEN startswith(file_name, '{shards.name}') AND file_name {ending} "
-            f"THEN '{shards.name}'"
-        )
-    return F.expr(f"CASE {' '.join(branches)} END")
+    """The name of the shard set that ``file_name`` belongs to, or "". The longest name wins."""
+    longest_first = sorted(shard_sets, key=lambda shards: -len(shards.name))
+    names = "|".join(rf"{shards.name}(?={shards.ending}\z)" for shards in longest_first)
+    return F.regexp_extract("file_name", rf"\A(?:{names})", 0)
 
 
 def relation_width(relations: Sequence[Relation] = RELATIONS) -> Column:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+import os
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph.propagation import Graph, is_own
+from edgeloom.graph.propagation import Graph
 from edgeloom.graph.views import friend_arcs, friendships
 from edgeloom.operators.edges import symmetrize_edges
 from edgeloom.operators.joins import skew_join
+from edgeloom.operators.projection import compute_once
 from edgeloom.runtime.scratch import checkpoint
 
 
@@ -48,22 +52,35 @@ def core_numbers(knows_edges: DataFrame) -> DataFrame:
     """Each person's ``friends`` and ``core_number``, the largest k whose k-core holds them.
 
     Everybody starts at their number of friends and falls to the largest k such that k friends
-    stand at k or more, until nobody moves (Montresor et al., 2013). Friends are tallied by value,
-    so a hub sees one row for each distinct value rather than one for each friend.
+    stand at k or more, until nobody moves (Montresor et al., 2013). Each person keeps that count
+    for every k up to their own, so only those who fall send anything, and the long tail of small
+    corrections shuffles next to nothing.
     """
-    own_value = F.max(F.when(is_own(), F.col("core"))).alias("own")
-    from_the_top = Window.partitionBy("id").orderBy(F.desc("core"))
-    backing = F.sum(F.col("votes") - F.col("own").isNotNull().cast("int")).over(
-        from_the_top.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    core = F.max(F.least("core", "backing"))
-    measures = [core.alias("core"), (core != F.max("own")).alias("changed")]
+    core, was, backing = F.col("core"), F.col("was"), F.col("backing")
+    shift = F.stack(F.lit(2), was, F.lit(-1), core, F.lit(1)).alias("level", "friends")
+
+    def recount(count: Column, index: Column) -> Column:
+        reaching = F.filter("shifts", lambda entry: entry.level > index)
+        return F.aggregate(reaching, count, lambda total, entry: total + entry.friends)
+
+    still_held = F.filter(F.transform(backing, recount), lambda count, index: count > index)
+    new_backing = F.when(F.isnull("shifts"), backing).otherwise(still_held).alias("backing")
+    outcome = {"was": core, "core": F.size(backing), "changed": F.size(backing) < core}
 
-    with Graph(friend_arcs(knows_edges), with_loops=True) as graph:
+    with Graph(friend_arcs(knows_edges)) as graph:
 
         def step(state: DataFrame) -> DataFrame:
-            tally = graph.tally(graph.send(state.select("id", "core")), "core", own_value)
-            return tally.withColumn("backing", backing).groupBy("id").agg(*measures)
+            falls = graph.send(state.where("changed").select("id", shift))
+            levels = graph.tally(falls, "level", F.sum("friends").alias("friends"))
+            shifts = levels.groupBy("id").agg(F.collect_list(F.struct("level", "friends")))
+            told = state.join(shifts.toDF("id", "shifts").hint("shuffle_hash"), "id", "left")
+            return compute_once(told, {"backing": new_backing}).drop("shifts").withColumns(outcome)
 
-        cores = graph.converge(graph.degrees.toDF("id", "core"), step)
+        # No core is deeper than the square root of the arcs. At first all are taken to be there.
+        ceiling = F.lit(math.isqrt(graph.arc_count))
+        start = F.least("degree", ceiling).cast("int")
+        state = graph.degrees.select(
+            "id", F.array_repeat("degree", start), ceiling, start, start < ceiling
+        ).toDF("id", "backing", "was", "core", "changed")
+        cores = graph.converge(state, step, steps_per_checkpoint=int(os.environ.get("U","1"))).select("id", core.cast("bigint"))
     return graph.degrees.join(cores, "id").toDF("person_id", "friends", "core_number")

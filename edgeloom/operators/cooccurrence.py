@@ -15,14 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.edges import symmetrize_edges
 from edgeloom.operators.joins import skew_join
 from edgeloom.operators.numbering import number_rows
 from edgeloom.operators.pairs import group_mates, leading_seats
 from edgeloom.operators.ranking import top_k
-from edgeloom.runtime.scratch import checkpoint, checkpoint_counted, checkpoint_measured
+from edgeloom.runtime.scratch import checkpoint_counted, checkpoint_measured
 
 HUB_SIZE = 500
 MAX_HUBS = 4096
+_PAIR = ("member", "partner")
 
 
 def top_partners(
@@ -35,15 +37,17 @@ def top_partners(
     """``member``, ``rank_no``, ``partner`` and ``shared`` for each member's ``k`` best partners.
 
     ``memberships`` are distinct ``group``, ``member`` rows and ``excluded`` the ``member``,
-    ``partner`` pairs that may not be returned. Both are read several times and should be
-    checkpoints. Groups above ``hub_size`` are hubs; beyond the ``max_hubs`` largest they are
-    counted like ordinary ones, which is slower and as exact.
+    ``partner`` pairs, listed both ways, that may not be returned. Both are read several times and
+    should be checkpoints.
+
+    Groups above ``hub_size`` are hubs; beyond the ``max_hubs`` largest they are counted like
+    ordinary ones, which is slower and as exact.
     """
     hubs, hub_count = _largest_groups(memberships, hub_size, max_hubs)
     ordinary = memberships.join(hubs, "group", "left_anti") if hub_count else memberships
     meetings = group_mates(ordinary).withColumn("shared", F.lit(1))
     if excluded is None:
-        excluded = meetings.select("member", "partner").limit(0)
+        excluded = meetings.select(*_PAIR).limit(0)
     if hub_count:
         in_hubs = memberships.join(hubs, "group").groupBy("member")
         hub_lists, seat_count = checkpoint_measured(
@@ -52,13 +56,14 @@ def top_partners(
         offers = _offers_through_hubs(hub_lists, seat_count, excluded, k)
         meetings = meetings.unionByName(offers.withColumn("shared", F.lit(0)))
 
-    barred = excluded.withColumn("barred", F.lit(True))
-    pairs = meetings.unionByName(barred, allowMissingColumns=True).groupBy("member", "partner")
+    barred = excluded.where(F.col("member") < F.col("partner")).withColumn("barred", F.lit(True))
+    pairs = meetings.unionByName(barred, allowMissingColumns=True).groupBy(*_PAIR)
     counts = pairs.agg(F.sum("shared").alias("shared"), F.max("barred").alias("barred"))
     candidates = counts.where(F.col("barred").isNull()).drop("barred")
     if hub_count:
         candidates = _add_shared_hubs(candidates, hub_lists)
-    best = top_k(candidates, ["member"], [F.desc("shared"), "partner"], k)
+    both_ways = symmetrize_edges(candidates, *_PAIR)
+    best = top_k(both_ways, ["member"], [F.desc("shared"), "partner"], k)
     return best.select("member", "rank_no", "partner", "shared")
 
 
@@ -84,12 +89,12 @@ def _offers_through_hubs(
     unavailable = excluded.groupBy("member").agg(F.count("*").alias("unavailable"))
     wanted = (F.coalesce("unavailable", F.lit(0)) + k + 1).alias("wanted")
     requests = seats.join(unavailable, "member", "left").select("member", "hub_no", wanted)
-    offers = leading_seats(requests, numbered, ["hub_no"])
-    return offers.where(F.col("member") != F.col("partner")).select("member", "partner")
+    offers = leading_seats(requests, numbered, ["hub_no"]).where("member != partner")
+    return offers.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR)
 
 
 def _add_shared_hubs(candidates: DataFrame, hub_lists: DataFrame) -> DataFrame:
-    for side in ("member", "partner"):
+    for side in _PAIR:
         candidates = skew_join(candidates, hub_lists.toDF(side, f"{side}_hubs"), side, "left")
     in_hubs = F.coalesce(F.array_size(F.array_intersect("member_hubs", "partner_hubs")), F.lit(0))
     return candidates.select("member", "partner", (F.col("shared") + in_hubs).alias("shared"))

@@ -96,9 +96,9 @@ def number_runs(
 
     blocks = local.where(F.coalesce("_changes", F.lit(True))).groupBy(*block_id)
     summaries = blocks.agg(
-        F.max("run_no").alias("runs"),
-        F.min_by(key, "run_no").alias("first_key"),
-        F.max_by(key, "run_no").alias("last_key"),
+        F.count("*").alias("runs"),
+        F.min_by(key, position).alias("first_key"),
+        F.max_by(key, position).alias("last_key"),
     )
     in_group = Window.partitionBy(*group).orderBy(*block)
     goes_on = F.lag("last_key").over(in_group).eqNullSafe(F.col("first_key"))

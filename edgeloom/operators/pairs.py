@@ -15,7 +15,7 @@ TILE_SIZE = 500
 
 
 def group_mates(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """``member`` and ``partner``, both ways, once for each ``group`` that two members share.
+    """``member`` and a greater ``partner``, once for each ``group`` that the two share.
 
     Callers see to it that groups are small, or that their pairs are the result itself. A group
     that is larger anyway is cut into tiles of ``tile_size`` members a side, spread over all tasks.
@@ -33,7 +33,7 @@ def group_mates(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
         "group", each_tile.alias("row"), own_tile.alias("column"), F.col("member").alias("partner")
     )
     met = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell).hint("merge"), cell)
-    return met.where(F.col("member") != F.col("partner")).select("member", "partner")
+    return met.where(F.col("member") < F.col("partner")).select("member", "partner")
 
 
 def leading_seats(requests: DataFrame, seats: DataFrame, on: Sequence[str] = ()) -> DataFrame:

@@ -108,6 +108,7 @@ def publish_relation(
     on_file: Callable[[Location], None] = lambda file: None,
 ) -> None:
     """Move staged files into the folder named after their relation, and mark it complete."""
+    folder.make_folder()
     for file_no, file in enumerate(files):
         on_file(file.move_to(folder / kind.file_name(folder.name, file_no)))
     folder.mark_complete()
@@ -117,7 +118,7 @@ def _publish_rejects(staged: Location, quarantine: Location, relation: str) -> N
     partition = f"relation={relation}"
     (quarantine / partition).set_aside()
     if (staged / partition).exists():
-        (staged / partition).move_to(quarantine / partition)
+        (staged / partition).move_to(quarantine.make_folder() / partition)
 
 
 def _batches(relations: Sequence[Relation], sizes: Mapping[str, int]) -> Iterator[list[Relation]]:
@@ -141,7 +142,8 @@ def write_columnar_index(
     with out.staging() as staging:
         staged = stage_ordered_parquet(edges, staging / "sorted", key, layout)
         for relation, files in staged.items():
+            folder = (out / quote(relation, safe="")).make_folder()
             for file_no, file in enumerate(files):
-                file.move_to(out / quote(relation, safe="") / f"part-{file_no:05d}.parquet")
+                file.move_to(folder / f"part-{file_no:05d}.parquet")
     out.mark_complete()
     return out

@@ -11,6 +11,7 @@ from edgeloom.catalog import PERSON_PROPERTIES, ListProperty, vertex_shards
 from edgeloom.errors import OutputExistsError
 from edgeloom.operators.properties import append_lists
 from edgeloom.runtime.files import COMPLETE_MARKER, Location, PathLike
+from edgeloom.runtime.session import run_together
 from edgeloom.sinks.quarantine import QUARANTINE_FOLDER, accepted, quarantine_in, rejected, screen
 from edgeloom.sinks.shards import write_vertex_shards
 from edgeloom.sources.properties import parse_properties
@@ -40,23 +41,26 @@ def merge_vertex_properties(
     source, out = Location(spark, source), Location(spark, out)
     if out.same_as(source):
         raise ValueError("the output folder must not be the source folder")
-    shards = vertex_shards(label)
-    shard_sets = [shards, *(p.shards for p in properties)]
-    require_shards(source, shard_sets)
+    shards, property_shards = vertex_shards(label), [p.shards for p in properties]
+    require_shards(source, [shards, *property_shards])
     earlier = [name for name in out.names() if shards.matches(name) or name == QUARANTINE_FOLDER]
     if earlier and not overwrite:
         raise OutputExistsError(f"{out} already has {earlier[0]}")
 
-    lines = read_numbered_lines(spark, source, shard_sets)
-    is_header = F.col("line_no") == 1
-    unreadable = ~is_header & ~F.is_valid_utf8("line")
+    lines, value_lines = run_together(
+        spark,
+        lambda: read_numbered_lines(spark, source, [shards]),
+        lambda: read_numbered_lines(spark, source, property_shards),
+    )
+    unreadable = (F.col("line_no") > 1) & ~F.is_valid_utf8("line")
     vertices = vertex_lines(lines, [label]).withColumn("reason", F.when(unreadable, "invalid_utf8"))
-    values = parse_properties(lines, properties)
+    values = parse_properties(value_lines, properties)
     names = [p.name for p in properties]
 
     with out.staging() as staging:
         screen(rejected(vertices).unionByName(rejected(values)), quarantine_in(staging, strict))
-        write_vertex_shards(append_lists(accepted(vertices), accepted(values), names), staging, names)
+        merged = append_lists(accepted(vertices), accepted(values), names)
+        write_vertex_shards(merged, staging, names)
         for name in [COMPLETE_MARKER, *earlier]:
             (out / name).set_aside()
         for name in staging.names():

@@ -114,7 +114,7 @@ def index_late_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     on_time, late = _unpack(spark, sf_dir, DATED_RELATIONS), scratch_folder(spark, "late-shards")
     for name in on_time.names():
         if "_late_" in name:
-            (on_time / name).move_to(late / name)
+            (on_time / name).move_to(late.make_folder() / name)
     root = scratch_folder(spark, "incremental-index")
     growing = IncrementalIndex(spark, root, IndexKind.REVERSE, DATED_RELATIONS)
     growing.update(on_time)

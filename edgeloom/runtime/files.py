@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -20,7 +21,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: PathLike) -> None:
         self.spark = spark
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._uri: str = self._fs.makeQualified(given).toString()
@@ -37,7 +38,7 @@ class Location:
         return other
 
     @property
-    def _path(self):
+    def _path(self) -> JavaObject:
         return self._path_class(self._uri)
 
     @property
@@ -46,7 +47,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return self._at(self._path.getParent().toString())
+        return self._at(self._uri.rpartition("/")[0])
 
     @property
     def for_reading(self) -> str:
@@ -63,21 +64,25 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def _listing(self):
-        return self._fs.listStatus(self._path) if self.exists() else []
+    def find(self, pattern: str) -> list[Location]:
+        """All below this folder that matches a glob, sorted. It takes one call however many."""
+        jvm = self.spark._jvm
+        found = self._fs.globStatus(self._path_class(f"{self.for_reading}/{pattern}"))
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return [self._at(uri) for uri in sorted(joined.split("\0")) if uri]
 
     def names(self) -> list[str]:
         """The sorted names of all files and folders directly inside; none if it is absent."""
-        return sorted(entry.getPath().getName() for entry in self._listing())
+        return [entry.name for entry in self.find("*")]
 
     def file_sizes(self) -> dict[str, int]:
         """The size in bytes of each file directly inside, by name."""
-        files = (entry for entry in self._listing() if entry.isFile())
-        return {entry.getPath().getName(): entry.getLen() for entry in files}
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return {e.getPath().getName(): e.getLen() for e in entries if e.isFile()}
 
     def make_folder(self) -> Location:
-        if not self.exists():
-            self._fs.mkdirs(self._path)
+        self._fs.mkdirs(self._path)
         return self
 
     def write_text(self, text: str = "") -> None:
@@ -96,18 +101,18 @@ class Location:
             stream.close()
 
     def move_to(self, target: Location) -> Location:
-        """Rename without ever replacing what is at ``target``."""
-        if target.exists():
+        """Rename into an existing folder, without ever replacing what is at ``target``."""
+        path = target._path
+        if self._fs.exists(path):
             raise FileExistsError(str(target))
-        target.parent.make_folder()
-        if not self._fs.rename(self._path, target._path):
+        if not self._fs.rename(self._path, path):
             raise OSError(f"could not move {self} to {target}")
         return target
 
     def set_aside(self) -> None:
         """Free this name by moving what is there to ``_superseded``, where it is kept."""
         if self.exists():
-            self.move_to(self.parent / SUPERSEDED_FOLDER / unique_name(self.name))
+            self.move_to((self.parent / SUPERSEDED_FOLDER).make_folder() / unique_name(self.name))
 
     def can_concatenate(self) -> bool:
         """Whether the file system joins files without copying their bytes, as HDFS does."""

@@ -41,10 +41,9 @@ def write_line_files(lines: DataFrame, out: PathLike) -> None:
         written = staging / "pieces"
         piece_writer(ordered).partitionBy("piece").text(str(written))
         files: dict[str, dict[int, Location]] = defaultdict(dict)
-        for folder in written.names():
-            if folder.startswith("piece="):
-                number, _, file_name = unquote(folder.removeprefix("piece=")).partition("-")
-                (files[file_name][int(number)],) = task_files(written / folder).values()
+        for file in written.find("piece=*/part-*"):
+            number, _, file_name = unquote(file.parent.name.removeprefix("piece=")).partition("-")
+            files[file_name][int(number)] = file
         in_order = [[found[number] for number in sorted(found)] for found in files.values()]
         for file_name, file in zip(files, join_pieces(in_order, "text"), strict=True):
             file.move_to(out / file_name)
@@ -110,6 +109,7 @@ def _write_under_headers(lines: DataFrame, header: Column, folder: Location) ->
 
 
 def _publish_shards(files: Sequence[Location], folder: Location, table: str, header: str) -> None:
+    folder.make_folder()
     for shard_no, file in enumerate(files):
         file.move_to(folder / f"{table}_{shard_no}_0.csv")
     if not files:

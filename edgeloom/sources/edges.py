@@ -16,12 +16,13 @@ from edgeloom.catalog import (
     resolve_relations,
 )
 from edgeloom.functions.fields import count_fields, null_if_empty, split_fields
-from edgeloom.functions.relations import relation_width, table_of_file
+from edgeloom.functions.relations import relation_width
 from edgeloom.functions.values import parse_id, parse_time, parse_year
 from edgeloom.operators.edges import drop_header_rows
+from edgeloom.operators.projection import compute_once
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.sinks.quarantine import OnMalformed, accepted, screen
-from edgeloom.sources.text import read_lines, require_shards
+from edgeloom.sources.text import lines_of, read_lines, require_shards
 
 TYPED_EDGE_COLUMNS = ("relation", "src", "dst", "created_at", "edge_year")
 
@@ -29,8 +30,7 @@ TYPED_EDGE_COLUMNS = ("relation", "src", "dst", "created_at", "edge_year")
 def edge_lines(lines: DataFrame, relations: Relations = RELATIONS) -> DataFrame:
     """The lines of the relations' shards that start with a digit, with their ``relation``."""
     shard_sets = [relation.shards for relation in resolve_relations(relations)]
-    tagged = drop_header_rows(lines).withColumn("relation", table_of_file(shard_sets))
-    return tagged.where(F.col("relation").isNotNull())
+    return lines_of(drop_header_rows(lines), shard_sets, "relation")
 
 
 def parse_edges(lines: DataFrame, relations: Relations = RELATIONS) -> DataFrame:
@@ -65,13 +65,14 @@ def parse_typed_edges(lines: DataFrame, relations: Relations = RELATIONS) -> Dat
     """Add numeric ``src`` and ``dst``, ``created_at``, ``edge_year`` and a ``reason`` if unfit."""
     relations = resolve_relations(relations)
     prop = F.col("prop")
-    typed = parse_edges(lines, relations).withColumns(
+    typed = compute_once(
+        parse_edges(lines, relations),
         {
             "src": parse_id(F.col("src")),
             "dst": parse_id(F.col("dst")),
             "created_at": F.when(_has_property(relations, TIME_PROPERTIES), parse_time(prop)),
             "edge_year": F.when(_has_property(relations, YEAR_PROPERTIES), parse_year(prop)),
-        }
+        },
     )
     unread = (prop != "") & F.col("created_at").isNull() & F.col("edge_year").isNull()
     reason = F.when(F.col("src").isNull() | F.col("dst").isNull(), "bad_id").when(

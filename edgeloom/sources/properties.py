@@ -10,23 +10,22 @@ from pyspark.sql import functions as F
 from edgeloom.catalog import PERSON_PROPERTIES, ListProperty
 from edgeloom.functions.constants import translate_name
 from edgeloom.functions.fields import drop_trailing_empty_fields, has_two_fields, split_fields
-from edgeloom.functions.relations import table_of_file
 from edgeloom.operators.numbering import number_rows
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
 from edgeloom.sinks.quarantine import OnMalformed, screen
-from edgeloom.sources.text import read_numbered_lines, require_shards
+from edgeloom.sources.text import lines_of, read_numbered_lines, require_shards
 
 
 def property_lines(
     lines: DataFrame, properties: Sequence[ListProperty] = PERSON_PROPERTIES
 ) -> DataFrame:
     """All lines of the properties' shards, with ``property``, ``vertex_id`` and ``val``."""
-    table = table_of_file([p.shards for p in properties])
+    names = {p.table: p.name for p in properties}
     fields = split_fields(F.col("line"), limit=3)
-    return lines.where(table.isNotNull()).withColumns(
+    return lines_of(lines, [p.shards for p in properties], "property").withColumns(
         {
-            "property": translate_name(table, {p.table: p.name for p in properties}, "string"),
+            "property": translate_name(F.col("property"), names, "string"),
             "vertex_id": F.get(fields, 0),
             "val": F.get(fields, 1),
         }

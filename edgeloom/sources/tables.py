@@ -86,7 +86,7 @@ def unpack_delivery(
     """
     out = scratch_folder(spark, "delivery")
     lines = reduce(DataFrame.unionByName, load_tables(spark, data_dir, *names))
-    write_line_files(lines.where(table_of_file(only).isNotNull()) if only else lines, out)
+    write_line_files(lines.where(table_of_file(only) != "") if only else lines, out)
     restored = out.names()
     for shards in only or [shards for name in names for shards in ARCHIVED_SHARDS[name]]:
         if not any(map(shards.matches, restored)):

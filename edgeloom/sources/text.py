@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from edgeloom.catalog import ShardSet
 from edgeloom.errors import MissingInputError
+from edgeloom.functions.relations import table_of_file
 from edgeloom.operators.joins import lookup
+from edgeloom.operators.projection import compute_once
 from edgeloom.runtime.files import Location, PathLike
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
@@ -109,6 +111,11 @@ def pin_file_splits(spark: SparkSession) -> None:
         spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
 
 
+def lines_of(lines: DataFrame, shard_sets: Sequence[ShardSet], column: str) -> DataFrame:
+    """The lines in the files of ``shard_sets``, with the name of their set in ``column``."""
+    return compute_once(lines, {column: table_of_file(shard_sets)}).where(F.col(column) != "")
+
+
 def with_headers(lines: DataFrame) -> DataFrame:
     """Numbered lines with their file's first line as ``header``."""
     if "header" in lines.columns:

@@ -4,25 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import PERSON_COLUMNS, VERTEX_LABELS, vertex_shards
 from edgeloom.functions.fields import count_fields, first_field, null_if_empty, split_fields
-from edgeloom.functions.relations import table_of_file
 from edgeloom.functions.values import parse_date, parse_id, parse_time
+from edgeloom.operators.projection import compute_once
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.sinks.quarantine import OnMalformed, screen
-from edgeloom.sources.text import read_numbered_lines, require_shards, with_headers
-
-_PERSON_PARSERS = {"birthday": parse_date, "created_at": parse_time}
+from edgeloom.sources.text import lines_of, read_numbered_lines, require_shards, with_headers
 
 
 def vertex_lines(lines: DataFrame, labels: Sequence[str] = VERTEX_LABELS) -> DataFrame:
     """All lines of the labels' shards, headers too, with ``vertex_label`` and ``vertex_id``."""
-    label = table_of_file([vertex_shards(label) for label in labels])
-    tagged = lines.withColumns({"vertex_label": label, "vertex_id": first_field(F.col("line"))})
-    return tagged.where(F.col("vertex_label").isNotNull())
+    labelled = lines_of(lines, [vertex_shards(label) for label in labels], "vertex_label")
+    return labelled.withColumn("vertex_id", first_field(F.col("line")))
 
 
 def parse_vertices(lines: DataFrame, labels: Sequence[str] = VERTEX_LABELS) -> DataFrame:
@@ -36,19 +33,21 @@ def parse_persons(lines: DataFrame) -> DataFrame:
     A missing, empty or invalid value is null. A line gets a ``reason`` if it is not as wide as
     its header or does not start with a number.
     """
-    persons = with_headers(lines).transform(parse_vertices, ["person"])
     line, header = F.col("line"), F.col("header")
-
-    def value(column: str) -> Column:
-        position = F.array_position(split_fields(header), PERSON_COLUMNS[column]).cast("int")
-        return _PERSON_PARSERS.get(column, null_if_empty)(F.get(split_fields(line), position - 1))
-
-    person_id = parse_id(F.col("vertex_id"))
-    reason = F.when(count_fields(line) != count_fields(header), "wrong_width").when(
-        person_id.isNull(), "bad_id"
+    fields, labels = split_fields(line), split_fields(header)
+    texts = {
+        column: null_if_empty(F.get(fields, F.array_position(labels, label).cast("int") - 1))
+        for column, label in PERSON_COLUMNS.items()
+    }
+    texts["person_id"] = parse_id(F.col("vertex_id"))
+    wrong_width = count_fields(line) != count_fields(header)
+    return compute_once(parse_vertices(with_headers(lines), ["person"]), texts).withColumns(
+        {
+            "birthday": parse_date(F.col("birthday")),
+            "created_at": parse_time(F.col("created_at")),
+            "reason": F.when(wrong_width, "wrong_width").when(F.isnull("person_id"), "bad_id"),
+        }
     )
-    values = {column: value(column) for column in PERSON_COLUMNS if column != "person_id"}
-    return persons.withColumns({"person_id": person_id, **values, "reason": reason})
 
 
 def _read(spark: SparkSession, source: PathLike, labels: Sequence[str]) -> DataFrame:
