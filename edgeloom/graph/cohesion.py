@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,5 +81,5 @@ def core_numbers(knows_edges: DataFrame) -> DataFrame:
         state = graph.degrees.select(
             "id", F.array_repeat("degree", start), ceiling, start, start < ceiling
         ).toDF("id", "backing", "was", "core", "changed")
-        cores = graph.converge(state, step, steps_per_checkpoint=int(os.environ.get("U","1"))).select("id", core.cast("bigint"))
+        cores = graph.converge(state, step, steps_per_checkpoint=1).select("id", core.cast("bigint"))
     return graph.degrees.join(cores, "id").toDF("person_id", "friends", "core_number")

@@ -65,12 +65,9 @@ class Location:
         return self._fs.exists(self._path)
 
     def find(self, pattern: str) -> list[Location]:
-        """All below this folder that matches a glob, sorted. It takes one call however many."""
-        jvm = self.spark._jvm
-        found = self._fs.globStatus(self._path_class(f"{self.for_reading}/{pattern}"))
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
-        return [self._at(uri) for uri in sorted(joined.split("\0")) if uri]
+        """All below this folder that matches a glob, sorted."""
+        found = self._fs.globStatus(self._path_class(f"{self.for_reading}/{pattern}")) or []
+        return [self._at(uri) for uri in sorted(entry.getPath().toString() for entry in found)]
 
     def names(self) -> list[str]:
         """The sorted names of all files and folders directly inside; none if it is absent."""
