@@ -1,5 +1,9 @@
 """Prepare, audit and analyse large social-network graphs with PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from edgeloom.catalog import ListProperty, Relation
 from edgeloom.operators.index_lines import IndexKind
 from edgeloom.plans.incremental_index import IncrementalIndex
@@ -27,3 +31,6 @@ __all__ = [
     "scan_properties",
     "scan_vertices",
 ]
+
+# The few functions that run inside tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

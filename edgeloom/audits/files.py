@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import LIST_SEPARATOR, RELATIONS
@@ -15,7 +15,8 @@ from edgeloom.functions.fields import (
 )
 from edgeloom.functions.relations import relation_header, relation_width, table_of_file
 from edgeloom.operators.joins import skew_join
-from edgeloom.operators.numbering import block_of, number_runs
+from edgeloom.runtime.scratch import checkpoint
+from edgeloom.runtime.session import rows_per_group
 from edgeloom.sources.edges import edge_lines
 from edgeloom.sources.properties import property_lines
 from edgeloom.sources.vertices import parse_vertices
@@ -27,15 +28,23 @@ def audit_edge_files(lines: DataFrame) -> DataFrame:
     ``header_state`` is ``ok``, ``missing`` or ``other``. A file that belongs to no relation,
     and that no job would read, has only its ``total_lines``.
     """
-    line, is_first = F.col("line"), F.col("line_no") == 1
-    is_data = starts_with_digit(line)
-    tagged = lines.withColumn("relation", table_of_file([r.shards for r in RELATIONS]))
+    line, is_data, opening = F.col("line"), F.col("fields").isNotNull(), F.col("opening")
+    shapes = lines.groupBy(
+        "file_name",
+        F.when(starts_with_digit(line), count_fields(line)).alias("fields"),
+        F.when(F.col("line_no") == 1, line).alias("opening"),
+    ).count()
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    tagged = shapes.withColumn("relation", table_of_file([r.shards for r in RELATIONS]))
     files = tagged.groupBy("file_name", "relation").agg(
-        F.count("*").alias("total_lines"),
-        F.count_if(is_data).alias("data_lines"),
-        F.count_if(is_data & (count_fields(line) == relation_width())).alias("edges"),
-        F.bool_or(is_first & (line == relation_header())).alias("opens_with_header"),
-        F.bool_or(is_first & is_data).alias("opens_with_data"),
+        F.sum("count").alias("total_lines"),
+        lines_where(is_data).alias("data_lines"),
+        lines_where(F.col("fields") == relation_width()).alias("edges"),
+        F.bool_or(opening == relation_header()).alias("opens_with_header"),
+        F.bool_or(starts_with_digit(opening)).alias("opens_with_data"),
     )
     findings = {
         "relation": F.col("relation"),
@@ -55,27 +64,43 @@ def audit_edge_files(lines: DataFrame) -> DataFrame:
 def audit_source_order(lines: DataFrame) -> DataFrame:
     """Per relation, whether each source's edges are contiguous as delivered.
 
-    ``split_sources`` have more than one run, and a relation with any ``needs_index``.
+    ``split_sources`` have more than one run, and a relation with any ``needs_index``. Runs are
+    counted in blocks of bounded size, less one wherever a block ends as the next one starts.
     """
-    edges = edge_lines(lines).where(has_two_fields(F.col("line")))
-    sources = edges.select(
-        "relation",
-        "file_name",
-        "line_no",
-        block_of(edges, "line_no").alias("block"),
-        first_field(F.col("line")).alias("src"),
+    block_id, src = ["relation", "file_name", "block"], F.col("src")
+    edges = edge_lines(lines.where(has_two_fields(F.col("line")))).withColumns(
+        {
+            "block": F.floor(F.col("line_no") / rows_per_group(lines.sparkSession)),
+            "src": first_field(F.col("line")),
+        }
+    )
+    in_block = Window.partitionBy(*block_id).orderBy("line_no")
+    neighbours = {"above": F.lag(src).over(in_block), "below": F.lead(src).over(in_block)}
+    stretches = checkpoint(
+        edges.withColumns(neighbours)
+        .groupBy(*block_id, "src")
+        .agg(
+            F.count("*").alias("edges"),
+            F.count_if(~src.eqNullSafe(F.col("above"))).alias("runs"),
+            F.bool_or(F.isnull("above")).alias("opens"),
+            F.bool_or(F.isnull("below")).alias("closes"),
+        )
     )
-    numbered = number_runs(sources, ["relation"], ["file_name", "block"], "line_no", "src")
-    per_source = numbered.groupBy("relation", "src").agg(
-        F.count("*").alias("edges"),
-        F.min("run_no").alias("first_run"),
-        F.max("run_no").alias("last_run"),
+
+    blocks = stretches.where("opens OR closes").groupBy(*block_id)
+    borders = blocks.agg(F.max_by(src, "opens").alias("src"), F.max_by(src, "closes").alias("last"))
+    previous = F.lag("last").over(Window.partitionBy("relation").orderBy("file_name", "block"))
+    counted_twice = borders.withColumn("runs", F.when(previous == src, -1))
+    per_source = (
+        stretches.unionByName(counted_twice, allowMissingColumns=True)
+        .groupBy("relation", "src")
+        .agg(F.sum("edges").alias("edges"), F.sum("runs").alias("runs"))
     )
     report = per_source.groupBy("relation").agg(
         F.sum("edges").alias("edges"),
         F.count("*").alias("sources"),
-        F.max("last_run").alias("runs"),
-        F.count_if(F.col("first_run") < F.col("last_run")).alias("split_sources"),
+        F.sum("runs").alias("runs"),
+        F.count_if(F.col("runs") > 1).alias("split_sources"),
     )
     return report.withColumn("needs_index", F.col("split_sources") > 0)
 

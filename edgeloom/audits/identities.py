@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.catalog import KNOWS, VERTEX_LABELS
+from edgeloom.catalog import FIELD_SEPARATOR, KNOWS, VERTEX_LABELS
+from edgeloom.functions.constants import translate_name
 from edgeloom.functions.relations import end_label
 from edgeloom.functions.values import is_digits
-from edgeloom.operators.degrees import count_ends
 from edgeloom.operators.edges import orient_edges
 from edgeloom.operators.joins import lookup
+from edgeloom.operators.skew import mark_repeats
 from edgeloom.sources.edges import well_formed_edges
 from edgeloom.sources.vertices import parse_vertices
 
 
 def _labelled_ends(edges: DataFrame) -> DataFrame:
-    label = F.when(F.col("side") == "src", end_label("src")).otherwise(end_label("dst"))
-    return count_ends(edges).withColumn("vertex_label", label)
+    """``relation``, ``side``, ``vertex_label`` and ``vertex_id`` of both ends of every edge."""
+    ends = [value for side in ("src", "dst") for value in (F.lit(side), end_label(side), side)]
+    return edges.select("relation", F.stack(F.lit(2), *ends).alias("side", "vertex_label", "vertex_id"))
 
 
 def unknown_ends(edges: DataFrame, vertex_lines: DataFrame) -> DataFrame:
     """``dangling_edges`` for edges that are already parsed."""
-    known = parse_vertices(vertex_lines).where(F.col("vertex_id") != "")
-    ends = _labelled_ends(edges).withColumn("vertex_label", F.lower("vertex_label"))
-    checked = ends.where(F.col("vertex_label").isin(*VERTEX_LABELS))
-    vertex = ["vertex_label", "vertex_id"]
-    unknown = checked.join(known.select(*vertex).distinct(), vertex, "left_anti")
+    in_headers = {label: label.capitalize() for label in VERTEX_LABELS}
+    label = translate_name(F.col("vertex_label"), in_headers, "string").alias("vertex_label")
+    known = parse_vertices(vertex_lines).where(F.col("vertex_id") != "").select(label, "vertex_id")
+    ends = _labelled_ends(edges).where(F.col("vertex_label").isin(*in_headers.values()))
+    counted = ends.groupBy(*ends.columns).agg(F.count("*").alias("edges"))
+    unknown = counted.join(known.distinct(), known.columns, "left_anti")
     return unknown.select("relation", "side", "vertex_id", "edges")
 
 
@@ -45,36 +48,47 @@ def duplicate_edges(edge_lines: DataFrame) -> DataFrame:
     """
     pair = ["relation", "src", "dst"]
     edges = orient_edges(well_formed_edges(edge_lines), F.col("relation") == KNOWS)
-    counted = edges.groupBy(*pair).agg(F.count("*").alias("copies"))
-    # Distinct counts multiply their input, so they are taken for the few repeated pairs only.
-    repeats = lookup(edges, counted.where(F.col("copies") > 1), pair, "inner")
-    return repeats.groupBy(*pair, "copies").agg(
+    pairs = mark_repeats(edges, pair).where("may_repeat").groupBy(*pair)
+    report = pairs.agg(
+        F.count("*").alias("copies"),
         F.count_distinct("file_name").alias("files"),
         F.count_distinct(F.coalesce("prop", F.lit(""))).alias("variants"),
     )
+    return report.where(F.col("copies") > 1)
 
 
 def duplicate_vertices(vertex_lines: DataFrame) -> DataFrame:
     """Ids with several lines: their ``copies``, the ``variants`` and where the first one stands."""
     vertex = ["vertex_label", "vertex_id"]
     vertices = parse_vertices(vertex_lines).where(F.col("vertex_id") != "")
-    counted = vertices.groupBy(*vertex).agg(F.count("*").alias("copies"))
-    # Whole lines are long, so only those of repeated ids are shuffled.
-    repeats = lookup(vertices, counted.where(F.col("copies") > 1), vertex, "inner")
     first = F.min(F.struct("file_name", "line_no"))
-    return repeats.groupBy(*vertex, "copies").agg(
+    ids = mark_repeats(vertices, vertex).where("may_repeat").groupBy(*vertex)
+    report = ids.agg(
+        F.count("*").alias("copies"),
         F.count_distinct("line").alias("variants"),
         first["file_name"].alias("first_file"),
         first["line_no"].alias("first_line_no"),
     )
+    return report.where(F.col("copies") > 1)
 
 
 def id_spelling_conflicts(edge_lines: DataFrame) -> DataFrame:
-    """Numbers that edges spell in several ways, such as ``7`` and ``007``, per vertex label."""
-    vertex_id = F.col("vertex_id")
-    numeric = _labelled_ends(well_formed_edges(edge_lines)).where(is_digits(vertex_id))
-    canonical = F.regexp_replace(vertex_id, "^0+(?=[0-9])", "").alias("canonical_id")
-    numbers = numeric.groupBy("vertex_label", canonical).agg(
-        F.sort_array(F.collect_set(vertex_id)).alias("spellings"), F.sum("edges").alias("uses")
+    """Numbers that edges spell in several ways, such as ``7`` and ``007``, per vertex label.
+
+    A conflict needs a spelling with a leading zero, so only numbers that have one are shuffled.
+    """
+    line, vertex_id = F.col("line"), F.col("vertex_id")
+    number = ["vertex_label", "canonical_id"]
+    is_padded = vertex_id.startswith("0") & is_digits(vertex_id)
+    canonical = F.when(is_padded, F.regexp_replace(vertex_id, "^0+(?=.)", "")).otherwise(vertex_id)
+
+    def ends(lines: DataFrame) -> DataFrame:
+        return _labelled_ends(well_formed_edges(lines)).withColumn("canonical_id", canonical)
+
+    with_zero = edge_lines.where(line.startswith("0") | line.contains(f"{FIELD_SEPARATOR}0"))
+    padded = ends(with_zero).where(is_padded).select(*number).distinct()
+    numbers = lookup(ends(edge_lines), padded, number, "left_semi").groupBy(*number)
+    report = numbers.agg(
+        F.sort_array(F.collect_set(vertex_id)).alias("spellings"), F.count("*").alias("uses")
     )
-    return numbers.where(F.size("spellings") > 1)
+    return report.where(F.size("spellings") > 1)

@@ -21,14 +21,19 @@ def first_field(line: Column) -> Column:
     return F.substring_index(line, FIELD_SEPARATOR, 1)
 
 
+def second_field(line: Column) -> Column:
+    """The second field of a line that has one."""
+    return F.substring_index(F.substring_index(line, FIELD_SEPARATOR, 2), FIELD_SEPARATOR, -1)
+
+
 def split_fields(line: Column, limit: int = -1) -> Column:
     """All fields, empty ones included. With ``limit`` the last field keeps the rest."""
     return F.split(line, re.escape(FIELD_SEPARATOR), limit)
 
 
 def count_fields(line: Column) -> Column:
-    """The number of fields, empty ones included, without building them."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(FIELD_SEPARATOR))) + 1
+    """The number of fields, empty ones included."""
+    return F.size(split_fields(line))
 
 
 def drop_trailing_empty_fields(line: Column) -> Column:

@@ -14,8 +14,10 @@ from edgeloom.functions.constants import translate_name
 def table_of_file(shard_sets: Sequence[ShardSet]) -> Column:
     """The name of the shard set that ``file_name`` belongs to, or "". The longest name wins."""
     longest_first = sorted(shard_sets, key=lambda shards: -len(shards.name))
-    names = "|".join(rf"{shards.name}(?={shards.ending}\z)" for shards in longest_first)
-    return F.regexp_extract("file_name", rf"\A(?:{names})", 0)
+    # This runs for every line, so the pattern stops at the name wherever the ending is just .csv.
+    names = "|".join(rf"{s.name}(?={s.ending}\z)" if s.numbered else s.name for s in longest_first)
+    name = F.regexp_extract("file_name", rf"\A(?:{names})", 0)
+    return F.when(F.col("file_name").endswith(".csv"), name).otherwise("")
 
 
 def relation_width(relations: Sequence[Relation] = RELATIONS) -> Column:

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.graph.propagation import Graph
+from edgeloom.graph.propagation import STEPS_PER_CHECKPOINT, Graph
 from edgeloom.graph.views import friend_arcs, friendships
 from edgeloom.operators.edges import symmetrize_edges
 from edgeloom.operators.joins import skew_join
-from edgeloom.operators.projection import compute_once
-from edgeloom.runtime.scratch import checkpoint
+from edgeloom.runtime.scratch import checkpoint, checkpoint_measured
+from edgeloom.runtime.session import rows_per_task
+
+_STEPS_BETWEEN_PEELS = 2
 
 
 def clustering_coefficients(knows_edges: DataFrame) -> DataFrame:
@@ -51,35 +56,56 @@ def core_numbers(knows_edges: DataFrame) -> DataFrame:
     """Each person's ``friends`` and ``core_number``, the largest k whose k-core holds them.
 
     Everybody starts at their number of friends and falls to the largest k such that k friends
-    stand at k or more, until nobody moves (Montresor et al., 2013). Each person keeps that count
-    for every k up to their own, so only those who fall send anything, and the long tail of small
-    corrections shuffles next to nothing.
+    stand at k or more, until nobody moves (Montresor et al., 2013). That alone ends in long chain
+    reactions of one person a step. They run within one level, so in between the levels are peeled
+    in tasks, where such a chain takes no step at all.
     """
-    core, was, backing = F.col("core"), F.col("was"), F.col("backing")
-    shift = F.stack(F.lit(2), was, F.lit(-1), core, F.lit(1)).alias("level", "friends")
+    with Graph(friend_arcs(knows_edges)) as graph:
+        # No core is deeper than the square root of the arcs.
+        start = F.least("degree", F.lit(math.isqrt(graph.arc_count))).alias("level")
+        step = partial(_level_among_friends, graph)
+        levels = graph.iterate(graph.degrees.select("id", start), step, STEPS_PER_CHECKPOINT)
+        while True:
+            peeled, falls = checkpoint_measured(_peel_levels(graph, levels), F.count_if("fell"))
+            if not falls:
+                break
+            levels = graph.iterate(peeled.drop("fell"), step, _STEPS_BETWEEN_PEELS)
+    return graph.degrees.join(levels, "id").toDF("person_id", "friends", "core_number")
 
-    def recount(count: Column, index: Column) -> Column:
-        reaching = F.filter("shifts", lambda entry: entry.level > index)
-        return F.aggregate(reaching, count, lambda total, entry: total + entry.friends)
 
-    still_held = F.filter(F.transform(backing, recount), lambda count, index: count > index)
-    new_backing = F.when(F.isnull("shifts"), backing).otherwise(still_held).alias("backing")
-    outcome = {"was": core, "core": F.size(backing), "changed": F.size(backing) < core}
+def _level_among_friends(graph: Graph, levels: DataFrame) -> DataFrame:
+    at_least = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc("level")))
+    backed = graph.tally(graph.send(levels), "level").withColumn("k", F.least("level", at_least))
+    return backed.groupBy("id").agg(F.max("k").alias("level"))
+
+
+def _peel_levels(graph: Graph, levels: DataFrame) -> DataFrame:
+    """``id``, ``level`` and whether it ``fell`` by one for want of friends at that level or above.
+
+    A level is cut into slices that fit a task. Friends outside a slice are only counted.
+    """
+    limit = rows_per_task(levels.sparkSession)
+    slices = math.ceil(max(math.sqrt(graph.arc_count / limit), graph.source_count / limit, 1))
+    own_slice, their_slice = (F.pmod(F.xxhash64(end), slices) for end in ("id", "src"))
+    arcs = skew_join(graph.send(levels.toDF("id", "their_level")), levels, "id")
+    is_inside = (F.col("their_level") == F.col("level")) & (own_slice == their_slice)
+    mate = F.when(is_inside, F.col("src")).otherwise(F.col("id")).alias("mate")
+    backing = F.count_if(F.col("their_level") >= F.col("level")).alias("backing")
+    counted = arcs.groupBy("level", own_slice.alias("slice"), "id", mate).agg(backing)
+    return counted.groupBy("level", "slice").applyInArrow(
+        _peel, "id bigint, level bigint, fell boolean"
+    )
 
-    with Graph(friend_arcs(knows_edges)) as graph:
 
-        def step(state: DataFrame) -> DataFrame:
-            falls = graph.send(state.where("changed").select("id", shift))
-            levels = graph.tally(falls, "level", F.sum("friends").alias("friends"))
-            shifts = levels.groupBy("id").agg(F.collect_list(F.struct("level", "friends")))
-            told = state.join(shifts.toDF("id", "shifts").hint("shuffle_hash"), "id", "left")
-            return compute_once(told, {"backing": new_backing}).drop("shifts").withColumns(outcome)
-
-        # No core is deeper than the square root of the arcs. At first all are taken to be there.
-        ceiling = F.lit(math.isqrt(graph.arc_count))
-        start = F.least("degree", ceiling).cast("int")
-        state = graph.degrees.select(
-            "id", F.array_repeat("degree", start), ceiling, start, start < ceiling
-        ).toDF("id", "backing", "was", "core", "changed")
-        cores = graph.converge(state, step, steps_per_checkpoint=1).select("id", core.cast("bigint"))
-    return graph.degrees.join(cores, "id").toDF("person_id", "friends", "core_number")
+def _peel(arcs: pa.Table) -> pa.Table:
+    arcs, level = arcs.sort_by("id"), arcs["level"][0].as_py()
+    ids, starts = np.unique(np.asarray(arcs["id"]), return_index=True)
+    backing = np.add.reduceat(np.asarray(arcs["backing"]), starts)
+    mates, ends = np.searchsorted(ids, np.asarray(arcs["mate"])), np.append(starts[1:], len(arcs))
+    falling = np.flatnonzero(backing < level).tolist()
+    while falling:
+        vertex = falling.pop()
+        friends = mates[starts[vertex] : ends[vertex]]
+        backing[friends] -= 1
+        falling += friends[backing[friends] == level - 1].tolist()
+    return pa.table({"id": ids, "level": level - (backing < level), "fell": backing < level})

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph.propagation import Graph, is_own
 from edgeloom.graph.views import friend_arcs, friendships, interest_sets
 from edgeloom.operators.edges import symmetrize_edges
-from edgeloom.operators.joins import skew_join
+from edgeloom.operators.joins import lookup, skew_join
+from edgeloom.runtime.scratch import checkpoint
+from edgeloom.runtime.session import rows_per_group
+
+# The unsettled arcs become a graph of their own once they are this many times fewer than all.
+_SHRINK_FACTOR = 10
 
 
 def shortest_distances(graph: Graph, start: int | None) -> DataFrame:
@@ -21,16 +30,60 @@ def shortest_distances(graph: Graph, start: int | None) -> DataFrame:
         origin = graph.degrees.orderBy(F.desc("degree"), "id").limit(1)
     else:
         origin = graph.degrees.where(F.col("id") == start)
-    known = F.min(F.when(is_own(), F.col("distance")))
-    best = F.least(known, F.min(F.col("distance") + F.col("cost")))
+    state = origin.select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("changed"))
+    return _relax(graph, state)
+
+
+def _relax(graph: Graph, state: DataFrame) -> DataFrame:
+    """Step until no distance falls, leaving behind the part of the graph that is settled.
+
+    Nothing nearer than the nearest change can change again. Long chains would otherwise cost a
+    pass over all arcs for each hop, so the last few arcs are searched in a single task.
+    """
+    distance, spark = F.col("distance"), state.sparkSession
+    known = F.min(F.when(is_own(), distance))
+    best = F.least(known, F.min(distance + F.col("cost")))
     measures = [best.alias("distance"), (~best.eqNullSafe(known)).alias("changed")]
     worth_sending = is_own() | F.col("changed")
 
     def step(state: DataFrame) -> DataFrame:
         return graph.send(state).where(worth_sending).groupBy("id").agg(*measures)
 
-    state = origin.select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("changed"))
-    return graph.converge(state, step)
+    while True:
+        state, nearest = graph.advance(state, step, F.min(F.when(F.col("changed"), distance)))
+        if nearest is None:
+            return state.drop("changed")
+        everybody = graph.degrees.join(state.hint("shuffle_hash"), "id", "left")
+        is_open = distance.isNull() | (distance >= nearest)
+        unsettled, open_arcs = graph.settle(everybody.where(is_open), F.sum("degree"))
+        if open_arcs <= max(rows_per_group(spark), graph.arc_count // _SHRINK_FACTOR):
+            break
+
+    arcs = lookup(graph.arcs, unsettled.select(F.col("id").alias("src"), distance), "src", "inner")
+    if open_arcs <= rows_per_group(spark):
+        further = arcs.groupBy().applyInArrow(_search, "id bigint, distance double")
+    else:
+        with Graph(arcs.drop("distance"), with_loops=True) as remainder:
+            further = _relax(remainder, unsettled.drop("degree").dropna())
+    both = state.drop("changed").union(further)
+    return checkpoint(both.groupBy("id").agg(F.min(distance).alias("distance")))
+
+
+def _search(arcs: pa.Table) -> pa.Table:
+    """Dijkstra's search from all sources that already have a distance."""
+    onward, starts, settled = defaultdict(list), set(), {}
+    for arc in arcs.to_pylist():
+        onward[arc["src"]].append((arc["dst"], arc["cost"]))
+        if arc["distance"] is not None:
+            starts.add((arc["distance"], arc["src"]))
+    queue = sorted(starts)
+    while queue:
+        distance, vertex = heapq.heappop(queue)
+        if vertex not in settled:
+            settled[vertex] = distance
+            for target, cost in onward[vertex]:
+                heapq.heappush(queue, (distance + cost, target))
+    return pa.table({"id": list(settled), "distance": list(settled.values())})
 
 
 def hop_distances(knows_edges: DataFrame, start: int | None = None) -> DataFrame:

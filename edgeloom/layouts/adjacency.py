@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import drop_null_ends, edge_ends
 from edgeloom.operators.numbering import running_totals
-from edgeloom.operators.skew import hot_key_condition
+from edgeloom.operators.skew import split_hot_keys
 from edgeloom.runtime.files import PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
 from edgeloom.sinks.tables import write_table
@@ -22,13 +22,10 @@ def adjacency_segments(edges: DataFrame, segment_size: int = 1000) -> DataFrame:
     hot one is never gathered: its neighbours learn their segment from a distributed running count.
     """
     ends = edge_ends(drop_null_ends(edges).select("relation", "src", "dst"))
-    is_hot = hot_key_condition(ends, _VERTEX)
-    if is_hot is None:
-        segments = _slice_lists(ends, segment_size)
-    else:
-        segments = _slice_lists(ends.where(~is_hot), segment_size).unionByName(
-            _fill_by_position(ends.where(is_hot), segment_size)
-        )
+    ordinary, hot = split_hot_keys(ends, _VERTEX)
+    segments = _slice_lists(ordinary, segment_size)
+    if hot is not None:
+        segments = segments.unionByName(_fill_by_position(hot, segment_size))
     return segments.select("relation", "direction", "vertex_id", "segment_no", "neighbours")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph.views import MESSAGE, friend_rows, home_places, message_edges, message_kind
 from edgeloom.operators.edges import drop_null_ends, edges_of, symmetrize_edges
-from edgeloom.operators.properties import attach_properties, collect_property
+from edgeloom.operators.properties import collect_properties
 from edgeloom.runtime.files import PathLike
 from edgeloom.sinks.tables import write_table
 
@@ -78,11 +78,11 @@ def person_profiles(
         DataFrame.unionByName,
         (rows.withColumn("property", F.lit(name)) for name, rows in related.items()),
     )
-    lists = collect_property(values, ["person_id", "property"], "val", distinct=True)
+    lists = collect_properties(values, "person_id", list(related), distinct=True)
     homes = persons.select("person_id").distinct().join(
         home_places(plain_edges, catalog_edges), "person_id", "left"
     )
-    profiles = attach_properties(homes, lists, "person_id", list(related))
+    profiles = homes.join(lists, "person_id", "left")
     return profiles.withColumns({name: F.coalesce(name, F.array()) for name in related})
 
 

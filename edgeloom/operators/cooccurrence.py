@@ -1,9 +1,11 @@
 """For every member, the partners that share the most groups with it. Exact, also with huge groups.
 
-Pairs are counted in ordinary groups only. The largest groups, the hubs, are never paired up:
+No pairs are shuffled. Each member is sent the member lists of its groups, and one task counts them
+and keeps the best. A member with too much to count has its lists spread over all tasks instead.
 
-* Each member carries the short list of its hubs, so the hubs that any two members share are an
-  intersection of two lists.
+The largest groups, the hubs, are never listed:
+
+* Each member carries one bit per hub, so the hubs that two members share are a bitwise AND.
 * What is left to find are partners met through hubs alone. Take such a partner and the smallest
   hub shared with it. All who sit in that hub and in the same larger hubs as the partner form a
   class, and each of them shares at least as many groups with the member. Ties go to the smaller
@@ -12,89 +14,154 @@ Pairs are counted in ordinary groups only. The largest groups, the hubs, are nev
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from edgeloom.operators.edges import symmetrize_edges
-from edgeloom.operators.joins import skew_join
+from edgeloom.operators.joins import MeasuredTable, skew_join
 from edgeloom.operators.numbering import number_rows
-from edgeloom.operators.pairs import group_mates, leading_seats
+from edgeloom.operators.pairs import leading_seats
 from edgeloom.operators.ranking import top_k
 from edgeloom.runtime.scratch import checkpoint_counted, checkpoint_measured
+from edgeloom.runtime.session import rows_per_group, rows_per_task, tasks_for
 
-HUB_SIZE = 500
-MAX_HUBS = 4096
-_PAIR = ("member", "partner")
+HUB_SIZE = 2000
+MAX_HUBS = 62
+
+# What a member is sent: ``partners``, the ``hubs`` of each, and the ``weight`` of being listed.
+_DELIVERY = ("member", "partners", "hubs", "weight")
+_BARRING_WEIGHT = -(2**40)
+_SEATS_PER_OFFER = 16
 
 
 def top_partners(
-    memberships: DataFrame,
-    k: int,
-    excluded: DataFrame | None = None,
-    hub_size: int = HUB_SIZE,
-    max_hubs: int = MAX_HUBS,
+    memberships: DataFrame, k: int, excluded: DataFrame | None = None, hub_size: int = HUB_SIZE
 ) -> DataFrame:
     """``member``, ``rank_no``, ``partner`` and ``shared`` for each member's ``k`` best partners.
 
-    ``memberships`` are distinct ``group``, ``member`` rows and ``excluded`` the ``member``,
-    ``partner`` pairs, listed both ways, that may not be returned. Both are read several times and
-    should be checkpoints.
+    ``memberships`` are distinct ``group``, ``member`` rows and ``excluded`` distinct ``member``,
+    ``partner`` pairs that may not be returned. Both are read twice and should be checkpoints.
 
-    Groups above ``hub_size`` are hubs; beyond the ``max_hubs`` largest they are counted like
-    ordinary ones, which is slower and as exact.
+    Groups above ``hub_size`` are hubs. Beyond the ``MAX_HUBS`` largest they are listed in parts of
+    that size, which is slower and as exact.
+    """
+    spark = memberships.sparkSession
+    is_listed = F.col("hub_bit") == 0
+    to_count = F.sum(F.when(is_listed, F.col("size")).otherwise(_SEATS_PER_OFFER))
+    sizes, has_hubs = _group_sizes(memberships, hub_size)
+    sized, total = checkpoint_measured(skew_join(memberships, sizes, "group"), to_count)
+    total = total or 0
+    tasks = tasks_for(spark, total)
+    buckets = max(tasks, math.ceil(total / rows_per_task(spark)))
+
+    members = sized.groupBy("member").agg(
+        F.bit_or("hub_bit").alias("own_hubs"),
+        (to_count > max(total // buckets, rows_per_group(spark))).alias("is_busy"),
+    )
+    special = MeasuredTable(members.where("own_hubs != 0 OR is_busy"))
+
+    def described(rows: DataFrame) -> DataFrame:
+        usual = {"own_hubs": F.lit(0).cast("bigint"), "is_busy": F.lit(False)}
+        if special.is_empty:
+            return rows.withColumns(usual)
+        filled = {name: F.coalesce(name, value) for name, value in usual.items()}
+        return special.join_to(rows, "member").withColumns(filled)
+
+    listed = sized.where(is_listed)
+    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / hub_size))
+    lists = _member_lists(described(listed).groupBy("group", part), weight=1)
+    sent = skew_join(listed.select("group", "member"), lists, "group").select(*_DELIVERY)
+    if has_hubs:
+        sent = sent.union(_offers_through_hubs(described(sized.where(~is_listed)), excluded, k))
+    if excluded is not None:
+        barred = [F.array("partner"), F.array(F.lit(0)), F.lit(_BARRING_WEIGHT)]
+        sent = sent.union(excluded.select("member", *barred))
+
+    sent = described(sent).withColumn("bucket", F.pmod(F.hash("member"), buckets))
+    dealt = sent.where("NOT is_busy").drop("is_busy").repartitionById(tasks, "bucket")
+    best = dealt.groupBy("bucket").applyInArrow(
+        lambda deliveries: _count_in_task(deliveries, k),
+        "member bigint, rank_no int, partner bigint, shared bigint",
+    )
+    return best.unionByName(_count_across_tasks(sent.where("is_busy"), k))
+
+
+def _group_sizes(memberships: DataFrame, hub_size: int) -> tuple[DataFrame, bool]:
+    """``size`` and ``hub_bit`` of the groups of several members, and whether any is a hub.
+
+    The bit is 1 for the largest hub, 2 for the next, and so on, and 0 for all other groups.
     """
-    hubs, hub_count = _largest_groups(memberships, hub_size, max_hubs)
-    ordinary = memberships.join(hubs, "group", "left_anti") if hub_count else memberships
-    meetings = group_mates(ordinary).withColumn("shared", F.lit(1))
-    if excluded is None:
-        excluded = meetings.select(*_PAIR).limit(0)
-    if hub_count:
-        in_hubs = memberships.join(hubs, "group").groupBy("member")
-        hub_lists, seat_count = checkpoint_measured(
-            in_hubs.agg(F.sort_array(F.collect_list("hub_no")).alias("hubs")), F.sum(F.size("hubs"))
-        )
-        offers = _offers_through_hubs(hub_lists, seat_count, excluded, k)
-        meetings = meetings.unionByName(offers.withColumn("shared", F.lit(0)))
-
-    barred = excluded.where(F.col("member") < F.col("partner")).withColumn("barred", F.lit(True))
-    pairs = meetings.unionByName(barred, allowMissingColumns=True).groupBy(*_PAIR)
-    counts = pairs.agg(F.sum("shared").alias("shared"), F.max("barred").alias("barred"))
-    candidates = counts.where(F.col("barred").isNull()).drop("barred")
-    if hub_count:
-        candidates = _add_shared_hubs(candidates, hub_lists)
-    both_ways = symmetrize_edges(candidates, *_PAIR)
-    best = top_k(both_ways, ["member"], [F.desc("shared"), "partner"], k)
-    return best.select("member", "rank_no", "partner", "shared")
-
-
-def _largest_groups(memberships: DataFrame, hub_size: int, max_hubs: int) -> tuple[DataFrame, int]:
-    """At most ``max_hubs`` rows of ``group`` and ``hub_no``, 0 being the largest, to broadcast."""
-    sizes = memberships.groupBy("group").count().where(F.col("count") > hub_size)
-    largest = sizes.orderBy(F.desc("count"), "group").limit(max_hubs)
-    by_size = F.sort_array(F.collect_list(F.struct("count", "group")), asc=False)["group"]
+    counted = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    sizes, hubs = checkpoint_measured(counted.where("size > 1"), F.count_if(F.col("size") > hub_size))
+    if not hubs:
+        return sizes.withColumn("hub_bit", F.lit(0).cast("bigint")), False
+    largest = sizes.where(F.col("size") > hub_size).orderBy(F.desc("size"), "group").limit(MAX_HUBS)
+    by_size = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
     numbered = largest.agg(by_size.alias("all")).select(F.posexplode("all").alias("hub_no", "group"))
-    hubs, count = checkpoint_counted(numbered)
-    return F.broadcast(hubs), count
+    bit = F.expr("coalesce(shiftleft(1L, hub_no), 0) AS hub_bit")
+    return sizes.join(F.broadcast(numbered), "group", "left").select("group", "size", bit), True
 
 
-def _offers_through_hubs(
-    hub_lists: DataFrame, seat_count: int, excluded: DataFrame, k: int
-) -> DataFrame:
+def _member_lists(groups: GroupedData, weight: int) -> DataFrame:
+    entries = F.collect_list(F.struct("member", "own_hubs"))
+    return groups.agg(
+        entries["member"].alias("partners"),
+        entries["own_hubs"].alias("hubs"),
+        F.lit(weight).cast("bigint").alias("weight"),
+    )
+
+
+def _offers_through_hubs(in_hubs: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
     """The first ids of every class in a member's hubs: enough to leave ``k`` that are allowed."""
-    seats = hub_lists.select("member", "hubs", F.posexplode("hubs").alias("position", "hub_no"))
-    hub_class = F.slice("hubs", 1, F.col("position") + 1).cast("string").alias("class")
-    classed = seats.select("hub_no", hub_class, F.col("member").alias("partner"))
-    numbered = number_rows(classed, ["class"], ["partner"], "seat_no", seat_count)
-
-    unavailable = excluded.groupBy("member").agg(F.count("*").alias("unavailable"))
-    wanted = (F.coalesce("unavailable", F.lit(0)) + k + 1).alias("wanted")
-    requests = seats.join(unavailable, "member", "left").select("member", "hub_no", wanted)
-    offers = leading_seats(requests, numbered, ["hub_no"]).where("member != partner")
-    return offers.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR)
-
-
-def _add_shared_hubs(candidates: DataFrame, hub_lists: DataFrame) -> DataFrame:
-    for side in _PAIR:
-        candidates = skew_join(candidates, hub_lists.toDF(side, f"{side}_hubs"), side, "left")
-    in_hubs = F.coalesce(F.array_size(F.array_intersect("member_hubs", "partner_hubs")), F.lit(0))
-    return candidates.select("member", "partner", (F.col("shared") + in_hubs).alias("shared"))
+
+    def offer_no(seat_no: Column) -> Column:
+        return F.ceil(seat_no / _SEATS_PER_OFFER)
+
+    hub_class = F.col("own_hubs").bitwiseAND(2 * F.col("hub_bit") - 1).alias("class")
+    seats, count = checkpoint_counted(in_hubs.select("hub_bit", hub_class, "member", "own_hubs"))
+    numbered = number_rows(seats, ["class"], ["member"], "place", count)
+    rows_of_seats = numbered.groupBy("hub_bit", "class", offer_no(F.col("place")).alias("seat_no"))
+
+    requests, wanted = seats.select("hub_bit", "member"), F.lit(k + 1)
+    if excluded is not None:
+        requests = requests.join(excluded.groupBy("member").count(), "member", "left")
+        wanted += F.coalesce("count", F.lit(0))
+    offers = _member_lists(rows_of_seats, weight=0)
+    requests = requests.withColumn("wanted", offer_no(wanted))
+    return leading_seats(requests, offers, ["hub_bit"]).select(*_DELIVERY)
+
+
+def _count_in_task(deliveries: pa.Table, k: int) -> pa.Table:
+    """The best partners of the members whose deliveries are all here."""
+    lengths = np.asarray(pc.list_value_length(deliveries["partners"]))
+    members, member_no = np.unique(np.asarray(deliveries["member"]), return_inverse=True)
+    listed = np.asarray(pc.list_flatten(deliveries["partners"]))
+    partners, partner_no = np.unique(listed, return_inverse=True)
+    meetings = np.repeat(member_no, lengths) * len(partners) + partner_no
+    pairs, pair_no = np.unique(meetings, return_inverse=True)
+
+    own_hubs = np.repeat(np.asarray(deliveries["own_hubs"]), lengths)
+    shared = np.empty(len(pairs), np.int64)
+    shared[pair_no] = np.bitwise_count(own_hubs & np.asarray(pc.list_flatten(deliveries["hubs"])))
+    np.add.at(shared, pair_no, np.repeat(np.asarray(deliveries["weight"]), lengths))
+
+    member, partner = members[pairs // len(partners)], partners[pairs % len(partners)]
+    allowed = np.flatnonzero((shared > 0) & (member != partner))
+    ranked = allowed[np.lexsort((-shared[allowed], member[allowed]))]
+    rank_no = np.arange(1, len(ranked) + 1) - np.searchsorted(member[ranked], member[ranked])
+    best = ranked[rank_no <= k]
+    columns = [member[best], rank_no[rank_no <= k].astype(np.int32), partner[best], shared[best]]
+    return pa.table(columns, names=["member", "rank_no", "partner", "shared"])
+
+
+def _count_across_tasks(deliveries: DataFrame, k: int) -> DataFrame:
+    """The best partners of busy members. Counts combine in every task before the shuffle."""
+    entry = F.inline(F.arrays_zip("partners", "hubs")).alias("partner", "their_hubs")
+    met = deliveries.select("member", "own_hubs", "weight", entry).where("member != partner")
+    shared = F.expr("sum(weight) + max(bit_count(own_hubs & their_hubs)) AS shared")
+    allowed = met.groupBy("member", "partner").agg(shared).where("shared > 0")
+    return top_k(allowed, ["member"], [F.desc("shared"), "partner"], k)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -59,18 +60,23 @@ def edge_ends(edges: DataFrame) -> DataFrame:
 
 
 def cluster_edges(
-    edges: DataFrame, key: str = "src", order: KeyOrder = "text", partitions: int | None = None
+    edges: DataFrame,
+    key: str = "src",
+    order: KeyOrder = "text",
+    partitions: int | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Sort by ``key``, then by the other columns, so that each vertex's edges are contiguous.
 
-    ``text`` orders keys as UTF-8 bytes (1, 10, 2) and ``native`` by their own type. A hot key,
-    even one of identical rows, runs on over neighbouring partitions. The sinks in
-    ``edgeloom.sinks.ordered`` also keep every key within one file.
+    ``text`` orders keys as UTF-8 bytes (1, 10, 2) and ``native`` by their own type. The columns
+    ``within``, such as the relation, come before the key. A hot key, even one of identical rows,
+    runs on over neighbouring partitions. The sinks in ``edgeloom.sinks.ordered`` also keep every
+    key within one file.
     """
     if order not in ("text", "native"):
         raise ValueError(f"unknown key order {order!r}")
     sort_key = F.col(key).cast("string") if order == "text" else F.col(key)
-    ordering = ["_key", *(name for name in edges.columns if name != key)]
+    ordering = [*within, "_key", *(name for name in edges.columns if name not in (key, *within))]
     keyed = edges.withColumns({"_key": sort_key, "_spread": F.spark_partition_id()})
     count = [] if partitions is None else [partitions]
     spread = keyed.repartitionByRange(*count, *ordering, "_spread")

@@ -27,6 +27,10 @@ class IndexKind(Enum):
     REVERSE = "reverse"
     DUAL = "dual"
 
+    @property
+    def lines_per_edge(self) -> int:
+        return 2 if self is IndexKind.DUAL else 1
+
     def relations(self, chosen: Relations | None = None) -> list[Relation]:
         """The chosen relations, or those that usually get an index of this kind."""
         return resolve_relations(_USUAL_RELATIONS[self] if chosen is None else chosen)

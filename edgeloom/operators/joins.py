@@ -31,15 +31,26 @@ def skew_join(
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a flat ``table`` that is usually small, although nothing guarantees it.
+    """Join ``rows`` to a flat ``table`` that is usually small, although nothing guarantees it."""
+    return MeasuredTable(table).join_to(rows, on, how)
 
-    The table is computed once and measured. If it is small it is broadcast and ``rows`` are not
-    shuffled at all; otherwise this is a ``skew_join``.
+
+class MeasuredTable:
+    """A flat table that is computed once and measured, to be joined any number of times.
+
+    If it proves small it is broadcast, and the other side is not shuffled at all. Adaptive
+    execution would find that out only after both sides had been written to the shuffle.
     """
-    texts = [F.col(name) for name, data_type in table.dtypes if data_type == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
-    table, size = checkpoint_measured(table, F.coalesce(F.sum(row_bytes), F.lit(0)))
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if size <= int(limit):
-        return rows.join(F.broadcast(table), on if isinstance(on, str) else list(on), how)
-    return skew_join(rows, table, on, how)
+
+    def __init__(self, table: DataFrame) -> None:
+        texts = [F.col(name) for name, data_type in table.dtypes if data_type == "string"]
+        row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
+        self._table, size = checkpoint_measured(table, F.sum(row_bytes))
+        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        self.is_empty = size is None
+        self._is_small = self.is_empty or size <= int(limit)
+
+    def join_to(self, rows: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+        if not self._is_small:
+            return skew_join(rows, self._table, on, how)
+        return rows.join(F.broadcast(self._table), on if isinstance(on, str) else list(on), how)

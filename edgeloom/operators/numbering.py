@@ -1,4 +1,4 @@
-"""Row numbers, running totals and run numbers over groups of any size.
+"""Row numbers and running totals over groups of any size.
 
 A window over a whole group needs that group in one task. These operators use windows only within
 slices of bounded size, and add to each slice what came before it.
@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.constants import constant
-from edgeloom.operators.ranges import RANGE_NO, Ranges
-from edgeloom.runtime.session import rows_per_task
+from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
 
-_MAX_BLOCK_ROWS = 100_000
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 
@@ -34,7 +32,7 @@ def running_totals(
     The result lies in ``group``, ``order`` sequence across its partitions. ``rows`` is evaluated
     several times, so it should be a plain scan or a checkpoint.
     """
-    ranges = Ranges.sample(rows, [*group, *order], expected_rows)
+    ranges = Ranges.from_sample(Sample.of(rows, expected_rows), [*group, *order])
     ranged, cuts, range_no = ranges.assign(rows), ranges.cut_array(), F.col(RANGE_NO)
 
     def in_group_of_cut(cut_no: Column) -> Column:
@@ -73,39 +71,3 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``: the row's number from 1 in its group, or in all rows if ``group`` is empty."""
     return running_totals(rows, group, order, {name: F.lit(1)}, expected_rows)
-
-
-def block_of(rows: DataFrame, position: str) -> Column:
-    """A block number for ``number_runs``, for rows that have a dense ``position``."""
-    return F.floor(F.col(position) / min(rows_per_task(rows.sparkSession), _MAX_BLOCK_ROWS))
-
-
-def number_runs(
-    rows: DataFrame, group: Sequence[str], block: Sequence[str], position: str, key: str
-) -> DataFrame:
-    """Add ``run_no``: which stretch of equal ``key`` values the row is in, from 1 in its group.
-
-    Rows follow each other by ``block``, then by ``position``. A block must be of bounded size,
-    such as one split of a file. A run goes on across the end of a block. No column may be null.
-    """
-    block_id = [*group, *block]
-    in_block = Window.partitionBy(*block_id).orderBy(position)
-    local = rows.withColumn("_changes", F.lag(key).over(in_block) != F.col(key)).withColumn(
-        "run_no", F.count_if("_changes").over(in_block.rowsBetween(*_UP_TO_HERE)) + 1
-    )
-
-    blocks = local.where(F.coalesce("_changes", F.lit(True))).groupBy(*block_id)
-    summaries = blocks.agg(
-        F.count("*").alias("runs"),
-        F.min_by(key, position).alias("first_key"),
-        F.max_by(key, position).alias("last_key"),
-    )
-    in_group = Window.partitionBy(*group).orderBy(*block)
-    goes_on = F.lag("last_key").over(in_group).eqNullSafe(F.col("first_key"))
-    runs_so_far = F.sum("new_runs").over(in_group.rowsBetween(*_UP_TO_HERE))
-    offsets = summaries.withColumn("new_runs", F.col("runs") - goes_on.cast("int")).select(
-        *block_id, (runs_so_far - F.col("runs")).alias("_offset")
-    )
-    return local.join(offsets, block_id, "left").select(
-        *rows.columns, (F.col("_offset") + F.col("run_no")).alias("run_no")
-    )

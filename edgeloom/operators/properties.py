@@ -1,56 +1,52 @@
-"""Folding one-row-per-value properties into lists, and attaching the lists to vertices."""
+"""Folding one-row-per-value properties into lists, and attaching the lists to vertices.
+
+A long list is sorted in stretches by many tasks, and only laying them end to end is left to one.
+Lists that are too long for one cell belong in ``edgeloom.layouts.adjacency`` instead.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import LIST_SEPARATOR
 from edgeloom.functions.fields import join_fields
 from edgeloom.operators.joins import skew_join
-from edgeloom.operators.ranges import RANGE_NO, Ranges
+from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
+from edgeloom.operators.skew import split_hot_keys
 
 
 def collect_property(
+    values: DataFrame, key: Sequence[str], value: str, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``key`` with ``vals``: all its values, ordered by ``order_by`` and by value."""
+    return _collect(values, key, [*order_by, value], {"vals": F.lit(True)})
+
+
+def collect_properties(
     values: DataFrame,
-    key: Sequence[str],
-    value: str,
+    on: str,
+    names: Sequence[str],
     order_by: Sequence[str] = (),
     *,
     distinct: bool = False,
 ) -> DataFrame:
-    """One row per ``key`` with ``vals``: its values ordered by ``order_by``, then by value.
+    """One row per ``on``, with a list of the ``val`` of each ``property`` in ``names``.
 
-    Repeats stay, unless ``distinct`` drops those that are equal in ``order_by`` too. A long list
-    is sorted in stretches by many tasks, and only laying them end to end is left to one. Lists
-    too long for one cell belong in ``edgeloom.layouts.adjacency`` instead.
+    A list without values is null. Repeats stay, unless ``distinct`` drops those that are equal in
+    ``order_by`` too. It takes one aggregation however many properties there are.
     """
-    order = [*order_by, value]
-    ranged = Ranges.sample(values, [*key, *order]).assign(values)
-    gather = F.collect_set if distinct else F.collect_list
-    stretches = ranged.groupBy(*key, RANGE_NO).agg(
-        F.sort_array(gather(F.struct(*order)))[value].alias("vals")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(RANGE_NO, "vals")))["vals"]
-    return stretches.groupBy(*key).agg(F.flatten(in_order).alias("vals"))
+    picks = {name: F.col("property") == name for name in names}
+    lists = _collect(values, [on], [*order_by, "val"], picks, distinct)
+    return lists.withColumns({name: F.when(F.size(name) > 0, F.col(name)) for name in names})
 
 
-def attach_properties(
-    vertices: DataFrame, lists: DataFrame, on: str, names: Sequence[str]
-) -> DataFrame:
-    """Give every vertex row one array column per property in ``names``, null if it has no list.
-
-    ``lists`` has one row per ``on`` and ``property``, with ``vals``. They are laid side by side
-    first, so the vertices are joined once however many properties there are.
-    """
-    columns = [
-        F.first(F.when(F.col("property") == name, F.col("vals")), ignorenulls=True).alias(name)
-        for name in names
-    ]
-    attached = skew_join(vertices, lists.groupBy(on).agg(*columns), on, "left")
-    return attached.select(*vertices.columns, *names)
+def attach_properties(vertices: DataFrame, lists: DataFrame, on: str) -> DataFrame:
+    """Give every vertex row the columns of its id's row in ``lists``, or nulls if there is none."""
+    added = [name for name in lists.columns if name != on]
+    return skew_join(vertices, lists, on, "left").select(*vertices.columns, *added)
 
 
 def append_lists(vertex_lines: DataFrame, values: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -59,9 +55,37 @@ def append_lists(vertex_lines: DataFrame, values: DataFrame, names: Sequence[str
     Both sides have ``vertex_id``, ``file_name`` and ``line_no``; ``values`` also has ``property``
     and ``val``. Values keep the order in which they were delivered. Headers stay as they are.
     """
-    lists = collect_property(values, ["vertex_id", "property"], "val", ["file_name", "line_no"])
-    fields = [F.array_join(name, LIST_SEPARATOR) for name in names]
-    attached = attach_properties(vertex_lines, lists, "vertex_id", names)
+    lists = collect_properties(values, "vertex_id", names, ["file_name", "line_no"])
+    fields = lists.withColumns({name: F.array_join(name, LIST_SEPARATOR) for name in names})
     line = F.col("line")
-    extended = F.when(F.col("line_no") > 1, join_fields(line, *fields)).otherwise(line)
+    extended = F.when(F.col("line_no") > 1, join_fields(line, *map(F.col, names))).otherwise(line)
+    attached = attach_properties(vertex_lines, fields, "vertex_id")
     return attached.withColumn("line", extended).drop(*names)
+
+
+def _collect(
+    values: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    picks: Mapping[str, Column],
+    distinct: bool = False,
+) -> DataFrame:
+    """For each of ``picks``, the last column of ``order`` in the rows that it is true for."""
+    gather = F.collect_set if distinct else F.collect_list
+
+    def sorted_list(is_picked: Column) -> Column:
+        if len(order) == 1:
+            return F.sort_array(gather(F.when(is_picked, F.col(order[0]))))
+        return F.sort_array(gather(F.when(is_picked, F.struct(*order))))[order[-1]]
+
+    def end_to_end(name: str) -> Column:
+        return F.flatten(F.sort_array(F.collect_list(F.struct(RANGE_NO, name)))[name]).alias(name)
+
+    lists = [sorted_list(is_picked).alias(name) for name, is_picked in picks.items()]
+    ordinary, hot = split_hot_keys(values, key)
+    short = ordinary.groupBy(*key).agg(*lists)
+    if hot is None:
+        return short
+    ranged = Ranges.from_sample(Sample.of(hot), [*key, *order]).assign(hot)
+    stretches = ranged.groupBy(*key, RANGE_NO).agg(*lists)
+    return short.unionByName(stretches.groupBy(*key).agg(*map(end_to_end, picks)))

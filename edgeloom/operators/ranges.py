@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -23,6 +23,26 @@ _MAX_SAMPLES = 1_000_000
 _SEED = 17
 
 
+@dataclass(frozen=True)
+class Sample:
+    """A random few ``rows`` out of about ``total``. It affects balance and never a result."""
+
+    rows: DataFrame
+    total: int
+
+    @staticmethod
+    def condition(spark: SparkSession, total: int) -> Column:
+        """True for enough rows to cut ``total`` rows evenly, and for a bounded number."""
+        wanted = min(tasks_for(spark, total) * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
+        return F.rand(_SEED) * total < wanted
+
+    @classmethod
+    def of(cls, rows: DataFrame, total: int | None = None) -> Sample:
+        """Draw from ``rows``, which are counted unless their ``total`` is known."""
+        total = rows.count() if total is None else total
+        return cls(rows.where(cls.condition(rows.sparkSession, total)), total)
+
+
 @dataclass(frozen=True)
 class Ranges:
     """Ascending ``cuts`` over the columns of ``schema``. Range n starts at ``cuts[n - 1]``."""
@@ -31,21 +51,12 @@ class Ranges:
     cuts: list[tuple]
 
     @classmethod
-    def sample(
-        cls, rows: DataFrame, order: Sequence[str], expected_rows: int | None = None
-    ) -> Ranges:
-        """Cut ``rows`` into ranges of similar size, from a sample of bounded size.
-
-        A cut may fall anywhere in the order, so a hot leading key spans several ranges. The
-        sample and ``expected_rows``, which saves a count, affect balance and never a result.
-        """
-        keys = rows.select(*order)
-        total = keys.count() if expected_rows is None else expected_rows
-        wanted = tasks_for(rows.sparkSession, total)
-        fraction = min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / max(total, 1)
-        drawn = keys.sample(min(fraction, 1.0), _SEED).collect()
-        sample = sorted(map(tuple, drawn), key=_nulls_first)
-        cuts = [sample[len(sample) * n // wanted] for n in range(1, wanted)] if sample else []
+    def from_sample(cls, sample: Sample, order: Sequence[Column | str]) -> Ranges:
+        """Ranges of similar size. A cut may fall anywhere, so a hot leading key spans several."""
+        keys = sample.rows.select(*order)
+        drawn = sorted(map(tuple, keys.collect()), key=_nulls_first)
+        wanted = tasks_for(keys.sparkSession, sample.total)
+        cuts = [drawn[len(drawn) * n // wanted] for n in range(1, wanted)] if drawn else []
         return cls(keys.schema, list(dict.fromkeys(cuts)))
 
     def __len__(self) -> int:

@@ -1,0 +1,102 @@
+"""Runs of equal keys in files, counted in the order in which a scan meets the rows.
+
+A window function could look at the row before only after shuffling every row, although a scan has
+each file split in order already. So each task counts along its own splits, and Spark adds up the
+splits, one row for each.
+
+The rows must come straight from a scan. They need the columns of ``SPLIT`` and a non-null ``key``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from edgeloom.operators.joins import lookup
+
+SPLIT = ("relation", "file_name", "split")
+
+
+def summarize_splits(rows: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
+    """One row per split: its ``lines``, ``runs``, key ``descents`` and the sums of ``amounts``.
+
+    It also has its ``first_key`` and ``last_key``, and the ``previous_key`` and ``previous_file``
+    that end the split before it in its relation.
+    """
+    counts = ["lines", "runs", "descents", *amounts]
+    ends = _count_along(rows.select(*SPLIT, "key", *amounts), counts, ends_only=True)
+    splits = ends.groupBy(*SPLIT).agg(
+        *(F.max(f"{name}_so_far").alias(name) for name in counts),
+        F.min_by("key", "lines_so_far").alias("first_key"),
+        F.max_by("key", "lines_so_far").alias("last_key"),
+    )
+    return splits.withColumns(
+        {
+            "previous_key": F.lag("last_key").over(_in_relation()),
+            "previous_file": F.lag("file_name").over(_in_relation()),
+        }
+    )
+
+
+def number_runs(rows: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
+    """Add ``run_no``: which stretch of equal keys the row is in, from 1 in its relation.
+
+    Files follow each other by name, and a run may go on in the next. For each of ``amounts``, which
+    are columns of counts, ``<name>_so_far`` is the relation's sum up to and with the row.
+    """
+    counts = ["runs", *amounts]
+    goes_on = F.col("first_key").eqNullSafe(F.col("previous_key")).cast("int")
+    added = {name: F.col(name) for name in amounts} | {"runs": F.col("runs") - goes_on}
+    offsets = summarize_splits(rows, amounts).select(
+        *SPLIT,
+        *((F.sum(added[n]).over(_in_relation()) - F.col(n)).alias(f"{n}_before") for n in counts),
+    )
+    run_no, *sums = (F.col(f"{name}_before") + F.col(f"{name}_so_far") for name in counts)
+    return lookup(_count_along(rows, counts), offsets, SPLIT).select(
+        *rows.columns,
+        run_no.alias("run_no"),
+        *(total.alias(f"{name}_so_far") for name, total in zip(amounts, sums, strict=True)),
+    )
+
+
+def _in_relation() -> WindowSpec:
+    return Window.partitionBy("relation").orderBy("file_name", "split")
+
+
+def _count_along(rows: DataFrame, counts: Sequence[str], ends_only: bool = False) -> DataFrame:
+    """Add ``<name>_so_far`` within the split. ``ends_only`` drops most rows between its ends."""
+    added = {f"{name}_so_far": F.lit(None).cast("bigint") for name in counts}
+    count = partial(_count_batches, counts=counts, ends_only=ends_only)
+    return rows.mapInArrow(count, rows.withColumns(added).schema)
+
+
+def _count_batches(
+    batches: Iterator[pa.RecordBatch], counts: Sequence[str], ends_only: bool
+) -> Iterator[pa.RecordBatch]:
+    last_row, carried = None, dict.fromkeys(counts, 0)
+    for batch in batches:
+        now = batch.select([*SPLIT, "key"])
+        before = pa.concat_batches([now[:1] if last_row is None else last_row, now[:-1]])
+        differs = [np.asarray(pc.not_equal(a, b)) for a, b in zip(now.columns, before.columns)]
+        opens_split = np.any(differs[:-1], axis=0)
+        opens_split[0] |= last_row is None
+        last_row = now[-1:]
+        steps = {
+            "lines": np.ones(len(batch), np.int64),
+            "runs": opens_split | differs[-1],
+            "descents": ~opens_split & np.asarray(pc.less(now["key"], before["key"])),
+        }
+        for name in counts:
+            step = steps[name] if name in steps else np.asarray(batch[name])
+            total = carried[name] + np.cumsum(step, dtype=np.int64)
+            total -= np.maximum.accumulate(np.where(opens_split, total - step, 0))
+            carried[name] = total[-1]
+            batch = batch.append_column(f"{name}_so_far", pa.array(total))
+        closes_split_or_batch = np.append(opens_split[1:], True)
+        yield batch.filter(opens_split | closes_split_or_batch) if ends_only else batch

@@ -1,28 +1,44 @@
-"""Finding the keys that are too large for one task."""
+"""Setting apart the few keys that need a costlier treatment than all the others."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.runtime.session import tasks_for
+from edgeloom.operators.joins import MeasuredTable, lookup
+from edgeloom.runtime.session import rows_per_group
 
-_SAMPLES_PER_TASK = 200
+_SAMPLES_PER_HOT_KEY = 50
 _SEED = 29
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for all rows of the hot keys, or ``None`` if there are none.
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any.
 
-    A key is hot if a sample shows it to hold half of what one task should, so there are at most
-    about two for each task. The condition picks a strategy and never affects a result.
+    A key is hot if a sample shows it to exceed ``rows_per_group``. The sample only chooses the way
+    that a key takes: every row is in exactly one of the two parts, along with all of its key.
     """
-    total = max(rows.count(), 1)
-    tasks = tasks_for(rows.sparkSession, total)
-    fraction = min(tasks * _SAMPLES_PER_TASK / total, 1.0)
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(key_hash.alias("key_hash")).count()
-    hot = sizes.where(F.col("count") > fraction * total / tasks / 2).collect()
-    return key_hash.isin([row.key_hash for row in hot]) if hot else None
+    fraction = min(_SAMPLES_PER_HOT_KEY / rows_per_group(rows.sparkSession), 1.0)
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(key_hash).count()
+    too_large = F.col("count") > fraction * rows_per_group(rows.sparkSession)
+    hot_keys = MeasuredTable(sizes.where(too_large).drop("count"))
+    if hot_keys.is_empty:
+        return rows, None
+    ordinary, hot = (
+        hot_keys.join_to(rows.select("*", key_hash), "_key_hash", how).drop("_key_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return ordinary, hot
+
+
+def mark_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``may_repeat``: true if the row's ``keys`` occur again, and on a rare hash collision.
+
+    Only a hash of each key is shuffled, so the exact and costly work that follows sees few rows.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    counted = hashed.groupBy("_key_hash").agg((F.count("*") > 1).alias("may_repeat"))
+    return lookup(hashed, counted.where("may_repeat"), "_key_hash").drop("_key_hash")

@@ -6,58 +6,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.audits.identities import unknown_ends
-from edgeloom.operators.joins import lookup
+from edgeloom.operators.joins import lookup, skew_join
+from edgeloom.operators.skew import mark_repeats
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint
-from edgeloom.sinks.quarantine import accepted, quarantine_in, screen
+from edgeloom.runtime.session import run_together
+from edgeloom.sinks.quarantine import accepted, quarantine_in, rejected, screen
 from edgeloom.sinks.shards import write_edge_shards
-from edgeloom.sources.edges import parse_edges
+from edgeloom.sources.edges import edge_lines, parse_edges
 
 _PAIR = ("relation", "src", "dst")
+_PLACE = ("file_name", "line_no")
 
 
-def find_edge_faults(edge_lines: DataFrame, vertex_lines: DataFrame) -> DataFrame:
-    """Parsed edges with the first ``reason`` for which a strict loader would refuse them.
+def find_edge_faults(lines: DataFrame, vertex_lines: DataFrame) -> DataFrame:
+    """The numbered edge ``lines`` that a strict loader would refuse, with the first ``reason``.
 
-    Faulty ids and repeated pairs are found by aggregation. They are normally few, so marking the
-    lines takes broadcast lookups and no further shuffle.
+    Faulty ids and repeated pairs are found by aggregation. They are normally few, so picking their
+    lines takes broadcast lookups and no shuffle of the lines.
     """
-    edges = parse_edges(edge_lines)
-    unknown = checkpoint(unknown_ends(accepted(edges), vertex_lines))
-    place = F.struct("file_name", "line_no")
-    pairs = accepted(edges).groupBy(*_PAIR).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = pairs.where(F.col("n") > 1).select(
-        *_PAIR,
-        F.col("first.file_name").alias("first_file"),
-        F.col("first.line_no").alias("first_line_no"),
+    edges = parse_edges(lines)
+    unknown, marked = run_together(
+        lines.sparkSession,
+        lambda: checkpoint(unknown_ends(accepted(edges), vertex_lines)),
+        lambda: mark_repeats(edges, _PAIR),
     )
-
-    marked = lookup(edges, repeated, _PAIR)
     for side in ("src", "dst"):
         ids = unknown.where(F.col("side") == side).select(
             "relation", F.col("vertex_id").alias(side), F.lit(True).alias(f"unknown_{side}")
         )
         marked = lookup(marked, ids, ["relation", side])
-    is_later_copy = (F.col("file_name") != F.col("first_file")) | (
-        F.col("line_no") != F.col("first_line_no")
-    )
     fault = (
         F.when(F.col("dst") == "", "empty_target")
         .when(F.col("unknown_src"), "unknown_source")
         .when(F.col("unknown_dst"), "unknown_target")
-        .when(is_later_copy, "repeated_pair")
     )
-    return marked.withColumn("reason", F.coalesce("reason", fault)).select(*edges.columns)
+    judged = marked.withColumn("reason", F.coalesce("reason", fault))
+    suspects = checkpoint(judged.where(F.col("reason").isNotNull() | F.col("may_repeat")))
+
+    firsts = accepted(suspects).groupBy(*_PAIR).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    later_copy = F.when(F.struct(*_PLACE) > F.col("first"), "repeated_pair")
+    compared = skew_join(suspects, firsts, _PAIR, "left")
+    return rejected(compared.withColumn("reason", F.coalesce("reason", later_copy)))
 
 
-def clean_edge_shards(edge_lines: DataFrame, vertex_lines: DataFrame, out: PathLike) -> Location:
-    """Write the faultless edges of a delivery's numbered lines as a flat folder of shards.
+def clean_edge_shards(lines: DataFrame, vertex_lines: DataFrame, out: PathLike) -> Location:
+    """Write the faultless edges among a delivery's numbered ``lines`` as a flat folder of shards.
 
     Of a repeated pair the first line by file name and line number stays. Removed lines go to
     ``<out>/_quarantine`` with their place and reason.
     """
-    out = Location(edge_lines.sparkSession, out)
-    kept = screen(find_edge_faults(edge_lines, vertex_lines), quarantine_in(out))
-    write_edge_shards(kept.select("relation", "line"), out, flat=True)
+    out = Location(lines.sparkSession, out)
+    faults = checkpoint(find_edge_faults(lines, vertex_lines))
+    screen(faults, quarantine_in(out))
+    kept = lookup(edge_lines(lines), faults.select(*_PLACE), _PLACE, "left_anti")
+    write_edge_shards(kept, out, flat=True)
     out.mark_complete()
     return out

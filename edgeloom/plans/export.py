@@ -16,7 +16,7 @@ from edgeloom.functions.constants import translate_name
 from edgeloom.functions.fields import breaks_format, join_fields
 from edgeloom.functions.relations import relation_width
 from edgeloom.functions.values import format_time
-from edgeloom.operators.properties import attach_properties, collect_property
+from edgeloom.operators.properties import attach_properties, collect_properties
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.sinks.quarantine import QUARANTINE_FOLDER, Quarantine, quarantine_in, screen
 from edgeloom.sinks.shards import write_edge_shards, write_table_shards
@@ -70,8 +70,8 @@ def export_persons(
     values = writable(values, unfit, "values").where(F.col("person_id").isNotNull())
 
     names = [p.name for p in PERSON_PROPERTIES]
-    lists = collect_property(values, ["person_id", "property"], "val", ["ord"])
-    merged = attach_properties(persons, lists, "person_id", names)
+    lists = collect_properties(values, "person_id", names, ["ord"])
+    merged = attach_properties(persons, lists, "person_id")
     fields = [format_time(F.col(c)) if c == "created_at" else F.col(c) for c in PERSON_COLUMNS]
     line = join_fields(*fields, *(F.array_join(name, LIST_SEPARATOR) for name in names))
     header = FIELD_SEPARATOR.join([*PERSON_COLUMNS.values(), *names])

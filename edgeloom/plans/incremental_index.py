@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from edgeloom.catalog import Relation, Relations
-from edgeloom.functions.constants import translate_name
+from edgeloom.catalog import Relations
 from edgeloom.operators.index_lines import IndexKind
 from edgeloom.plans.index import publish_relation, stage_index
 from edgeloom.runtime.files import Location, PathLike
@@ -69,7 +67,7 @@ class IncrementalIndex:
                 changing,
                 on_malformed=quarantine_in(version, strict),
                 expected_bytes=earlier_bytes + sum(new.values()),
-                already_indexed=self._edges_in(earlier, changing) if earlier else None,
+                already_indexed=read_index_lines(self._spark, earlier) if earlier else None,
             )
             for relation, own in files.items():
                 publish_relation(own, version / relation, self._kind)
@@ -85,8 +83,3 @@ class IncrementalIndex:
         if manifest["kind"] != self._kind.value:
             raise ValueError(f"{self._versions.root} holds a {manifest['kind']} index")
         return manifest
-
-    def _edges_in(self, folders: list[Location], relations: list[Relation]) -> DataFrame:
-        # One of an edge's first two fields starts with a digit, so no edge equals a header.
-        header = translate_name(F.col("relation"), self._kind.headers(relations), "string")
-        return read_index_lines(self._spark, folders).where(F.col("line") != header)

@@ -7,13 +7,16 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgeloom.catalog import Relation, Relations
 from edgeloom.errors import OutputExistsError
 from edgeloom.operators.index_lines import IndexKind, check_indexable, index_lines
-from edgeloom.runtime.files import Location, PathLike
+from edgeloom.operators.ranges import Sample
+from edgeloom.runtime.files import Location, PathLike, move_files
+from edgeloom.runtime.scratch import checkpoint
 from edgeloom.sinks.ordered import Layout, stage_ordered_parquet, stage_ordered_text
-from edgeloom.sinks.quarantine import QUARANTINE_FOLDER, OnMalformed, Quarantine, screen
+from edgeloom.sinks.quarantine import QUARANTINE_FOLDER, OnMalformed, Quarantine, accepted, screen
 from edgeloom.sources.edges import edge_lines
 from edgeloom.sources.text import read_lines, require_shards
 
@@ -41,7 +44,7 @@ def index_dataset(
     layout: Layout = Layout.WHOLE_KEYS,
     strict: bool = False,
     resume: bool = False,
-    on_file: Callable[[Location], None] = lambda file: None,
+    check: Callable[[Location], None] | None = None,
 ) -> IndexRun:
     """Build a ``forward``, ``reverse`` or ``dual`` index in ``<out>/<relation>/`` per relation.
 
@@ -51,7 +54,7 @@ def index_dataset(
 
     Relations are finished in order, each by a ``_SUCCESS`` marker, and stay when a later one
     fails. ``resume`` leaves those alone and sets a folder without a marker aside to rebuild it.
-    ``on_file`` is told of every file that is put in place.
+    ``check`` is given each folder just before its marker is written, and may stop the run.
     """
     kind = IndexKind(kind)
     relations = kind.relations(relations)
@@ -77,7 +80,7 @@ def index_dataset(
             for name in (r.name for r in batch):
                 _publish_rejects(rejects, out / QUARANTINE_FOLDER, name)
                 (out / name).set_aside()
-                publish_relation(files[name], out / name, kind, on_file)
+                publish_relation(files[name], out / name, kind, check)
     return IndexRun([out / r.name for r in relations], [r.name for r in pending])
 
 
@@ -92,25 +95,35 @@ def stage_index(
     layout: Layout = Layout.WHOLE_KEYS,
     already_indexed: DataFrame | None = None,
 ) -> dict[str, list[Location]]:
-    """Sort delivered ``lines``, and any lines of an earlier index, into staged index files."""
-    edges = screen(check_indexable(edge_lines(lines, relations), kind), on_malformed)
-    entries = index_lines(edges, kind)
+    """Sort delivered ``lines``, and any lines of an earlier index, into staged index files.
+
+    The lines are read twice: once for the malformed ones and a sample, and once for the sort.
+    """
+    expected_lines = expected_bytes // TYPICAL_LINE_BYTES
+    is_drawn = Sample.condition(lines.sparkSession, expected_lines)
+    checked = check_indexable(lines, kind)
+    noted = checkpoint(edge_lines(checked.where(F.col("reason").isNotNull() | is_drawn), relations))
+
+    entries = index_lines(edge_lines(accepted(checked), relations), kind)
+    drawn = index_lines(screen(noted, on_malformed), kind)
     if already_indexed is not None:
         entries = entries.unionByName(already_indexed)
-    expected_rows = expected_bytes // TYPICAL_LINE_BYTES * (2 if kind is IndexKind.DUAL else 1)
-    return stage_ordered_text(entries, staging, kind.headers(relations), layout, expected_rows)
+        drawn = drawn.unionByName(already_indexed.where(is_drawn))
+    sample = Sample(drawn, expected_lines * kind.lines_per_edge)
+    return stage_ordered_text(entries, staging, kind.headers(relations), layout, sample)
 
 
 def publish_relation(
     files: Sequence[Location],
     folder: Location,
     kind: IndexKind,
-    on_file: Callable[[Location], None] = lambda file: None,
+    check: Callable[[Location], None] | None = None,
 ) -> None:
     """Move staged files into the folder named after their relation, and mark it complete."""
     folder.make_folder()
-    for file_no, file in enumerate(files):
-        on_file(file.move_to(folder / kind.file_name(folder.name, file_no)))
+    move_files((file, folder / kind.file_name(folder.name, n)) for n, file in enumerate(files))
+    if check:
+        check(folder)
     folder.mark_complete()
 
 
@@ -143,7 +156,6 @@ def write_columnar_index(
         staged = stage_ordered_parquet(edges, staging / "sorted", key, layout)
         for relation, files in staged.items():
             folder = (out / quote(relation, safe="")).make_folder()
-            for file_no, file in enumerate(files):
-                file.move_to(folder / f"part-{file_no:05d}.parquet")
+            move_files((file, folder / f"part-{n:05d}.parquet") for n, file in enumerate(files))
     out.mark_complete()
     return out

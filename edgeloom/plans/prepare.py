@@ -77,9 +77,9 @@ def verify_index(
     delivered = edge_lines(read_lines(spark, source, [r.shards for r in relations]), relations)
     counts = dict(accepted(check_indexable(delivered, kind)).groupBy("relation").count().collect())
     for name in (r.name for r in relations):
-        expected = counts.get(name, 0) * (2 if kind is IndexKind.DUAL else 1)
+        expected = counts.get(name, 0) * kind.lines_per_edge
         row = found.get(name)
-        if row is None or row.edges != expected or row.wrong_headers or row.order_faults:
+        if row is None or row.edges != expected or row.order_faults or not row.headers_fit:
             raise VerificationError(f"{index / name} should hold {expected} ordered edges: {row}")
     return report.select(
         F.lit(kind.value).alias("kind"),

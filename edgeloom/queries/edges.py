@@ -69,7 +69,7 @@ def cluster_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     edges = reshape.drop_null_ends(load_table(spark, sf_dir, "dated_edges"))
     out = scratch_folder(spark, "clustered-edges")
-    reshape.cluster_edges(edges).write.parquet(str(out))
+    reshape.cluster_edges(edges, within=["relation"]).write.parquet(str(out))
     return read_columnar_index(out, edges.schema, "src")
 
 
@@ -81,7 +81,7 @@ FROM dated_edges WHERE src IS NOT NULL AND dst IS NOT NULL"""
 def write_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored edges exported as text shards: every written line but the headers."""
     out = export.export_edges(load_edges(spark, sf_dir), scratch_folder(spark, "edge-export"))
-    return reshape.drop_header_rows(read_index_lines(spark, [out / r.name for r in RELATIONS]))
+    return read_index_lines(spark, [out / relation.name for relation in RELATIONS])
 
 
 WRITE_EDGES_SQL = f"""{WITH_GRAPH}

@@ -14,12 +14,11 @@ from edgeloom.catalog import (
 )
 from edgeloom.operators.edges import drop_null_ends, reverse_edges
 from edgeloom.operators.index_lines import IndexKind
-from edgeloom.operators.numbering import running_totals
 from edgeloom.plans import index, prepare
 from edgeloom.plans.incremental_index import IncrementalIndex
 from edgeloom.queries.sql_views import WITH_DELIVERY
 from edgeloom.runtime.files import Location
-from edgeloom.runtime.scratch import checkpoint_counted, scratch_folder
+from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.sinks.ordered import Layout
 from edgeloom.sources.indexes import describe_index, index_runs, read_columnar_index, read_index
 from edgeloom.sources.tables import load_table, unpack_delivery
@@ -44,7 +43,7 @@ def _build(
 
 def forward_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The out-edge index of both likes relations: each written line with the number of its run."""
-    return read_index(spark, _build(spark, sf_dir, IndexKind.FORWARD)).drop("key")
+    return read_index(spark, _build(spark, sf_dir, IndexKind.FORWARD))
 
 
 FORWARD_INDEX_SQL = f"""{WITH_DELIVERY}
@@ -54,7 +53,7 @@ FROM forward_lines WHERE relation IN ('person_likes_comment', 'person_likes_post
 
 def reverse_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The in-edge index of all directed relations: each written line with the number of its run."""
-    return read_index(spark, _build(spark, sf_dir, IndexKind.REVERSE)).drop("key")
+    return read_index(spark, _build(spark, sf_dir, IndexKind.REVERSE))
 
 
 REVERSE_INDEX_SQL = f"""{WITH_DELIVERY}
@@ -90,13 +89,11 @@ def dual_index_single_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The friendship index as one file: the line and byte at which each person's run starts."""
     kind = IndexKind.DUAL
     folders = _build(spark, sf_dir, kind, layout=Layout.SINGLE_FILE)
-    runs, count = checkpoint_counted(index_runs(read_index(spark, folders)))
-    amounts = {"edges_so_far": F.col("edges"), "bytes_so_far": F.col("bytes")}
     header_bytes = len(f"{kind.headers(kind.relations())[KNOWS]}\n".encode())
-    return running_totals(runs, [], ["run_no"], amounts, count).select(
+    return index_runs(spark, folders).select(
         F.col("key").alias("vertex_id"),
-        (F.col("edges_so_far") - F.col("edges") + 2).alias("first_line"),
-        (F.col("bytes_so_far") - F.col("bytes") + header_bytes).alias("byte_offset"),
+        (F.col("edges_before") + 2).alias("first_line"),
+        (F.col("bytes_before") + header_bytes).alias("byte_offset"),
         "edges",
     )
 
@@ -119,7 +116,7 @@ def index_late_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     growing = IncrementalIndex(spark, root, IndexKind.REVERSE, DATED_RELATIONS)
     growing.update(on_time)
     growing.update(late)
-    return read_index(spark, growing.folders().values()).drop("key")
+    return read_index(spark, growing.folders().values())
 
 
 INDEX_LATE_SHARDS_SQL = f"""{REVERSE_INDEX_SQL}

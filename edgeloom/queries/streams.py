@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.runtime.session import tasks_for
-from edgeloom.sources.indexes import index_runs, read_index
+from edgeloom.sources.indexes import index_runs
 from edgeloom.sources.tables import ARCHIVED_SHARDS, load_table, unpack_delivery
 from edgeloom.streaming.arrivals import replay_lines, replay_loads, replay_shards
 from edgeloom.streaming.job import StreamJob
@@ -51,7 +51,7 @@ def stream_reverse_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = ReverseIndexStream(spark, work / "job")
     for stream in replay_lines(lines, work / "edge_lines", INSTALMENTS):
         job.run(stream)
-    runs = index_runs(read_index(spark, job.publish())).withColumnRenamed("key", "vertex_id")
+    runs = index_runs(spark, job.publish()).withColumnRenamed("key", "vertex_id")
     return runs.select("relation", "vertex_id", "run_no", "edges")
 
 

@@ -95,7 +95,9 @@ FROM stored_values GROUP BY ALL"""
 def attach_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored person row with its ``emails`` and ``languages`` as arrays."""
     persons, names = load_table(spark, sf_dir, "persons"), [p.name for p in PERSON_PROPERTIES]
-    attached = lists.attach_properties(persons, collect_property(spark, sf_dir), "person_id", names)
+    values = _stored_values(spark, sf_dir).dropna(subset=["person_id", "val"])
+    collected = lists.collect_properties(values, "person_id", names, ["ord"])
+    attached = lists.attach_properties(persons, collected, "person_id")
     return attached.withColumnsRenamed({"email": "emails", "language": "languages"})
 
 

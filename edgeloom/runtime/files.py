@@ -6,7 +6,8 @@ import copy
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 SUPERSEDED_FOLDER = "_superseded"
+_MOVES_AT_ONCE = 16
 
 
 class Location:
@@ -54,16 +56,23 @@ class Location:
         """The path for ``spark.read``, which would take brackets and stars for a pattern."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._uri)
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The operating system's path for a ``file:`` location, and ``None`` for any other."""
+        return self._uri.removeprefix("file:") if self._uri.startswith("file:") else None
+
     def same_as(self, other: Location) -> bool:
-        """Whether both name the same place, also by way of a local symbolic link."""
-        paths = [str(self), str(other)]
-        if all(path.startswith("file:") for path in paths):
-            paths = [os.path.realpath(path.removeprefix("file:")) for path in paths]
-        return paths[0] == paths[1]
+        """Whether both name the same place, also by way of a symbolic link."""
+        if self.mounted_path and other.mounted_path:
+            return os.path.realpath(self.mounted_path) == os.path.realpath(other.mounted_path)
+        return str(self) == str(other)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def find(self, pattern: str) -> list[Location]:
         """All below this folder that matches a glob, sorted."""
         found = self._fs.globStatus(self._path_class(f"{self.for_reading}/{pattern}")) or []
@@ -113,7 +122,7 @@ class Location:
 
     def can_concatenate(self) -> bool:
         """Whether the file system joins files without copying their bytes, as HDFS does."""
-        return self._uri.startswith("hdfs:")
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def concatenate(self, others: Sequence[Location]) -> None:
         """Make ``others``, which lie in the same folder, the tail of this file."""
@@ -143,3 +152,11 @@ PathLike = str | os.PathLike | Location
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
+
+
+def move_files(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Move each file to its target, several at a time because every move is a round trip."""
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        started = [pool.submit(file.move_to, target) for file, target in moves]
+    for move in started:
+        move.result()

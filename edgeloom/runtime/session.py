@@ -17,6 +17,7 @@ ROWS_PER_TASK_SETTING = "spark.edgeloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 MIN_ROWS_PER_TASK = 25_000
 MAX_TASKS = 65_536
+_GROUPS_PER_TASK = 20
 
 
 def build_session(
@@ -56,10 +57,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows that one task should sort or hold; a larger group is split."""
+    """The most rows that one task should sort or write."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def rows_per_group(spark: SparkSession) -> int:
+    """The most rows that one group should bring together in memory; a larger one is split."""
+    return max(rows_per_task(spark) // _GROUPS_PER_TASK, 2)
+
+
 def tasks_for(spark: SparkSession, total_rows: int) -> int:
     """Enough tasks to respect ``rows_per_task`` and to use every core that is worth starting."""
     needed = math.ceil(total_rows / rows_per_task(spark))

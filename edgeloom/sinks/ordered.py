@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.constants import constant
 from edgeloom.functions.fields import first_field
-from edgeloom.operators.ranges import RANGE_NO, Ranges
+from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
 from edgeloom.runtime.files import Location
-from edgeloom.sinks.pieces import FileFormat, join_pieces, piece_writer, task_files
+from edgeloom.sinks.pieces import join_pieces, piece_writer, task_files
 
 
 class Layout(Enum):
@@ -40,7 +40,7 @@ class _FilePlan:
     ranges: Ranges
     files: list[tuple[str, list[int]]]
 
-    def assemble(self, staging: Location, file_format: FileFormat) -> dict[str, list[Location]]:
+    def assemble(self, staging: Location, file_format: str) -> dict[str, list[Location]]:
         written = task_files(staging)
         by_relation: dict[str, list[Location]] = {relation: [] for relation, _ in self.files}
         owners, pieces = [], []
@@ -72,17 +72,13 @@ def _plan_files(sampled: Ranges, relations: Sequence[str], layout: Layout) -> _F
 
 
 def _route(
-    rows: DataFrame,
-    relations: Sequence[str],
-    key: Column,
-    layout: Layout,
-    expected_rows: int | None,
+    rows: DataFrame, sample: Sample, relations: Sequence[str], key: Column, layout: Layout
 ) -> tuple[DataFrame, _FilePlan]:
     """Give every row its range. The input partition breaks ties among identical rows."""
-    keyed = rows.withColumns({"_key": key, "_spread": F.spark_partition_id()})
-    order = ["relation", "_key", *(name for name in rows.columns if name != "relation"), "_spread"]
-    plan = _plan_files(Ranges.sample(keyed, order, expected_rows), relations, layout)
-    return plan.ranges.assign(keyed).drop("_key", "_spread"), plan
+    others = [name for name in rows.columns if name != "relation"]
+    order = ["relation", key.alias("_key"), *others, F.spark_partition_id().alias("_spread")]
+    plan = _plan_files(Ranges.from_sample(sample, order), relations, layout)
+    return plan.ranges.assign(rows.select(*order)).drop("_key", "_spread"), plan
 
 
 def stage_ordered_text(
@@ -90,17 +86,17 @@ def stage_ordered_text(
     staging: Location,
     headers: Mapping[str, str],
     layout: Layout = Layout.WHOLE_KEYS,
-    expected_rows: int | None = None,
+    sample: Sample | None = None,
 ) -> dict[str, list[Location]]:
     """Sort ``relation``, ``line`` rows by first field into text files under the new ``staging``.
 
     Returns the files of each relation in ``headers``, in order. Every file starts with the
-    relation's header, and a relation without lines gets one file with just that.
+    relation's header, and a relation without lines gets one file with just that. A ``sample`` of
+    the lines that the caller has at hand saves a pass.
     """
     key = first_field(F.col("line"))
-    routed, plan = _route(
-        lines.select("relation", "line"), list(headers), key, layout, expected_rows
-    )
+    lines = lines.select("relation", "line")
+    routed, plan = _route(lines, sample or Sample.of(lines), list(headers), key, layout)
     openings = constant(
         [{RANGE_NO: range_nos[0], "header": headers[name]} for name, range_nos in plan.files],
         f"array<struct<{RANGE_NO}: int, header: string>>",
@@ -121,7 +117,8 @@ def stage_ordered_parquet(
     sizes = dict(rows.groupBy("relation").count().collect())
     if not sizes:
         return {}
-    routed, plan = _route(rows, list(sizes), F.col(key), layout, sum(sizes.values()))
+    sample = Sample.of(rows, sum(sizes.values()))
+    routed, plan = _route(rows, sample, list(sizes), F.col(key), layout)
     ordered = plan.ranges.distribute(routed).drop(RANGE_NO).sortWithinPartitions(key)
     piece_writer(ordered).parquet(str(staging))
     return plan.assemble(staging, "parquet")

@@ -1,22 +1,27 @@
-"""Files that are too large for one task: written as pieces in parallel, then joined.
+"""Files that are too large for one task: sorted and written as pieces in parallel, then joined.
 
-Joining does no parsing, shuffling or sorting. HDFS relinks the blocks of text pieces. Elsewhere
-one task per file streams its pieces through a fixed buffer, or one Parquet row group at a time.
+Joining never shuffles or sorts, and takes the cheapest way that the file system offers:
+
+* On a mounted file system, every text piece is copied to its offset by a task of its own.
+* HDFS relinks the blocks of text pieces.
+* Otherwise, and for Parquet, one task per file streams its pieces through a fixed buffer.
 """
 
 from __future__ import annotations
 
-import re
 import shutil
-import uuid
-from collections.abc import Iterator, Sequence
-from typing import Literal
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import pyarrow as pa
+from pyarrow import parquet
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from edgeloom.runtime.files import Location
+from edgeloom.runtime.files import Location, unique_name
+from edgeloom.runtime.session import run_together
 
-FileFormat = Literal["text", "parquet"]
+Pieces = Sequence[Location]
 _COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
 
@@ -34,63 +39,80 @@ def task_files(folder: Location) -> dict[int, Location]:
     }
 
 
-def join_pieces(files: Sequence[Sequence[Location]], file_format: FileFormat) -> list[Location]:
-    """Turn each list of staged pieces into one staged file."""
-    joined = [pieces[0] for pieces in files]
-    to_copy: dict[int, Sequence[Location]] = {}
-    for file_no, pieces in enumerate(files):
-        if len(pieces) == 1:
-            continue
-        if file_format == "text" and pieces[0].can_concatenate():
-            folder = pieces[0].parent
-            tail = [piece.move_to(folder / uuid.uuid4().hex) for piece in pieces[1:]]
-            pieces[0].concatenate(tail)
-        else:
-            to_copy[file_no] = pieces
-    if to_copy:
-        names = _copy_in_tasks(list(to_copy.values()), file_format)
-        for file_no, name in zip(to_copy, names, strict=True):
-            joined[file_no] = joined[file_no].parent / name
-    return joined
-
-
-def _copy_in_tasks(files: Sequence[Sequence[Location]], file_format: FileFormat) -> list[str]:
-    """Join each list of pieces beside its first piece and return the names of the new files."""
-    uris = [[str(piece) for piece in pieces] for pieces in files]
-
-    # A closure travels by value, so executors need pyarrow but not this package.
-    def join(batches: Iterator) -> Iterator:
-        import pyarrow
-        from pyarrow import fs, parquet
-
-        def locate(uri: str) -> tuple[fs.FileSystem, str]:
-            if uri.startswith("file:"):
-                return fs.LocalFileSystem(), uri.removeprefix("file:")
-            return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri).replace("%", "%25"))
-
-        def copy_text(file_system: fs.FileSystem, paths: list[str], target: str) -> None:
-            with file_system.open_output_stream(target, compression=None) as sink:
-                for path in paths:
-                    with file_system.open_input_stream(path, compression=None) as piece:
-                        shutil.copyfileobj(piece, sink, _COPY_BUFFER_BYTES)
-
-        def copy_parquet(file_system: fs.FileSystem, paths: list[str], target: str) -> None:
-            schema = parquet.read_schema(paths[0], filesystem=file_system)
-            with parquet.ParquetWriter(target, schema, filesystem=file_system) as sink:
-                for path in paths:
-                    with parquet.ParquetFile(path, filesystem=file_system) as piece:
-                        for row_group in range(piece.num_row_groups):
-                            sink.write_table(piece.read_row_group(row_group))
-
-        copy = copy_text if file_format == "text" else copy_parquet
+def join_pieces(files: Sequence[Pieces], file_format: str) -> list[Location]:
+    """Turn each list of staged ``text`` or ``parquet`` pieces into one staged file."""
+    split = [pieces for pieces in files if len(pieces) > 1]
+    joined = iter(_join(split, file_format) if split else [])
+    return [next(joined) if len(pieces) > 1 else pieces[0] for pieces in files]
+
+
+def _join(files: Sequence[Pieces], file_format: str) -> list[Location]:
+    place = files[0][0]
+    if place.mounted_path:
+        return _copy_to_offsets(files) if file_format == "text" else _copy_row_groups(files)
+    if file_format == "text" and place.can_concatenate():
+        return [_relink(pieces) for pieces in files]
+    return run_together(place.spark, *(partial(_rewrite, pieces, file_format) for pieces in files))
+
+
+def _copy_to_offsets(files: Sequence[Pieces]) -> list[Location]:
+    targets = [pieces[0].parent / unique_name("joined") for pieces in files]
+    copies = []
+    for pieces, target in zip(files, targets, strict=True):
+        *offsets, size = accumulate((piece.size() for piece in pieces), initial=0)
+        with open(target.mounted_path, "xb") as file:
+            file.truncate(size)
+        paths = [piece.mounted_path for piece in pieces]
+        copies += [(path, target.mounted_path, at) for path, at in zip(paths, offsets, strict=True)]
+    _run_in_tasks(targets[0].spark, _copy_bytes, copies)
+    return targets
+
+
+def _copy_bytes(piece: str, target: str, offset: int) -> str:
+    # A retried task writes the same bytes to the same place.
+    with open(piece, "rb") as source, open(target, "r+b") as sink:
+        sink.seek(offset)
+        shutil.copyfileobj(source, sink, _COPY_BUFFER_BYTES)
+    return target
+
+
+def _copy_row_groups(files: Sequence[Pieces]) -> list[Location]:
+    spark = files[0][0].spark
+    paths = [[piece.mounted_path for piece in pieces] for pieces in files]
+    return [Location(spark, f"file:{path}") for path in _run_in_tasks(spark, _copy_parquet, paths)]
+
+
+def _copy_parquet(*pieces: str) -> str:
+    # Each attempt has a file of its own, so a retried task cannot damage another's.
+    target = unique_name(pieces[0])
+    with parquet.ParquetWriter(target, parquet.read_schema(pieces[0])) as sink:
+        for path in pieces:
+            with parquet.ParquetFile(path) as piece:
+                for row_group in range(piece.num_row_groups):
+                    sink.write_table(piece.read_row_group(row_group))
+    return target
+
+
+def _run_in_tasks(spark: SparkSession, work: Callable[..., str], calls: Sequence) -> list[str]:
+    """Call ``work`` in one task for each list of arguments in ``calls``, and list the results."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_no in batch.column("id").to_pylist():
-                file_system, first = locate(uris[file_no][0])
-                # Each attempt has a file of its own, so a retried task cannot damage another's.
-                name = f"joined-{uuid.uuid4().hex}"
-                paths = [locate(uri)[1] for uri in uris[file_no]]
-                copy(file_system, paths, f"{first.rpartition('/')[0]}/{name}")
-                yield pyarrow.record_batch({"id": [file_no], "name": [name]})
-
-    tasks = files[0][0].spark.range(len(files), numPartitions=len(files))
-    return [row.name for row in sorted(tasks.mapInArrow(join, "id bigint, name string").collect())]
+            results = [work(*calls[call_no]) for call_no in batch["id"].to_pylist()]
+            yield batch.append_column("result", pa.array(results))
+
+    tasks = spark.range(len(calls), numPartitions=len(calls))
+    return [row.result for row in sorted(tasks.mapInArrow(run, "id long, result string").collect())]
+
+
+def _relink(pieces: Pieces) -> Location:
+    first, *others = pieces
+    first.concatenate([piece.move_to(first.parent / unique_name("piece")) for piece in others])
+    return first
+
+
+def _rewrite(pieces: Pieces, file_format: str) -> Location:
+    folder = pieces[0].parent / unique_name("joined")
+    scans = [folder.spark.read.load(piece.for_reading, file_format).coalesce(1) for piece in pieces]
+    piece_writer(reduce(DataFrame.union, scans).coalesce(1)).save(str(folder), file_format)
+    return task_files(folder)[0]

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import FIELD_SEPARATOR, RELATIONS, Relation
-from edgeloom.functions.constants import constant, translate_name
-from edgeloom.runtime.files import Location, PathLike
-from edgeloom.runtime.session import rows_per_task, tasks_for
+from edgeloom.runtime.files import Location, PathLike, move_files
+from edgeloom.runtime.session import rows_per_task
 from edgeloom.sinks.pieces import join_pieces, piece_writer, task_files
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
+# Pieces are dealt to tasks by their hash, which evens out only if a task gets several.
+_PIECES_PER_TASK = 4
 
 
 def write_line_files(lines: DataFrame, out: PathLike) -> None:
@@ -32,21 +34,20 @@ def write_line_files(lines: DataFrame, out: PathLike) -> None:
     # Readers take one leading byte order mark for a signature, so a real one needs another.
     opens_with_mark = (F.col("line_no") == 1) & line.startswith(_BYTE_ORDER_MARK)
     text = F.when(opens_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    piece_no = F.floor((F.col("line_no") - 1) / rows_per_task(out.spark))
+    piece_no = F.floor(F.col("line_no") * _PIECES_PER_TASK / rows_per_task(out.spark))
     piece = F.concat_ws("-", piece_no.cast("string"), "file_name")
     pieces = lines.select(piece.alias("piece"), "line_no", text.alias("line")).repartition("piece")
     ordered = pieces.sortWithinPartitions("piece", "line_no").drop("line_no")
 
     with out.staging() as staging:
-        written = staging / "pieces"
-        piece_writer(ordered).partitionBy("piece").text(str(written))
         files: dict[str, dict[int, Location]] = defaultdict(dict)
-        for file in written.find("piece=*/part-*"):
-            number, _, file_name = unquote(file.parent.name.removeprefix("piece=")).partition("-")
+        for name, (file,) in _write_by(ordered, "piece", staging / "pieces").items():
+            number, _, file_name = name.partition("-")
+            if "/" in file_name:
+                raise ValueError(f"{file_name!r} is not the name of a file in a flat folder")
             files[file_name][int(number)] = file
         in_order = [[found[number] for number in sorted(found)] for found in files.values()]
-        for file_name, file in zip(files, join_pieces(in_order, "text"), strict=True):
-            file.move_to(out / file_name)
+        move_files(zip(join_pieces(in_order, "text"), (out / name for name in files), strict=True))
 
 
 def write_vertex_shards(lines: DataFrame, out: PathLike, new_columns: Sequence[str] = ()) -> None:
@@ -59,8 +60,11 @@ def write_vertex_shards(lines: DataFrame, out: PathLike, new_columns: Sequence[s
 def write_table_shards(lines: DataFrame, out: PathLike, table: str, header: str) -> None:
     """Write ``line`` rows where they lie, without a shuffle, as ``<table>_<n>_0.csv``."""
     out = Location(lines.sparkSession, out)
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
+    text = lines.select(F.concat_ws("\n", F.when(opens_file, header), "line"))
     with out.staging() as staging:
-        files = _write_under_headers(lines, F.lit(header), staging / "shards")
+        piece_writer(text).text(str(staging / "shards"))
+        files = task_files(staging / "shards")
         _publish_shards([files[task] for task in sorted(files)], out, table, header)
 
 
@@ -72,45 +76,51 @@ def write_edge_shards(
 ) -> None:
     """Write ``relation``, ``line`` rows as ``<out>/<relation>/<relation>_<n>_0.csv``, unsorted.
 
-    Lines are dealt out to shards of even size, instead of leaving one small file per task and
-    relation. ``flat`` leaves out the relation folders, which gives the layout of a delivery.
+    It takes one pass and no shuffle: a task writes one shard for each relation that it meets.
+    ``flat`` leaves out the relation folders, which gives the layout of a delivery.
     """
     out = Location(lines.sparkSession, out)
-    sizes = dict(lines.groupBy("relation").count().collect())
-    total = max(sum(sizes.values()), 1)
-    shard_rows = total / tasks_for(out.spark, total)
-    counts = {r.name: math.ceil(sizes.get(r.name, 1) / shard_rows) for r in relations}
-    firsts = dict(zip(counts, accumulate(counts.values(), initial=0)))
-    headers = [r.header for r in relations for _ in range(counts[r.name])]
-
-    relation = F.col("relation")
-    spread = F.hash("line", F.spark_partition_id())
-    shard_no = translate_name(relation, firsts, "int") + F.pmod(
-        spread, translate_name(relation, counts, "int")
-    )
-    dealt = lines.select(shard_no.alias("shard_no"), "line").repartitionById(
-        len(headers), "shard_no"
+    bundle = partial(_bundle_lines, headers={r.name: r.header for r in relations})
+    bundles = lines.select("relation", "line").mapInArrow(
+        bundle, "relation string, bundle_no bigint, text string"
     )
+    ordered = bundles.sortWithinPartitions("relation", "bundle_no").drop("bundle_no")
     with out.staging() as staging:
-        header = constant(headers, "array<string>")[F.col("shard_no")]
-        files = _write_under_headers(dealt, header, staging / "shards")
+        files = _write_by(ordered, "relation", staging / "shards")
         for r in relations:
-            tasks = range(firsts[r.name], firsts[r.name] + counts[r.name])
-            own = [files[task] for task in tasks if task in files]
-            _publish_shards(own, out if flat else out / r.name, r.name, r.header)
+            _publish_shards(files[r.name], out if flat else out / r.name, r.name, r.header)
 
 
-def _write_under_headers(lines: DataFrame, header: Column, folder: Location) -> dict[int, Location]:
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
-    piece_writer(lines.select(F.concat_ws("\n", F.when(opens_file, header), "line"))).text(
-        str(folder)
-    )
-    return task_files(folder)
+def _bundle_lines(
+    batches: Iterator[pa.RecordBatch], headers: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
+    """Join each batch's lines by relation, after the header if the task is new to the relation.
+
+    Spark's own writers know only one header for all the files of a job.
+    """
+    opened: set[str] = set()
+    for bundle_no, batch in enumerate(batches):
+        groups = pa.table(batch).group_by("relation", use_threads=False)
+        lists = groups.aggregate([("line", "list")])
+        names = lists["relation"].to_pylist()
+        openings = pa.array(["" if name in opened else f"{headers[name]}\n" for name in names])
+        opened.update(names)
+        bodies = pc.binary_join(lists["line_list"].combine_chunks(), "\n")
+        texts = pc.binary_join_element_wise(openings, bodies, "")
+        yield pa.record_batch({"relation": names, "bundle_no": [bundle_no] * len(names), "text": texts})
+
+
+def _write_by(text: DataFrame, column: str, folder: Location) -> dict[str, list[Location]]:
+    """Write text files that are partitioned by ``column``, and list those of each value."""
+    piece_writer(text).partitionBy(column).text(str(folder))
+    files = defaultdict(list)
+    for file in folder.find(f"{column}=*/part-*"):
+        files[unquote(file.parent.name.removeprefix(f"{column}="))].append(file)
+    return files
 
 
 def _publish_shards(files: Sequence[Location], folder: Location, table: str, header: str) -> None:
     folder.make_folder()
-    for shard_no, file in enumerate(files):
-        file.move_to(folder / f"{table}_{shard_no}_0.csv")
+    move_files((file, folder / f"{table}_{n}_0.csv") for n, file in enumerate(files))
     if not files:
         (folder / f"{table}_0_0.csv").write_text(f"{header}\n")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import (
+    FIELD_SEPARATOR,
     RELATIONS,
     TIME_PROPERTIES,
     YEAR_PROPERTIES,
@@ -15,7 +16,7 @@ from edgeloom.catalog import (
     Relations,
     resolve_relations,
 )
-from edgeloom.functions.fields import count_fields, null_if_empty, split_fields
+from edgeloom.functions.fields import null_if_empty, split_fields
 from edgeloom.functions.relations import relation_width
 from edgeloom.functions.values import parse_id, parse_time, parse_year
 from edgeloom.operators.edges import drop_header_rows
@@ -39,16 +40,16 @@ def parse_edges(lines: DataFrame, relations: Relations = RELATIONS) -> DataFrame
     ``prop`` is all that follows the second field, and null in a relation of two fields.
     """
     relations = resolve_relations(relations)
-    fields = split_fields(F.col("line"), limit=3)
-    fits = count_fields(F.col("line")) == relation_width(relations)
-    return edge_lines(lines, relations).withColumns(
-        {
-            "src": F.get(fields, 0),
-            "dst": F.get(fields, 1),
-            "prop": F.get(fields, 2),
-            "reason": F.when(~fits, "wrong_width"),
-        }
-    )
+    split = compute_once(edge_lines(lines, relations), {"fields": split_fields(F.col("line"))})
+    width, widest = F.size("fields"), max(relation.width for relation in relations)
+    several = F.array_join(F.slice("fields", 3, widest - 2), FIELD_SEPARATOR)
+    parsed = {
+        "src": F.get("fields", 0),
+        "dst": F.get("fields", 1),
+        "prop": F.when(width > 3, several).otherwise(F.get("fields", 2)),
+        "reason": F.when(width != relation_width(relations), "wrong_width"),
+    }
+    return split.withColumns(parsed).drop("fields")
 
 
 def well_formed_edges(lines: DataFrame, relations: Relations = RELATIONS) -> DataFrame:

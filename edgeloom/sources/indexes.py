@@ -2,60 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgeloom.functions.constants import constant
-from edgeloom.functions.fields import first_field
-from edgeloom.operators.numbering import block_of, number_runs
+from edgeloom.functions.constants import translate_name
+from edgeloom.functions.fields import first_field, second_field, starts_with_digit
+from edgeloom.operators.runs import SPLIT, number_runs, summarize_splits
 from edgeloom.runtime.files import Location
-from edgeloom.sources.text import as_located_lines, pin_file_splits
-
-_SPLIT_ID = ("relation", "file_name", "split")
+from edgeloom.sources.text import as_lines, pin_file_splits, source_split
 
 
 def _open(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
-    """Located lines of index folders, each folder being named after its ``relation``."""
+    """The lines of index folders and their ``SPLIT``. Each folder is named after its relation."""
     pin_file_splits(spark)
     folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
     relation = F.substring_index(folder_and_file, "/", 1).alias("relation")
-    return as_located_lines(spark.read.text([f.for_reading for f in folders]), relation)
+    return as_lines(spark.read.text([f.for_reading for f in folders]), relation, source_split())
 
 
-def read_index_lines(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
-    """``relation`` and ``line`` of every line, headers included, in no order and unshuffled."""
-    return _open(spark, folders).select("relation", "line")
+def _is_edge() -> Column:
+    """An edge's source starts with a digit, and is the first or second field of an index line."""
+    line = F.col("line")
+    return starts_with_digit(line) | starts_with_digit(second_field(line))
+
 
+def _edges(lines: DataFrame) -> DataFrame:
+    return lines.where(_is_edge()).withColumn("key", first_field(F.col("line")))
 
-def _in_written_order(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
-    """Lines with their ``key`` and whether they ``open_file``, partitioned by file split."""
-    in_split = Window.partitionBy(*_SPLIT_ID).orderBy("position")
-    opens_file = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
-    lines = _open(spark, folders).withColumn("opens_file", opens_file)
-    return lines.withColumn("key", first_field(F.col("line")))
 
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per relation the ``header`` that opens each of its files, or null if there is no such line."""
+    openings = lines.where(F.col("split") == 0)
+    located = openings.withColumn("position", F.monotonically_increasing_id())
+    header = F.when(~_is_edge(), F.col("line")).alias("header")
+    texts = located.groupBy("relation", "file_name", header).agg(F.min("position").alias("position"))
+    files = texts.groupBy("relation", "file_name").agg(F.min_by("header", "position").alias("header"))
+    agreed = (F.count("header") == F.count("*")) & (F.min("header") == F.max("header"))
+    return files.groupBy("relation").agg(F.when(agreed, F.min("header")).alias("header"))
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    edges = lines.where(~F.col("opens_file"))
-    return number_runs(edges, ["relation"], ["file_name", "split"], "position", "key")
+
+def read_index_lines(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
+    """``relation`` and ``line`` of every edge in text index folders, in one plain scan."""
+    return _edges(_open(spark, folders)).select("relation", "line")
 
 
 def read_index(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
-    """``relation``, ``run_no``, ``key`` and ``line`` of every edge in text index folders.
+    """``read_index_lines`` with ``run_no``, the number of the line's run of equal keys.
 
-    ``run_no`` numbers the stretches of equal keys from 1 in each relation, across its files in
-    name order.
+    Runs count from 1 in each relation, across its files in name order.
     """
-    return _numbered(_in_written_order(spark, folders)).select("relation", "run_no", "key", "line")
+    return number_runs(_edges(_open(spark, folders))).select("relation", "run_no", "line")
+
 
+def index_runs(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
+    """One row per ``relation`` and ``run_no``, with the run's ``key``, ``edges`` and ``bytes``.
 
-def index_runs(edges: DataFrame) -> DataFrame:
-    """One row per run of ``read_index``: its ``key``, ``edges`` and ``bytes`` with line ends."""
-    return edges.groupBy("relation", "run_no", "key").agg(
-        F.count("*").alias("edges"), F.sum(F.octet_length("line") + 1).alias("bytes")
+    ``edges_before`` and ``bytes_before`` tell where it starts. Line ends count, and headers do not.
+    """
+    sized = _edges(_open(spark, folders)).select(
+        *SPLIT, "key", F.lit(1).alias("edges"), (F.octet_length("line") + 1).alias("bytes")
+    )
+    amounts = ["edges", "bytes"]
+    return (
+        number_runs(sized, amounts)
+        .groupBy("relation", "run_no", "key")
+        .agg(
+            *(F.sum(name).alias(name) for name in amounts),
+            *(F.expr(f"min({name}_so_far - {name}) AS {name}_before") for name in amounts),
+        )
     )
 
 
@@ -64,11 +81,9 @@ def describe_index(spark: SparkSession, folders: Iterable[Location]) -> DataFram
 
     ``header`` is the first line of the relation's files, or null if they disagree.
     """
-    lines = _in_written_order(spark, folders)
-    headers = lines.where("opens_file").groupBy("relation").agg(
-        F.when(F.min("line") == F.max("line"), F.min("line")).alias("header")
-    )
-    measures = index_runs(_numbered(lines)).groupBy("relation").agg(
+    folders = list(folders)
+    runs = index_runs(spark, folders).groupBy("relation")
+    measures = runs.agg(
         F.sum("edges").alias("edges"),
         F.count("*").alias("runs"),
         F.max("edges").alias("longest_run"),
@@ -76,48 +91,34 @@ def describe_index(spark: SparkSession, folders: Iterable[Location]) -> DataFram
         F.max_by("key", "run_no").alias("last_key"),
         F.sum("bytes").alias("edge_bytes"),
     )
-    return headers.join(measures, "relation", "left").fillna(0)
+    return _headers(_open(spark, folders)).join(measures, "relation", "left").fillna(0)
 
 
-def inspect_index(spark: SparkSession, headers: dict[Location, str]) -> DataFrame:
+def inspect_index(spark: SparkSession, headers: Mapping[Location, str]) -> DataFrame:
     """Check index folders against their expected headers. One row per relation with files.
 
-    It has the ``edges`` and ``runs`` found, the files with ``wrong_headers``, and as
+    It has the ``edges`` and ``runs`` found, whether all its ``headers_fit``, and as
     ``order_faults`` the places where a key descends or goes on in another file.
     """
-    expected = constant({f.name: header for f, header in headers.items()}, "map<string, string>")
-    opens_file, key, previous = F.col("opens_file"), F.col("key"), F.col("previous")
-    lines = _in_written_order(spark, headers).withColumn("key", F.when(~opens_file, key))
-    in_split = Window.partitionBy(*_SPLIT_ID).orderBy("position")
-    edge_position = F.when(~opens_file, F.col("position"))
-    wrong_header = opens_file & (F.col("line") != expected[F.col("relation")])
-    splits = lines.withColumn("previous", F.lag(key).over(in_split)).groupBy(*_SPLIT_ID).agg(
-        F.count(key).alias("edges"),
-        F.count_if(~key.eqNullSafe(previous)).alias("runs"),
-        F.count_if(wrong_header).alias("wrong_headers"),
-        F.count_if(key < previous).alias("descents"),
-        F.min_by(key, edge_position).alias("key"),
-        F.max_by(F.struct(key, "file_name"), edge_position).alias("last"),
-    )
-
-    in_relation = Window.partitionBy("relation").orderBy("file_name", "split")
-    earlier = in_relation.rowsBetween(Window.unboundedPreceding, -1)
-    joined = splits.withColumn("previous", F.last("last", ignorenulls=True).over(earlier))
-    goes_on = key == previous["key"]
-    spans_files = goes_on & (F.col("file_name") != previous["file_name"])
-    faults_between = F.count_if((key < previous["key"]) | spans_files)
-    return joined.groupBy("relation").agg(
-        F.sum("edges").alias("edges"),
-        (F.sum("runs") - F.count_if(goes_on)).alias("runs"),
-        F.sum("wrong_headers").alias("wrong_headers"),
-        (F.sum("descents") + faults_between).alias("order_faults"),
+    lines = _open(spark, headers)
+    first, previous = F.col("first_key"), F.col("previous_key")
+    spans_files = (first == previous) & (F.col("file_name") != F.col("previous_file"))
+    splits = summarize_splits(_edges(lines)).groupBy("relation")
+    measures = splits.agg(
+        F.sum("lines").alias("edges"),
+        (F.sum("runs") - F.count_if(first == previous)).alias("runs"),
+        (F.sum("descents") + F.count_if((first < previous) | spans_files)).alias("order_faults"),
     )
+    by_name = {folder.name: header for folder, header in headers.items()}
+    fits = F.col("header").eqNullSafe(translate_name(F.col("relation"), by_name, "string"))
+    checked = _headers(lines).select("relation", fits.alias("headers_fit"))
+    return checked.join(measures, "relation", "left").fillna(0)
 
 
 def read_columnar_index(root: Location, schema: StructType | str, key: str) -> DataFrame:
     """The rows of a Parquet index with ``run_no``, which numbers each relation's runs of keys."""
+    pin_file_splits(root.spark)
     files = root.spark.read.schema(schema).parquet(root.for_reading, recursiveFileLookup=True)
-    rows = files.select("*", "_metadata.file_name", "_metadata.row_index")
-    blocked = rows.withColumn("block", block_of(rows, "row_index"))
-    numbered = number_runs(blocked, ["relation"], ["file_name", "block"], "row_index", key)
-    return numbered.select(*files.columns, "run_no")
+    located = files.select("*", "_metadata.file_name", source_split())
+    numbered = number_runs(located.withColumnRenamed(key, "key"))
+    return numbered.withColumnRenamed("key", key).select(*files.columns, "run_no")

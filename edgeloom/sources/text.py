@@ -41,20 +41,14 @@ def source_file_name() -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
 
 
-def as_lines(text: DataFrame) -> DataFrame:
-    """``file_name`` and ``line`` of a batch or streaming text source."""
-    return text.select(source_file_name(), F.col("value").alias("line"))
-
-
-def as_located_lines(text: DataFrame, *extra: Column) -> DataFrame:
-    """Lines with the ``split`` of the file that they are in and an ascending ``position`` there."""
-    return text.select(
-        source_file_name(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-        *extra,
-    )
+def source_split() -> Column:
+    """The offset at which the row's ``split`` of its file starts. A task reads a split in order."""
+    return F.col("_metadata.file_block_start").alias("split")
+
+
+def as_lines(text: DataFrame, *extra: Column) -> DataFrame:
+    """``file_name`` and ``line`` of a batch or streaming text source, and any ``extra`` columns."""
+    return text.select(source_file_name(), F.col("value").alias("line"), *extra)
 
 
 def _open(spark: SparkSession, folder: PathLike, shard_sets: Sequence[ShardSet]) -> DataFrame:
@@ -81,7 +75,8 @@ def read_numbered_lines(
     positions within a split into line numbers, so the lines themselves are not shuffled.
     """
     pin_file_splits(spark)
-    lines = as_located_lines(_open(spark, folder, shard_sets))
+    position = F.monotonically_increasing_id().alias("position")
+    lines = as_lines(_open(spark, folder, shard_sets), source_split(), position)
     so_far = Window.partitionBy("file_name").orderBy("split")
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
     measures = [F.count("*").alias("lines"), F.min("position").alias("first_position")]
