@@ -23,24 +23,28 @@ _MAX_SAMPLES = 1_000_000
 _SEED = 17
 
 
+def sample_fraction(spark: SparkSession, total: int) -> float:
+    """The share of about ``total`` rows that is enough to cut them evenly: a bounded number."""
+    wanted = min(tasks_for(spark, total) * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
+    return wanted / max(total, wanted)
+
+
+def is_drawn(fraction: float) -> Column:
+    return F.rand(_SEED) < fraction
+
+
 @dataclass(frozen=True)
 class Sample:
-    """A random few ``rows`` out of about ``total``. It affects balance and never a result."""
+    """The ``rows`` of a random ``fraction`` of a table. It affects balance and never a result."""
 
     rows: DataFrame
-    total: int
-
-    @staticmethod
-    def condition(spark: SparkSession, total: int) -> Column:
-        """True for enough rows to cut ``total`` rows evenly, and for a bounded number."""
-        wanted = min(tasks_for(spark, total) * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
-        return F.rand(_SEED) * total < wanted
+    fraction: float
 
     @classmethod
     def of(cls, rows: DataFrame, total: int | None = None) -> Sample:
         """Draw from ``rows``, which are counted unless their ``total`` is known."""
-        total = rows.count() if total is None else total
-        return cls(rows.where(cls.condition(rows.sparkSession, total)), total)
+        fraction = sample_fraction(rows.sparkSession, rows.count() if total is None else total)
+        return cls(rows.where(is_drawn(fraction)), fraction)
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class Ranges:
         """Ranges of similar size. A cut may fall anywhere, so a hot leading key spans several."""
         keys = sample.rows.select(*order)
         drawn = sorted(map(tuple, keys.collect()), key=_nulls_first)
-        wanted = tasks_for(keys.sparkSession, sample.total)
+        wanted = tasks_for(keys.sparkSession, round(len(drawn) / sample.fraction))
         cuts = [drawn[len(drawn) * n // wanted] for n in range(1, wanted)] if drawn else []
         return cls(keys.schema, list(dict.fromkeys(cuts)))
 

@@ -18,7 +18,7 @@ from edgeloom.functions.relations import relation_width
 from edgeloom.functions.values import format_time
 from edgeloom.operators.properties import attach_properties, collect_properties
 from edgeloom.runtime.files import Location, PathLike
-from edgeloom.sinks.quarantine import QUARANTINE_FOLDER, Quarantine, quarantine_in, screen
+from edgeloom.sinks.quarantine import quarantine_in, screen
 from edgeloom.sinks.shards import write_edge_shards, write_table_shards
 
 
@@ -58,7 +58,7 @@ def export_persons(
     out = Location(persons.sparkSession, out)
 
     def writable(rows: DataFrame, reason: Column, name: str) -> DataFrame:
-        on_malformed = "error" if strict else Quarantine(out / QUARANTINE_FOLDER / name)
+        on_malformed = quarantine_in(out, strict, name)
         return screen(rows.withColumn("reason", reason), on_malformed, rows.columns)
 
     text = F.concat_ws("", *(name for name, data_type in persons.dtypes if data_type == "string"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from edgeloom.catalog import Relation, Relations
 from edgeloom.errors import OutputExistsError
 from edgeloom.operators.index_lines import IndexKind, check_indexable, index_lines
-from edgeloom.operators.ranges import Sample
+from edgeloom.operators.ranges import Sample, is_drawn, sample_fraction
 from edgeloom.runtime.files import Location, PathLike, move_files
 from edgeloom.runtime.scratch import checkpoint
 from edgeloom.sinks.ordered import Layout, stage_ordered_parquet, stage_ordered_text
@@ -59,9 +59,7 @@ def index_dataset(
     kind = IndexKind(kind)
     relations = kind.relations(relations)
     source, out = Location(spark, source), Location(spark, out)
-    if not resume and (taken := [r.name for r in relations if (out / r.name).exists()]):
-        raise OutputExistsError(f"{out} already has {', '.join(taken)}")
-    pending = [r for r in relations if not (out / r.name).is_complete()]
+    pending = [r for r in relations if not _is_finished(out / r.name, kind, resume)]
     shards = require_shards(source, [r.shards for r in pending])
     sizes = {name: sum(files.values()) for name, files in shards.items()}
 
@@ -99,17 +97,17 @@ def stage_index(
 
     The lines are read twice: once for the malformed ones and a sample, and once for the sort.
     """
-    expected_lines = expected_bytes // TYPICAL_LINE_BYTES
-    is_drawn = Sample.condition(lines.sparkSession, expected_lines)
+    fraction = sample_fraction(lines.sparkSession, expected_bytes // TYPICAL_LINE_BYTES)
     checked = check_indexable(lines, kind)
-    noted = checkpoint(edge_lines(checked.where(F.col("reason").isNotNull() | is_drawn), relations))
+    is_noted = F.col("reason").isNotNull() | is_drawn(fraction)
+    noted = checkpoint(edge_lines(checked.where(is_noted), relations))
 
     entries = index_lines(edge_lines(accepted(checked), relations), kind)
     drawn = index_lines(screen(noted, on_malformed), kind)
     if already_indexed is not None:
         entries = entries.unionByName(already_indexed)
-        drawn = drawn.unionByName(already_indexed.where(is_drawn))
-    sample = Sample(drawn, expected_lines * kind.lines_per_edge)
+        drawn = drawn.unionByName(already_indexed.where(is_drawn(fraction)))
+    sample = Sample(drawn, fraction)
     return stage_ordered_text(entries, staging, kind.headers(relations), layout, sample)
 
 
@@ -127,6 +125,15 @@ def publish_relation(
     folder.mark_complete()
 
 
+def _is_finished(folder: Location, kind: IndexKind, resume: bool) -> bool:
+    if not resume and folder.exists():
+        raise OutputExistsError(f"{folder} already exists")
+    finished = resume and folder.is_complete()
+    if finished and not (folder / kind.file_name(folder.name, 0)).exists():
+        raise OutputExistsError(f"{folder} holds something other than a {kind.value} index")
+    return finished
+
+
 def _publish_rejects(staged: Location, quarantine: Location, relation: str) -> None:
     partition = f"relation={relation}"
     (quarantine / partition).set_aside()

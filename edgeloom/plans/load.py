@@ -1,4 +1,7 @@
-"""Turning delivered text shards into typed Parquet tables."""
+"""Turning delivered text shards into typed Parquet tables.
+
+Lines that do not fit the types go to a folder of their table's name under ``<out>/_quarantine``.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ def load_typed_edges(
 ) -> DataFrame:
     """Write all relations to ``<out>/edges``, partitioned by relation, and return that table."""
     out = Location(spark, out)
-    edges = scan_edges(spark, source, typed=True, on_malformed=quarantine_in(out, strict))
+    edges = scan_edges(spark, source, typed=True, on_malformed=quarantine_in(out, strict, "edges"))
     return write_table(edges, out / "edges", ["relation"])
 
 
@@ -25,4 +28,5 @@ def load_typed_persons(
 ) -> DataFrame:
     """Write the person shards to ``<out>/persons`` and return that table."""
     out = Location(spark, out)
-    return write_table(scan_persons(spark, source, quarantine_in(out, strict)), out / "persons")
+    persons = scan_persons(spark, source, quarantine_in(out, strict, "persons"))
+    return write_table(persons, out / "persons")

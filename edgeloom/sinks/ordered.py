@@ -57,9 +57,9 @@ def _plan_files(sampled: Ranges, relations: Sequence[str], layout: Layout) -> _F
     """Adjust sampled (relation, key, ...) cuts. A shortened cut lies before all that extend it."""
     starts = {relation: [((relation,), True)] for relation in sorted(relations)}
     for (relation, key), in_key in groupby(sampled.cuts, key=lambda cut: cut[:2]):
-        _, *further = in_key
         starts[relation].append(((relation, key), layout is not Layout.SINGLE_FILE))
-        starts[relation].extend((cut, layout is Layout.EVEN_FILES) for cut in further)
+        if len(inner_cuts := list(in_key)) > 1:
+            starts[relation].extend((cut, layout is Layout.EVEN_FILES) for cut in inner_cuts)
 
     cuts, files = [], []
     for relation, range_starts in starts.items():
@@ -107,7 +107,10 @@ def stage_ordered_text(
     ordered = plan.ranges.distribute(rows).withColumn("_key", key)
     text = ordered.sortWithinPartitions("_key", "line").select(F.coalesce("line", "header"))
     piece_writer(text).text(str(staging))
-    return plan.assemble(staging, "text")
+    return {
+        name: [file for file in files if file.size() > len(headers[name].encode()) + 1] or files[:1]
+        for name, files in plan.assemble(staging, "text").items()
+    }
 
 
 def stage_ordered_parquet(

@@ -31,9 +31,13 @@ class Quarantine:
 OnMalformed = Literal["error", "drop"] | Quarantine
 
 
-def quarantine_in(out: Location, strict: bool = False) -> OnMalformed:
-    """The usual choice of a job: fail if ``strict``, else keep rejected rows beside the output."""
-    return "error" if strict else Quarantine(out / QUARANTINE_FOLDER)
+def quarantine_in(out: Location, strict: bool = False, table: str | None = None) -> OnMalformed:
+    """The usual choice of a job: fail if ``strict``, else keep rejected rows beside the output.
+
+    A job that writes several tables gives each ``table`` a folder of its own.
+    """
+    folder = out / QUARANTINE_FOLDER
+    return "error" if strict else Quarantine(folder / table if table else folder)
 
 
 def accepted(rows: DataFrame) -> DataFrame:

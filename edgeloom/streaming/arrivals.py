@@ -21,7 +21,7 @@ def watch_shards(
     shard_sets: Sequence[ShardSet],
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """``file_name`` and ``line`` of the text shards that are moved into ``folder`` whole."""
+    """``file_name`` and ``line`` of the shards, or folders of them, moved into ``folder``."""
     reader = spark.readStream.option("pathGlobFilter", shard_filter(shard_sets))
     return as_lines(_every_file(reader, files_per_batch).text(Location(spark, folder).for_reading))
 
@@ -33,13 +33,15 @@ def watch_table(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the Parquet files, or folders of them, that are moved into ``folder``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return _every_file(reader, files_per_batch).parquet(Location(spark, folder).for_reading)
+    reader = _every_file(spark.readStream.schema(schema), files_per_batch)
+    return reader.parquet(Location(spark, folder).for_reading)
 
 
 def _every_file(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark skips a file that is a week older than the newest, as late shards may be.
     reader = reader.option("maxFileAge", "36500d")
+    # Without this it reads a whole batch once more for each name in it with a bracket or a star.
+    reader = reader.option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
