@@ -35,7 +35,7 @@ def recent_likers(
     dated = likes(dated_edges).where(F.col("liked_at").isNotNull())
     per_liker = dated.groupBy(*MESSAGE, "liker_id").agg(F.max("liked_at").alias("liked_at"))
     leading = top_k(per_liker, MESSAGE, latest_first, k).drop("rank_no")
-    creators = message_edges(plain_edges, "hasCreator_person", "person_id")
+    creators = message_edges(plain_edges, "hasCreator_person", "person_id").distinct()
 
     # Of likes at the same time a comment's wins, then the smaller id: NOT reverses the order.
     preference = F.struct("liked_at", ~F.col("is_post"), F.bitwise_not("message_id"))
@@ -43,9 +43,8 @@ def recent_likers(
         F.max_by(F.struct(message_kind(), "message_id", "liked_at"), preference).alias("like")
     )
     ranked = top_k(latest.select("person_id", "liker_id", "like.*"), ["person_id"], latest_first, k)
-    paired = ranked.withColumns(
-        {"person_a": F.least("person_id", "liker_id"), "person_b": F.greatest("person_id", "liker_id")}
-    )
+    both = ["person_id", "liker_id"]
+    paired = ranked.withColumns({"person_a": F.least(*both), "person_b": F.greatest(*both)})
     friends = friendships(knows_edges).withColumn("is_friend", F.lit(True))
     return paired.join(friends, _PAIR, "left").fillna({"is_friend": False}).select(
         "person_id", "rank_no", "liker_id", "kind", "message_id", "liked_at", "is_friend"
@@ -59,7 +58,7 @@ def friends_of_friends(arcs: DataFrame, k: int) -> DataFrame:
 
 
 def friend_suggestions(knows_edges: DataFrame, k: int = 10) -> DataFrame:
-    """For every person, the ``k`` strangers with whom they share the most friends, hubs included."""
+    """For every person, the ``k`` strangers with whom they share the most friends, hubs too."""
     return friends_of_friends(checkpoint(friend_arcs(knows_edges)), k)
 
 

@@ -1,66 +1,116 @@
-"""Persons with nearly the same interests, found without comparing everybody with everybody."""
+"""Persons with nearly the same interests, found without comparing everybody with everybody.
+
+Every set is ordered with its rarest tags first. Two sets that overlap enough must then share
+several of their leading tags, so they meet on signatures made of those (Wang et al., 2012). Popular
+tags come last and bring no crowd together. Equal sets take part only once.
+"""
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph.views import interest_sets
-from edgeloom.operators.joins import skew_join
-from edgeloom.operators.pairs import group_mates
-from edgeloom.runtime.scratch import checkpoint, checkpoint_counted
-from edgeloom.runtime.session import tasks_for
+from edgeloom.functions.constants import constant
+from edgeloom.operators.edges import edges_of
+from edgeloom.operators.joins import lookup, skew_join
+from edgeloom.operators.pairs import tiled_join
+from edgeloom.operators.projection import compute_once
+from edgeloom.runtime.scratch import checkpoint
+
+# The ``length`` of the signatures on which two sets meet if the smaller has ``least`` to ``most``
+# tags. Longer ones bring fewer false meetings, but a large set would have too many of them.
+_SCHEMES = [
+    {"least": 1, "most": 4, "length": 1},
+    {"least": 5, "most": 8, "length": 4},
+    {"least": 9, "most": 20, "length": 3},
+    {"least": 21, "most": 60, "length": 2},
+    {"least": 61, "most": 2**31 - 1, "length": 1},
+]
 
 
 def similar_interests(
-    plain_edges: DataFrame, threshold: float = 0.6, min_interests: int = 5, shuffles: int = 80
+    plain_edges: DataFrame, threshold: float = 0.6, min_interests: int = 5
 ) -> DataFrame:
-    """Pairs of persons whose interests have a Jaccard ``similarity`` of at least ``threshold``.
+    """All pairs of persons whose interests have a Jaccard ``similarity`` of ``threshold`` or more.
 
-    Equal sets are compared once, and always reported as each other's match. Different sets meet
-    when one of ``shuffles`` random orders of all tags starts both with the same few. They then
-    truly share that many, so one popular tag cannot bring a crowd together as it does with
-    MinHash. Every meeting is checked exactly. The defaults miss under 1% of the pairs.
+    Only persons with ``min_interests`` are compared. The tag catalog bounds the size of a set.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1: {threshold}")
     needed = Fraction(str(threshold))
-    persons = checkpoint(interest_sets(plain_edges).where(F.size("tags") >= min_interests))
-    sets, count = checkpoint_counted(persons.groupBy("tags").agg(F.min("person_id").alias("set_id")))
+    persons = checkpoint(_rarest_first(plain_edges).where(F.size("tags") >= min_interests))
+    sets = checkpoint(persons.groupBy("tags").agg(F.min("person_id").alias("set_id")))
     holders = checkpoint(skew_join(persons, sets, "tags").select("set_id", "person_id"))
 
-    fewest_shared = math.ceil(2 * min_interests * needed / (1 + needed))
-    spread = sets.repartition(tasks_for(sets.sparkSession, count * shuffles), "set_id")
-    candidates = group_mates(checkpoint(_signatures(spread, fewest_shared, shuffles))).distinct()
-    for side in ("member", "partner"):
-        candidates = skew_join(candidates, sets.toDF(f"{side}_tags", side), side)
-    shared = F.size(F.array_intersect("member_tags", "partner_tags")).cast("bigint")
-    either = F.size("member_tags") + F.size("partner_tags") - shared
-    alike = candidates.where(shared * needed.denominator >= either * needed.numerator).select(
-        "member", "partner", shared.alias("shared"), (shared / either).alias("similarity")
-    )
-    for side in ("member", "partner"):
-        expanded = skew_join(alike, holders.toDF(side, "person_id"), side)
-        alike = expanded.withColumn(side, F.col("person_id")).drop("person_id")
-
-    twins = group_mates(holders.toDF("group", "member"))
-    sizes = persons.select(F.col("person_id").alias("member"), F.size("tags").alias("shared"))
-    identical = skew_join(twins, sizes, "member").withColumn("similarity", F.lit(1.0))
-    return alike.unionByName(identical).select(
-        F.least("member", "partner").alias("person_a"),
-        F.greatest("member", "partner").alias("person_b"),
+    to_itself = sets.select("set_id", "set_id", F.size("tags"), F.lit(1.0))
+    alike = _similar_sets(sets, needed, min_interests).union(to_itself)
+    half_named = checkpoint(skew_join(alike, holders.toDF("larger", "one"), "larger"))
+    pairs = tiled_join(half_named, holders.toDF("smaller", "other"), "smaller")
+    return pairs.where("larger != smaller OR one < other").select(
+        F.least("one", "other").alias("person_a"),
+        F.greatest("one", "other").alias("person_b"),
         "shared",
         "similarity",
     )
 
 
-def _signatures(sets: DataFrame, length: int, shuffles: int) -> DataFrame:
-    """Put each set into one ``group`` for its first ``length`` tags under every random order."""
+def _rarest_first(plain_edges: DataFrame) -> DataFrame:
+    interests = edges_of(plain_edges, "person_hasInterest_tag", "person_id", "tag_id")
+    counted = lookup(interests, interests.groupBy("tag_id").count(), "tag_id")
+    tags = F.sort_array(F.collect_set(F.struct("count", "tag_id")))["tag_id"]
+    return counted.groupBy("person_id").agg(tags.alias("tags"))
+
 
-    def signature(shuffle_no: Column) -> Column:
-        drawn = F.transform("tags", lambda tag: F.struct(F.xxhash64(shuffle_no, tag), tag.alias("tag")))
-        return F.xxhash64(F.sort_array(F.slice(F.sort_array(drawn), 1, length)["tag"]))
+def _similar_sets(sets: DataFrame, needed: Fraction, min_size: int) -> DataFrame:
+    """``larger``, ``smaller``, ``shared`` and ``similarity`` of the different sets that qualify."""
+    size, least, most = F.size("tags"), F.greatest("least", F.lit(min_size)), F.col("most")
 
-    signatures = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(shuffles)), signature))
-    return sets.select(F.explode(signatures).alias("group"), F.col("set_id").alias("member"))
+    def times(count: Column, factor: Fraction) -> Column:
+        return F.ceil(count.cast("bigint") * factor.numerator / factor.denominator).cast("int")
+
+    def overlap(one_size: Column, other_size: Column) -> Column:
+        return times(one_size + other_size, needed / (1 + needed))
+
+    schemes = constant(_SCHEMES, "array<struct<least: int, most: int, length: int>>")
+    planned = sets.select("*", F.inline(schemes)).withColumns(
+        {"length": F.least("length", overlap(least, least)), "size": size}
+    )
+    smallest_match = F.greatest(least, times(size, needed))
+    larger = planned.where(smallest_match <= F.least(size, most))
+    smaller = planned.where(size.between(least, most))
+    met = tiled_join(
+        _signatures(larger, overlap(size, smallest_match)).toDF("signature", "larger", "high"),
+        _signatures(smaller, overlap(size, size)).toDF("signature", "smaller", "low"),
+        "signature",
+    )
+    in_order = "low < high OR low = high AND smaller < larger"
+    candidates = met.where(in_order).where(F.col("low") >= times(F.col("high"), needed))
+
+    pairs = candidates.select("larger", "smaller").distinct()
+    for side in pairs.columns:
+        pairs = skew_join(pairs, sets.toDF(f"{side}_tags", side), side)
+    common = F.size(F.array_intersect("larger_tags", "smaller_tags")).cast("bigint")
+    shared = F.col("shared")
+    either = F.size("larger_tags") + F.size("smaller_tags") - shared
+    qualifying = compute_once(pairs, {"shared": common}).where(shared >= times(either, needed))
+    return qualifying.select("larger", "smaller", shared, (shared / either).alias("similarity"))
+
+
+def _signatures(sets: DataFrame, overlap: Column) -> DataFrame:
+    """``signature``, ``set_id`` and ``size`` for each choice of ``length`` of the leading tags.
+
+    A set that shares ``overlap`` tags with another has the first ``length`` of them among those.
+    """
+    length = F.col("length")
+    leading = F.slice("tags", 1, F.col("size") - overlap + length)
+    chosen = sets.select(F.xxhash64(length), "set_id", "size", length, leading)
+    columns = ["signature", "set_id", "size", "length", "rest"]
+    options = F.when(length > 0, F.slice("rest", 1, F.size("rest") - length + 1))
+    for _ in range(max(scheme["length"] for scheme in _SCHEMES)):
+        picked = chosen.toDF(*columns).select("*", F.posexplode_outer(options).alias("at", "tag"))
+        chosen = picked.selectExpr(
+            "xxhash64(signature, tag)", "set_id", "size", "length - 1", "slice(rest, at + 2, size)"
+        )
+    return chosen.toDF(*columns).select(columns[:3])

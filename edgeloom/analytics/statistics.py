@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.operators.degrees import count_ends
 from edgeloom.operators.edges import drop_null_ends, edge_ends
 from edgeloom.operators.ranking import top_k
 
@@ -71,9 +70,12 @@ def degree_quantiles(edges: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
 
 def top_degree_vertices(edges: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` ids with the most ``edges`` per relation and side, and their ``edge_share``."""
-    side = ["relation", "side"]
-    counts = count_ends(edges)
-    totals = counts.groupBy(*side).agg(F.sum("edges").alias("total"))
-    heaviest = top_k(counts, side, [F.desc("edges"), "vertex_id"], k).join(totals, side)
-    share = (F.col("edges") / F.col("total")).alias("edge_share")
-    return heaviest.select(*side, "rank_no", "vertex_id", "edges", share)
+    # Each edge also counts once under no side, which gives the total in the same pass.
+    ends = F.expr("stack(3, 'src', src, 'dst', dst) AS (side, vertex_id)")
+    sides = edges.select("relation", ends).groupBy("relation", "side", "vertex_id")
+    counts = sides.agg(F.count("*").alias("edges"))
+    heaviest = top_k(counts, ["relation", "side"], [F.desc("edges"), "vertex_id"], k)
+    share = F.col("edges") / F.max("edges").over(Window.partitionBy("relation"))
+    return heaviest.select(
+        "relation", "side", "rank_no", "vertex_id", "edges", share.alias("edge_share")
+    ).where(F.col("side").isNotNull())

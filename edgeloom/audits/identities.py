@@ -19,7 +19,8 @@ from edgeloom.sources.vertices import parse_vertices
 def _labelled_ends(edges: DataFrame) -> DataFrame:
     """``relation``, ``side``, ``vertex_label`` and ``vertex_id`` of both ends of every edge."""
     ends = [value for side in ("src", "dst") for value in (F.lit(side), end_label(side), side)]
-    return edges.select("relation", F.stack(F.lit(2), *ends).alias("side", "vertex_label", "vertex_id"))
+    stacked = F.stack(F.lit(2), *ends).alias("side", "vertex_label", "vertex_id")
+    return edges.select("relation", stacked)
 
 
 def unknown_ends(edges: DataFrame, vertex_lines: DataFrame) -> DataFrame:
@@ -29,8 +30,9 @@ def unknown_ends(edges: DataFrame, vertex_lines: DataFrame) -> DataFrame:
     known = parse_vertices(vertex_lines).where(F.col("vertex_id") != "").select(label, "vertex_id")
     ends = _labelled_ends(edges).where(F.col("vertex_label").isin(*in_headers.values()))
     counted = ends.groupBy(*ends.columns).agg(F.count("*").alias("edges"))
-    unknown = counted.join(known.distinct(), known.columns, "left_anti")
-    return unknown.select("relation", "side", "vertex_id", "edges")
+    # An anti join might be pushed below the count, where it would meet every edge of a hot id.
+    looked_up = counted.join(known.groupBy(*known.columns).count(), known.columns, "left")
+    return looked_up.where(F.isnull("count")).select("relation", "side", "vertex_id", "edges")
 
 
 def dangling_edges(edge_lines: DataFrame, vertex_lines: DataFrame) -> DataFrame:

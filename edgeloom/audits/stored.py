@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import LIKES, MEMBERSHIP, RELATIONS
-from edgeloom.functions.constants import translate_name
-from edgeloom.functions.relations import end_label
-from edgeloom.operators.edges import drop_null_ends
+from edgeloom.functions.relations import by_relation_no
+from edgeloom.operators.edges import compact_edges, drop_null_ends
 from edgeloom.operators.joins import skew_join
 
 # Each rule names a label, and the relation ends that must add up to exactly one per vertex.
@@ -37,30 +36,26 @@ def cardinality_violations(
     A vertex exists if any plain relation mentions it. All rules are counted in one aggregation.
     """
     relations = [r for r in RELATIONS if r.stored_in == "plain_edges"]
-    edges = drop_null_ends(plain_edges).select("relation", "src", "dst").distinct()
+    labels = sorted({label for label, _ in rules.values()})
+    label_nos = {label: number for number, label in enumerate(labels)}
+    rule_nos = {end: number for number, (_, ends) in enumerate(rules.values()) for end in ends}
 
-    def end(side: str) -> Column:
-        rule_of = {
-            relation: name
-            for name, (_, counted) in rules.items()
-            for relation, counted_side in counted
-            if counted_side == side
-        }
-        return F.struct(
-            end_label(side, relations).alias("label"),
-            F.col(side).alias("vertex_id"),
-            translate_name(F.col("relation"), rule_of, "string").alias("rule"),
-        )
+    def end(side: str) -> list[Column]:
+        label_no = by_relation_no([label_nos.get(r.label(side)) for r in relations], "int")
+        rule_no = by_relation_no([rule_nos.get((r.name, side)) for r in relations], "int")
+        return [label_no, F.col(side), rule_no]
 
-    ends = edges.select(F.inline(F.array(end("src"), end("dst"))))
-    ruled = ends.where(F.col("label").isin(sorted({label for label, _ in rules.values()})))
-    counts = ruled.groupBy("label", "vertex_id").agg(
-        *(F.count_if(F.col("rule") == name).alias(name) for name in rules)
-    )
-    findings = counts.unpivot(["label", "vertex_id"], list(rules), "rule_name", "neighbours")
-    rule_label = translate_name(F.col("rule_name"), {k: v[0] for k, v in rules.items()}, "string")
-    broken = findings.where((F.col("neighbours") != 1) & (F.col("label") == rule_label))
-    return broken.select("rule_name", "vertex_id", "neighbours")
+    stacked = F.stack(F.lit(2), *end("src"), *end("dst")).alias("label_no", "vertex_id", "rule_no")
+    ends = compact_edges(plain_edges, relations).distinct().select(stacked)
+    vertices = ends.where(F.col("label_no").isNotNull()).groupBy("label_no", "vertex_id")
+    counts = vertices.agg(
+        *(
+            F.when(F.col("label_no") == label_nos[label], F.count_if(F.col("rule_no") == number))
+            for number, (label, _) in enumerate(rules.values())
+        )
+    ).toDF("label_no", "vertex_id", *rules)
+    findings = counts.unpivot("vertex_id", list(rules), "rule_name", "neighbours")
+    return findings.where(F.col("neighbours") != 1).select("rule_name", "vertex_id", "neighbours")
 
 
 def edges_before_signup(edges: DataFrame, persons: DataFrame) -> DataFrame:
@@ -75,9 +70,9 @@ def edges_before_signup(edges: DataFrame, persons: DataFrame) -> DataFrame:
         .when(relation == MEMBERSHIP, F.array(dst))
         .when(F.col("stored_in") == "knows_edges", F.array_distinct(F.array(src, dst)))
     )
-    owned = drop_null_ends(edges).select(relation, "created_at", F.explode(owners).alias("person_id"))
+    owned = drop_null_ends(edges).withColumn("person_id", F.explode(owners))
     signups = persons.groupBy("person_id").agg(F.min("created_at").alias("signed_up_at"))
-    early = skew_join(owned, signups, "person_id").where(F.col("created_at") < F.col("signed_up_at"))
+    early = skew_join(owned, signups, "person_id").where("created_at < signed_up_at")
     return early.groupBy("relation", "person_id", "signed_up_at").agg(
         F.count("*").alias("early_edges"), F.min("created_at").alias("earliest_at")
     )

@@ -10,6 +10,9 @@ from dataclasses import dataclass
 FIELD_SEPARATOR = "|"
 LIST_SEPARATOR = ";"
 
+# The two ends of an edge, in the order in which a line gives them.
+SIDES = ("src", "dst")
+
 
 @dataclass(frozen=True)
 class ShardSet:
@@ -60,13 +63,9 @@ class Relation:
     def width(self) -> int:
         return len(self.columns)
 
-    @property
-    def src_label(self) -> str:
-        return self.columns[0].removesuffix(".id")
-
-    @property
-    def dst_label(self) -> str:
-        return self.columns[1].removesuffix(".id")
+    def label(self, side: str) -> str:
+        """The vertex label at the ``src`` or ``dst`` end, as the header spells it."""
+        return self.columns[SIDES.index(side)].removesuffix(".id")
 
     @property
     def property_name(self) -> str | None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import RELATIONS, Relation, ShardSet
-from edgeloom.functions.constants import translate_name
+from edgeloom.functions.constants import constant, translate_name
 
 
 def table_of_file(shard_sets: Sequence[ShardSet]) -> Column:
@@ -30,5 +30,15 @@ def relation_header(relations: Sequence[Relation] = RELATIONS) -> Column:
 
 def end_label(side: str, relations: Sequence[Relation] = RELATIONS) -> Column:
     """The vertex label at the ``src`` or ``dst`` end of the row's relation."""
-    labels = {r.name: r.src_label if side == "src" else r.dst_label for r in relations}
-    return translate_name(F.col("relation"), labels, "string")
+    return translate_name(F.col("relation"), {r.name: r.label(side) for r in relations}, "string")
+
+
+def relation_no(relations: Sequence[Relation] = RELATIONS) -> Column:
+    """The relation's place in ``relations``, or null. It shuffles more cheaply than the name."""
+    places = {relation.name: place for place, relation in enumerate(relations)}
+    return translate_name(F.col("relation"), places, "int")
+
+
+def by_relation_no(values: Sequence[object], value_type: str) -> Column:
+    """The one of ``values``, which has an entry for each relation, at the row's ``relation_no``."""
+    return F.get(constant(list(values), f"array<{value_type}>"), F.col("relation_no"))

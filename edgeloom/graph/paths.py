@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph.propagation import Graph, is_own
+from edgeloom.graph.propagation import Graph, is_own, own
 from edgeloom.graph.views import friend_arcs, friendships, interest_sets
 from edgeloom.operators.edges import symmetrize_edges
 from edgeloom.operators.joins import lookup, skew_join
@@ -41,7 +41,7 @@ def _relax(graph: Graph, state: DataFrame) -> DataFrame:
     pass over all arcs for each hop, so the last few arcs are searched in a single task.
     """
     distance, spark = F.col("distance"), state.sparkSession
-    known = F.min(F.when(is_own(), distance))
+    known = own("distance")
     best = F.least(known, F.min(distance + F.col("cost")))
     measures = [best.alias("distance"), (~best.eqNullSafe(known)).alias("changed")]
     worth_sending = is_own() | F.col("changed")
@@ -91,16 +91,14 @@ def hop_distances(knows_edges: DataFrame, start: int | None = None) -> DataFrame
 
     Both are null for persons who cannot be reached.
     """
+    # The hops of two friends differ by at most one, so their remainders by 3 tell who is nearer.
+    smallest = F.array(*(F.min(F.when(F.col("hops") % 3 == r, F.col("src"))) for r in range(3)))
+    measures = [own("hops").alias("hops"), F.get(smallest, (own("hops") + 2) % 3).alias("via_id")]
     with Graph(friend_arcs(knows_edges).withColumn("cost", F.lit(1)), with_loops=True) as graph:
-        distances = shortest_distances(graph, start)
-        nearest = F.min(F.struct("distance", "src"))["src"]
-        reached, _ = graph.settle(
-            graph.send(distances).groupBy("id").agg(
-                F.min(F.when(is_own(), F.col("distance"))).cast("int").alias("hops"),
-                F.nullif(nearest, F.col("id")).alias("via_id"),
-            )
-        )
-    return graph.degrees.select("id").join(reached, "id", "left").withColumnRenamed("id", "person_id")
+        hops = shortest_distances(graph, start).selectExpr("id", "int(distance) AS hops")
+        reached, _ = graph.settle(graph.send(hops).groupBy("id").agg(*measures))
+    everybody = graph.degrees.select("id").join(reached, "id", "left")
+    return everybody.withColumnRenamed("id", "person_id")
 
 
 def weighted_distances(

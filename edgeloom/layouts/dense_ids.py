@@ -2,41 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.catalog import RELATIONS
-from edgeloom.functions.relations import end_label
-from edgeloom.operators.edges import drop_null_ends
+from edgeloom.catalog import RELATIONS, SIDES
+from edgeloom.functions.constants import constant, translate_name
+from edgeloom.functions.relations import by_relation_no
+from edgeloom.operators.edges import compact_edges
 from edgeloom.operators.joins import skew_join
 from edgeloom.operators.numbering import number_rows
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
 from edgeloom.sinks.tables import write_table
 
+_LABELS = sorted({relation.label(side) for relation in RELATIONS for side in SIDES})
+_LABEL_NOS = {label: number for number, label in enumerate(_LABELS)}
 
-def _usable(edges: DataFrame) -> DataFrame:
-    known = F.col("relation").isin([relation.name for relation in RELATIONS])
-    return drop_null_ends(edges).where(known).select("relation", "src", "dst")
+
+def _label_no(side: str) -> Column:
+    return by_relation_no([_LABEL_NOS[relation.label(side)] for relation in RELATIONS], "int")
 
 
 def vertex_dictionary(edges: DataFrame) -> DataFrame:
     """``vertex_no`` from 0 for every ``vertex_label`` and ``vertex_id`` in use, in that order."""
-    ends = F.stack(F.lit(2), end_label("src"), "src", end_label("dst"), "dst")
-    vertices = _usable(edges).select(ends.alias("vertex_label", "vertex_id"))
+    ends = F.stack(F.lit(2), _label_no("src"), "src", _label_no("dst"), "dst")
+    vertices = compact_edges(edges).select(ends.alias("label_no", "vertex_id"))
     vertices, count = checkpoint_counted(vertices.distinct())
-    numbered = number_rows(vertices, [], vertices.columns, "vertex_no", count)
-    return numbered.withColumn("vertex_no", F.col("vertex_no") - 1)
+    return number_rows(vertices, [], vertices.columns, "place", count).select(
+        constant(_LABELS, "array<string>")[F.col("label_no")].alias("vertex_label"),
+        "vertex_id",
+        (F.col("place") - 1).alias("vertex_no"),
+    )
 
 
 def renumber_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The distinct edges with ``src_no`` and ``dst_no`` from ``dictionary``."""
-    renumbered = _usable(edges).distinct()
-    for side in ("src", "dst"):
-        numbers = dictionary.withColumnsRenamed({"vertex_id": side, "vertex_no": f"{side}_no"})
-        labelled = renumbered.withColumn("vertex_label", end_label(side))
-        renumbered = skew_join(labelled, numbers, [side, "vertex_label"])
-    return renumbered.select("relation", "src", "dst", "src_no", "dst_no")
+    label_no = translate_name(F.col("vertex_label"), _LABEL_NOS, "int")
+    numbers = dictionary.select(label_no, "vertex_id", "vertex_no")
+    renumbered = compact_edges(edges).distinct()
+    for side in SIDES:
+        labelled = renumbered.withColumn("label_no", _label_no(side))
+        own_numbers = numbers.toDF("label_no", side, f"{side}_no")
+        renumbered = skew_join(labelled, own_numbers, [side, "label_no"])
+    relation = by_relation_no([relation.name for relation in RELATIONS], "string")
+    return renumbered.select(relation.alias("relation"), "src", "dst", "src_no", "dst_no")
 
 
 def write_dense_graph(edges: DataFrame, out: PathLike) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph.propagation import Graph
 from edgeloom.graph.views import friend_arcs
+from edgeloom.operators.projection import compute_once
 
 
 def person_embeddings(
@@ -20,15 +23,25 @@ def person_embeddings(
     friends, which keeps a hub from colouring everybody the same.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
-    means = [F.expr(f"avg({axis}) AS {axis}") for axis in axes]
+    sums = F.expr(f"array({', '.join(f'sum({axis})' for axis in axes)}) AS total")
+    coordinates = [f"get(vector, {number}) AS {axis}" for number, axis in enumerate(axes)]
+
+    def scaled(vector: str, factor: Column) -> Column:
+        return F.transform(vector, lambda x: (x * factor).cast("float"))
+
+    def step(state: DataFrame) -> DataFrame:
+        sent = graph.send(state).selectExpr("id", *coordinates)
+        received = sent.groupBy("id").agg(sums, F.count("*").alias("count"))
+        return received.select("id", scaled("total", 1 / F.col("count")).alias("vector"))
+
     with Graph(friend_arcs(knows_edges), with_loops=True) as graph:
-        random = [f"hash({seed}, '{axis}', id) / sqrt(degree) AS {axis}" for axis in axes]
-        vectors = graph.iterate(
-            graph.degrees.selectExpr("id", *random),
-            lambda state: graph.send(state).groupBy("id").agg(*means),
-            steps,
+        numbers = F.sequence(F.lit(1), F.lit(dimensions))
+        random = F.transform(numbers, lambda number: F.hash(F.lit(seed), number, "id"))
+        start = graph.degrees.withColumn("random", random).select(
+            "id", scaled("random", 1 / F.sqrt("degree")).alias("vector")
         )
-    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
-    unit = F.expr(f"array({', '.join(f'float({axis} / length)' for axis in axes)})")
-    measured = vectors.withColumn("length", F.when(length > 0, length).otherwise(1.0))
+        vectors = graph.iterate(start, step, steps)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    measured = compute_once(vectors, {"length": F.greatest(length, F.lit(sys.float_info.epsilon))})
+    unit = scaled("vector", 1 / F.col("length"))
     return measured.select(F.col("id").alias("person_id"), unit.alias("embedding"))

@@ -8,7 +8,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.catalog import RELATIONS, Relation
 from edgeloom.functions.fields import starts_with_digit
+from edgeloom.functions.relations import relation_no
+from edgeloom.operators.projection import compute_once
 
 KeyOrder = Literal["text", "native"]
 
@@ -28,6 +31,13 @@ def edges_of(edges: DataFrame, relation: str, src: str = "src", dst: str = "dst"
     return chosen.select(F.col("src").alias(src), F.col("dst").alias(dst))
 
 
+def compact_edges(edges: DataFrame, relations: Sequence[Relation] = RELATIONS) -> DataFrame:
+    """``src``, ``dst`` and ``relation_no`` of the complete edges of ``relations``."""
+    ends = drop_null_ends(edges).select("relation", "src", "dst")
+    numbered = compute_once(ends, {"relation_no": relation_no(relations)})
+    return numbered.where(F.col("relation_no").isNotNull()).drop("relation")
+
+
 def reverse_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Swap the two ends of every edge."""
     return edges.withColumns({src: F.col(dst), dst: F.col(src)})

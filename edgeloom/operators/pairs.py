@@ -1,39 +1,46 @@
-"""Bringing members of the same group together without overloading a task."""
+"""Joins in which many rows meet many, without overloading a task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.joins import skew_join
+from edgeloom.operators.joins import MeasuredTable, skew_join
 from edgeloom.runtime.scratch import checkpoint_measured
-from edgeloom.runtime.session import tasks_for
+from edgeloom.runtime.session import rows_per_group, tasks_for
 
-TILE_SIZE = 500
 
+def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join in which a key may be common on both sides. Each side is read twice.
 
-def group_mates(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """``member`` and a greater ``partner``, once for each ``group`` that the two share.
-
-    Callers see to it that groups are small, or that their pairs are the result itself. A group
-    that is larger anyway is cut into tiles of ``tile_size`` members a side, spread over all tasks.
+    Adaptive execution goes by the size of the input and would miss such a key. Here its matches are
+    cut into tiles of about ``rows_per_group``, which are spread over as many tasks as they need.
     """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized, pairs = checkpoint_measured(skew_join(memberships, sizes, "group"), F.sum("size"))
-    tiles = F.ceil(F.col("size") / tile_size)
-    own_tile = F.pmod(F.xxhash64("member"), tiles)
-    each_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    cell = ["group", "row", "column"]
-    tasks = tasks_for(memberships.sparkSession, pairs or 0)
-
-    left = sized.select("group", own_tile.alias("row"), each_tile.alias("column"), "member")
-    right = sized.select(
-        "group", each_tile.alias("row"), own_tile.alias("column"), F.col("member").alias("partner")
+    side = math.sqrt(rows_per_group(left.sparkSession))
+    both = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
+    tiles = both.groupBy(on).agg(
+        F.ceil(F.count_if("is_left") / side).alias("_rows"),
+        F.ceil(F.count_if(~F.col("is_left")) / side).alias("_columns"),
     )
-    met = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell).hint("merge"), cell)
-    return met.where(F.col("member") < F.col("partner")).select("member", "partner")
+    count = F.col("_rows") * F.col("_columns")
+    large, tile_count = checkpoint_measured(tiles.where(count > 1), F.sum(count))
+    if not tile_count:
+        return skew_join(left, right, on)
+
+    grids, tile = MeasuredTable(large), [on, "_rows", "_columns"]
+    tasks = tasks_for(left.sparkSession, tile_count * rows_per_group(left.sparkSession))
+
+    def deal(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
+        sized = grids.join_to(rows, on).fillna(1, [one_of, all_of])
+        placed = sized.withColumn(one_of, F.pmod(F.xxhash64(*rows.columns), F.col(one_of)))
+        copied = placed.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
+        return copied.repartition(tasks, *tile).hint("merge")
+
+    met = deal(left, "_rows", "_columns").join(deal(right, "_columns", "_rows"), tile)
+    return met.drop("_rows", "_columns")
 
 
 def leading_seats(requests: DataFrame, seats: DataFrame, on: Sequence[str] = ()) -> DataFrame:

@@ -68,18 +68,18 @@ def verify_index(
 ) -> DataFrame:
     """Check the headers, key order and line counts of an index, and return its manifest rows."""
     index, relations = Location(spark, index), kind.relations()
-    headers = {index / name: header for name, header in kind.headers(relations).items()}
-    if missing := [folder.name for folder in headers if not folder.is_complete()]:
+    headers = kind.headers(relations)
+    if missing := [name for name in headers if not (index / name).is_complete()]:
         raise VerificationError(f"{index} lacks {', '.join(missing)}")
-    report = checkpoint(inspect_index(spark, headers))
+    report = checkpoint(inspect_index(spark, [index / name for name in headers]))
     found = {row.relation: row for row in report.collect()}
 
     delivered = edge_lines(read_lines(spark, source, [r.shards for r in relations]), relations)
     counts = dict(accepted(check_indexable(delivered, kind)).groupBy("relation").count().collect())
-    for name in (r.name for r in relations):
+    for name, header in headers.items():
         expected = counts.get(name, 0) * kind.lines_per_edge
         row = found.get(name)
-        if row is None or row.edges != expected or row.order_faults or not row.headers_fit:
+        if row is None or row.edges != expected or row.header != header or row.order_faults:
             raise VerificationError(f"{index / name} should hold {expected} ordered edges: {row}")
     return report.select(
         F.lit(kind.value).alias("kind"),

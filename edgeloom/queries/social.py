@@ -158,5 +158,17 @@ FROM (SELECT forum AS forum_id FROM joined UNION SELECT forum FROM contained)"""
 
 
 def approx_similar_interests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nearly all pairs of persons who share three fifths or more of their interests."""
+    """The pairs of persons who share three fifths or more of their interests."""
     return similarity.similar_interests(load_table(spark, sf_dir, "plain_edges"))
+
+
+APPROX_SIMILAR_INTERESTS_SQL = f"""{WITH_GRAPH},
+interests AS (
+    SELECT src AS person_id, dst AS tag_id, count(*) OVER (PARTITION BY src) AS size
+    FROM plain WHERE relation = 'person_hasInterest_tag' QUALIFY size >= 5)
+SELECT person_a, person_b, shared, shared / (sizes - shared) AS similarity FROM (
+    SELECT a.person_id AS person_a, b.person_id AS person_b, a.size + b.size AS sizes,
+        count(*) AS shared
+    FROM interests AS a JOIN interests AS b USING (tag_id)
+    WHERE a.person_id < b.person_id GROUP BY ALL)
+WHERE 5 * shared >= 3 * (sizes - shared)"""

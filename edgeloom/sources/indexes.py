@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgeloom.functions.constants import translate_name
 from edgeloom.functions.fields import first_field, second_field, starts_with_digit
 from edgeloom.operators.runs import SPLIT, number_runs, summarize_splits
 from edgeloom.runtime.files import Location
@@ -34,14 +33,15 @@ def _edges(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per relation the ``header`` that opens each of its files, or null if there is no such line."""
+    """Per relation the ``header`` that opens each of its files, or null if none does."""
     openings = lines.where(F.col("split") == 0)
     located = openings.withColumn("position", F.monotonically_increasing_id())
-    header = F.when(~_is_edge(), F.col("line")).alias("header")
-    texts = located.groupBy("relation", "file_name", header).agg(F.min("position").alias("position"))
-    files = texts.groupBy("relation", "file_name").agg(F.min_by("header", "position").alias("header"))
-    agreed = (F.count("header") == F.count("*")) & (F.min("header") == F.max("header"))
-    return files.groupBy("relation").agg(F.when(agreed, F.min("header")).alias("header"))
+    text = F.when(~_is_edge(), F.col("line")).alias("text")
+    texts = located.groupBy("relation", "file_name", text)
+    firsts = texts.agg(F.min("position").alias("position")).groupBy("relation", "file_name")
+    files = firsts.agg(F.min_by("text", "position").alias("text"))
+    agreed = (F.count("text") == F.count("*")) & (F.min("text") == F.max("text"))
+    return files.groupBy("relation").agg(F.when(agreed, F.min("text")).alias("header"))
 
 
 def read_index_lines(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
@@ -76,43 +76,38 @@ def index_runs(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
     )
 
 
-def describe_index(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
-    """A manifest with one row per relation, measured on the files.
-
-    ``header`` is the first line of the relation's files, or null if they disagree.
-    """
-    folders = list(folders)
-    runs = index_runs(spark, folders).groupBy("relation")
-    measures = runs.agg(
-        F.sum("edges").alias("edges"),
-        F.count("*").alias("runs"),
-        F.max("edges").alias("longest_run"),
-        F.min_by("key", "run_no").alias("first_key"),
-        F.max_by("key", "run_no").alias("last_key"),
-        F.sum("bytes").alias("edge_bytes"),
-    )
-    return _headers(_open(spark, folders)).join(measures, "relation", "left").fillna(0)
-
+def inspect_index(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
+    """One row per relation with files, measured on them without shuffling any line.
 
-def inspect_index(spark: SparkSession, headers: Mapping[Location, str]) -> DataFrame:
-    """Check index folders against their expected headers. One row per relation with files.
-
-    It has the ``edges`` and ``runs`` found, whether all its ``headers_fit``, and as
-    ``order_faults`` the places where a key descends or goes on in another file.
+    ``header`` is the first line of every file, or null if they disagree. ``order_faults`` counts
+    the places where a key descends or goes on in another file. The rest are its ``edges``,
+    ``runs``, ``first_key``, ``last_key`` and ``edge_bytes`` with line ends.
     """
-    lines = _open(spark, headers)
-    first, previous = F.col("first_key"), F.col("previous_key")
+    lines = _open(spark, folders)
+    sized = _edges(lines).withColumn("bytes", F.octet_length("line") + 1)
+    first, previous, place = F.col("first_key"), F.col("previous_key"), F.struct(*SPLIT)
     spans_files = (first == previous) & (F.col("file_name") != F.col("previous_file"))
-    splits = summarize_splits(_edges(lines)).groupBy("relation")
+    splits = summarize_splits(sized, ["bytes"]).groupBy("relation")
     measures = splits.agg(
         F.sum("lines").alias("edges"),
         (F.sum("runs") - F.count_if(first == previous)).alias("runs"),
+        F.min_by(first, place).alias("first_key"),
+        F.max_by("last_key", place).alias("last_key"),
+        F.sum("bytes").alias("edge_bytes"),
         (F.sum("descents") + F.count_if((first < previous) | spans_files)).alias("order_faults"),
     )
-    by_name = {folder.name: header for folder, header in headers.items()}
-    fits = F.col("header").eqNullSafe(translate_name(F.col("relation"), by_name, "string"))
-    checked = _headers(lines).select("relation", fits.alias("headers_fit"))
-    return checked.join(measures, "relation", "left").fillna(0)
+    return _headers(lines).join(measures, "relation", "left").fillna(0)
+
+
+def describe_index(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
+    """A manifest: ``inspect_index``, and as ``longest_run`` the lines of the commonest key."""
+    folders = list(folders)
+    keys = _edges(_open(spark, folders)).groupBy("relation", "key").count()
+    longest = keys.groupBy("relation").agg(F.max("count").alias("longest_run"))
+    manifest = inspect_index(spark, folders).join(longest, "relation", "left").fillna(0)
+    return manifest.select(
+        "relation", "header", "edges", "runs", "longest_run", "first_key", "last_key", "edge_bytes"
+    )
 
 
 def read_columnar_index(root: Location, schema: StructType | str, key: str) -> DataFrame:

@@ -6,7 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.runtime.files import Location, PathLike
@@ -22,6 +23,16 @@ _STATE_DEFAULTS = {
 }
 
 
+def group_across_batches(stream: DataFrame, *keys: str) -> tuple[GroupedData, Column]:
+    """Stateful groups, and an aggregate that is true only in the batch that opens a group.
+
+    Unlike ``dropDuplicates``, this combines the copies of a hot key before the shuffle.
+    """
+    # The current time is fixed for a batch, and kept in the checkpoint for a second attempt.
+    groups = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
+    return groups, F.min("batch_time") == F.max("batch_time")
+
+
 class StreamJob(ABC):
     """Base class of the streaming jobs.
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import LIKES
@@ -15,14 +15,7 @@ from edgeloom.graph.views import friend_rows
 from edgeloom.operators.edges import drop_null_ends
 from edgeloom.sources.tables import SCHEMAS
 from edgeloom.streaming.batch_table import BatchTable, add_up
-from edgeloom.streaming.job import StreamJob
-
-
-def _group_across_batches(rows: DataFrame, *keys: str) -> tuple[GroupedData, Column]:
-    """Stateful groups, and an aggregate that is true only in the batch that opens a group."""
-    # The current time is fixed for a batch, and kept in the checkpoint for a second attempt.
-    groups = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
-    return groups, F.min("batch_time") == F.max("batch_time")
+from edgeloom.streaming.job import StreamJob, group_across_batches
 
 
 class DistinctEdges(StreamJob):
@@ -32,7 +25,7 @@ class DistinctEdges(StreamJob):
     """
 
     def run(self, dated_edges: DataFrame) -> None:
-        pairs, is_new = _group_across_batches(drop_null_ends(dated_edges), "relation", "src", "dst")
+        pairs, is_new = group_across_batches(drop_null_ends(dated_edges), "relation", "src", "dst")
         first = F.min(F.struct("loaded_at", F.col("created_at").isNull(), "created_at"))
         firsts = pairs.agg(
             first["created_at"].alias("created_at"),
@@ -56,7 +49,7 @@ class FriendCounts(StreamJob):
     """
 
     def run(self, knows_edges: DataFrame) -> None:
-        pairs, is_new = _group_across_batches(friend_rows(knows_edges), "person_a", "person_b")
+        pairs, is_new = group_across_batches(friend_rows(knows_edges), "person_a", "person_b")
         changes = pairs.agg(
             is_new.cast("bigint").alias("friends"),
             F.min("created_at").alias("first_at"),

@@ -12,7 +12,7 @@ from edgeloom.graph.views import likes
 from edgeloom.operators.joins import lookup
 from edgeloom.runtime.scratch import checkpoint
 from edgeloom.streaming.batch_table import BatchTable, add_up
-from edgeloom.streaming.job import StreamJob
+from edgeloom.streaming.job import StreamJob, group_across_batches
 
 GAP = timedelta(minutes=30)
 _SCHEMA = (
@@ -30,7 +30,9 @@ class LikeSessions(StreamJob):
     """
 
     def run(self, dated_edges: DataFrame) -> None:
-        new_likes = likes(dated_edges).dropna().dropDuplicates()
+        dated = likes(dated_edges).dropna()
+        copies, is_new = group_across_batches(dated, *dated.columns)
+        new_likes = copies.agg(is_new.alias("is_new")).where("is_new")
         self._drain(sessions=self._for_each_batch(new_likes, self._add))
 
     def read(self) -> DataFrame:

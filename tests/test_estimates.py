@@ -13,6 +13,7 @@ import pytest
 from edgeloom.analytics import estimates
 from edgeloom.analytics.similarity import similar_interests
 from edgeloom.layouts.subsets import sample_subgraph
+from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
 from tests.support import adjacency, assert_rows, frame, knows
 
 TAGS, TYPES = "post_hasTag_tag", "tag_hasType_tagclass"
@@ -65,26 +66,25 @@ def test_heavy_targets(spark, skewed_edges):
         assert abs(row.edges - counts[key]) <= 0.005 * row.relation_edges <= counts[key]
 
 
-def test_similar_interests(spark):
-    rng, interests = Random(2), {}
-    for size in [4, 5, 5, 6, 7, 9, 12, 20, 60] * 6:
-        base = {0, *rng.sample(range(1, 150), size - 1)}
-        for _ in range(8):
-            kept = rng.sample(sorted(base), size - rng.randrange(size // 4 + 1))
-            interests[len(interests) - 9] = {*kept, *rng.sample(range(150), rng.randrange(size // 3))}
-    exact = {}
-    for (a, own), (b, theirs) in combinations(interests.items(), 2):
-        shared, either = len(own & theirs), len(own | theirs)
-        if min(len(own), len(theirs)) >= 5 and 5 * shared >= 3 * either:
-            exact[a, b] = (shared, shared / either)
-
+@pytest.mark.parametrize(("tenths", "least"), [(6, 5), (3, 1)])
+def test_similar_interests(spark, tiny_tasks, tenths, least):
+    rng, interests = Random(2), dict.fromkeys(range(-30, 0), {0, 1, 2, 3, 4})
+    for size in [3, 4, 5, 5, 6, 7, 8, 9, 12, 20, 22, 60, 64]:
+        base = {0, *rng.sample(range(1, 400), size - 1)}
+        for _ in range(10):
+            kept = rng.sample(sorted(base), size - rng.randrange(size // 3 + 1))
+            interests[len(interests)] = {*kept, *rng.sample(range(400), rng.randrange(size // 2))}
+    expected = [
+        (a, b, len(own & theirs), len(own & theirs) / len(own | theirs))
+        for (a, own), (b, theirs) in combinations(interests.items(), 2)
+        if min(len(own), len(theirs)) >= least
+        and 10 * len(own & theirs) >= tenths * len(own | theirs)
+    ]
     pairs = [(person, tag) for person, tags in interests.items() for tag in tags]
     edges = [("person_hasInterest_tag", *pair) for pair in [*pairs, *pairs[::5], (1, None)]]
-    rows = similar_interests(frame(spark, edges, "plain_edges")).collect()
-    found = {row[:2]: row[2:] for row in rows}
-    assert len(rows) == len(found) >= 0.98 * len(exact) > 500
-    assert found.items() <= exact.items()
-    assert found.keys() >= {pair for pair, (_, similarity) in exact.items() if similarity == 1}
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: 2000}):
+        found = similar_interests(frame(spark, edges, "plain_edges"), tenths / 10, least)
+    assert_rows(found, expected)
 
 
 def test_sample_is_consistent_and_nested(spark, tmp_path):

@@ -10,10 +10,12 @@ from statistics import correlation, mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from edgeloom.graph import centrality, chains, cohesion, communities, paths, reach
 from edgeloom.graph.partitioning import balanced_partition
 from edgeloom.graph.propagation import Graph
+from edgeloom.graph.views import friend_arcs
 from edgeloom.learning.embeddings import person_embeddings
 from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
 from tests.support import adjacency, assert_rows, frame, hops_from, knows
@@ -36,6 +38,16 @@ def ragged(chain: int = 25) -> list[tuple]:
     return [*pairs, *hub, *pairwise([5, *tail]), *islands]
 
 
+def test_every_step_reads_the_arcs_from_the_cache(spark, tiny_tasks):
+    with Graph(friend_arcs(knows(spark, ragged())), with_loops=True) as graph:
+        state = graph.degrees
+        for _ in range(3):
+            state = graph.send(state).groupBy("id").agg(F.max("degree").alias("degree"))
+        leaves = state._jdf.queryExecution().optimizedPlan().collectLeaves()
+        names = [leaves.apply(n).nodeName() for n in range(leaves.size())]
+    assert names.count("InMemoryRelation") == 3
+
+
 def test_connected_components(spark, tiny_tasks):
     pairs = ragged(chain=300)
     friends, expected = adjacency(pairs), {424_242: (424_242, 1)}
