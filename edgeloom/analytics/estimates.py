@@ -66,10 +66,11 @@ def shard_summaries(lines: DataFrame, precision: int = 14) -> DataFrame:
 def distinct_endpoints(summaries: DataFrame) -> DataFrame:
     """Merge any ``shard_summaries`` into ``edges``, ``sources`` and ``targets`` per relation."""
     is_source = F.col("side") == "src"
+    sources, targets = (F.when(is_side, F.col("sketch")) for is_side in (is_source, ~is_source))
     return summaries.groupBy("relation").agg(
         F.sum(F.when(is_source, F.col("edges"))).alias("edges"),
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(is_source, F.col("sketch")))).alias("sources"),
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(~is_source, F.col("sketch")))).alias("targets"),
+        F.hll_sketch_estimate(F.hll_union_agg(sources)).alias("sources"),
+        F.hll_sketch_estimate(F.hll_union_agg(targets)).alias("targets"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.catalog import LIKES, MEMBERSHIP, RELATIONS
 from edgeloom.functions.relations import by_relation_no
+from edgeloom.graph.communities import connected_components
 from edgeloom.operators.edges import compact_edges, drop_null_ends
 from edgeloom.operators.joins import skew_join
 
@@ -76,3 +77,16 @@ def edges_before_signup(edges: DataFrame, persons: DataFrame) -> DataFrame:
     return early.groupBy("relation", "person_id", "signed_up_at").agg(
         F.count("*").alias("early_edges"), F.min("created_at").alias("earliest_at")
     )
+
+
+def shared_email_groups(person_emails: DataFrame) -> DataFrame:
+    """Persons who may be one and the same, because a chain of shared addresses joins them.
+
+    Case and outer spaces do not count. ``group_id`` is the group's smallest id. Everybody is linked
+    to the first holder of each address only, so a common one costs no more than its rows.
+    """
+    address = F.lower(F.trim("email")).alias("address")
+    holders = person_emails.select(address, F.col("person_id").alias("src")).where("address != ''")
+    firsts = holders.groupBy("address").agg(F.min("src").alias("dst"))
+    groups = connected_components(skew_join(holders, firsts, "address"))
+    return groups.toDF("person_id", "group_id", "group_size")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def constant(value: object, data_type: DataType | str) -> Column:
@@ -15,6 +15,11 @@ def constant(value: object, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def constant_rows(rows: Iterable[tuple], schema: StructType) -> Column:
+    """A constant array of structs."""
+    return constant([dict(zip(schema.names, row, strict=True)) for row in rows], ArrayType(schema))
+
+
 def translate_name(name: Column, values: Mapping[str, object], value_type: str) -> Column:
     """``values[name]``, or null for a name that is not listed."""
     return F.try_element_at(constant(dict(values), f"map<string, {value_type}>"), name)

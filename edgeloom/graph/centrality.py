@@ -63,7 +63,7 @@ def approx_betweenness(knows_edges: DataFrame, pivots: int = 32, seed: int = 1)
 
 
 def _count_paths(graph: Graph, pivots: DataFrame) -> list[DataFrame]:
-    """Level n holds each ``id`` that is n ``hops`` from a ``pivot``, with its number of ``paths``."""
+    """Level n holds each ``id`` that is n ``hops`` from a ``pivot``, and its ``paths`` there."""
     measures = [F.sum("paths").alias("paths"), (F.max("hops") + 1).alias("hops")]
     levels: list[DataFrame] = []
     level, size = graph.settle(pivots.withColumns({"paths": F.lit(1.0), "hops": F.lit(0)}))

@@ -21,7 +21,7 @@ _STEPS_BETWEEN_PEELS = 2
 
 
 def clustering_coefficients(knows_edges: DataFrame) -> DataFrame:
-    """Each person's ``friends``, ``triangles`` and the share of their friends' pairs that close one.
+    """Each person's ``friends``, ``triangles`` and the share of friend pairs that close one.
 
     Every friendship points to its better connected end. Nobody then has more than the square root
     of twice the friendships to list, hubs least of all, and each triangle is found exactly once.

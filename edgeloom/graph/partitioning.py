@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from edgeloom.functions.constants import constant
-from edgeloom.graph.communities import adopt_commonest_label
 from edgeloom.graph.propagation import Graph
 from edgeloom.graph.views import friend_arcs
 from edgeloom.operators.joins import skew_join
@@ -19,7 +17,9 @@ from edgeloom.runtime.files import Location, PathLike
 from edgeloom.sinks.tables import write_table
 
 # Label propagation steps between the labels that are kept, from the finest to the coarsest.
-_LABEL_STEPS = (2, 1, 2)
+_LABEL_STEPS = (3, 2, 3)
+# Moving ends once a pass has united no more than this share of the friendships.
+_WORTHWHILE_SHARE = 0.03
 _MAX_GAIN = 15
 _LOTS_PER_GAIN = 16
 _NOBODY = (_MAX_GAIN + 1) * _LOTS_PER_GAIN
@@ -30,20 +30,21 @@ def balanced_partition(
     out: PathLike,
     servers: int = 16,
     slack_percent: int = 10,
-    passes: int = 4,
 ) -> DataFrame:
     """Give each person with a friend a ``server_no``; no server gets over ``slack_percent`` extra.
 
-    Persons are lined up circle by circle and the line is cut into equal parts. In each of the
-    ``passes`` they then move towards their friends as far as there is room (Ugander and Backstrom,
-    2013). ``<out>/persons`` is the result and ``<out>/friendships`` has each server's arcs.
+    Persons are lined up circle by circle and the line is cut into equal parts. Pass by pass they
+    then move towards their friends as far as there is room (Ugander and Backstrom, 2013).
+    ``<out>/persons`` is the result and ``<out>/friendships`` has each server's arcs.
     """
     out = Location(knows_edges.sparkSession, out)
     with Graph(friend_arcs(knows_edges)) as graph:
         capacity = math.ceil(graph.source_count * (100 + slack_percent) / (100 * servers))
-        placed = _cut_line_of_circles(graph, servers)
-        for pass_no in range(passes):
-            placed = _move_towards_friends(graph, placed, servers, capacity, pass_no)
+        placed, united = _cut_line_of_circles(graph, servers), []
+        while len(united) < 2 or united[-1] - united[-2] > _WORTHWHILE_SHARE * graph.arc_count:
+            wishes, arcs_at_home = _wishes(graph, placed, seed=len(united))
+            placed = _grant(wishes, servers, capacity)
+            united.append(arcs_at_home or 0)
     persons = write_table(placed.toDF("person_id", "server_no"), out / "persons")
     arcs = skew_join(graph.arcs, persons.toDF("src", "server_no"), "src")
     write_table(arcs.hint("rebalance", "server_no"), out / "friendships", ["server_no"])
@@ -52,41 +53,60 @@ def balanced_partition(
 
 def _cut_line_of_circles(graph: Graph, servers: int) -> DataFrame:
     """Order by coarse label, then by finer ones, so that a cut circle parts along its seams."""
-    labels = graph.degrees.select("id", F.col("id").alias("label"))
+
+    def say(friends: Column) -> Column:
+        """A well connected person's vote weighs less, or a hub's label would flood all circles."""
+        return F.ceil(1000 * F.pow(friends, -0.25)).alias("say")
+
+    weight = F.sum("say").alias("weight")
+    winner = F.min(F.struct(-F.col("weight"), "label"))["label"].alias("label")
+    outcome = [winner, say(F.sum("votes"))]
+
+    def step(state: DataFrame) -> DataFrame:
+        return graph.tally(graph.send(state), "label", weight).groupBy("id").agg(*outcome)
+
+    labels = graph.degrees.select("id", F.col("id").alias("label"), say(F.col("degree")))
     line, order = graph.degrees.select("id"), ["id"]
     for steps in _LABEL_STEPS:
-        labels = graph.iterate(labels, partial(adopt_commonest_label, graph), steps)
+        labels = graph.iterate(labels, step, steps)
         order.insert(0, f"label_{len(order)}")
-        line = line.join(labels.toDF("id", order[0]).hint("shuffle_hash"), "id")
+        line = line.join(labels.drop("say").toDF("id", order[0]).hint("shuffle_hash"), "id")
     line, count = graph.settle(line)
     numbered = number_rows(line, [], order, "place", count)
     server = F.expr(f"int((place - 1) * {servers} div {max(count, 1)})")
     return graph.settle(numbered.select("id", server.alias("server")))[0]
 
 
-def _move_towards_friends(
-    graph: Graph, placed: DataFrame, servers: int, capacity: int, pass_no: int
-) -> DataFrame:
+def _wishes(graph: Graph, placed: DataFrame, seed: int) -> tuple[DataFrame, int | None]:
+    """Everybody's best ``target`` and ``priority`` to go there, and the arcs that are not cut."""
     tally = graph.tally(graph.send(placed.toDF("id", "target")), "target")
-    best = F.max(F.struct("votes", "target"))
-    at_home = F.sum(F.when(F.col("target") == F.col("server"), F.col("votes")).otherwise(0))
-    options = tally.join(placed.hint("shuffle_hash"), "id").groupBy("id", "server").agg(
-        best["target"].alias("target"), (best["votes"] - at_home).alias("gain")
+    at_home = F.when(F.col("target") == F.col("server"), F.col("votes")).otherwise(0)
+    options = (
+        tally.join(placed.hint("shuffle_hash"), "id")
+        .groupBy("id", "server")
+        .agg(
+            F.expr("max_by(target, shiftleft(votes, 20) + target) AS target"),
+            (F.max("votes") - F.sum(at_home)).alias("gain"),
+            F.sum(at_home).alias("at_home"),
+        )
     )
     # A random quarter sits each pass out, or two friends could swap servers for ever.
-    lot = F.pmod(F.xxhash64(F.lit(pass_no), "id"), _LOTS_PER_GAIN)
+    lot = F.pmod(F.xxhash64(F.lit(seed), "id"), _LOTS_PER_GAIN)
     applies = (F.col("gain") > 0) & (lot >= _LOTS_PER_GAIN // 4)
     priority = F.when(applies, F.least("gain", F.lit(_MAX_GAIN)) * _LOTS_PER_GAIN + lot)
-    wishes, _ = graph.settle(options.withColumn("priority", priority))
+    return graph.settle(options.withColumn("priority", priority), F.sum("at_home"))
+
 
+def _grant(wishes: DataFrame, servers: int, capacity: int) -> DataFrame:
+    """``id`` and ``server`` after the moves that fit. The servers bound what is collected."""
     counts = wishes.groupBy("server", "target", "priority").agg(F.count("*").alias("persons"))
-    bars = constant(admission_bars(counts.collect(), servers, capacity), "array<array<int>>")
+    bars = constant(_admission_bars(counts.collect(), servers, capacity), "array<array<int>>")
     admitted = F.col("priority") >= bars[F.col("server")][F.col("target")]
     server = F.when(admitted, F.col("target")).otherwise(F.col("server"))
     return wishes.select("id", server.alias("server"))
 
 
-def admission_bars(counts: Sequence[Row], servers: int, capacity: int) -> list[list[int]]:
+def _admission_bars(counts: Sequence[Row], servers: int, capacity: int) -> list[list[int]]:
     """The least priority that may move from each server to each other without overfilling any.
 
     ``counts`` has the ``persons`` per ``server``, ``target`` and ``priority``, which is null for

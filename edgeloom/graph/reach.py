@@ -68,7 +68,7 @@ def approx_hop_plot(knows_edges: DataFrame, max_hops: int = 10, words: int = 16)
 
 
 def _start_searches(graph: Graph, words: int) -> tuple[DataFrame, dict[str, float]]:
-    """Start vertices with one bit set in one word, and how many vertices a word's bits stand for."""
+    """Start vertices with one bit set in one word, and per word how many a bit stands for."""
     walks = graph.send(graph.degrees).groupBy("id").agg(F.sum("degree").alias("walks"))
     vertices, all_walks = graph.settle(
         walks.withColumn("stratum", F.floor(F.log2("walks"))), F.sum(F.col("walks").cast("double"))

@@ -29,7 +29,9 @@ def adjacency_segments(edges: DataFrame, segment_size: int = 1000) -> DataFrame:
     return segments.select("relation", "direction", "vertex_id", "segment_no", "neighbours")
 
 
-def write_adjacency_segments(edges: DataFrame, out: PathLike, segment_size: int = 1000) -> DataFrame:
+def write_adjacency_segments(
+    edges: DataFrame, out: PathLike, segment_size: int = 1000
+) -> DataFrame:
     """Store ``adjacency_segments`` partitioned by relation and direction, and return the table."""
     return write_table(adjacency_segments(edges, segment_size), out, ["relation", "direction"])
 
@@ -52,6 +54,7 @@ def _fill_by_position(ends: DataFrame, size: int) -> DataFrame:
     )
     segment_start = F.col("segment_no") * size
     copies = F.least("stop", segment_start + size) - F.greatest("start", segment_start)
-    entries = F.collect_list(F.struct("neighbour_id", copies.cast("int").alias("copies")))
-    repeated = F.transform(F.sort_array(entries), lambda e: F.array_repeat(e.neighbour_id, e.copies))
+    entry = F.struct("neighbour_id", copies.cast("int").alias("copies"))
+    entries = F.sort_array(F.collect_list(entry))
+    repeated = F.transform(entries, lambda e: F.array_repeat(e.neighbour_id, e.copies))
     return spans.groupBy(*_VERTEX, "segment_no").agg(F.flatten(repeated).alias("neighbours"))

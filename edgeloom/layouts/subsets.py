@@ -29,7 +29,8 @@ def split_snapshot(edges: DataFrame, cutoff: datetime, out: PathLike) -> DataFra
     """
     out = Location(edges.sparkSession, out)
     oriented = orient_edges(drop_null_ends(edges), F.col("stored_in") == "knows_edges")
-    earliest = oriented.groupBy("relation", "src", "dst").agg(F.min("created_at").alias("created_at"))
+    pairs = oriented.groupBy("relation", "src", "dst")
+    earliest = pairs.agg(F.min("created_at").alias("created_at"))
     is_later = F.coalesce(F.col("created_at") >= utc_time(cutoff), F.lit(False))
     earliest, later = checkpoint_measured(earliest, F.count_if(is_later))
 

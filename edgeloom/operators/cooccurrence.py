@@ -96,12 +96,13 @@ def _group_sizes(memberships: DataFrame, hub_size: int) -> tuple[DataFrame, bool
     The bit is 1 for the largest hub, 2 for the next, and so on, and 0 for all other groups.
     """
     counted = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    sizes, hubs = checkpoint_measured(counted.where("size > 1"), F.count_if(F.col("size") > hub_size))
+    is_large = F.col("size") > hub_size
+    sizes, hubs = checkpoint_measured(counted.where(F.col("size") > 1), F.count_if(is_large))
     if not hubs:
         return sizes.withColumn("hub_bit", F.lit(0).cast("bigint")), False
-    largest = sizes.where(F.col("size") > hub_size).orderBy(F.desc("size"), "group").limit(MAX_HUBS)
+    largest = sizes.where(is_large).orderBy(F.desc("size"), "group").limit(MAX_HUBS)
     by_size = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
-    numbered = largest.agg(by_size.alias("all")).select(F.posexplode("all").alias("hub_no", "group"))
+    numbered = largest.select(F.posexplode(by_size).alias("hub_no", "group"))
     bit = F.expr("coalesce(shiftleft(1L, hub_no), 0) AS hub_bit")
     return sizes.join(F.broadcast(numbered), "group", "left").select("group", "size", bit), True
 

@@ -8,13 +8,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.functions.constants import constant
+from edgeloom.functions.constants import constant, constant_rows
 from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -33,16 +31,18 @@ def running_totals(
     several times, so it should be a plain scan or a checkpoint.
     """
     ranges = Ranges.from_sample(Sample.of(rows, expected_rows), [*group, *order])
-    ranged, cuts, range_no = ranges.assign(rows), ranges.cut_array(), F.col(RANGE_NO)
+    ranged, range_no = ranges.assign(rows), F.col(RANGE_NO)
+    cut_groups = [cut[: len(group)] for cut in ranges.cuts]
 
     def in_group_of_cut(cut_no: Column) -> Column:
-        cut = F.get(cuts, cut_no)
-        return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in group), cut.isNotNull())
+        if not group:
+            return F.lit(True)
+        groups = constant_rows(cut_groups, ranges.schema[: len(group)])
+        return F.get(groups, cut_no) == F.struct(*group)
 
     # Only the group that a cut falls in goes on in the next range, so this is one row per cut.
     ending = ranged.where(in_group_of_cut(range_no)).groupBy(RANGE_NO)
     tails = ending.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).collect()
-    cut_groups = [cut[: len(group)] for cut in ranges.cuts]
 
     in_range = Window.partitionBy(RANGE_NO, *group).orderBy(*order).rowsBetween(*_UP_TO_HERE)
     totals = {}

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from edgeloom.functions.constants import constant
+from edgeloom.functions.constants import constant_rows
 from edgeloom.runtime.session import tasks_for
 
 RANGE_NO = "_range_no"
@@ -66,18 +66,15 @@ class Ranges:
     def __len__(self) -> int:
         return len(self.cuts) + 1
 
-    def cut_array(self) -> Column:
-        names = self.schema.fieldNames()
-        return constant([dict(zip(names, cut)) for cut in self.cuts], ArrayType(self.schema))
-
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``RANGE_NO`` by binary search over the cuts, one projection for each halving."""
-        cuts, range_no = self.cut_array(), F.col(RANGE_NO)
+        """Add ``RANGE_NO`` by binary search. Each projection finds one bit, from its own cuts."""
+        range_no = F.col(RANGE_NO)
         position = F.struct(*self.schema.fieldNames()).cast(self.schema.toNullable())
         rows = rows.withColumns({"_position": position, RANGE_NO: F.lit(0)})
         for power in reversed(range(len(self.cuts).bit_length())):
-            reached = F.get(cuts, range_no + (2**power - 1)) <= F.col("_position")
-            rows = rows.withColumn(RANGE_NO, range_no + F.when(reached, 2**power).otherwise(0))
+            middles = constant_rows(self.cuts[2**power - 1 :: 2 ** (power + 1)], self.schema)
+            reached = F.get(middles, range_no) <= F.col("_position")
+            rows = rows.withColumn(RANGE_NO, 2 * range_no + F.when(reached, 1).otherwise(0))
         return rows.drop("_position")
 
     def distribute(self, rows: DataFrame) -> DataFrame:

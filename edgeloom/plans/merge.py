@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edgeloom.catalog import PERSON_PROPERTIES, ListProperty, vertex_shards
 from edgeloom.errors import OutputExistsError
 from edgeloom.operators.properties import append_lists
-from edgeloom.runtime.files import COMPLETE_MARKER, Location, PathLike
+from edgeloom.runtime.files import COMPLETE_MARKER, Location, PathLike, move_files
 from edgeloom.runtime.session import run_together
 from edgeloom.sinks.quarantine import QUARANTINE_FOLDER, accepted, quarantine_in, rejected, screen
 from edgeloom.sinks.shards import write_vertex_shards
@@ -42,7 +42,7 @@ def merge_vertex_properties(
     if out.same_as(source):
         raise ValueError("the output folder must not be the source folder")
     shards, property_shards = vertex_shards(label), [p.shards for p in properties]
-    require_shards(source, [shards, *property_shards])
+    sizes = require_shards(source, [shards, *property_shards])[label]
     earlier = [name for name in out.names() if shards.matches(name) or name == QUARANTINE_FOLDER]
     if earlier and not overwrite:
         raise OutputExistsError(f"{out} already has {earlier[0]}")
@@ -61,9 +61,10 @@ def merge_vertex_properties(
         screen(rejected(vertices).unionByName(rejected(values)), quarantine_in(staging, strict))
         merged = append_lists(accepted(vertices), accepted(values), names)
         write_vertex_shards(merged, staging, names)
+        for empty_shard in sizes.keys() - staging.names():
+            (staging / empty_shard).write_text()
         for name in [COMPLETE_MARKER, *earlier]:
             (out / name).set_aside()
-        for name in staging.names():
-            (staging / name).move_to(out / name)
+        move_files((staging / name, out / name) for name in staging.names())
     out.mark_complete()
     return out

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.audits import files, identities, stored
+from edgeloom.audits import changes, files, identities, stored
+from edgeloom.plans import audit
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
-from edgeloom.sources.tables import load_edges, load_table, load_tables
+from edgeloom.runtime.scratch import scratch_folder
+from edgeloom.sources.tables import load_edges, load_table, load_tables, unpack_delivery
 
 
 def edge_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,6 +121,46 @@ FROM delivered_ends WHERE regexp_full_match(vertex_id, '[0-9]+')
 GROUP BY ALL HAVING count(DISTINCT vertex_id) > 1"""
 
 
+def audit_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All audits of the delivery, run on its text files and stored: the size of each report."""
+    source = unpack_delivery(spark, sf_dir)
+    return audit.audit_delivery(spark, source, scratch_folder(spark, "audits"))
+
+
+AUDIT_DELIVERY_SQL = f"""{WITH_DELIVERY}
+SELECT 'edge_file_audit' AS audit, count(DISTINCT file_name) AS report_rows
+FROM (FROM edge_lines UNION ALL FROM vertex_lines UNION ALL FROM property_lines)
+ANTI JOIN vertex_shard_lines USING (file_name) ANTI JOIN property_shard_lines USING (file_name)
+UNION ALL SELECT 'source_order_audit', count(*) FROM ({SOURCE_ORDER_AUDIT_SQL})
+UNION ALL SELECT 'merge_loss_report', count(*) FROM ({MERGE_LOSS_REPORT_SQL})
+UNION ALL SELECT 'dangling_edges', count(*) FROM ({DANGLING_EDGES_SQL})
+UNION ALL SELECT 'duplicate_edges', count(*) FROM ({DUPLICATE_EDGES_SQL})
+UNION ALL SELECT 'duplicate_vertices', count(*) FROM ({DUPLICATE_VERTICES_SQL})
+UNION ALL SELECT 'id_spelling_conflicts', count(*) FROM ({ID_SPELLING_CONFLICTS_SQL})"""
+
+
+def delivery_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many delivered pairs of each relation are new, re-sent or changed."""
+    lines = load_table(spark, sf_dir, "edge_lines")
+    return changes.delivery_changes(lines, load_edges(spark, sf_dir))
+
+
+_EARLIEST_PER_PAIR = """
+SELECT relation,
+    CASE WHEN relation = 'person_knows_person' THEN list_sort([src, dst]) ELSE [src, dst] END
+        AS ends,
+    min(created_at) AS first_at, min(edge_year) AS first_year"""
+
+DELIVERY_CHANGES_SQL = f"""
+SELECT relation, count(*) - count(held.ends) AS new_pairs,
+    count(held.ends) FILTER (sent.first_at IS NOT DISTINCT FROM held.first_at
+        AND sent.first_year IS NOT DISTINCT FROM held.first_year) AS resent_pairs,
+    count(held.ends) - resent_pairs AS changed_pairs
+FROM ({WITH_DELIVERY} {_EARLIEST_PER_PAIR} FROM typed_edges GROUP BY ALL) AS sent
+LEFT JOIN ({WITH_GRAPH} {_EARLIEST_PER_PAIR} FROM stored GROUP BY ALL) AS held
+USING (relation, ends) GROUP BY relation"""
+
+
 def cardinality_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored vertices without exactly one creator, place, forum, parent or moderator."""
     return stored.cardinality_violations(load_table(spark, sf_dir, "plain_edges"))
@@ -158,3 +200,23 @@ FROM (
     WHERE relation = 'forum_hasMember_person' OR relation = 'person_knows_person' AND src <> dst)
 JOIN (SELECT person_id, min(created_at) AS signed_up_at FROM persons GROUP BY ALL) USING (person_id)
 WHERE created_at < signed_up_at GROUP BY ALL"""
+
+
+def shared_email_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups of stored persons who are joined by shared email addresses."""
+    return stored.shared_email_groups(load_table(spark, sf_dir, "person_emails"))
+
+
+SHARED_EMAIL_GROUPS_SQL = """
+WITH RECURSIVE holders AS (
+    SELECT DISTINCT person_id, lower(trim(email, ' ')) AS address
+    FROM person_emails WHERE person_id IS NOT NULL AND address <> ''),
+labels(person_id, label) USING KEY (person_id) AS (
+    SELECT DISTINCT person_id, person_id FROM holders
+    UNION ALL
+    SELECT person_id, min(sent.label) FROM (
+        SELECT address, min(label) AS label FROM labels JOIN holders USING (person_id) GROUP BY ALL
+    ) AS sent JOIN holders USING (address) JOIN recurring.labels AS held USING (person_id)
+    WHERE sent.label < held.label GROUP BY person_id)
+SELECT person_id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size
+FROM labels QUALIFY group_size > 1"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.catalog import RELATIONS
 from edgeloom.operators import edges as reshape
-from edgeloom.plans import clean, export, load, upsert
+from edgeloom.plans import clean, export, load, prune, upsert
 from edgeloom.queries.sql_views import TIME_FORMAT, WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.sinks.quarantine import Quarantine
@@ -109,6 +109,40 @@ WHERE dst <> ''
 QUALIFY row_number() OVER (PARTITION BY relation, src, dst ORDER BY file_name, line_no) = 1"""
 
 
+def prune_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stored edge and its fate once all that hangs on missing vertices is taken out."""
+    edges, persons = load_edges(spark, sf_dir), load_table(spark, sf_dir, "persons")
+    pruned = prune.prune_orphans(edges, persons, scratch_folder(spark, "pruned-edges"))
+    return pruned.select("relation", "src", "dst", "fate")
+
+
+PRUNE_ORPHANS_SQL = f"""{WITH_GRAPH},
+by_persons AS (SELECT * FROM stored WHERE dst IN (SELECT person_id FROM persons)),
+forums AS (SELECT src AS id FROM by_persons WHERE relation = 'forum_hasModerator_person'),
+posts AS (
+    SELECT src AS id FROM by_persons WHERE relation = 'post_hasCreator_person' AND src IN (
+        SELECT dst FROM stored JOIN forums ON id = src WHERE relation = 'forum_containerOf_post')),
+parents AS (
+    SELECT src AS id, min(dst) FILTER (relation = 'comment_replyOf_post') AS post,
+        if(post IS NULL, min(dst), NULL) AS parent
+    FROM stored WHERE relation IN ('comment_replyOf_post', 'comment_replyOf_comment')
+        AND src IN (SELECT src FROM by_persons WHERE relation = 'comment_hasCreator_person')
+    GROUP BY src),
+replies AS (
+    SELECT id FROM parents WHERE post IN (SELECT id FROM posts)
+    UNION ALL SELECT parents.id FROM parents JOIN replies ON parent = replies.id),
+sound AS (SELECT DISTINCT * FROM (
+    SELECT 'Person' AS label, person_id AS id FROM persons UNION ALL SELECT 'Forum', id FROM forums
+    UNION ALL SELECT 'Post', id FROM posts UNION ALL SELECT 'Comment', id FROM replies))
+SELECT relation, src, dst, CASE
+    WHEN src IS NULL OR src_label IN ('Person', 'Forum', 'Post', 'Comment') AND s.id IS NULL
+        OR dst IS NULL OR dst_label IN ('Person', 'Forum', 'Post', 'Comment') AND d.id IS NULL
+    THEN 'removed' ELSE 'kept' END AS fate
+FROM stored_rows LEFT JOIN relations USING (relation)
+LEFT JOIN sound AS s ON s.label = src_label AND s.id = src
+LEFT JOIN sound AS d ON d.label = dst_label AND d.id = dst"""
+
+
 def upsert_dated_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored likes and memberships after merging in the delivered ones."""
     table = Versions(spark, scratch_folder(spark, "dated-edges"))

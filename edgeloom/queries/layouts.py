@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.layouts import adjacency, dense_ids, records, subsets
+from edgeloom.layouts import adjacency, compressed_rows, dense_ids, records, subsets
 from edgeloom.queries.sql_views import WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.sinks.tables import write_table
@@ -45,6 +45,19 @@ FROM (
 GROUP BY ALL"""
 
 
+def compressed_row_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The likes and memberships as compressed sparse rows: where each source's edges start."""
+    edges = load_table(spark, sf_dir, "dated_edges")
+    return compressed_rows.write_compressed_rows(edges, scratch_folder(spark, "compressed-rows"))
+
+
+COMPRESSED_ROW_OFFSETS_SQL = """
+SELECT relation, src, min(place) - 1 AS first_edge, count(*) AS degree FROM (
+    SELECT *, row_number() OVER (PARTITION BY relation ORDER BY src) AS place
+    FROM dated_edges WHERE src IS NOT NULL AND dst IS NOT NULL)
+GROUP BY ALL"""
+
+
 def dense_vertex_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stored edges with their ends renumbered into one gapless range."""
     return dense_ids.write_dense_graph(load_edges(spark, sf_dir), scratch_folder(spark, "dense"))

@@ -10,6 +10,7 @@ from edgeloom.functions.fields import first_field
 from edgeloom.operators import properties as lists
 from edgeloom.plans import export, load, merge, upsert
 from edgeloom.queries.sql_views import TIME_FORMAT, WITH_DELIVERY, WITH_GRAPH
+from edgeloom.runtime.files import Location
 from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.sinks import shards
 from edgeloom.sinks.quarantine import Quarantine
@@ -24,6 +25,12 @@ def _stored_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     return properties.stored_property_values(*tables)
 
 
+def _merged_shards(spark: SparkSession, sf_dir: str) -> Location:
+    needed = [vertex_shards("person"), *ARCHIVED_SHARDS["property_lines"]]
+    source = unpack_delivery(spark, sf_dir, ["vertex_lines", "property_lines"], needed)
+    return merge.merge_vertex_properties(spark, source, scratch_folder(spark, "merged-persons"))
+
+
 def scan_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered vertex line with its label, id, shard, position and shard header."""
     return vertices.scan_vertices(spark, unpack_delivery(spark, sf_dir, ["vertex_lines"]))
@@ -69,15 +76,27 @@ WRITE_VERTEX_SHARDS_SQL = f"{WITH_DELIVERY} SELECT file_name, line_no, line FROM
 
 def merge_vertex_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The person shards with emails and languages appended: every written line and its position."""
-    needed = [vertex_shards("person"), *ARCHIVED_SHARDS["property_lines"]]
-    source = unpack_delivery(spark, sf_dir, ["vertex_lines", "property_lines"], needed)
-    out = merge.merge_vertex_properties(spark, source, scratch_folder(spark, "merged-persons"))
-    return read_numbered_lines(spark, out)
+    return read_numbered_lines(spark, _merged_shards(spark, sf_dir))
 
 
 MERGE_VERTEX_PROPERTIES_SQL = f"{WITH_DELIVERY} SELECT * FROM merged_lines"
 
 
+def scan_merged_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The emails and languages that a loader finds in the merged person shards, one row each."""
+    return properties.scan_merged_properties(spark, _merged_shards(spark, sf_dir))
+
+
+SCAN_MERGED_PROPERTIES_SQL = f"""{WITH_DELIVERY},
+lists AS (
+    SELECT vertex_id, property,
+        string_split(nullif(string_agg(val, ';' ORDER BY file_name, line_no), ''), ';') AS vals
+    FROM delivered_values GROUP BY ALL)
+SELECT file_name, line_no, vertex_id, property, generate_subscripts(vals, 1) AS ord,
+    unnest(vals) AS val
+FROM vertices JOIN lists USING (vertex_id) WHERE vertex_label = 'person'"""
+
+
 def collect_property(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored emails and languages as one ordered list per person, also joined as text."""
     values = _stored_values(spark, sf_dir).dropna(subset=["person_id", "val"])

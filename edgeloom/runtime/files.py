@@ -155,7 +155,7 @@ def unique_name(prefix: str) -> str:
 
 
 def move_files(moves: Iterable[tuple[Location, Location]]) -> None:
-    """Move each file to its target, several at a time because every move is a round trip."""
+    """Move each file to its target, several at a time because each move waits for a reply."""
     with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
         started = [pool.submit(file.move_to, target) for file, target in moves]
     for move in started:

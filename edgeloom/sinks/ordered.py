@@ -54,7 +54,7 @@ class _FilePlan:
 
 
 def _plan_files(sampled: Ranges, relations: Sequence[str], layout: Layout) -> _FilePlan:
-    """Adjust sampled (relation, key, ...) cuts. A shortened cut lies before all that extend it."""
+    """Adjust sampled (relation, key, ...) cuts. Nulls move a cut to the start of its group."""
     starts = {relation: [((relation,), True)] for relation in sorted(relations)}
     for (relation, key), in_key in groupby(sampled.cuts, key=lambda cut: cut[:2]):
         starts[relation].append(((relation, key), layout is not Layout.SINGLE_FILE))
@@ -67,7 +67,7 @@ def _plan_files(sampled: Ranges, relations: Sequence[str], layout: Layout) -> _F
             if opens_file:
                 files.append((relation, []))
             files[-1][1].append(len(cuts))
-            cuts.append(cut)
+            cuts.append(cut + (None,) * (len(sampled.schema) - len(cut)))
     return _FilePlan(Ranges(sampled.schema, cuts[1:]), files)
 
 

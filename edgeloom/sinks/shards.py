@@ -107,7 +107,8 @@ def _bundle_lines(
         opened.update(names)
         bodies = pc.binary_join(lists["line_list"].combine_chunks(), "\n")
         texts = pc.binary_join_element_wise(openings, bodies, "")
-        yield pa.record_batch({"relation": names, "bundle_no": [bundle_no] * len(names), "text": texts})
+        numbers = [bundle_no] * len(names)
+        yield pa.record_batch({"relation": names, "bundle_no": numbers, "text": texts})
 
 
 def _write_by(text: DataFrame, column: str, folder: Location) -> dict[str, list[Location]]:

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.catalog import PERSON_PROPERTIES, ListProperty
+from edgeloom.catalog import (
+    FIELD_SEPARATOR,
+    LIST_SEPARATOR,
+    PERSON_PROPERTIES,
+    ListProperty,
+    vertex_shards,
+)
 from edgeloom.functions.constants import translate_name
 from edgeloom.functions.fields import drop_trailing_empty_fields, has_two_fields, split_fields
 from edgeloom.operators.numbering import number_rows
@@ -15,6 +21,7 @@ from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
 from edgeloom.sinks.quarantine import OnMalformed, screen
 from edgeloom.sources.text import lines_of, read_numbered_lines, require_shards
+from edgeloom.sources.vertices import parse_vertices
 
 
 def property_lines(
@@ -75,6 +82,34 @@ def scan_properties(
     return numbered.select(*list_id, "ord", "val")
 
 
+def scan_merged_properties(
+    spark: SparkSession,
+    source: PathLike,
+    label: str = "person",
+    properties: Sequence[ListProperty] = PERSON_PROPERTIES,
+    on_malformed: OnMalformed = "error",
+) -> DataFrame:
+    """The lists at the end of merged vertex lines, as one row per value with its ``ord`` from 1.
+
+    A line is malformed if it is too narrow or if its shard's header does not end in the properties.
+    Lists are not escaped, so a value that held the list separator comes back as several.
+    """
+    shard_sets, names = [vertex_shards(label)], [p.name for p in properties]
+    require_shards(Location(spark, source), shard_sets)
+    lines = parse_vertices(read_numbered_lines(spark, source, shard_sets, headers=True), [label])
+    fields, ending = split_fields(F.col("line")), FIELD_SEPARATOR.join(["", *names])
+    reason = F.when(~F.col("header").endswith(ending), "not_merged").when(
+        F.size(fields) <= len(names), "too_few_fields"
+    )
+    place = ["file_name", "line_no", "vertex_id"]
+    from_the_end = enumerate(names, start=-len(names))
+    texts = [F.try_element_at(fields, F.lit(index)).alias(name) for index, name in from_the_end]
+    merged = screen(lines.withColumn("reason", reason), on_malformed).select(*place, *texts)
+    lists = merged.unpivot(place, names, "property", "text").where(F.col("text") != "")
+    values = F.posexplode(F.split("text", LIST_SEPARATOR)).alias("ord", "val")
+    return lists.select(*place, "property", values).withColumn("ord", F.expr("ord + 1L"))
+
+
 def stored_property_values(emails: DataFrame, languages: DataFrame) -> DataFrame:
     """Both stored tables as ``property``, ``person_id``, ``ord`` and ``val``, nulls included."""
 

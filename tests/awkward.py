@@ -8,12 +8,20 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from random import Random
 
-from edgeloom.catalog import PERSON_PROPERTIES, RELATIONS, TIME_PROPERTIES, Relation
+from edgeloom.catalog import (
+    PERSON_PROPERTIES,
+    RELATIONS,
+    TIME_PROPERTIES,
+    YEAR_PROPERTIES,
+    Relation,
+)
 
 HOT = 7
 ODD_IDS = [None, None, 0, -3, 2**53 + 1, 2**53 + 2, 2**63 - 1, -(2**63)]
-ODD_ID_TEXTS = ["", "007", "00", "0", "-1", "+7", " 7", "7 ", "7x", '"7"', "7\0", "７", "1\U0001f600"]
-ODD_ID_TEXTS += ["1～", "9223372036854775807", "9223372036854775808", "0" * 30 + "7", "1e1"]
+ODD_ID_TEXTS = [
+    *["", "007", "00", "0", "0" * 30 + "7", "-1", "+7", " 7", "7 ", "7x", '"7"', "1e1", "7\0"],
+    *["７", "1\U0001f600", "1～", str(2**63 - 1), str(2**63)],
+]
 TIME_TEXTS = [
     "2024-03-10T02:30:00.000+0000",
     "2024-02-29T23:59:59.999-0930",
@@ -36,7 +44,7 @@ STORED_WORDS = [*WORDS, None, "a|b", "a\nb", "a\rb"]
 PERSON_HEADERS = [
     "id|firstName|lastName|gender|birthday|creationDate|about",
     "id|about|nickname|creationDate|lastName|firstName|birthday",
-    "﻿id|gender|gender|FIRSTNAME",
+    "\N{BYTE ORDER MARK}id|gender|gender|FIRSTNAME",
 ]
 
 
@@ -72,7 +80,7 @@ def _id_text(rng: Random) -> str:
 
 
 def _time(rng: Random) -> datetime | None:
-    """Close to a change of clocks, a month's end or midsummer, often a round span apart."""
+    """Close to a change of clocks, a month's end or midsummer, often just half an hour apart."""
     around = rng.choice([datetime(2023, 3, 12, 2), datetime(2023, 4, 1), datetime(2023, 7, 1)])
     offset = timedelta(minutes=15 * rng.randint(-6, 6), microseconds=rng.choice([0, 0, 1, 999_999]))
     return around + offset if rng.random() > 0.1 else None
@@ -106,7 +114,9 @@ def _line(rng: Random, fields: list[str], header: str) -> str:
 def _field(rng: Random, label: str) -> str:
     if label in TIME_PROPERTIES:
         return rng.choice(TIME_TEXTS[:4] * 3 + TIME_TEXTS)
-    return rng.choice({"birthday": DATE_TEXTS, "classYear": YEAR_TEXTS}.get(label, WORDS + YEAR_TEXTS))
+    if label in YEAR_PROPERTIES:
+        return rng.choice(YEAR_TEXTS)
+    return rng.choice(DATE_TEXTS if label == "birthday" else WORDS)
 
 
 def _edge_line(rng: Random, relation: Relation) -> str:
@@ -122,7 +132,8 @@ def _edge_shards(rng: Random) -> dict[str, list[str]]:
         if relation.width > 2:
             endings |= {"_10_0.csv": [], "_late_ é+%41[1].csv": ["src|dst"], "_0_0.csv.tmp": []}
         for ending, opening in endings.items():
-            shards[relation.name + ending] = opening + [_edge_line(rng, relation) for _ in range(25)]
+            lines = [_edge_line(rng, relation) for _ in range(25)]
+            shards[relation.name + ending] = opening + lines
     shards["person_knows_person_2_0.csv"] = ["7|7|"] * 450
     shards["person_likes_post_2_0.csv"] = [f"7|7|{n % 3}" for n in range(450)]
     return shards
@@ -130,7 +141,7 @@ def _edge_shards(rng: Random) -> dict[str, list[str]]:
 
 def _vertex_shards(rng: Random) -> dict[str, list[str]]:
     headers = {f"person_{n}_0.csv": header for n, header in zip((2, 10, 0), PERSON_HEADERS)}
-    headers |= dict.fromkeys(["post_0_0.csv", "comment_0_0.csv", "person_0_0.csv.bak"], "id|content")
+    headers |= dict.fromkeys(["post_0_0.csv", "comment_0_0.csv", "person_0_0.csv.bak"], "id|text")
     shards = {"person_3_0.csv": ["id"], "person_4_0.csv": ["", "5", ""]}
     for name, header in headers.items():
         labels = header.split("|")[1:]

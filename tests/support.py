@@ -68,7 +68,7 @@ def read_shards(folder: Path) -> dict[str, list[str]]:
     """The lines of each visible file, in name order. Every line must end in a line feed."""
     files = sorted(f for f in folder.iterdir() if f.is_file() and f.name[0] not in "._")
     texts = {file.name: file.read_bytes().decode() for file in files}
-    assert all(text.endswith("\n") for text in texts.values())
+    assert all(text.endswith("\n") for text in texts.values() if text)
     return {name: text.split("\n")[:-1] for name, text in texts.items()}
 
 

@@ -45,7 +45,8 @@ def test_commands_on_a_delivery(source, tmp_path, command, leaves):
 def test_commands_on_tables(spark, tmp_path):
     data = str(write_tables(tmp_path, {"plain_edges": [(TAGS, 1, 2)]}))
     assert main(["export", data, f"{tmp_path}/text"]) == 0
-    assert [*read_shards(tmp_path / "text" / "edges" / TAGS).values()] == [["Post.id|Tag.id", "1|2"]]
+    shards = read_shards(tmp_path / "text" / "edges" / TAGS)
+    assert shards == {f"{TAGS}_0_0.csv": ["Post.id|Tag.id", "1|2"]}
     assert main(["query", "relation_statistics", data, "--out", f"{tmp_path}/result"]) == 0
     assert spark.read.parquet(f"{tmp_path}/result").first().relation == TAGS
 

@@ -47,7 +47,8 @@ def test_split_points(skewed_lines, skewed_edges):
 
 
 def test_distinct_endpoints(skewed_lines, skewed_edges):
-    large, tiny = sorted(estimates.distinct_endpoints(estimates.shard_summaries(skewed_lines)).collect())
+    summaries = estimates.shard_summaries(skewed_lines)
+    large, tiny = sorted(estimates.distinct_endpoints(summaries).collect())
     _, sources, targets = zip(*skewed_edges[:-1], strict=True)
     assert large.edges == len(sources)
     assert large.sources == pytest.approx(len(set(sources)), rel=0.03)

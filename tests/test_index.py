@@ -159,7 +159,8 @@ def test_resume_rebuilds_only_what_is_unfinished(spark, source, tmp_path):
     write_shards(out / TAGS, {f"{TAGS}_ridx-r-00009": ["Tag.id|Post.id", "5|4"]})
     finished = {file: file.stat().st_mtime_ns for file in (out / LIKES).iterdir()}
 
-    assert index_dataset(spark, source, out, "reverse", relations, resume=True).built == [TAGS, KNOWS]
+    second = index_dataset(spark, source, out, "reverse", relations, resume=True)
+    assert second.built == [TAGS, KNOWS]
     assert {file: file.stat().st_mtime_ns for file in (out / LIKES).iterdir()} == finished
     assert [*read_shards(out / TAGS).values()] == [["Tag.id|Post.id", "5|4"]]
     assert spark.read.parquet(str(out / "_quarantine")).count() == 1

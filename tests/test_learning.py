@@ -75,7 +75,8 @@ def test_lists_are_full_and_blind_to_later_edges(spark, tmp_path_factory, what):
             "knows_edges": [(*edge, LATE) for edge in edges],
             "dated_edges": [("forum_hasMember_person", b, a, at, LATE) for a, b, at in edges],
         }
-        results.append(recommend(spark, write_tables(tmp_path_factory.mktemp("data"), tables), what))
+        data_dir = write_tables(tmp_path_factory.mktemp("data"), tables)
+        results.append(recommend(spark, data_dir, what))
     assert results[0][0] == results[1][0]
 
 

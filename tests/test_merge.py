@@ -21,6 +21,7 @@ SHARDS = {
     "person_0_0.csv": [HEADER, '2|Bo|"Li', "1|Ana|"],
     "person_1_0.csv": [HEADER, "4|Dee|Roy", "3|Zoë|Kim", "", "03|Al|Oh", "3|Zoë|Kim"],
     "person_2_0.csv": [HEADER],
+    "person_3_0.csv": [],
     "person_likes_post_0_0.csv": ["1|2|d"],
     f"{EMAILS}_10_0.csv": [
         "Person.id|email",
@@ -47,6 +48,7 @@ MERGED = {
         "3|Zoë|Kim||ko;",
     ],
     "person_2_0.csv": [f"{HEADER}|email|language"],
+    "person_3_0.csv": [],
 }
 
 

@@ -7,9 +7,11 @@ from itertools import permutations
 from random import Random
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from edgeloom.layouts.adjacency import adjacency_segments
+from edgeloom.layouts.compressed_rows import write_compressed_rows
 from edgeloom.operators import edges as reshape
 from edgeloom.operators.cooccurrence import top_partners
 from edgeloom.operators.joins import BROADCAST_BYTES_SETTING, lookup, skew_join
@@ -17,7 +19,7 @@ from edgeloom.operators.numbering import running_totals
 from edgeloom.operators.properties import collect_properties
 from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
 from edgeloom.operators.skew import split_hot_keys
-from edgeloom.runtime.session import session_settings
+from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
 from tests.support import assert_rows, frame
 
 EDGES = [(2, 10, "a"), (10, 1, "b"), (1, 1, "c"), (2, 10, "a"), (None, 3, None)]
@@ -50,13 +52,14 @@ def test_indexes_of_a_table(spark, index, order, keys):
 
 
 def test_clustering_spreads_identical_rows(spark):
-    edges = spark.range(6000, numPartitions=12).selectExpr("if(id % 2 = 0, 7, id) AS src", "1 AS dst")
+    edges = spark.range(6000, numPartitions=12).selectExpr("if(id % 2 = 0, 7, id) src", "1 dst")
     sizes = reshape.cluster_edges(edges, partitions=6).groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in sizes.collect()) < 1500
 
 
 def test_ranges_are_even_and_ascending_within_a_hot_key(spark, tiny_tasks):
-    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 'hot', nullif(string(id % 50), '1')) k", "id")
+    key = "if(id % 3 = 0, 'hot', nullif(string(id % 50), '1')) AS k"
+    rows = spark.range(3000).selectExpr(key, "id")
     ranged = Ranges.from_sample(Sample.of(rows), ["k", "id"]).assign(rows)
     numbers = [row[RANGE_NO] for row in ranged.orderBy("k", "id").collect()]
     assert numbers == sorted(numbers) and max(Counter(numbers).values()) <= 250
@@ -96,7 +99,8 @@ def test_long_lists_keep_their_order(spark, tiny_tasks, distinct):
 
 
 def test_segments_of_a_hot_vertex(spark, tiny_tasks):
-    edges = [("r", n % 300, 7) for n in range(500)] + [("r", 3, 7)] * 90 + [("r", 7, 7), ("s", 1, 7)]
+    edges = [("r", n % 300, 7) for n in range(500)] + [("r", 3, 7)] * 90
+    edges += [("r", 7, 7), ("s", 1, 7)]
     lists = defaultdict(list)
     for relation, src, dst in edges:
         lists[relation, "out", src].append(dst)
@@ -111,6 +115,15 @@ def test_segments_of_a_hot_vertex(spark, tiny_tasks):
     )
 
 
+def test_offsets_point_at_the_written_edges(spark, tmp_path, tiny_tasks):
+    edges = [("r", 7 if n % 2 else n % 50, n) for n in range(900)] + [("q", 1, 1), ("r", None, 1)]
+    offsets = write_compressed_rows(frame(spark, edges, "plain_edges"), tmp_path).collect()
+    assert sum(row.degree for row in offsets) == 901
+    for relation, src, first_edge, degree in offsets:
+        files = sorted((tmp_path / "edges" / relation).glob("*.parquet"))
+        assert parquet.read_table(files)["src"].slice(first_edge, degree).unique().tolist() == [src]
+
+
 @pytest.mark.parametrize("hub_size", [1000, 25, 3], ids=["no hubs", "few hubs", "too many hubs"])
 def test_top_partners_are_exact(spark, tiny_tasks, hub_size):
     rng, people = Random(4), [-(2**63), 2**63 - 1, *range(-5, 85)]
@@ -124,16 +137,15 @@ def test_top_partners_are_exact(spark, tiny_tasks, hub_size):
     for member, partner in sorted(shared.keys() - excluded, key=lambda p: (-shared[p], p)):
         ranking[member].append((partner, shared[member, partner]))
     memberships = [(number, member) for number, group in enumerate(groups) for member in group]
-    with session_settings(spark, {"spark.edgeloom.rowsPerTask": 1500}):
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: 1500}):
         found = top_partners(
             frame(spark, memberships, "group int, member bigint"),
             4,
             frame(spark, excluded, "member bigint, partner bigint"),
             hub_size,
         )
-    assert_rows(
-        found, [(m, n, *best) for m, bests in ranking.items() for n, best in enumerate(bests[:4], 1)]
-    )
+    best = [(m, n, *entry) for m in ranking for n, entry in enumerate(ranking[m][:4], start=1)]
+    assert_rows(found, best)
 
 
 def test_busy_member_is_counted_across_tasks(spark, tiny_tasks):

@@ -35,7 +35,8 @@ def folder(request, spark, tmp_path):
     if request.param == "mounted":
         return Location(spark, tmp_path)
     table = f"test{abs(hash(tmp_path))}"
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./in", tmp_path.as_uri())
+    link = f"fs.viewfs.mounttable.{table}.link./in"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
     return Location(spark, f"viewfs://{table}/in")
 
 

@@ -21,7 +21,11 @@ LIKES = "person_likes_post"
 @pytest.mark.parametrize(
     ("parse", "valid", "invalid"),
     [
-        (parse_id, {"007": 7, str(2**63 - 1): 2**63 - 1}, [str(2**63), "-1", "+1", "1 ", "1\n", "７"]),
+        (
+            parse_id,
+            {"007": 7, str(2**63 - 1): 2**63 - 1},
+            [str(2**63), "-1", "+1", "1 ", "1\n", "\N{FULLWIDTH DIGIT SEVEN}"],
+        ),
         (parse_year, {"0042": 42, "2020": 2020}, ["42", "20200", "-202"]),
         (parse_date, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024-02-09T"]),
         (

@@ -68,12 +68,13 @@ def test_friend_counts_ignore_repeats(feed):
     first = [(1, 2, at(5), at(9)), (3, 3, at(5), at(9))]
     second = [(2, 1, at(-WEEK), at(20)), (1, 4, None, at(20))]
     job = feed(FriendCounts, "knows_edges", first, second)
-    assert_rows(job.read(), [(1, 2, at(-WEEK), at(5)), (2, 1, at(-WEEK), at(5)), (4, 1, None, None)])
+    times = at(-WEEK), at(5)
+    assert_rows(job.read(), [(1, 2, *times), (2, 1, *times), (4, 1, None, None)])
 
 
 def test_late_likes_are_counted_apart(feed):
-    late = like(1, 0, WEEK + 1)
-    job = feed(DailyLikes, "dated_edges", [like(1, 9, 0), like(1, None, 0)], [like(1, 0, WEEK), late])
+    first, late = [like(1, 9, 0), like(1, None, 0)], like(1, 0, WEEK + 1)
+    job = feed(DailyLikes, "dated_edges", first, [like(1, 0, WEEK), late])
     assert_rows(job.read(), [(LIKES, 1, at(0).date(), 2, 1)])
     assert_rows(job.read_late(), [late])
 
@@ -88,7 +89,7 @@ def test_late_like_joins_two_sessions(feed):
 def test_lists_follow_file_names_and_not_arrival(feed):
     emails = "person_email_emailaddress"
     first = [("person_0_0.csv", 2, "1|Ana"), ("person_0_0.csv", 3, "3|Cy")]
-    first += [(f"{emails}_2_0.csv", n, line) for n, line in enumerate(["1|header", "1|b", "2|c"], 1)]
+    first += [(f"{emails}_2_0.csv", n, line) for n, line in enumerate(["1|x", "1|b", "2|c"], 1)]
     second = [("person_1_0.csv", 2, "2|Bo"), (f"{emails}_10_0.csv", 2, "1|a")]
     job = feed(PersonMergeStream, "vertex_lines", first, [*second, (f"{emails}_10_0.csv", 3, "1|")])
     assert_rows(job.read().select("line"), [("1|Ana|a;b|",), ("2|Bo|c|",), ("3|Cy||",)])
