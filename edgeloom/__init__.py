@@ -10,6 +10,7 @@ from edgeloom.plans.incremental_index import IncrementalIndex
 from edgeloom.plans.index import index_dataset
 from edgeloom.plans.merge import merge_vertex_properties
 from edgeloom.plans.prepare import prepare_dataset
+from edgeloom.plans.table_index import write_columnar_index, write_text_index
 from edgeloom.sinks.ordered import Layout
 from edgeloom.sinks.quarantine import Quarantine
 from edgeloom.sources.edges import scan_edges
@@ -30,6 +31,8 @@ __all__ = [
     "scan_persons",
     "scan_properties",
     "scan_vertices",
+    "write_columnar_index",
+    "write_text_index",
 ]
 
 # The few functions that run inside tasks travel with them, so executors need not have this package.

@@ -51,7 +51,7 @@ def forum_activity(plain_edges: DataFrame, dated_edges: DataFrame) -> DataFrame:
         return rows.groupBy("forum_id").agg(F.count("*").alias(name))
 
     written = skew_join(posts, creators, "post_id")
-    by_members = written.join(members, ["forum_id", "person_id"], "left_semi")
+    by_members = skew_join(written, members, ["forum_id", "person_id"], "left_semi")
     per_liker = skew_join(post_likes, posts, "post_id").groupBy("forum_id", "person_id").count()
     liked = per_liker.groupBy("forum_id").agg(
         F.sum("count").alias("likes"), F.count("*").alias("likers")

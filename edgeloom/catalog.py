@@ -93,6 +93,10 @@ class ListProperty:
         return ShardSet(self.table, numbered=True)
 
 
+def vertex_shards(label: str) -> ShardSet:
+    return ShardSet(label, numbered=True)
+
+
 # The relations of the social network, with the header line of their text shards.
 RELATIONS = (
     Relation("comment_hasCreator_person", "Comment.id|Person.id", "plain_edges"),
@@ -139,6 +143,10 @@ PERSON_PROPERTIES = (
     ListProperty("language", "person_speaks_language"),
 )
 
+EDGE_SHARDS = tuple(relation.shards for relation in RELATIONS)
+VERTEX_SHARDS = tuple(map(vertex_shards, VERTEX_LABELS))
+PROPERTY_SHARDS = tuple(p.shards for p in PERSON_PROPERTIES)
+
 # The columns of the stored person table and their labels in a person shard's header.
 PERSON_COLUMNS = {
     "person_id": "id",
@@ -165,7 +173,3 @@ def resolve_relations(relations: Relations) -> list[Relation]:
     if not chosen:
         raise ValueError("no relation was chosen")
     return list(chosen.values())
-
-
-def vertex_shards(label: str) -> ShardSet:
-    return ShardSet(label, numbered=True)

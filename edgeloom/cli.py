@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from edgeloom.catalog import RELATIONS, VERTEX_LABELS, vertex_shards
+from edgeloom.catalog import EDGE_SHARDS, VERTEX_SHARDS
 from edgeloom.errors import EdgeloomError
 from edgeloom.operators.index_lines import IndexKind
-from edgeloom.plans import audit, clean, export, index, load, merge, prepare
+from edgeloom.plans import archive, audit, clean, export, index, load, merge, prepare
 from edgeloom.plans.incremental_index import IncrementalIndex
 from edgeloom.queries.registry import all_queries
 from edgeloom.runtime.session import build_session
@@ -25,7 +25,6 @@ from edgeloom.streaming.shards import EdgeIngest
 Command = Callable[[SparkSession, Namespace], None]
 
 _ROWS_SHOWN = 50
-_EDGE_SHARDS = [relation.shards for relation in RELATIONS]
 _ARGUMENTS = {
     "kind": {"choices": [kind.value for kind in IndexKind], "help": "the kind of index"},
     "source": {"help": "a flat folder of delivered text shards"},
@@ -78,8 +77,8 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the edge shards without malformed lines, unknown ends or repeated pairs."""
-    edges = read_numbered_lines(spark, args.source, _EDGE_SHARDS)
-    vertices = read_numbered_lines(spark, args.source, [*map(vertex_shards, VERTEX_LABELS)])
+    edges = read_numbered_lines(spark, args.source, EDGE_SHARDS)
+    vertices = read_numbered_lines(spark, args.source, VERTEX_SHARDS)
     clean.clean_edge_shards(edges, vertices, args.out)
 
 
@@ -89,9 +88,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load.load_typed_persons(spark, args.source, args.out, strict=args.strict)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Store the shards line by line, as the tables that the ready-made queries read."""
+    archive.archive_delivery(spark, args.source, args.data)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the edge shards that have arrived since the last call to a table."""
-    EdgeIngest(spark, args.out).run(watch_shards(spark, args.source, _EDGE_SHARDS))
+    EdgeIngest(spark, args.out).run(watch_shards(spark, args.source, EDGE_SHARDS))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -121,6 +125,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "audit": (_audit, "source out"),
     "clean": (_clean, "source out"),
     "load": (_load, "source out --strict"),
+    "archive": (_archive, "source data"),
     "ingest": (_ingest, "source out"),
     "export": (_export, "data out --strict"),
     "query": (_query, "name data --out"),

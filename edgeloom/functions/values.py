@@ -55,6 +55,11 @@ def format_time(time: Column) -> Column:
     return F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), F.lit("."), millis, F.lit("+0000"))
 
 
+def as_text(value: Column, data_type: str) -> Column:
+    """A value of the given Spark type as a shard spells it."""
+    return format_time(value) if data_type == "timestamp_ntz" else value.cast("string")
+
+
 def utc_time(time: datetime) -> Column:
     """A naive ``datetime`` as a constant that compares with stored times."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from edgeloom.graph.propagation import STEPS_PER_CHECKPOINT, Graph
 from edgeloom.graph.views import friend_arcs, friendships
 from edgeloom.operators.edges import symmetrize_edges
 from edgeloom.operators.joins import skew_join
-from edgeloom.runtime.scratch import checkpoint, checkpoint_measured
+from edgeloom.runtime.scratch import checkpoint, store_measured
 from edgeloom.runtime.session import rows_per_task
 
 _STEPS_BETWEEN_PEELS = 2
@@ -66,7 +66,7 @@ def core_numbers(knows_edges: DataFrame) -> DataFrame:
         step = partial(_level_among_friends, graph)
         levels = graph.iterate(graph.degrees.select("id", start), step, STEPS_PER_CHECKPOINT)
         while True:
-            peeled, falls = checkpoint_measured(_peel_levels(graph, levels), F.count_if("fell"))
+            peeled, falls = store_measured(_peel_levels(graph, levels), F.count_if("fell"))
             if not falls:
                 break
             levels = graph.iterate(peeled.drop("fell"), step, _STEPS_BETWEEN_PEELS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from edgeloom.functions.constants import constant
-from edgeloom.graph.propagation import Graph
+from edgeloom.graph.propagation import Graph, is_own
 from edgeloom.graph.views import friend_arcs
 from edgeloom.operators.joins import skew_join
 from edgeloom.operators.numbering import number_rows
@@ -38,13 +38,13 @@ def balanced_partition(
     ``<out>/persons`` is the result and ``<out>/friendships`` has each server's arcs.
     """
     out = Location(knows_edges.sparkSession, out)
-    with Graph(friend_arcs(knows_edges)) as graph:
+    with Graph(friend_arcs(knows_edges), with_loops=True) as graph:
         capacity = math.ceil(graph.source_count * (100 + slack_percent) / (100 * servers))
         placed, united = _cut_line_of_circles(graph, servers), []
         while len(united) < 2 or united[-1] - united[-2] > _WORTHWHILE_SHARE * graph.arc_count:
-            wishes, arcs_at_home = _wishes(graph, placed, seed=len(united))
+            wishes, uncut = _wishes(graph, placed, servers, seed=len(united))
             placed = _grant(wishes, servers, capacity)
-            united.append(arcs_at_home or 0)
+            united.append(uncut)
     persons = write_table(placed.toDF("person_id", "server_no"), out / "persons")
     arcs = skew_join(graph.arcs, persons.toDF("src", "server_no"), "src")
     write_table(arcs.hint("rebalance", "server_no"), out / "friendships", ["server_no"])
@@ -77,24 +77,24 @@ def _cut_line_of_circles(graph: Graph, servers: int) -> DataFrame:
     return graph.settle(numbered.select("id", server.alias("server")))[0]
 
 
-def _wishes(graph: Graph, placed: DataFrame, seed: int) -> tuple[DataFrame, int | None]:
+def _wishes(graph: Graph, placed: DataFrame, servers: int, seed: int) -> tuple[DataFrame, int]:
     """Everybody's best ``target`` and ``priority`` to go there, and the arcs that are not cut."""
-    tally = graph.tally(graph.send(placed.toDF("id", "target")), "target")
-    at_home = F.when(F.col("target") == F.col("server"), F.col("votes")).otherwise(0)
-    options = (
-        tally.join(placed.hint("shuffle_hash"), "id")
-        .groupBy("id", "server")
-        .agg(
-            F.expr("max_by(target, shiftleft(votes, 20) + target) AS target"),
-            (F.max("votes") - F.sum(at_home)).alias("gain"),
-            F.sum(at_home).alias("at_home"),
-        )
+    is_home = F.bool_or(is_own()).alias("is_home")
+    tally = graph.tally(graph.send(placed.toDF("id", "target")), "target", is_home)
+    friends = F.col("votes") - F.col("is_home").cast("int")
+    at_home = F.max_by(friends, "is_home")
+    options = tally.groupBy("id").agg(
+        F.max_by("target", "is_home").alias("server"),
+        F.max_by("target", friends * servers + F.col("target")).alias("target"),
+        (F.max(friends) - at_home).alias("gain"),
+        at_home.alias("at_home"),
     )
     # A random quarter sits each pass out, or two friends could swap servers for ever.
     lot = F.pmod(F.xxhash64(F.lit(seed), "id"), _LOTS_PER_GAIN)
     applies = (F.col("gain") > 0) & (lot >= _LOTS_PER_GAIN // 4)
     priority = F.when(applies, F.least("gain", F.lit(_MAX_GAIN)) * _LOTS_PER_GAIN + lot)
-    return graph.settle(options.withColumn("priority", priority), F.sum("at_home"))
+    wishes, uncut = graph.settle(options.withColumn("priority", priority), F.sum("at_home"))
+    return wishes, uncut or 0
 
 
 def _grant(wishes: DataFrame, servers: int, capacity: int) -> DataFrame:

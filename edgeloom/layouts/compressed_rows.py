@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import drop_null_ends
 from edgeloom.operators.numbering import running_totals
-from edgeloom.plans.index import write_columnar_index
+from edgeloom.plans.table_index import write_columnar_index
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
 from edgeloom.sinks.ordered import Layout

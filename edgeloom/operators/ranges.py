@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgeloom.functions.constants import constant_rows
+from edgeloom.operators.projection import compute_once
 from edgeloom.runtime.session import tasks_for
 
 RANGE_NO = "_range_no"
@@ -75,7 +76,8 @@ class Ranges:
             middles = constant_rows(self.cuts[2**power - 1 :: 2 ** (power + 1)], self.schema)
             reached = F.get(middles, range_no) <= F.col("_position")
             rows = rows.withColumn(RANGE_NO, 2 * range_no + F.when(reached, 1).otherwise(0))
-        return rows.drop("_position")
+        # A filter pushed through the search would double in size at every step.
+        return compute_once(rows.drop("_position"), {RANGE_NO: range_no})
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows that have ``RANGE_NO`` so that task n holds exactly range n."""

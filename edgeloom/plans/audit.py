@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.audits import files, identities
-from edgeloom.catalog import PERSON_PROPERTIES, RELATIONS, VERTEX_LABELS, vertex_shards
+from edgeloom.catalog import EDGE_SHARDS, PROPERTY_SHARDS, VERTEX_SHARDS
 from edgeloom.functions.relations import table_of_file
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.session import run_together
@@ -19,14 +19,12 @@ from edgeloom.sources.text import read_lines, read_numbered_lines
 def audit_delivery(spark: SparkSession, source: PathLike, out: PathLike) -> DataFrame:
     """Store each audit of the folder ``source`` as ``<out>/<audit>``, and return their sizes."""
     out = Location(spark, out)
-    vertex_sets = [vertex_shards(label) for label in VERTEX_LABELS]
-    property_sets = [p.shards for p in PERSON_PROPERTIES]
+    read = partial(read_numbered_lines, spark, source)
     everything, vertices, values = run_together(
-        spark,
-        *(partial(read_numbered_lines, spark, source, s) for s in ([], vertex_sets, property_sets)),
+        spark, read, partial(read, VERTEX_SHARDS), partial(read, PROPERTY_SHARDS)
     )
-    other_files = everything.where(table_of_file([*vertex_sets, *property_sets]) == "")
-    edges = read_lines(spark, source, [relation.shards for relation in RELATIONS])
+    other_files = everything.where(table_of_file([*VERTEX_SHARDS, *PROPERTY_SHARDS]) == "")
+    edges = read_lines(spark, source, EDGE_SHARDS)
     audits = {
         "edge_file_audit": partial(files.audit_edge_files, other_files),
         "source_order_audit": partial(files.audit_source_order, everything),

@@ -15,7 +15,7 @@ from edgeloom.catalog import (
 from edgeloom.functions.constants import translate_name
 from edgeloom.functions.fields import breaks_format, join_fields
 from edgeloom.functions.relations import relation_width
-from edgeloom.functions.values import format_time
+from edgeloom.functions.values import as_text, format_time
 from edgeloom.operators.properties import attach_properties, collect_properties
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.sinks.quarantine import quarantine_in, screen
@@ -72,7 +72,8 @@ def export_persons(
     names = [p.name for p in PERSON_PROPERTIES]
     lists = collect_properties(values, "person_id", names, ["ord"])
     merged = attach_properties(persons, lists, "person_id")
-    fields = [format_time(F.col(c)) if c == "created_at" else F.col(c) for c in PERSON_COLUMNS]
+    types = dict(persons.dtypes)
+    fields = [as_text(F.col(name), types[name]) for name in PERSON_COLUMNS]
     line = join_fields(*fields, *(F.array_join(name, LIST_SEPARATOR) for name in names))
     header = FIELD_SEPARATOR.join([*PERSON_COLUMNS.values(), *names])
     write_table_shards(merged.select(line.alias("line")), out, "person", header)

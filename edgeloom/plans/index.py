@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from edgeloom.operators.index_lines import IndexKind, check_indexable, index_lin
 from edgeloom.operators.ranges import Sample, is_drawn, sample_fraction
 from edgeloom.runtime.files import Location, PathLike, move_files
 from edgeloom.runtime.scratch import checkpoint
-from edgeloom.sinks.ordered import Layout, stage_ordered_parquet, stage_ordered_text
+from edgeloom.sinks.ordered import Layout, stage_ordered_text
 from edgeloom.sinks.quarantine import QUARANTINE_FOLDER, OnMalformed, Quarantine, accepted, screen
 from edgeloom.sources.edges import edge_lines
 from edgeloom.sources.text import read_lines, require_shards
@@ -150,19 +149,3 @@ def _batches(relations: Sequence[Relation], sizes: Mapping[str, int]) -> Iterato
         batch.append(relation)
     if batch:
         yield batch
-
-
-def write_columnar_index(
-    edges: DataFrame, out: PathLike, key: str, layout: Layout = Layout.WHOLE_KEYS
-) -> Location:
-    """Write typed ``edges`` to ``<out>/<relation>/`` as Parquet files that ascend by ``key``."""
-    out = Location(edges.sparkSession, out)
-    if out.names():
-        raise OutputExistsError(f"{out} is not empty")
-    with out.staging() as staging:
-        staged = stage_ordered_parquet(edges, staging / "sorted", key, layout)
-        for relation, files in staged.items():
-            folder = (out / quote(relation, safe="")).make_folder()
-            move_files((file, folder / f"part-{n:05d}.parquet") for n, file in enumerate(files))
-    out.mark_complete()
-    return out

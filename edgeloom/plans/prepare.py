@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.catalog import PERSON_PROPERTIES, RELATIONS, vertex_shards
+from edgeloom.catalog import EDGE_SHARDS, PROPERTY_SHARDS, vertex_shards
 from edgeloom.errors import OutputExistsError, VerificationError
 from edgeloom.operators.index_lines import IndexKind, check_indexable
 from edgeloom.plans.index import index_dataset
@@ -41,8 +41,7 @@ def prepare_dataset(
     builds only what an earlier run left unfinished, and verifies everything.
     """
     source, out = Location(spark, source), Location(spark, out)
-    needed = [table.shards for table in (*RELATIONS, *PERSON_PROPERTIES)]
-    require_shards(source, [*needed, vertex_shards("person")])
+    require_shards(source, [*EDGE_SHARDS, *PROPERTY_SHARDS, vertex_shards("person")])
     if out.is_complete() or (out.names() and not resume):
         raise OutputExistsError(f"{out} is not empty")
 

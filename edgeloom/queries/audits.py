@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.audits import changes, files, identities, stored
 from edgeloom.plans import audit
+from edgeloom.plans.archive import unpack_delivery
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
-from edgeloom.sources.tables import load_edges, load_table, load_tables, unpack_delivery
+from edgeloom.sources.tables import load_edges, load_table, load_tables
 
 
 def edge_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

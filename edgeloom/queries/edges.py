@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.catalog import RELATIONS
 from edgeloom.operators import edges as reshape
 from edgeloom.plans import clean, export, load, prune, upsert
+from edgeloom.plans.archive import unpack_delivery
 from edgeloom.queries.sql_views import TIME_FORMAT, WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.sinks.quarantine import Quarantine
 from edgeloom.sinks.tables import Versions
 from edgeloom.sources import edges as shards
 from edgeloom.sources.indexes import read_columnar_index, read_index_lines
-from edgeloom.sources.tables import load_edges, load_table, load_tables, unpack_delivery
+from edgeloom.sources.tables import load_edges, load_table, load_tables
 from edgeloom.sources.text import read_lines
 
 

@@ -15,13 +15,15 @@ from edgeloom.catalog import (
 from edgeloom.operators.edges import drop_null_ends, reverse_edges
 from edgeloom.operators.index_lines import IndexKind
 from edgeloom.plans import index, prepare
+from edgeloom.plans.archive import unpack_delivery
 from edgeloom.plans.incremental_index import IncrementalIndex
+from edgeloom.plans.table_index import write_columnar_index
 from edgeloom.queries.sql_views import WITH_DELIVERY
 from edgeloom.runtime.files import Location
 from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.sinks.ordered import Layout
 from edgeloom.sources.indexes import describe_index, index_runs, read_columnar_index, read_index
-from edgeloom.sources.tables import load_table, unpack_delivery
+from edgeloom.sources.tables import load_table
 
 
 def _unpack(spark: SparkSession, sf_dir: str, relations: Relations) -> Location:
@@ -148,7 +150,7 @@ def cluster_edges_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plain edges as a Parquet in-edge index in numeric order, with the number of each run."""
     edges = drop_null_ends(load_table(spark, sf_dir, "plain_edges"))
     incoming = reverse_edges(edges).withColumnsRenamed({"src": "vertex_id", "dst": "neighbour_id"})
-    out = index.write_columnar_index(incoming, scratch_folder(spark, "columnar-index"), "vertex_id")
+    out = write_columnar_index(incoming, scratch_folder(spark, "columnar-index"), "vertex_id")
     stored = read_columnar_index(out, incoming.schema, "vertex_id")
     return stored.select("relation", "run_no", "vertex_id", "neighbour_id")
 

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.catalog import EDGE_SHARDS
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.runtime.session import tasks_for
 from edgeloom.sources.indexes import index_runs
-from edgeloom.sources.tables import ARCHIVED_SHARDS, load_table, unpack_delivery
+from edgeloom.sources.tables import load_table
 from edgeloom.streaming.arrivals import replay_lines, replay_loads, replay_shards
 from edgeloom.streaming.job import StreamJob
 from edgeloom.streaming.loads import DailyLikes, DistinctEdges, FriendCounts
@@ -33,9 +34,9 @@ def _replay_loads(
 
 def stream_edge_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The edge table after the delivered shards have landed in a watched folder."""
-    source, work = unpack_delivery(spark, sf_dir, ["edge_lines"]), scratch_folder(spark, "stream")
+    lines, work = load_table(spark, sf_dir, "edge_lines"), scratch_folder(spark, "stream")
     job = EdgeIngest(spark, work / "job")
-    for stream in replay_shards(source, work / "inbox", ARCHIVED_SHARDS["edge_lines"], INSTALMENTS):
+    for stream in replay_shards(lines, work / "shards", EDGE_SHARDS, INSTALMENTS):
         job.run(stream)
     return job.read()
 

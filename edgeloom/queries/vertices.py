@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.catalog import LIST_SEPARATOR, PERSON_PROPERTIES, vertex_shards
+from edgeloom.catalog import LIST_SEPARATOR, PERSON_PROPERTIES, PROPERTY_SHARDS, vertex_shards
 from edgeloom.functions.fields import first_field
 from edgeloom.operators import properties as lists
 from edgeloom.plans import export, load, merge, upsert
+from edgeloom.plans.archive import unpack_delivery
 from edgeloom.queries.sql_views import TIME_FORMAT, WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.files import Location
 from edgeloom.runtime.scratch import scratch_folder
@@ -16,7 +17,7 @@ from edgeloom.sinks import shards
 from edgeloom.sinks.quarantine import Quarantine
 from edgeloom.sinks.tables import Versions
 from edgeloom.sources import properties, vertices
-from edgeloom.sources.tables import ARCHIVED_SHARDS, load_table, load_tables, unpack_delivery
+from edgeloom.sources.tables import load_table, load_tables
 from edgeloom.sources.text import read_lines, read_numbered_lines
 
 
@@ -26,7 +27,7 @@ def _stored_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _merged_shards(spark: SparkSession, sf_dir: str) -> Location:
-    needed = [vertex_shards("person"), *ARCHIVED_SHARDS["property_lines"]]
+    needed = [vertex_shards("person"), *PROPERTY_SHARDS]
     source = unpack_delivery(spark, sf_dir, ["vertex_lines", "property_lines"], needed)
     return merge.merge_vertex_properties(spark, source, scratch_folder(spark, "merged-persons"))
 

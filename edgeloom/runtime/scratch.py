@@ -48,3 +48,15 @@ def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, An
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``checkpoint``, and the number of rows."""
     return checkpoint_measured(rows, F.count("*"))
+
+
+def store_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like ``checkpoint_measured``, but as a Parquet table, for loops that join rows to themselves.
+
+    A checkpoint inherits its plan's size estimate, which such a loop squares on every pass until
+    the arithmetic takes longer than the job. A table starts afresh from its true size.
+    """
+    observation, folder = Observation(), scratch_folder(rows.sparkSession, "step")
+    rows.observe(observation, measure.alias("measure")).write.parquet(str(folder))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.for_reading)
+    return stored, observation.get["measure"]

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from edgeloom.catalog import ShardSet
 from edgeloom.functions.values import utc_time
-from edgeloom.runtime.files import Location, PathLike
+from edgeloom.runtime.files import Location, PathLike, move_files
+from edgeloom.sinks.shards import write_line_files
 from edgeloom.sources.text import as_lines, shard_filter
 
 
@@ -46,14 +47,14 @@ def _every_file(reader: DataStreamReader, files_per_batch: int | None) -> DataSt
 
 
 def replay_shards(
-    source: Location, inbox: Location, shard_sets: Sequence[ShardSet], instalments: int
+    lines: DataFrame, folder: Location, shard_sets: Sequence[ShardSet], instalments: int
 ) -> Iterator[DataFrame]:
-    """Move the files of ``source`` to ``inbox`` in instalments, yielding the stream after each."""
-    stream = watch_shards(inbox.spark, inbox.make_folder(), shard_sets)
-    names = source.names()
-    for instalment in range(instalments):
-        for name in names[instalment::instalments]:
-            (source / name).move_to(inbox / name)
+    """Let a table of lines arrive as text files in instalments, yielding the stream after each."""
+    pending, inbox = folder / "pending", (folder / "inbox").make_folder()
+    write_line_files(lines, pending)
+    stream, names = watch_shards(folder.spark, inbox, shard_sets), pending.names()
+    for number in range(instalments):
+        move_files((pending / name, inbox / name) for name in names[number::instalments])
         yield stream
 
 

@@ -7,21 +7,20 @@ from pathlib import Path
 
 import pytest
 
-from edgeloom.operators.joins import BROADCAST_BYTES_SETTING
 from edgeloom.runtime.scratch import CHECKPOINT_SETTING
-from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, build_session, session_settings
-
-pytest.register_assert_rewrite("tests.support")
+from edgeloom.runtime.session import build_session, session_settings
+from tests.support import TINY_TASKS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "edgeloom-tests",
-        "local[4]",
+        "local[*]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.default.parallelism": 4,
             "spark.sql.shuffle.partitions": 4,
             # No result may depend on the session's zone, so the tests take one with summer time.
             "spark.sql.session.timeZone": "America/New_York",
@@ -43,14 +42,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Limits so low that a few hundred rows take the paths meant for billions."""
-    limits = {
-        ROWS_PER_TASK_SETTING: 200,
-        BROADCAST_BYTES_SETTING: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 13,
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, TINY_TASKS):
         yield
 
 

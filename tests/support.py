@@ -13,8 +13,18 @@ from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.catalog import PERSON_PROPERTIES, RELATIONS, VERTEX_LABELS
+from edgeloom.operators.joins import BROADCAST_BYTES_SETTING
+from edgeloom.runtime.session import ROWS_PER_TASK_SETTING
 from edgeloom.sources.tables import SCHEMAS
 
+# Limits so low that a few hundred rows take the paths meant for billions.
+TINY_TASKS = {
+    ROWS_PER_TASK_SETTING: 200,
+    BROADCAST_BYTES_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 13,
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -80,14 +90,11 @@ def _in_order(records: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    """The same rows in any order, repeats counted. Fractions may differ by rounding."""
-    found, expected = _in_order(result.collect()), _in_order(expected)
-    if "double" in dict(result.dtypes).values():
-        expected = [
-            tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in record)
-            for record in expected
-        ]
-    assert found == expected
+    """The same rows in any order, repeats counted. Fractions may differ in their last digits."""
+    assert _in_order(result.collect()) == [
+        tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in record)
+        for record in _in_order(expected)
+    ]
 
 
 def run_sql(data_dir: Path, statement: str) -> tuple[list[str], list[tuple]]:

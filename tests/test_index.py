@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from itertools import chain, pairwise
 from random import Random
 
@@ -10,7 +11,7 @@ from pyarrow import parquet
 
 from edgeloom import IncrementalIndex, Layout, Relation, index_dataset
 from edgeloom.errors import MalformedInputError, MissingInputError, OutputExistsError
-from edgeloom.plans.index import write_columnar_index
+from edgeloom.plans.table_index import write_columnar_index, write_text_index
 from edgeloom.sinks.tables import Versions
 from tests.support import assert_rows, frame, read_shards, write_shards
 
@@ -190,6 +191,17 @@ def test_incremental_index(spark, source, tmp_path):
         IncrementalIndex(spark, tmp_path / "index", "forward").folders()
 
 
+def test_text_index_of_a_typed_table(spark, tmp_path):
+    rows = [(2, "10", datetime(2024, 1, 2)), (3, "1", None), (-1, "1", None), (4, "a|b", None)]
+    edges = frame(spark, [*rows, (5, None, None)], "a bigint, b string, at timestamp_ntz")
+    with pytest.raises(MalformedInputError):
+        write_text_index(edges, tmp_path, KNOWS, "dual")
+    write_text_index(edges, tmp_path, KNOWS, "dual", layout=Layout.SINGLE_FILE, on_malformed="drop")
+    time = "2024-01-02T00:00:00.000+0000"
+    lines = [KNOWS_HEADER, "1|3", f"10|2|{time}", f"2|10|{time}", "3|1"]
+    assert read_shards(tmp_path / KNOWS) == {f"{KNOWS}-r-00000": lines}
+
+
 def test_columnar_index_keeps_a_hot_vertex_in_one_file(spark, tmp_path, tiny_tasks):
     edges = [("a", n % 40 - 3, n) for n in range(400)] + [("a", 10, n) for n in range(700)]
     edges += [("b/c", 1, 1)]

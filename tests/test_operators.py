@@ -65,6 +65,14 @@ def test_ranges_are_even_and_ascending_within_a_hot_key(spark, tiny_tasks):
     assert numbers == sorted(numbers) and max(Counter(numbers).values()) <= 250
 
 
+def test_filter_on_many_ranges_keeps_the_plan_small(spark):
+    rows = spark.range(10_000)
+    ranged = Ranges(rows.schema, [(n,) for n in range(2, 10_000, 2)]).assign(rows)
+    chosen = ranged.where(F.col(RANGE_NO) == 1234)
+    assert_rows(chosen, [(2468, 1234), (2469, 1234)])
+    assert final_plan(chosen).count("CASE WHEN") < 30
+
+
 @pytest.mark.parametrize("group", [["k"], []])
 def test_running_totals(spark, tiny_tasks, group):
     rng, so_far, expected = Random(2), Counter(), []

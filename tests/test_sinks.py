@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyarrow import parquet
@@ -10,6 +11,7 @@ from pyarrow import parquet
 from edgeloom.catalog import RELATIONS
 from edgeloom.errors import MalformedInputError, MissingInputError, OutputExistsError
 from edgeloom.plans import upsert
+from edgeloom.plans.archive import archive_delivery, unpack_delivery
 from edgeloom.plans.clean import clean_edge_shards, find_edge_faults
 from edgeloom.plans.export import export_edges, export_persons
 from edgeloom.runtime.files import Location
@@ -18,7 +20,15 @@ from edgeloom.sinks.shards import write_edge_shards, write_line_files
 from edgeloom.sinks.tables import Versions
 from edgeloom.sources.tables import load_edges
 from edgeloom.sources.text import read_numbered_lines
-from tests.support import arrow_table, assert_rows, frame, read_shards, write_shards, write_tables
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    bare_delivery,
+    frame,
+    read_shards,
+    write_shards,
+    write_tables,
+)
 
 NOON = datetime(2023, 5, 1, 12)
 VALUES = "property string, person_id bigint, ord bigint, val string"
@@ -67,6 +77,12 @@ def test_line_files_replace_nothing_and_stay_in_their_folder(spark, tmp_path):
     assert read_shards(out) == {"a.csv": ["mine"]}
 
 
+def test_archive_restores_the_delivery(spark, tmp_path):
+    shards = bare_delivery() | {"post_1_0.csv": ["", ' "é|', ""], "post_hasTag_tag 1%.csv": ["1|2"]}
+    archive_delivery(spark, write_shards(tmp_path / "source", shards), tmp_path / "data")
+    assert read_shards(Path(unpack_delivery(spark, tmp_path / "data").mounted_path)) == shards
+
+
 def test_every_edge_shard_has_one_header(spark, tmp_path, tiny_tasks):
     relations = RELATIONS[:3]
     rows = [(relations[n % 2].name, f"{n}|1") for n in range(200)]

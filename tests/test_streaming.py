@@ -9,7 +9,7 @@ import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
-from edgeloom.catalog import RELATIONS
+from edgeloom.catalog import EDGE_SHARDS
 from edgeloom.runtime.files import Location
 from edgeloom.sources.tables import SCHEMAS
 from edgeloom.streaming.arrivals import watch_shards, watch_table
@@ -97,7 +97,7 @@ def test_lists_follow_file_names_and_not_arrival(feed):
 
 
 def test_each_shard_is_ingested_once(spark, tmp_path):
-    inbox, shard_sets = tmp_path / "inbox", [relation.shards for relation in RELATIONS]
+    inbox = tmp_path / "inbox"
     arrivals = [
         {f"{TAGS}_0.csv": ["Post.id|Tag.id", "1|2", "1|2", "3"], f"{TAGS}_1.csv.tmp": ["8|9"]},
         {f"{TAGS}_[1].csv": ["4|"], f"{LIKES}.csv": ["5|6|d"]},
@@ -105,7 +105,7 @@ def test_each_shard_is_ingested_once(spark, tmp_path):
     ]
     for shards in arrivals:
         job = EdgeIngest(spark, tmp_path / "job")
-        job.run(watch_shards(spark, write_shards(inbox, shards), shard_sets))
+        job.run(watch_shards(spark, write_shards(inbox, shards), EDGE_SHARDS))
     edges = [(TAGS, "1", "2", None)] * 2 + [(TAGS, "4", None, None), (LIKES, "5", "6", "d")]
     assert_rows(job.read().drop("file_name"), edges)
     assert_rows(job.read_quarantine(), [(f"{TAGS}_0.csv", "3", "wrong_width")])
@@ -115,7 +115,7 @@ def test_reversed_edges_are_readable_before_they_are_published(spark, tmp_path):
     job, so_far = ReverseIndexStream(spark, tmp_path / "job"), []
     for number, (line, reversed_line) in enumerate([("1|9", "9|1"), ("2|10|", "10|2")]):
         inbox = write_shards(tmp_path / "inbox", {f"{TAGS}_{number}.csv": [line]})
-        job.run(watch_shards(spark, inbox, [relation.shards for relation in RELATIONS]))
+        job.run(watch_shards(spark, inbox, EDGE_SHARDS))
         so_far.append((TAGS, reversed_line))
         assert_rows(job.read(), so_far)
     folders = {folder.name: Path(folder.mounted_path) for folder in job.publish()}
