@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,10 +15,12 @@ from edgeloom.graph.views import friend_arcs, friendships, interest_sets
 from edgeloom.operators.edges import symmetrize_edges
 from edgeloom.operators.joins import lookup, skew_join
 from edgeloom.runtime.scratch import checkpoint
-from edgeloom.runtime.session import rows_per_group
+from edgeloom.runtime.session import rows_per_group, rows_per_task
 
 # The unsettled arcs become a graph of their own once they are this many times fewer than all.
 _SHRINK_FACTOR = 10
+# A search that is still going after this many checkpoints is taken to be following chains.
+_PATIENCE = 4
 
 
 def shortest_distances(graph: Graph, start: int | None) -> DataFrame:
@@ -37,8 +40,8 @@ def shortest_distances(graph: Graph, start: int | None) -> DataFrame:
 def _relax(graph: Graph, state: DataFrame) -> DataFrame:
     """Step until no distance falls, leaving behind the part of the graph that is settled.
 
-    Nothing nearer than the nearest change can change again. Long chains would otherwise cost a
-    pass over all arcs for each hop, so the last few arcs are searched in a single task.
+    Nothing nearer than the nearest change can change again. What stays open for long are chains,
+    which would cost a step for each hop, so a remainder that fits one task is searched there.
     """
     distance, spark = F.col("distance"), state.sparkSession
     known = own("distance")
@@ -49,18 +52,19 @@ def _relax(graph: Graph, state: DataFrame) -> DataFrame:
     def step(state: DataFrame) -> DataFrame:
         return graph.send(state).where(worth_sending).groupBy("id").agg(*measures)
 
-    while True:
+    for checkpoints in count(1):
         state, nearest = graph.advance(state, step, F.min(F.when(F.col("changed"), distance)))
         if nearest is None:
             return state.drop("changed")
         everybody = graph.degrees.join(state.hint("shuffle_hash"), "id", "left")
         is_open = distance.isNull() | (distance >= nearest)
         unsettled, open_arcs = graph.settle(everybody.where(is_open), F.sum("degree"))
-        if open_arcs <= max(rows_per_group(spark), graph.arc_count // _SHRINK_FACTOR):
+        is_crawling = checkpoints >= _PATIENCE and open_arcs <= rows_per_task(spark)
+        if is_crawling or open_arcs <= graph.arc_count // _SHRINK_FACTOR:
             break
 
     arcs = lookup(graph.arcs, unsettled.select(F.col("id").alias("src"), distance), "src", "inner")
-    if open_arcs <= rows_per_group(spark):
+    if is_crawling or open_arcs <= rows_per_group(spark):
         further = arcs.groupBy().applyInArrow(_search, "id bigint, distance double")
     else:
         with Graph(arcs.drop("distance"), with_loops=True) as remainder:
@@ -72,10 +76,11 @@ def _relax(graph: Graph, state: DataFrame) -> DataFrame:
 def _search(arcs: pa.Table) -> pa.Table:
     """Dijkstra's search from all sources that already have a distance."""
     onward, starts, settled = defaultdict(list), set(), {}
-    for arc in arcs.to_pylist():
-        onward[arc["src"]].append((arc["dst"], arc["cost"]))
-        if arc["distance"] is not None:
-            starts.add((arc["distance"], arc["src"]))
+    columns = (arcs[name].to_pylist() for name in ("src", "dst", "cost", "distance"))
+    for src, dst, cost, distance in zip(*columns, strict=True):
+        onward[src].append((dst, cost))
+        if distance is not None:
+            starts.add((distance, src))
     queue = sorted(starts)
     while queue:
         distance, vertex = heapq.heappop(queue)

@@ -19,10 +19,18 @@ from edgeloom.operators.skew import split_hot_keys
 
 
 def collect_property(
-    values: DataFrame, key: Sequence[str], value: str, order_by: Sequence[str] = ()
+    values: DataFrame,
+    key: Sequence[str],
+    value: str,
+    order_by: Sequence[str] = (),
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
-    """One row per ``key`` with ``vals``: all its values, ordered by ``order_by`` and by value."""
-    return _collect(values, key, [*order_by, value], {"vals": F.lit(True)})
+    """One row per ``key`` with ``vals``: its values, ordered by ``order_by`` and then by value.
+
+    Repeats stay, unless ``distinct`` keeps each value only where it first occurs.
+    """
+    return _collect(values, key, [*order_by, value], {"vals": F.lit(True)}, distinct)
 
 
 def collect_properties(
@@ -33,10 +41,9 @@ def collect_properties(
     *,
     distinct: bool = False,
 ) -> DataFrame:
-    """One row per ``on``, with a list of the ``val`` of each ``property`` in ``names``.
+    """``collect_property`` for the ``val`` of each ``property`` in ``names``, side by side.
 
-    A list without values is null. Repeats stay, unless ``distinct`` drops those that are equal in
-    ``order_by`` too. It takes one aggregation however many properties there are.
+    A list without values is null. It takes one aggregation however many properties there are.
     """
     picks = {name: F.col("property") == name for name in names}
     lists = _collect(values, [on], [*order_by, "val"], picks, distinct)
@@ -68,20 +75,24 @@ def _collect(
     key: Sequence[str],
     order: Sequence[str],
     picks: Mapping[str, Column],
-    distinct: bool = False,
+    distinct: bool,
 ) -> DataFrame:
     """For each of ``picks``, the last column of ``order`` in the rows that it is true for."""
     gather = F.collect_set if distinct else F.collect_list
 
-    def sorted_list(is_picked: Column) -> Column:
-        if len(order) == 1:
-            return F.sort_array(gather(F.when(is_picked, F.col(order[0]))))
-        return F.sort_array(gather(F.when(is_picked, F.struct(*order))))[order[-1]]
+    def finished(vals: Column, name: str) -> Column:
+        return (F.array_distinct(vals) if distinct else vals).alias(name)
+
+    def sorted_list(name: str) -> Column:
+        entry = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        entries = F.sort_array(gather(F.when(picks[name], entry)))
+        return finished(entries[order[-1]] if len(order) > 1 else entries, name)
 
     def end_to_end(name: str) -> Column:
-        return F.flatten(F.sort_array(F.collect_list(F.struct(RANGE_NO, name)))[name]).alias(name)
+        in_order = F.sort_array(F.collect_list(F.struct(RANGE_NO, name)))
+        return finished(F.flatten(in_order[name]), name)
 
-    lists = [sorted_list(is_picked).alias(name) for name, is_picked in picks.items()]
+    lists = [sorted_list(name) for name in picks]
     ordinary, hot = split_hot_keys(values, key)
     short = ordinary.groupBy(*key).agg(*lists)
     if hot is None:

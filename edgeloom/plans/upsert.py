@@ -14,7 +14,6 @@ from edgeloom.catalog import DATED_RELATIONS, PERSON_COLUMNS
 from edgeloom.functions.values import parse_id
 from edgeloom.operators.edges import drop_null_ends
 from edgeloom.operators.properties import collect_property
-from edgeloom.runtime.scratch import checkpoint
 from edgeloom.sinks.quarantine import accepted, quarantine_in, screen
 from edgeloom.sinks.tables import Versions
 from edgeloom.sources.edges import parse_typed_edges
@@ -22,6 +21,7 @@ from edgeloom.sources.properties import parse_properties
 from edgeloom.sources.vertices import parse_persons
 
 _PAIR = ("relation", "src", "dst")
+_PLACE = ("file_name", "line_no")
 _LIST_ID = ["property", "person_id"]
 _PERSON_VALUES = [column for column in PERSON_COLUMNS if column != "person_id"]
 
@@ -73,7 +73,7 @@ def upsert_persons(table: Versions, vertex_lines: DataFrame) -> None:
     """
     delivered = parse_persons(vertex_lines)
     row = F.struct(*_PERSON_VALUES)
-    last = F.max_by(row, F.struct("file_name", "line_no"))
+    last = F.max_by(row, F.struct(*_PLACE))
     new = accepted(delivered).groupBy("person_id").agg(last.alias("new"))
     both = table.read().select("person_id", row.alias("old")).join(new, "person_id", "full")
     outcome = (
@@ -88,7 +88,7 @@ def upsert_persons(table: Versions, vertex_lines: DataFrame) -> None:
 def start_property_lists(table: Versions, values: DataFrame) -> None:
     """Store each person's non-empty ``stored_property_values`` as a list without repeats."""
     usable = values.where(F.col("person_id").isNotNull() & (F.col("val") != ""))
-    table.write(_first_occurrences(usable, ["ord"]))
+    table.write(collect_property(usable, _LIST_ID, "val", ["ord"], distinct=True))
 
 
 def append_property_lists(table: Versions, property_lines: DataFrame) -> None:
@@ -98,16 +98,10 @@ def append_property_lists(table: Versions, property_lines: DataFrame) -> None:
     )
     unusable = F.when(F.col("person_id").isNull(), "bad_id").when(F.col("val") == "", "empty_value")
     delivered = delivered.withColumn("reason", F.coalesce("reason", unusable))
-    new = _first_occurrences(accepted(delivered), ["file_name", "line_no"])
+    new = collect_property(accepted(delivered), _LIST_ID, "val", _PLACE, distinct=True)
 
     both = table.read().select(*_LIST_ID, F.col("vals").alias("old")).join(new, _LIST_ID, "full")
     old = F.coalesce("old", F.array())
     vals = F.array_union(old, F.coalesce("vals", F.array()))
     added = (F.size(vals) - F.size(old)).cast("bigint")
     _commit(table, both.select(*_LIST_ID, vals.alias("vals"), added.alias("added")), delivered)
-
-
-def _first_occurrences(values: DataFrame, order: list[str]) -> DataFrame:
-    firsts = values.groupBy(*_LIST_ID, "val").agg(F.min(F.struct(*order)).alias("first"))
-    flat = checkpoint(firsts.select(*_LIST_ID, "val", "first.*"))
-    return collect_property(flat, _LIST_ID, "val", order)

@@ -13,7 +13,10 @@ from edgeloom.sources.tables import load_edges, load_table, load_tables
 
 
 def edge_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every delivered edge file with its header state and its edge, malformed and skipped lines."""
+    """Every delivered edge file with its header state and its edge, malformed and skipped lines.
+
+    It shows before a build which lines and files the jobs are going to pass over.
+    """
     return files.audit_edge_files(load_table(spark, sf_dir, "edge_lines"))
 
 
@@ -35,7 +38,10 @@ LEFT JOIN findings USING (file_name)"""
 
 
 def source_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which delivered relations already have each source's edges together."""
+    """Which delivered relations already have each source's edges together.
+
+    Those that do can be loaded as they are, which saves building their forward index.
+    """
     return files.audit_source_order(load_table(spark, sf_dir, "edge_lines"))
 
 
@@ -53,7 +59,10 @@ FROM per_source GROUP BY ALL"""
 
 
 def merge_loss_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The email and language lines that the person merge would lose, cut short or confuse."""
+    """The email and language lines that the person merge would lose, cut short or confuse.
+
+    The merge itself passes over most of them without a word.
+    """
     return files.report_merge_losses(*load_tables(spark, sf_dir, "property_lines", "vertex_lines"))
 
 
@@ -71,7 +80,10 @@ WHERE reason IS NOT NULL"""
 
 
 def dangling_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ids that delivered edges use but the delivered vertex shards lack."""
+    """The ids that delivered edges use but the delivered vertex shards lack.
+
+    A loader would refuse their edges or invent empty vertices for them.
+    """
     return identities.dangling_edges(*load_tables(spark, sf_dir, "edge_lines", "vertex_lines"))
 
 
@@ -84,7 +96,10 @@ GROUP BY ALL"""
 
 
 def duplicate_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The vertex pairs that were delivered more than once in a relation."""
+    """The vertex pairs that were delivered more than once in a relation.
+
+    Indexes keep repeats, so these would become parallel edges in the graph.
+    """
     return identities.duplicate_edges(load_table(spark, sf_dir, "edge_lines"))
 
 
@@ -100,7 +115,10 @@ GROUP BY ALL HAVING count(*) > 1"""
 
 
 def duplicate_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ids that have several lines in the delivered vertex shards."""
+    """The ids that have several lines in the delivered vertex shards.
+
+    A store with unique ids would refuse the later lines or overwrite the first.
+    """
     return identities.duplicate_vertices(load_table(spark, sf_dir, "vertex_lines"))
 
 
@@ -111,7 +129,10 @@ FROM vertices WHERE vertex_id <> '' GROUP BY ALL HAVING count(*) > 1"""
 
 
 def id_spelling_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered ids that differ as text but are equal as numbers."""
+    """The delivered ids that differ as text but are equal as numbers.
+
+    A text index and a typed load would disagree on how many vertices these are.
+    """
     return identities.id_spelling_conflicts(load_table(spark, sf_dir, "edge_lines"))
 
 
@@ -123,7 +144,10 @@ GROUP BY ALL HAVING count(DISTINCT vertex_id) > 1"""
 
 
 def audit_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All audits of the delivery, run on its text files and stored: the size of each report."""
+    """All audits of the delivery, run on its text files and stored: the size of each report.
+
+    One run gives a team all it needs to accept a delivery or send it back.
+    """
     source = unpack_delivery(spark, sf_dir)
     return audit.audit_delivery(spark, source, scratch_folder(spark, "audits"))
 
@@ -141,7 +165,10 @@ UNION ALL SELECT 'id_spelling_conflicts', count(*) FROM ({ID_SPELLING_CONFLICTS_
 
 
 def delivery_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many delivered pairs of each relation are new, re-sent or changed."""
+    """How many delivered pairs of each relation are new, re-sent or changed.
+
+    It is a dry run of a load, which changes nothing.
+    """
     lines = load_table(spark, sf_dir, "edge_lines")
     return changes.delivery_changes(lines, load_edges(spark, sf_dir))
 
@@ -163,7 +190,10 @@ USING (relation, ends) GROUP BY relation"""
 
 
 def cardinality_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stored vertices without exactly one creator, place, forum, parent or moderator."""
+    """Stored vertices without exactly one creator, place, forum, parent or moderator.
+
+    Layouts with one column for each of these would lose or lack a value there.
+    """
     return stored.cardinality_violations(load_table(spark, sf_dir, "plain_edges"))
 
 
@@ -186,7 +216,10 @@ FROM ends JOIN rules USING (label) GROUP BY ALL HAVING neighbours <> 1"""
 
 
 def edges_before_signup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stored likes, memberships and friendships that are dated before their person signed up."""
+    """Stored likes, memberships and friendships that are dated before their person signed up.
+
+    A replay in time order would meet these edges before their person exists.
+    """
     edges = load_edges(spark, sf_dir, ["dated_edges", "knows_edges"])
     return stored.edges_before_signup(edges, load_table(spark, sf_dir, "persons"))
 
@@ -204,7 +237,10 @@ WHERE created_at < signed_up_at GROUP BY ALL"""
 
 
 def shared_email_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The groups of stored persons who are joined by shared email addresses."""
+    """The groups of stored persons who are joined by shared email addresses.
+
+    They are the likeliest duplicates to look at before a load.
+    """
     return stored.shared_email_groups(load_table(spark, sf_dir, "person_emails"))
 
 

@@ -19,7 +19,10 @@ from edgeloom.sources.text import read_lines
 
 
 def scan_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered edges of all relations as text fields, without lines of the wrong width."""
+    """The delivered edges of all relations as text fields, without lines of the wrong width.
+
+    Ids stay as written, so nothing is merged or lost before anybody has looked at them.
+    """
     source = unpack_delivery(spark, sf_dir, ["edge_lines"])
     quarantine = Quarantine(scratch_folder(spark, "quarantine"))
     return shards.scan_edges(spark, source, on_malformed=quarantine)
@@ -30,7 +33,10 @@ SELECT relation, src, nullif(dst, '') AS dst, nullif(prop, '') AS prop FROM deli
 
 
 def scan_edges_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered edges as a typed table, without lines that do not fit the types."""
+    """The delivered edges as a typed table, without lines that do not fit the types.
+
+    Parsing once into Parquet spares every later job the text.
+    """
     source = unpack_delivery(spark, sf_dir, ["edge_lines"])
     return load.load_typed_edges(spark, source, scratch_folder(spark, "typed-edges"))
 
@@ -39,7 +45,10 @@ SCAN_EDGES_TYPED_SQL = f"{WITH_DELIVERY} SELECT * FROM typed_edges"
 
 
 def drop_header_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The archived edge lines that start with a digit: no headers, blank lines or remarks."""
+    """The archived edge lines that start with a digit: no headers, blank lines or remarks.
+
+    Going by content instead of position loses no edge of a shard that has no header.
+    """
     return reshape.drop_header_rows(load_table(spark, sf_dir, "edge_lines"))
 
 
@@ -47,7 +56,10 @@ DROP_HEADER_ROWS_SQL = "SELECT * FROM edge_lines WHERE regexp_matches(line, '^[0
 
 
 def reverse_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored likes and memberships with their ends swapped and their times in place."""
+    """The stored likes and memberships with their ends swapped and their times in place.
+
+    This is the first half of an in-edge index, for tables that are already typed.
+    """
     return reshape.reverse_edges(load_table(spark, sf_dir, "dated_edges"))
 
 
@@ -55,7 +67,10 @@ REVERSE_EDGES_SQL = "SELECT * REPLACE (dst AS src, src AS dst) FROM dated_edges"
 
 
 def symmetrize_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stored friendship row in both directions."""
+    """Every stored friendship row in both directions.
+
+    This is the first half of an undirected index; repeats and self-loops double too.
+    """
     return reshape.symmetrize_edges(load_table(spark, sf_dir, "knows_edges"))
 
 
@@ -80,7 +95,10 @@ FROM dated_edges WHERE src IS NOT NULL AND dst IS NOT NULL"""
 
 
 def write_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored edges exported as text shards: every written line but the headers."""
+    """The stored edges exported as text shards: every written line but the headers.
+
+    It lets the index jobs and text loaders work on the stored graph.
+    """
     out = export.export_edges(load_edges(spark, sf_dir), scratch_folder(spark, "edge-export"))
     return read_index_lines(spark, [out / relation.name for relation in RELATIONS])
 
@@ -93,7 +111,10 @@ FROM stored JOIN relations USING (relation, stored_in) WHERE src >= 0 AND dst >=
 
 
 def clean_edge_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered edges rewritten without malformed lines, unknown ends or repeated pairs."""
+    """The delivered edges rewritten without malformed lines, unknown ends or repeated pairs.
+
+    A strict loader would otherwise stop at the first of them.
+    """
     lines = load_tables(spark, sf_dir, "edge_lines", "vertex_lines")
     out = clean.clean_edge_shards(*lines, scratch_folder(spark, "clean-edges"))
     return shards.edge_lines(read_lines(spark, out)).select("relation", "line")
@@ -111,7 +132,10 @@ QUALIFY row_number() OVER (PARTITION BY relation, src, dst ORDER BY file_name, l
 
 
 def prune_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stored edge and its fate once all that hangs on missing vertices is taken out."""
+    """Every stored edge and its fate once all that hangs on missing vertices is taken out.
+
+    What is kept is free of dangling ends, as stores with foreign keys demand.
+    """
     edges, persons = load_edges(spark, sf_dir), load_table(spark, sf_dir, "persons")
     pruned = prune.prune_orphans(edges, persons, scratch_folder(spark, "pruned-edges"))
     return pruned.select("relation", "src", "dst", "fate")
@@ -145,7 +169,10 @@ LEFT JOIN sound AS d ON d.label = dst_label AND d.id = dst"""
 
 
 def upsert_dated_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored likes and memberships after merging in the delivered ones."""
+    """The stored likes and memberships after merging in the delivered ones.
+
+    Each pair keeps one row and its earliest time, so a re-sent edge does no harm.
+    """
     table = Versions(spark, scratch_folder(spark, "dated-edges"))
     upsert.start_dated_edges(table, load_table(spark, sf_dir, "dated_edges"))
     upsert.upsert_dated_edges(table, load_table(spark, sf_dir, "edge_lines"))

@@ -44,7 +44,10 @@ def _build(
 
 
 def forward_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The out-edge index of both likes relations: each written line with the number of its run."""
+    """The out-edge index of both likes relations: each written line with the number of its run.
+
+    Likes are delivered grouped by message, but a loader wants each person's likes in one piece.
+    """
     return read_index(spark, _build(spark, sf_dir, IndexKind.FORWARD))
 
 
@@ -54,7 +57,10 @@ FROM forward_lines WHERE relation IN ('person_likes_comment', 'person_likes_post
 
 
 def reverse_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The in-edge index of all directed relations: each written line with the number of its run."""
+    """The in-edge index of all directed relations: each written line with the number of its run.
+
+    It lets a loader write each vertex's incoming edges in one go, without a sort of its own.
+    """
     return read_index(spark, _build(spark, sf_dir, IndexKind.REVERSE))
 
 
@@ -64,7 +70,10 @@ FROM reverse_lines"""
 
 
 def dual_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every friendship in both directions: each written line with the number of its run."""
+    """Every friendship in both directions: each written line with the number of its run.
+
+    A friendship is listed once, yet belongs in the neighbour lists of both persons.
+    """
     return read_index(spark, _build(spark, sf_dir, IndexKind.DUAL)).select("run_no", "line")
 
 
@@ -73,7 +82,10 @@ SELECT dense_rank() OVER (ORDER BY key) AS run_no, line FROM dual_lines"""
 
 
 def index_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The manifest of a forward index of all directed relations, measured on its files."""
+    """The manifest of a forward index of all directed relations, measured on its files.
+
+    The figures let a team confirm a build and size the buffers of its loader.
+    """
     return describe_index(spark, _build(spark, sf_dir, IndexKind.FORWARD, DIRECTED_RELATIONS))
 
 
@@ -88,7 +100,10 @@ WHERE relation <> 'person_knows_person' GROUP BY ALL"""
 
 
 def dual_index_single_file(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The friendship index as one file: the line and byte at which each person's run starts."""
+    """The friendship index as one file: the line and byte at which each person's run starts.
+
+    With these offsets a reader of the one file can seek straight to a person's neighbours.
+    """
     kind = IndexKind.DUAL
     folders = _build(spark, sf_dir, kind, layout=Layout.SINGLE_FILE)
     header_bytes = len(f"{kind.headers(kind.relations())[KNOWS]}\n".encode())
@@ -109,7 +124,10 @@ FROM (
 
 
 def index_late_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The reverse index of likes and memberships, built first without the ``_late_`` shards."""
+    """The reverse index of likes and memberships, built first without the ``_late_`` shards.
+
+    The late shards are then folded in, which is how stragglers arrive after the sources are gone.
+    """
     on_time, late = _unpack(spark, sf_dir, DATED_RELATIONS), scratch_folder(spark, "late-shards")
     for name in on_time.names():
         if "_late_" in name:
@@ -126,7 +144,10 @@ WHERE relation IN ('forum_hasMember_person', 'person_likes_comment', 'person_lik
 
 
 def prepare_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The manifest of a verified data set: all three indexes and the merged person shards."""
+    """The manifest of a verified data set: all three indexes and the merged person shards.
+
+    This is the one job to run between receiving a delivery and loading it.
+    """
     source = unpack_delivery(spark, sf_dir)
     return prepare.prepare_dataset(spark, source, scratch_folder(spark, "dataset"))
 
@@ -147,7 +168,10 @@ FROM outputs LEFT JOIN written USING (kind, relation) GROUP BY ALL"""
 
 
 def cluster_edges_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The plain edges as a Parquet in-edge index in numeric order, with the number of each run."""
+    """The plain edges as a Parquet in-edge index in numeric order, with the number of each run.
+
+    Columnar readers can then skip to a vertex by the statistics of files and row groups.
+    """
     edges = drop_null_ends(load_table(spark, sf_dir, "plain_edges"))
     incoming = reverse_edges(edges).withColumnsRenamed({"src": "vertex_id", "dst": "neighbour_id"})
     out = write_columnar_index(incoming, scratch_folder(spark, "columnar-index"), "vertex_id")

@@ -16,7 +16,10 @@ SNAPSHOT_CUTOFF = datetime(2023, 7, 1)
 
 
 def knows_simple_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored friendships reduced to one row per pair."""
+    """The stored friendships reduced to one row per pair.
+
+    The counts show how much smaller an undirected index would be without repeats.
+    """
     return records.simple_friendships(load_table(spark, sf_dir, "knows_edges"))
 
 
@@ -27,7 +30,10 @@ FROM knows_edges WHERE src <> dst GROUP BY ALL"""
 
 
 def adjacency_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each vertex's neighbours in the plain relations, in ordered lists of at most 1,000."""
+    """Each vertex's neighbours in the plain relations, in ordered lists of at most 1,000.
+
+    Key-value stores limit the size of a value, and a popular vertex would exceed it.
+    """
     edges = load_table(spark, sf_dir, "plain_edges")
     return adjacency.write_adjacency_segments(edges, scratch_folder(spark, "adjacency"))
 
@@ -46,7 +52,10 @@ GROUP BY ALL"""
 
 
 def compressed_row_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The likes and memberships as compressed sparse rows: where each source's edges start."""
+    """The likes and memberships as compressed sparse rows: where each source's edges start.
+
+    In-memory graph engines load this layout as it is.
+    """
     edges = load_table(spark, sf_dir, "dated_edges")
     return compressed_rows.write_compressed_rows(edges, scratch_folder(spark, "compressed-rows"))
 
@@ -59,7 +68,10 @@ GROUP BY ALL"""
 
 
 def dense_vertex_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stored edges with their ends renumbered into one gapless range."""
+    """All stored edges with their ends renumbered into one gapless range.
+
+    Graph engines use ids as array positions, and need them unique across labels.
+    """
     return dense_ids.write_dense_graph(load_edges(spark, sf_dir), scratch_folder(spark, "dense"))
 
 
@@ -76,7 +88,10 @@ JOIN numbers AS d ON d.label = dst_label AND d.id = dst"""
 
 
 def message_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One wide row per post or comment, with its creator, place, forum, parent and tags."""
+    """One wide row per post or comment, with its creator, place, forum, parent and tags.
+
+    Relational stores want single-valued relations as columns instead of as tables.
+    """
     edges = load_table(spark, sf_dir, "plain_edges")
     return records.write_message_table(edges, scratch_folder(spark, "messages"))
 
@@ -97,7 +112,10 @@ FROM (SELECT kind, message_id, min(person_id) AS creator_id FROM creators GROUP
 
 
 def person_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One nested record per person: home, interests, organisations, forums and friends."""
+    """One nested record per person: home, interests, organisations, forums and friends.
+
+    A document store can then serve a profile page with one read.
+    """
     names = ["persons", "plain_edges", "catalog_edges", "year_edges", "dated_edges", "knows_edges"]
     profiles = records.person_profiles(*load_tables(spark, sf_dir, *names))
     return write_table(profiles, scratch_folder(spark, "profiles"))
@@ -121,7 +139,10 @@ GROUP BY person_id, town_id, country_id"""
 
 
 def snapshot_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The dated edges split into a snapshot and a numbered log from ``SNAPSHOT_CUTOFF`` on."""
+    """The dated edges split into a snapshot and a numbered log from ``SNAPSHOT_CUTOFF`` on.
+
+    The snapshot is loaded in bulk, and the log is replayed as a stream of updates.
+    """
     edges = load_edges(spark, sf_dir, ["dated_edges", "knows_edges"])
     return subsets.split_snapshot(edges, SNAPSHOT_CUTOFF, scratch_folder(spark, "snapshot"))
 
@@ -141,6 +162,9 @@ SELECT *, NULL FROM edges WHERE created_at < TIMESTAMP '{SNAPSHOT_CUTOFF}' OR cr
 
 
 def sample_subgraph(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A random tenth of the persons, each with their friends among that tenth."""
+    """A random tenth of the persons, each with their friends among that tenth.
+
+    It gives trial loads a small data set in which no friendship dangles.
+    """
     tables = load_tables(spark, sf_dir, "persons", "knows_edges")
     return subsets.sample_subgraph(*tables, scratch_folder(spark, "sample"))

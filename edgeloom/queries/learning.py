@@ -19,21 +19,30 @@ HELD_OUT_EVERY = 5
 
 
 def predict_friendships(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each person's ten likeliest new friends, learned from the growth of the graph."""
+    """Each person's ten likeliest new friends, learned from the growth of the graph.
+
+    Friendships from ``HELD_OUT_FROM`` on are kept from the model, so they can measure it.
+    """
     knows_edges, model = load_table(spark, sf_dir, "knows_edges"), scratch_folder(spark, "model")
     friendships.train_friendship_model(knows_edges, HELD_OUT_FROM, model)
     return friendships.predict_friendships(knows_edges, HELD_OUT_FROM, model)
 
 
 def recommend_forums(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten forums that each person is likeliest to join next."""
+    """The ten forums that each person is likeliest to join next.
+
+    Memberships from ``HELD_OUT_FROM`` on are kept from the model, so they can measure it.
+    """
     dated_edges, model = load_table(spark, sf_dir, "dated_edges"), scratch_folder(spark, "model")
     forums.train_forum_model(dated_edges, HELD_OUT_FROM, model)
     return forums.recommend_forums(dated_edges, HELD_OUT_FROM, model)
 
 
 def infer_home_country(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A predicted country for every person whose own is unknown or held out."""
+    """A predicted country for every person whose own is unknown or held out.
+
+    It fills the gaps of layouts that place persons by country.
+    """
     homes = home_places(*load_tables(spark, sf_dir, "plain_edges", "catalog_edges"))
     homes = checkpoint(homes.select("person_id", "country_id").dropna())
     known = homes.where(F.col("person_id") % HELD_OUT_EVERY != 0)
@@ -49,5 +58,8 @@ def infer_home_country(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def person_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A vector of 32 numbers per person, alike for persons of the same circle."""
+    """A vector of 32 numbers per person, alike for persons of the same circle.
+
+    The vectors are features for other models and for nearest-neighbour search.
+    """
     return embeddings.person_embeddings(load_table(spark, sf_dir, "knows_edges"))

@@ -10,7 +10,10 @@ from edgeloom.sources.tables import load_table, load_tables
 
 
 def recent_likers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The twenty persons who most recently liked each author's messages."""
+    """The twenty persons who most recently liked each author's messages.
+
+    This fills the notifications of all authors at once.
+    """
     tables = load_tables(spark, sf_dir, "dated_edges", "plain_edges", "knows_edges")
     return people.recent_likers(*tables)
 
@@ -29,7 +32,10 @@ QUALIFY rank_no <= 20"""
 
 
 def friend_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every person, the ten strangers with whom they share the most friends."""
+    """For every person, the ten strangers with whom they share the most friends.
+
+    The counts are exact, and friends with huge numbers of friends count like any other.
+    """
     return people.friend_suggestions(load_table(spark, sf_dir, "knows_edges"))
 
 
@@ -46,7 +52,10 @@ FROM two_hops ANTI JOIN arcs USING (person_id, friend_id) QUALIFY rank_no <= 10"
 
 
 def friend_reply_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every friendship with the number of replies between its two persons."""
+    """Every friendship with the number of replies between its two persons.
+
+    The counts serve as weights, so that paths can prefer friends who talk to each other.
+    """
     return people.friend_reply_weights(*load_tables(spark, sf_dir, "knows_edges", "plain_edges"))
 
 
@@ -64,7 +73,10 @@ WHERE person_id < friend_id GROUP BY ALL"""
 
 
 def country_friendships(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The friendships within and between countries."""
+    """The friendships within and between countries.
+
+    They show how many edges a split of the graph by country would cut.
+    """
     tables = load_tables(spark, sf_dir, "knows_edges", "plain_edges", "catalog_edges")
     return people.country_friendships(*tables)
 
@@ -78,7 +90,10 @@ WHERE a.country_id IS NOT NULL AND b.country_id IS NOT NULL GROUP BY ALL"""
 
 
 def employer_referrals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The organisations where each person's friends work and they do not, with a contact."""
+    """The organisations where each person's friends work and they do not, with a contact.
+
+    The contact is the friend who has been there longest and is best placed to refer.
+    """
     return people.employer_referrals(*load_tables(spark, sf_dir, "knows_edges", "year_edges"))
 
 
@@ -96,7 +111,10 @@ GROUP BY ALL"""
 
 
 def related_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every tag, the ten tags that most often stand on the same messages."""
+    """For every tag, the ten tags that most often stand on the same messages.
+
+    They serve to suggest tags and to widen a search.
+    """
     return content.related_tags(load_table(spark, sf_dir, "plain_edges"))
 
 
@@ -113,7 +131,10 @@ QUALIFY rank_no <= 10"""
 
 
 def monthly_top_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten most liked tags of each month, beside their likes of the month before."""
+    """The ten most liked tags of each month, beside their likes of the month before.
+
+    The comparison shows which topics are rising.
+    """
     return content.monthly_top_tags(*load_tables(spark, sf_dir, "dated_edges", "plain_edges"))
 
 
@@ -133,7 +154,10 @@ QUALIFY rank_no <= 10"""
 
 
 def forum_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each forum's members, posts, posts by members, likes and likers."""
+    """Each forum's members, posts, posts by members, likes and likers.
+
+    The figures tell lively forums from those that only have members.
+    """
     return content.forum_activity(*load_tables(spark, sf_dir, "plain_edges", "dated_edges"))
 
 
@@ -158,7 +182,10 @@ FROM (SELECT forum AS forum_id FROM joined UNION SELECT forum FROM contained)"""
 
 
 def approx_similar_interests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pairs of persons who share three fifths or more of their interests."""
+    """The pairs of persons who share three fifths or more of their interests.
+
+    They are likely friends or duplicate accounts. No pair is missed.
+    """
     return similarity.similar_interests(load_table(spark, sf_dir, "plain_edges"))
 
 

@@ -13,7 +13,10 @@ from edgeloom.sources.tables import load_edges, load_table
 
 
 def relation_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The size, distinct ends and largest degrees of every stored relation."""
+    """The size, distinct ends and largest degrees of every stored relation.
+
+    These are the figures for sizing a load and choosing which indexes to build.
+    """
     return statistics.relation_statistics(load_edges(spark, sf_dir))
 
 
@@ -33,7 +36,10 @@ GROUP BY ALL"""
 
 
 def degree_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The number of vertices of each degree, per growing relation and direction."""
+    """The number of vertices of each degree, per growing relation and direction.
+
+    Degrees are the lengths of the runs in an index, so this shows its skew in advance.
+    """
     edges = load_edges(spark, sf_dir, ["plain_edges", "dated_edges", "knows_edges"])
     return statistics.degree_histogram(edges)
 
@@ -54,7 +60,10 @@ FROM (SELECT relation, direction, degree, count(*) AS vertices FROM vertex_degre
 
 
 def approx_degree_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of each relation's in-degrees and out-degrees."""
+    """The median, 90th and 99th percentile of each relation's in-degrees and out-degrees.
+
+    They tell what size of neighbour list suits most vertices.
+    """
     return statistics.degree_quantiles(load_edges(spark, sf_dir, ["plain_edges", "dated_edges"]))
 
 
@@ -68,7 +77,10 @@ FROM (
 
 
 def top_degree_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The twenty heaviest sources and targets of each delivered relation."""
+    """The twenty heaviest sources and targets of each delivered relation.
+
+    These keys decide how uneven the files of an index will be.
+    """
     edges = well_formed_edges(load_table(spark, sf_dir, "edge_lines"))
     return statistics.top_degree_vertices(edges)
 
@@ -83,16 +95,25 @@ QUALIFY rank_no <= 20"""
 
 
 def approx_index_split_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keys that cut each delivered relation's reverse index into sixteen similar files."""
+    """Keys that cut each delivered relation's reverse index into sixteen similar files.
+
+    A range-partitioned store can be split at them before anything is sorted.
+    """
     return estimates.index_split_points(load_table(spark, sf_dir, "edge_lines"))
 
 
 def approx_distinct_endpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The distinct sources and targets of each delivered relation, from stored shard summaries."""
+    """The distinct sources and targets of each delivered relation, from stored shard summaries.
+
+    The counts are estimates, and a new shard needs only its own summary to update them.
+    """
     summaries = estimates.shard_summaries(load_table(spark, sf_dir, "edge_lines"))
     return estimates.distinct_endpoints(write_table(summaries, scratch_folder(spark, "summaries")))
 
 
 def approx_heavy_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The targets that hold at least one percent of a plain relation."""
+    """The targets that hold at least one percent of a plain relation.
+
+    They are the hot keys of its reverse index, found in one pass with estimated counts.
+    """
     return estimates.heavy_targets(load_table(spark, sf_dir, "plain_edges"))

@@ -33,7 +33,10 @@ def _replay_loads(
 
 
 def stream_edge_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The edge table after the delivered shards have landed in a watched folder."""
+    """The edge table after the delivered shards have landed in a watched folder.
+
+    Edges become readable while a delivery is still arriving, each exactly once.
+    """
     lines, work = load_table(spark, sf_dir, "edge_lines"), scratch_folder(spark, "stream")
     job = EdgeIngest(spark, work / "job")
     for stream in replay_shards(lines, work / "shards", EDGE_SHARDS, INSTALMENTS):
@@ -47,7 +50,10 @@ FROM delivered_edges"""
 
 
 def stream_reverse_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The runs of the in-edge index that is published after the last shard has arrived."""
+    """The runs of the in-edge index that is published after the last shard has arrived.
+
+    Reversing shards as they come leaves only the sort for the end of a delivery.
+    """
     lines, work = load_table(spark, sf_dir, "edge_lines"), scratch_folder(spark, "stream")
     job = ReverseIndexStream(spark, work / "job")
     for stream in replay_lines(lines, work / "edge_lines", INSTALMENTS):
@@ -63,7 +69,10 @@ FROM reverse_lines GROUP BY relation, key"""
 
 
 def stream_person_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The merged person lines after person, email and language shards have arrived in any order."""
+    """The merged person lines after person, email and language shards have arrived in any order.
+
+    A person is readable as soon as their line is in, and their lists catch up.
+    """
     work = scratch_folder(spark, "stream")
     job = PersonMergeStream(spark, work / "job")
     replays = [
@@ -79,7 +88,10 @@ STREAM_PERSON_MERGE_SQL = f"{WITH_DELIVERY} SELECT * FROM merged_lines WHERE lin
 
 
 def stream_distinct_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each like and membership as it was passed on at its first arrival."""
+    """Each like and membership as it was passed on at its first arrival.
+
+    A store downstream then needs no check for edges that it already has.
+    """
     return _replay_loads(spark, sf_dir, "dated_edges", DistinctEdges)
 
 
@@ -90,7 +102,10 @@ QUALIFY row_number() OVER (
 
 
 def stream_friend_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each person's number of distinct friends after all friendships have arrived."""
+    """Each person's number of distinct friends after all friendships have arrived.
+
+    The counts stay current without a pass over all friendships for each load.
+    """
     return _replay_loads(spark, sf_dir, "knows_edges", FriendCounts)
 
 
@@ -104,7 +119,10 @@ GROUP BY ALL"""
 
 
 def stream_daily_likes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The timely and the late likes per message and day after all loads."""
+    """The timely and the late likes per message and day after all loads.
+
+    Keeping the late ones apart lets a day's figure settle after a week.
+    """
     return _replay_loads(spark, sf_dir, "dated_edges", DailyLikes)
 
 
@@ -118,7 +136,10 @@ GROUP BY ALL"""
 
 
 def stream_like_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each person's sessions of likes after all loads, late likes included."""
+    """Each person's sessions of likes after all loads, late likes included.
+
+    A late like may join two sessions, so sessions are revised instead of closed.
+    """
     return _replay_loads(spark, sf_dir, "dated_edges", LikeSessions)
 
 

@@ -33,7 +33,10 @@ def _merged_shards(spark: SparkSession, sf_dir: str) -> Location:
 
 
 def scan_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every delivered vertex line with its label, id, shard, position and shard header."""
+    """Every delivered vertex line with its label, id, shard, position and shard header.
+
+    Knowing where a line stood is what lets a job write it back or report it.
+    """
     return vertices.scan_vertices(spark, unpack_delivery(spark, sf_dir, ["vertex_lines"]))
 
 
@@ -42,7 +45,10 @@ SELECT vertex_label, file_name, line_no, vertex_id, line, header FROM vertices""
 
 
 def scan_persons_by_header(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered persons as one typed table, columns matched by each shard's header."""
+    """The delivered persons as one typed table, columns matched by each shard's header.
+
+    Shards of one delivery do not always agree on their columns or on the order of them.
+    """
     source = unpack_delivery(spark, sf_dir, ["vertex_lines"], [vertex_shards("person")])
     return load.load_typed_persons(spark, source, scratch_folder(spark, "typed-persons"))
 
@@ -52,7 +58,10 @@ SELECT * EXCLUDE (file_name, line_no) FROM delivered_persons"""
 
 
 def scan_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every delivered email and language with its place in its person's list."""
+    """Every delivered email and language with its place in its person's list.
+
+    The place is what keeps a list in order once its values have been shuffled.
+    """
     source = unpack_delivery(spark, sf_dir, ["property_lines"])
     quarantine = Quarantine(scratch_folder(spark, "quarantine"))
     return properties.scan_properties(spark, source, on_malformed=quarantine)
@@ -65,7 +74,10 @@ FROM delivered_values"""
 
 
 def write_vertex_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The archived vertex lines written to their shards: each line with its observed position."""
+    """The archived vertex lines written to their shards: each line with its observed position.
+
+    Jobs that change vertex lines use this writer to keep file names and line order.
+    """
     out = scratch_folder(spark, "vertex-shards")
     lines = vertices.vertex_lines(load_table(spark, sf_dir, "vertex_lines"))
     shards.write_vertex_shards(lines, out)
@@ -76,7 +88,10 @@ WRITE_VERTEX_SHARDS_SQL = f"{WITH_DELIVERY} SELECT file_name, line_no, line FROM
 
 
 def merge_vertex_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The person shards with emails and languages appended: every written line and its position."""
+    """The person shards with emails and languages appended: every written line and its position.
+
+    A loader can then create each person, lists included, from a single line.
+    """
     return read_numbered_lines(spark, _merged_shards(spark, sf_dir))
 
 
@@ -84,7 +99,10 @@ MERGE_VERTEX_PROPERTIES_SQL = f"{WITH_DELIVERY} SELECT * FROM merged_lines"
 
 
 def scan_merged_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The emails and languages that a loader finds in the merged person shards, one row each."""
+    """The emails and languages that a loader finds in the merged person shards, one row each.
+
+    It undoes the merge, for stores that keep one row per value.
+    """
     return properties.scan_merged_properties(spark, _merged_shards(spark, sf_dir))
 
 
@@ -99,7 +117,10 @@ FROM vertices JOIN lists USING (vertex_id) WHERE vertex_label = 'person'"""
 
 
 def collect_property(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored emails and languages as one ordered list per person, also joined as text."""
+    """The stored emails and languages as one ordered list per person, also joined as text.
+
+    Document and graph stores keep a multi-valued property as one ordered cell.
+    """
     values = _stored_values(spark, sf_dir).dropna(subset=["person_id", "val"])
     collected = lists.collect_property(values, ["person_id", "property"], "val", ["ord"])
     joined = F.array_join("vals", LIST_SEPARATOR).alias("joined")
@@ -113,7 +134,10 @@ FROM stored_values GROUP BY ALL"""
 
 
 def attach_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stored person row with its ``emails`` and ``languages`` as arrays."""
+    """Every stored person row with its ``emails`` and ``languages`` as arrays.
+
+    This is the person merge for loaders that take typed rows instead of text.
+    """
     persons, names = load_table(spark, sf_dir, "persons"), [p.name for p in PERSON_PROPERTIES]
     values = _stored_values(spark, sf_dir).dropna(subset=["person_id", "val"])
     collected = lists.collect_properties(values, "person_id", names, ["ord"])
@@ -129,7 +153,10 @@ SELECT * FROM persons LEFT JOIN (
 
 
 def export_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored persons exported as merged text shards: every written line but the headers."""
+    """The stored persons exported as merged text shards: every written line but the headers.
+
+    The format cannot escape anything, so what would break a line is quarantined.
+    """
     persons, out = load_table(spark, sf_dir, "persons"), scratch_folder(spark, "person-export")
     export.export_persons(persons, _stored_values(spark, sf_dir), out)
     person_id = first_field(F.col("line")).try_cast("bigint").alias("person_id")
@@ -148,7 +175,10 @@ WHERE NOT regexp_matches(concat(first_name, last_name, gender, about), '[|\r\n]'
 
 
 def upsert_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored persons after inserting and replacing the delivered ones."""
+    """The stored persons after inserting and replacing the delivered ones.
+
+    The table keeps one row per id, and readers see either all of a merge or none.
+    """
     table = Versions(spark, scratch_folder(spark, "persons"))
     upsert.start_persons(table, load_table(spark, sf_dir, "persons"))
     upsert.upsert_persons(table, load_table(spark, sf_dir, "vertex_lines"))
@@ -169,7 +199,10 @@ QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY
 
 
 def append_person_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored email and language lists after appending the delivered values that they lack."""
+    """The stored email and language lists after appending the delivered values that they lack.
+
+    Order is kept and nothing is added twice, so a delivery can be applied again safely.
+    """
     table = Versions(spark, scratch_folder(spark, "property-lists"))
     upsert.start_property_lists(table, _stored_values(spark, sf_dir))
     upsert.append_property_lists(table, load_table(spark, sf_dir, "property_lines"))

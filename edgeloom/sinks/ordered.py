@@ -19,7 +19,7 @@ from edgeloom.functions.constants import constant
 from edgeloom.functions.fields import first_field
 from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
 from edgeloom.runtime.files import Location
-from edgeloom.sinks.pieces import join_pieces, piece_writer, task_files
+from edgeloom.sinks.pieces import join_pieces, task_files, write_pieces
 
 
 class Layout(Enum):
@@ -106,7 +106,7 @@ def stage_ordered_text(
     rows = routed.select(RANGE_NO, "line").unionByName(header_rows, allowMissingColumns=True)
     ordered = plan.ranges.distribute(rows).withColumn("_key", key)
     text = ordered.sortWithinPartitions("_key", "line").select(F.coalesce("line", "header"))
-    piece_writer(text).text(str(staging))
+    write_pieces(text, staging, "text")
     return {
         name: [file for file in files if file.size() > len(headers[name].encode()) + 1] or files[:1]
         for name, files in plan.assemble(staging, "text").items()
@@ -123,5 +123,5 @@ def stage_ordered_parquet(
     sample = Sample.of(rows, sum(sizes.values()))
     routed, plan = _route(rows, sample, list(sizes), F.col(key), layout)
     ordered = plan.ranges.distribute(routed).drop(RANGE_NO).sortWithinPartitions(key)
-    piece_writer(ordered).parquet(str(staging))
+    write_pieces(ordered, staging, "parquet")
     return plan.assemble(staging, "parquet")

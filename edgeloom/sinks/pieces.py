@@ -16,7 +16,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import parquet
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.runtime.files import Location, unique_name
 from edgeloom.runtime.session import run_together
@@ -25,9 +25,11 @@ Pieces = Sequence[Location]
 _COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
 
-def piece_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that gives one file per task and folder, whatever the session's settings."""
-    return rows.write.option("maxRecordsPerFile", 0)
+def write_pieces(rows: DataFrame, folder: Location, file_format: str, *partition_by: str) -> None:
+    """Write one file per task and partition, and text uncompressed, whatever the cluster sets."""
+    plain = {"compression": "none"} if file_format == "text" else {}
+    writer = rows.write.options(maxRecordsPerFile=0, **plain).partitionBy(*partition_by)
+    writer.save(str(folder), file_format)
 
 
 def task_files(folder: Location) -> dict[int, Location]:
@@ -114,5 +116,5 @@ def _relink(pieces: Pieces) -> Location:
 def _rewrite(pieces: Pieces, file_format: str) -> Location:
     folder = pieces[0].parent / unique_name("joined")
     scans = [folder.spark.read.load(piece.for_reading, file_format).coalesce(1) for piece in pieces]
-    piece_writer(reduce(DataFrame.union, scans).coalesce(1)).save(str(folder), file_format)
+    write_pieces(reduce(DataFrame.union, scans).coalesce(1), folder, file_format)
     return task_files(folder)[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from edgeloom.catalog import FIELD_SEPARATOR, RELATIONS, Relation
 from edgeloom.runtime.files import Location, PathLike, move_files
 from edgeloom.runtime.session import rows_per_task
-from edgeloom.sinks.pieces import join_pieces, piece_writer, task_files
+from edgeloom.sinks.pieces import join_pieces, task_files, write_pieces
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
@@ -63,7 +63,7 @@ def write_table_shards(lines: DataFrame, out: PathLike, table: str, header: str)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
     text = lines.select(F.concat_ws("\n", F.when(opens_file, header), "line"))
     with out.staging() as staging:
-        piece_writer(text).text(str(staging / "shards"))
+        write_pieces(text, staging / "shards", "text")
         files = task_files(staging / "shards")
         _publish_shards([files[task] for task in sorted(files)], out, table, header)
 
@@ -113,7 +113,7 @@ def _bundle_lines(
 
 def _write_by(text: DataFrame, column: str, folder: Location) -> dict[str, list[Location]]:
     """Write text files that are partitioned by ``column``, and list those of each value."""
-    piece_writer(text).partitionBy(column).text(str(folder))
+    write_pieces(text, folder, "text", column)
     files = defaultdict(list)
     for file in folder.find(f"{column}=*/part-*"):
         files[unquote(file.parent.name.removeprefix(f"{column}="))].append(file)

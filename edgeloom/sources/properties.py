@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import (
@@ -17,6 +17,7 @@ from edgeloom.catalog import (
 from edgeloom.functions.constants import translate_name
 from edgeloom.functions.fields import drop_trailing_empty_fields, has_two_fields, split_fields
 from edgeloom.operators.numbering import number_rows
+from edgeloom.operators.skew import split_hot_keys
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
 from edgeloom.sinks.quarantine import OnMalformed, screen
@@ -74,11 +75,14 @@ def scan_properties(
     on_malformed: OnMalformed = "error",
 ) -> DataFrame:
     """Delivered values with ``ord``, their place from 1 in their list by file name and line."""
-    values, count = checkpoint_counted(
-        read_property_values(spark, source, properties, on_malformed)
-    )
-    list_id = ["property", "vertex_id"]
-    numbered = number_rows(values, list_id, ["file_name", "line_no"], "ord", count)
+    list_id, place = ["property", "vertex_id"], ["file_name", "line_no"]
+    values = read_property_values(spark, source, properties, on_malformed)
+    ordinary, hot = split_hot_keys(values, list_id)
+    in_list = Window.partitionBy("vertex_id", "property").orderBy(*place)
+    numbered = ordinary.withColumn("ord", F.row_number().over(in_list).cast("bigint"))
+    if hot is not None:
+        hot, count = checkpoint_counted(hot)
+        numbered = numbered.unionByName(number_rows(hot, list_id, place, "ord", count))
     return numbered.select(*list_id, "ord", "val")
 
 

@@ -16,7 +16,7 @@ from tests.support import TINY_TASKS
 def spark(tmp_path_factory):
     session = build_session(
         "edgeloom-tests",
-        "local[*]",
+        "local[*,2]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

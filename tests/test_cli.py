@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from edgeloom.cli import main
+from edgeloom.queries.registry import all_queries
 from tests.support import bare_delivery, read_shards, write_shards, write_tables
 
 TAGS = "post_hasTag_tag"
@@ -51,6 +55,11 @@ def test_commands_on_tables(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").first().relation == TAGS
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE) == list(all_queries())
+
+
 def test_usage(capsys):
     assert main(["queries"]) == 0
     assert "reverse_index" in capsys.readouterr().out

@@ -97,8 +97,9 @@ def test_long_lists_keep_their_order(spark, tiny_tasks, distinct):
     rng = Random(3)
     rows = [(rng.choice([1, 1, n]), rng.choice("ab"), n % 9, rng.randrange(30)) for n in range(900)]
     lists = defaultdict(list)
-    for owner, name, _, value in sorted(set(rows) if distinct else rows):
-        lists[owner, name].append(value)
+    for owner, name, _, value in sorted(rows):
+        if not (distinct and value in lists[owner, name]):
+            lists[owner, name].append(value)
     values = frame(spark, rows, "id int, property string, ord int, val int")
     assert_rows(
         collect_properties(values, "id", ["a", "b"], ["ord"], distinct=distinct),
