@@ -13,28 +13,23 @@ from edgeloom.operators.ranking import top_k
 
 def relation_statistics(edges: DataFrame) -> DataFrame:
     """Per relation its rows, distinct pairs, distinct ends and largest distinct degrees."""
-    complete = F.col("src").isNotNull() & F.col("dst").isNotNull()
-    pairs = edges.groupBy("relation", "src", "dst").agg(F.count("*").alias("copies"))
-    vertices = edge_ends(pairs.withColumn("complete", complete)).groupBy(
-        "vertex_id", "relation", (F.col("direction") == "out").alias("is_source")
+    totals = edges.groupBy("relation").agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(F.isnull("src") | F.isnull("dst")).alias("null_rows"),
     )
-    degrees = vertices.agg(
-        F.sum("copies").alias("rows"),
-        F.sum(F.when(F.col("complete"), 0).otherwise(F.col("copies"))).alias("null_rows"),
-        F.count_if("complete").alias("degree"),
-    )
-    is_source = F.col("is_source")
-    out_degree = F.when(is_source, F.col("degree"))
-    in_degree = F.when(~is_source, F.col("degree"))
-    return degrees.groupBy("relation").agg(
-        F.sum(F.when(is_source, F.col("rows"))).alias("total_rows"),
-        F.sum(F.when(is_source, F.col("null_rows"))).alias("null_rows"),
+    pairs = drop_null_ends(edges).select("relation", "src", "dst").distinct()
+    ends = pairs.selectExpr("stack(2, src, true, dst, false) AS (vertex_id, is_source)", "relation")
+    degrees = ends.groupBy(*ends.columns).count()
+    out_degree = F.when(F.col("is_source"), F.col("count"))
+    in_degree = F.when(~F.col("is_source"), F.col("count"))
+    figures = degrees.groupBy("relation").agg(
         F.sum(out_degree).alias("pairs"),
-        F.count_if(out_degree > 0).alias("sources"),
-        F.count_if(in_degree > 0).alias("targets"),
+        F.count(out_degree).alias("sources"),
+        F.count(in_degree).alias("targets"),
         F.max(out_degree).alias("max_out_degree"),
         F.max(in_degree).alias("max_in_degree"),
     )
+    return totals.join(figures, "relation", "left").fillna(0)
 
 
 def degree_histogram(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -14,11 +15,12 @@ from edgeloom.operators.index_lines import IndexKind
 from edgeloom.plans import archive, audit, clean, export, index, load, merge, prepare
 from edgeloom.plans.incremental_index import IncrementalIndex
 from edgeloom.queries.registry import all_queries
+from edgeloom.runtime.files import Location
 from edgeloom.runtime.session import build_session
 from edgeloom.sinks.ordered import Layout
 from edgeloom.sources.properties import stored_property_values
 from edgeloom.sources.tables import load_edges, load_table, load_tables
-from edgeloom.sources.text import read_numbered_lines
+from edgeloom.sources.text import read_numbered_lines, require_shards
 from edgeloom.streaming.arrivals import watch_shards
 from edgeloom.streaming.shards import EdgeIngest
 
@@ -77,6 +79,7 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the edge shards without malformed lines, unknown ends or repeated pairs."""
+    require_shards(Location(spark, args.source), [*EDGE_SHARDS, *VERTEX_SHARDS])
     edges = read_numbered_lines(spark, args.source, EDGE_SHARDS)
     vertices = read_numbered_lines(spark, args.source, VERTEX_SHARDS)
     clean.clean_edge_shards(edges, vertices, args.out)
@@ -151,6 +154,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:28}{query.summary}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("edgeloom").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(f"edgeloom {args.command}"), args)
     except (EdgeloomError, ValueError) as error:

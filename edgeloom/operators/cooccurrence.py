@@ -19,7 +19,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.joins import MeasuredTable, skew_join
@@ -71,10 +71,7 @@ def top_partners(
         filled = {name: F.coalesce(name, value) for name, value in usual.items()}
         return special.join_to(rows, "member").withColumns(filled)
 
-    listed = sized.where(is_listed)
-    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / hub_size))
-    lists = _member_lists(described(listed).groupBy("group", part), weight=1)
-    sent = skew_join(listed.select("group", "member"), lists, "group").select(*_DELIVERY)
+    sent = _lists_of_groups(described(sized.where(is_listed)), hub_size)
     if has_hubs:
         sent = sent.union(_offers_through_hubs(described(sized.where(~is_listed)), excluded, k))
     if excluded is not None:
@@ -87,6 +84,8 @@ def top_partners(
         lambda deliveries: _count_in_task(deliveries, k),
         "member bigint, rank_no int, partner bigint, shared bigint",
     )
+    if special.is_empty:
+        return best
     return best.unionByName(_count_across_tasks(sent.where("is_busy"), k))
 
 
@@ -107,13 +106,29 @@ def _group_sizes(memberships: DataFrame, hub_size: int) -> tuple[DataFrame, bool
     return sizes.join(F.broadcast(numbered), "group", "left").select("group", "size", bit), True
 
 
-def _member_lists(groups: GroupedData, weight: int) -> DataFrame:
-    entries = F.collect_list(F.struct("member", "own_hubs"))
-    return groups.agg(
+def _partner_list(is_partner: Column, weight: int) -> list[Column]:
+    """The aggregates that make a delivery of the members for whom ``is_partner`` holds."""
+    entries = F.collect_list(F.when(is_partner, F.struct("member", "own_hubs")))
+    return [
         entries["member"].alias("partners"),
         entries["own_hubs"].alias("hubs"),
         F.lit(weight).cast("bigint").alias("weight"),
+    ]
+
+
+def _lists_of_groups(members: DataFrame, part_size: int) -> DataFrame:
+    """Each group's list for each of its members. In a large group each part sends to each part."""
+    parts = F.ceil(F.col("size") / part_size)
+    own = F.pmod(F.xxhash64("member"), parts)
+    turn = F.col("turn")
+    other = F.pmod(own + turn, parts)
+    sender, receiver = (F.when(is_other, other).otherwise(own) for is_other in (turn < 0, turn > 0))
+    turns = members.withColumn("turn", F.explode(F.sequence(1 - parts, parts - 1)))
+    lists = turns.groupBy("group", sender, receiver).agg(
+        F.collect_list(F.when(turn <= 0, F.col("member"))).alias("receivers"),
+        *_partner_list(turn >= 0, weight=1),
     )
+    return lists.withColumn("member", F.explode("receivers")).select(*_DELIVERY)
 
 
 def _offers_through_hubs(in_hubs: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
@@ -131,7 +146,7 @@ def _offers_through_hubs(in_hubs: DataFrame, excluded: DataFrame | None, k: int)
     if excluded is not None:
         requests = requests.join(excluded.groupBy("member").count(), "member", "left")
         wanted += F.coalesce("count", F.lit(0))
-    offers = _member_lists(rows_of_seats, weight=0)
+    offers = rows_of_seats.agg(*_partner_list(F.lit(True), weight=0))
     requests = requests.withColumn("wanted", offer_no(wanted))
     return leading_seats(requests, offers, ["hub_bit"]).select(*_DELIVERY)
 

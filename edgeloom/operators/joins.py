@@ -25,7 +25,7 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn("_route", F.hash(*keys)) for side in (left, right))
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    return left.join(right, ["_route", *keys], how).drop("_route")
 
 
 def lookup(

@@ -18,7 +18,7 @@ from edgeloom.sources.text import read_lines, read_numbered_lines
 
 def audit_delivery(spark: SparkSession, source: PathLike, out: PathLike) -> DataFrame:
     """Store each audit of the folder ``source`` as ``<out>/<audit>``, and return their sizes."""
-    out = Location(spark, out)
+    out = Location(spark, out).require_empty()
     read = partial(read_numbered_lines, spark, source)
     everything, vertices, values = run_together(
         spark, read, partial(read, VERTEX_SHARDS), partial(read, PROPERTY_SHARDS)

@@ -56,7 +56,7 @@ def clean_edge_shards(lines: DataFrame, vertex_lines: DataFrame, out: PathLike)
     Of a repeated pair the first line by file name and line number stays. Removed lines go to
     ``<out>/_quarantine`` with their place and reason.
     """
-    out = Location(lines.sparkSession, out)
+    out = Location(lines.sparkSession, out).require_empty()
     faults = checkpoint(find_edge_faults(lines, vertex_lines))
     screen(faults, quarantine_in(out))
     kept = lookup(edge_lines(lines), faults.select(*_PLACE), _PLACE, "left_anti")

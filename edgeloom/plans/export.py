@@ -28,7 +28,7 @@ def export_edges(edges: DataFrame, out: PathLike, *, strict: bool = False) -> Lo
     Rows are rejected if an end is null or negative, which a reader would skip or misread, or if
     their relation does not belong in the table that they were stored in.
     """
-    out = Location(edges.sparkSession, out)
+    out = Location(edges.sparkSession, out).require_empty()
     home = translate_name(F.col("relation"), {r.name: r.stored_in for r in RELATIONS}, "string")
     reason = (
         F.when(~home.eqNullSafe(F.col("stored_in")), "unexpected_relation")
@@ -55,7 +55,7 @@ def export_persons(
     rejected, as is such a value or an empty one. They go to ``persons`` and ``values`` under
     ``<out>/_quarantine``.
     """
-    out = Location(persons.sparkSession, out)
+    out = Location(persons.sparkSession, out).require_empty()
 
     def writable(rows: DataFrame, reason: Column, name: str) -> DataFrame:
         on_malformed = quarantine_in(out, strict, name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from edgeloom.sinks.quarantine import QUARANTINE_FOLDER, OnMalformed, Quarantine
 from edgeloom.sources.edges import edge_lines
 from edgeloom.sources.text import read_lines, require_shards
 
+logger = logging.getLogger(__name__)
+
 # Consecutive relations share one sort up to this many source bytes, which bounds the work that a
 # failure can lose without paying for a separate sort of every small relation.
 BATCH_BYTES = 16 * 1024**3
@@ -63,6 +66,7 @@ def index_dataset(
     sizes = {name: sum(files.values()) for name, files in shards.items()}
 
     for batch in [[r] for r in pending] if strict else _batches(pending, sizes):
+        logger.info("sorting the %s index of %s", kind.value, ", ".join(r.name for r in batch))
         with out.staging() as staging:
             rejects = staging / "rejected"
             files = stage_index(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import EDGE_SHARDS, PROPERTY_SHARDS, vertex_shards
-from edgeloom.errors import OutputExistsError, VerificationError
+from edgeloom.errors import VerificationError
 from edgeloom.operators.index_lines import IndexKind, check_indexable
 from edgeloom.plans.index import index_dataset
 from edgeloom.plans.merge import merge_vertex_properties
@@ -42,8 +42,8 @@ def prepare_dataset(
     """
     source, out = Location(spark, source), Location(spark, out)
     require_shards(source, [*EDGE_SHARDS, *PROPERTY_SHARDS, vertex_shards("person")])
-    if out.is_complete() or (out.names() and not resume):
-        raise OutputExistsError(f"{out} is not empty")
+    if out.is_complete() or not resume:
+        out.require_empty()
 
     def index(kind: IndexKind) -> DataFrame:
         index_dataset(spark, source, out / kind.value, kind, strict=strict, resume=resume)

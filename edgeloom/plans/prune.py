@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import RELATIONS, SIDES
@@ -16,6 +16,7 @@ from edgeloom.runtime.files import PathLike
 from edgeloom.runtime.scratch import checkpoint
 from edgeloom.sinks.tables import write_table
 
+_VERTEX = ("label_no", "id")
 _LABEL_NOS = {"Person": 0, "Forum": 1, "Post": 2, "Comment": 3}
 
 
@@ -49,16 +50,31 @@ def prune_orphans(edges: DataFrame, persons: DataFrame, out: PathLike) -> DataFr
     places and organisations, and else ``removed``. To erase persons with all that they wrote and
     all replies to it, leave them out of ``persons``.
     """
+    missing = MeasuredTable(_unsound_ends(edges, persons).withColumn("is_missing", F.lit(True)))
+    is_broken = F.isnull("id") | F.col("is_missing")
+    fate = F.when(is_broken, "removed").otherwise(F.col("fate")).alias("fate")
+    marked = edges.withColumn("fate", F.lit("kept"))
+    for side in SIDES:
+        looked_up = missing.join_to(marked.select("*", *_end(side)), _VERTEX)
+        marked = looked_up.select(*edges.columns, fate)
+    return write_table(marked, out, ["fate", "relation"])
+
+
+def _end(side: str) -> list[Column]:
+    """The ``_VERTEX`` at one end of an edge. A label of the fixed catalog has no number."""
+    label_nos = {r.name: _LABEL_NOS.get(r.label(side)) for r in RELATIONS}
+    label_no = translate_name(F.col("relation"), label_nos, "int")
+    return [label_no.alias("label_no"), F.col(side).alias("id")]
+
+
+def _unsound_ends(edges: DataFrame, persons: DataFrame) -> DataFrame:
+    """They are normally few, so marking their edges takes no shuffle."""
     labelled = (
-        ids.select(F.lit(_LABEL_NOS[label]).alias("label_no"), "id", F.lit(True).alias("is_sound"))
+        ids.select(F.lit(_LABEL_NOS[label]), "id", F.lit(True))
         for label, ids in sound_vertices(edges, persons).items()
     )
-    sound = MeasuredTable(reduce(DataFrame.union, labelled))
-    holds = F.col("is_sound") | (F.isnull("label_no") & F.col("id").isNotNull())
-    fate = F.when(holds, F.col("fate")).otherwise("removed").alias("fate")
-    judged = edges.withColumn("fate", F.lit("kept"))
-    for side in SIDES:
-        label_nos = {r.name: _LABEL_NOS.get(r.label(side)) for r in RELATIONS}
-        end = {"label_no": translate_name(F.col("relation"), label_nos, "int"), "id": F.col(side)}
-        judged = sound.join_to(judged.withColumns(end), list(end)).select(*edges.columns, fate)
-    return write_table(judged, out, ["fate", "relation"])
+    ends = F.stack(F.lit(2), *_end("src"), *_end("dst")).alias(*_VERTEX)
+    mentions = edges.select(ends, F.lit(False).alias("is_sound")).dropna()
+    vertices = reduce(DataFrame.union, labelled, mentions).groupBy(*_VERTEX)
+    findings = vertices.agg(F.bool_or("is_sound").alias("is_sound"))
+    return findings.where("NOT is_sound").select(*_VERTEX)

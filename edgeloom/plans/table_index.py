@@ -55,9 +55,7 @@ def write_columnar_index(
     edges: DataFrame, out: PathLike, key: str, layout: Layout = Layout.WHOLE_KEYS
 ) -> Location:
     """Write typed ``edges`` to ``<out>/<relation>/`` as Parquet files that ascend by ``key``."""
-    out = Location(edges.sparkSession, out)
-    if out.names():
-        raise OutputExistsError(f"{out} is not empty")
+    out = Location(edges.sparkSession, out).require_empty()
     with out.staging() as staging:
         staged = stage_ordered_parquet(edges, staging / "sorted", key, layout)
         for relation, files in staged.items():

@@ -12,7 +12,7 @@ from edgeloom.learning import countries, embeddings, forums, friendships
 from edgeloom.runtime.scratch import checkpoint, scratch_folder
 from edgeloom.sources.tables import load_table, load_tables
 
-# What the models never see, so that they can be judged by it: all edges from this time on, and
+# What the models never see, so that they can be measured on it: all edges from this time on, and
 # the countries of the persons whose id is a multiple of this number.
 HELD_OUT_FROM = datetime(2023, 7, 1)
 HELD_OUT_EVERY = 5

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import logging
 import os
 import re
 import uuid
@@ -13,6 +14,10 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from edgeloom.errors import OutputExistsError
+
+logger = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_SUCCESS"
 SUPERSEDED_FOLDER = "_superseded"
 _MOVES_AT_ONCE = 16
@@ -87,6 +92,12 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return {e.getPath().getName(): e.getLen() for e in entries if e.isFile()}
 
+    def require_empty(self) -> Location:
+        """This folder, if it is absent or empty."""
+        if self.names():
+            raise OutputExistsError(f"{self} is not empty")
+        return self
+
     def make_folder(self) -> Location:
         self._fs.mkdirs(self._path)
         return self
@@ -118,7 +129,9 @@ class Location:
     def set_aside(self) -> None:
         """Free this name by moving what is there to ``_superseded``, where it is kept."""
         if self.exists():
-            self.move_to((self.parent / SUPERSEDED_FOLDER).make_folder() / unique_name(self.name))
+            kept = (self.parent / SUPERSEDED_FOLDER).make_folder() / unique_name(self.name)
+            self.move_to(kept)
+            logger.info("moved %s aside to %s", self, kept)
 
     def can_concatenate(self) -> bool:
         """Whether the file system joins files without copying their bytes, as HDFS does."""
@@ -133,6 +146,7 @@ class Location:
 
     def mark_complete(self) -> None:
         (self / COMPLETE_MARKER).write_text()
+        logger.info("completed %s", self)
 
     def is_complete(self) -> bool:
         return (self / COMPLETE_MARKER).exists()

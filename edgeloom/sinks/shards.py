@@ -100,8 +100,8 @@ def _bundle_lines(
     """
     opened: set[str] = set()
     for bundle_no, batch in enumerate(batches):
-        groups = pa.table(batch).group_by("relation", use_threads=False)
-        lists = groups.aggregate([("line", "list")])
+        lines = pa.table({"relation": batch["relation"], "line": batch["line"].cast(pa.string())})
+        lists = lines.group_by("relation", use_threads=False).aggregate([("line", "list")])
         names = lists["relation"].to_pylist()
         openings = pa.array(["" if name in opened else f"{headers[name]}\n" for name in names])
         opened.update(names)

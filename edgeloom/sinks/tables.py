@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.errors import MissingInputError, OutputExistsError
 from edgeloom.runtime.files import Location, PathLike, unique_name
 
+logger = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, out: PathLike, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
@@ -55,6 +58,7 @@ class Versions:
         if number in self.committed():
             raise OutputExistsError(f"another writer committed version {number} of {self.root}")
         (self._markers / folder.name).write_text()
+        logger.info("committed %s", folder)
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         """Commit ``rows`` as a new Parquet version."""

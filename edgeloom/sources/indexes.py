@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgeloom.functions.fields import first_field, second_field, starts_with_digit
-from edgeloom.operators.runs import SPLIT, number_runs, summarize_splits
 from edgeloom.runtime.files import Location
+from edgeloom.sources.runs import SPLIT, number_runs, summarize_splits
 from edgeloom.sources.text import as_lines, pin_file_splits, source_split
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from edgeloom.operators.joins import lookup
+from edgeloom.sources.text import from_first_pass
 
 SPLIT = ("relation", "file_name", "split")
 
@@ -60,7 +61,7 @@ def number_runs(rows: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
     run_no, *sums = (F.col(f"{name}_before") + F.col(f"{name}_so_far") for name in counts)
     return lookup(_count_along(rows, counts), offsets, SPLIT).select(
         *rows.columns,
-        run_no.alias("run_no"),
+        from_first_pass(run_no).alias("run_no"),
         *(total.alias(f"{name}_so_far") for name, total in zip(amounts, sums, strict=True)),
     )
 

@@ -78,24 +78,29 @@ def read_numbered_lines(
     position = F.monotonically_increasing_id().alias("position")
     lines = as_lines(_open(spark, folder, shard_sets), source_split(), position)
     so_far = Window.partitionBy("file_name").orderBy("split")
-    lines_before = F.sum("lines").over(so_far) - F.col("lines")
-    measures = [F.count("*").alias("lines"), F.min("position").alias("first_position")]
-    facts = [(lines_before + 1 - F.col("first_position")).alias("shift")]
+    first, last = F.col("first"), F.col("last")
+    measures = [F.min("position").alias("first"), F.max("position").alias("last")]
+    facts = [first, last, (F.sum(last - first + 1).over(so_far) - last).alias("shift")]
     if headers:
         measures.append(F.min_by("line", "position").alias("first_line"))
         facts.append(F.first("first_line").over(so_far).alias("header"))
     split_id = ["file_name", "split"]
     splits = lines.groupBy(*split_id).agg(*measures).select(*split_id, *facts)
 
-    shift = F.coalesce("shift", F.raise_error("file split settings changed while reading"))
+    line_no = F.when(F.col("position").between(first, last), F.col("position") + F.col("shift"))
     return lookup(lines, splits, split_id).select(
         "file_name",
-        (F.col("position") + shift).alias("line_no"),
+        from_first_pass(line_no).alias("line_no"),
         "line",
         *(["header"] if headers else []),
     )
 
 
+def from_first_pass(number: Column) -> Column:
+    """Fail where ``number`` is null, which means that an earlier pass split the files elsewhere."""
+    return F.coalesce(number, F.raise_error("file split settings changed while reading"))
+
+
 def pin_file_splits(spark: SparkSession) -> None:
     """Make every pass over the same files split them at the same offsets.
 

@@ -97,6 +97,11 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     ]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if ``result`` has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
 def run_sql(data_dir: Path, statement: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB finds over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -46,6 +46,13 @@ def test_commands_on_a_delivery(source, tmp_path, command, leaves):
     assert [*(tmp_path / "out").glob(leaves)]
 
 
+@pytest.mark.parametrize("command", ["prepare", "clean", "audit"])
+def test_used_output_folder_is_refused(source, command, capsys):
+    before = read_shards(source)
+    assert main([command, str(source), str(source)]) == 1
+    assert "is not empty" in capsys.readouterr().err and read_shards(source) == before
+
+
 def test_commands_on_tables(spark, tmp_path):
     data = str(write_tables(tmp_path, {"plain_edges": [(TAGS, 1, 2)]}))
     assert main(["export", data, f"{tmp_path}/text"]) == 0

@@ -1,4 +1,4 @@
-"""The index jobs, judged by the files that they leave. Dates are never parsed, so d1 stands in."""
+"""The index jobs, checked on the files that they leave. Dates are never parsed, so d1 stands in."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The models, judged on the part of the sample tables that they never see."""
+"""The models, measured on the part of the data that they never see."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import math
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import islice
+from random import Random
 from statistics import mean
 
 import pytest
 
+from edgeloom.catalog import MEMBERSHIP
 from edgeloom.queries import learning
 from edgeloom.queries.learning import HELD_OUT_FROM
 from edgeloom.queries.sql_views import WITH_GRAPH
@@ -30,6 +32,31 @@ RECOMMENDERS = {
 EARLY, LATE = datetime(2022, 1, 1), datetime(2023, 9, 1)
 
 
+@pytest.fixture(scope="module", params=["circles", "sample"])
+def data_dir(request, data_root, tmp_path_factory):
+    """The sample tables, or circles of friends who mostly share their forums and their country."""
+    if request.param == "sample":
+        return data_root / "sf0.01"
+    rng, persons = Random(1), range(600)
+
+    def near(person: int, per_circle: int) -> int | None:
+        circle = person // 20 if rng.random() < 0.85 else rng.randrange(30)
+        return circle * per_circle + rng.randrange(per_circle) if rng.random() < 0.97 else None
+
+    def times() -> tuple[datetime | None, datetime]:
+        return rng.choice([EARLY, EARLY, datetime(2023, 4, 1), LATE, LATE, None]), LATE
+
+    tables = {
+        "persons": [(person, *[None] * 6) for person in [*persons, 5, 1001]],
+        "knows_edges": [(p, near(p, 20), *times()) for p in persons for _ in range(7)],
+        "dated_edges": [(MEMBERSHIP, near(p, 8), p, *times()) for p in persons for _ in range(6)],
+        "plain_edges": [("person_isLocatedIn_place", p, near(p, 1)) for p in persons],
+        "catalog_edges": [("place_isPartOf_place", town, 100 + town % 6) for town in range(29)],
+        "person_languages": [(p, 1, rng.choice([None, "", f" L{p // 20 % 3}"])) for p in persons],
+    }
+    return write_tables(tmp_path_factory.mktemp("circles"), tables)
+
+
 def recommend(spark, data_dir, what: str) -> tuple[set, set, set]:
     """Check the form of the lists. Returns their pairs, the most popular and the held-out ones."""
     query, statement = RECOMMENDERS[what]
@@ -59,8 +86,8 @@ def recommend(spark, data_dir, what: str) -> tuple[set, set, set]:
 
 
 @pytest.mark.parametrize(("what", "factor"), [("friends", 2), ("forums", 1.5)])
-def test_lists_beat_popularity(spark, data_root, what, factor):
-    suggested, popular, held_out = recommend(spark, data_root / "sf0.1", what)
+def test_lists_beat_popularity(spark, data_dir, what, factor):
+    suggested, popular, held_out = recommend(spark, data_dir, what)
     assert len(suggested & held_out) >= factor * len(popular & held_out) > 0
 
 
@@ -73,15 +100,14 @@ def test_lists_are_full_and_blind_to_later_edges(spark, tmp_path_factory, what):
     for edges in (known, known + later):
         tables = {
             "knows_edges": [(*edge, LATE) for edge in edges],
-            "dated_edges": [("forum_hasMember_person", b, a, at, LATE) for a, b, at in edges],
+            "dated_edges": [(MEMBERSHIP, b, a, at, LATE) for a, b, at in edges],
         }
         data_dir = write_tables(tmp_path_factory.mktemp("data"), tables)
         results.append(recommend(spark, data_dir, what))
     assert results[0][0] == results[1][0]
 
 
-def test_countries_beat_the_commonest(spark, data_root):
-    data_dir = data_root / "sf0.01"
+def test_countries_beat_the_commonest(spark, data_dir):
     homes = dict(sql_rows(data_dir, f"{WITH_GRAPH} SELECT person_id, country_id FROM homes"))
     training = Counter(home for person, home in homes.items() if home is not None and person % 5)
     persons = [person for (person,) in sql_rows(data_dir, "SELECT DISTINCT person_id FROM persons")]
@@ -90,10 +116,10 @@ def test_countries_beat_the_commonest(spark, data_root):
     asked = [(p, homes.get(p)) for p in sorted(persons) if homes.get(p) is None or p % 5 == 0]
     assert sorted(row[:2] for row in rows) == asked
     assert {row.predicted_country_id for row in rows} <= training.keys()
-    judged = [row[1:] for row in rows if row.actual_country_id is not None]
+    scored = [row[1:] for row in rows if row.actual_country_id is not None]
     ((commonest, _),) = training.most_common(1)
-    baseline = mean(actual == commonest for actual, _ in judged)
-    assert mean(actual == predicted for actual, predicted in judged) >= baseline + 0.15
+    baseline = mean(actual == commonest for actual, _ in scored)
+    assert mean(actual == predicted for actual, predicted in scored) >= baseline + 0.15
 
 
 def test_held_out_countries_reach_no_prediction(spark, tmp_path):

@@ -20,7 +20,7 @@ from edgeloom.operators.properties import collect_properties
 from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
 from edgeloom.operators.skew import split_hot_keys
 from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 EDGES = [(2, 10, "a"), (10, 1, "b"), (1, 1, "c"), (2, 10, "a"), (None, 3, None)]
 EDGE_SCHEMA = "src bigint, dst bigint, note string"
@@ -28,7 +28,7 @@ EDGE_SCHEMA = "src bigint, dst bigint, note string"
 
 def final_plan(result) -> str:
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    return plan_of(result)
 
 
 def test_reverse_and_symmetrize(spark):

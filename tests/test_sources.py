@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from edgeloom import Quarantine, Relation, scan_edges, scan_persons, scan_properties, scan_vertices
 from edgeloom.errors import MalformedInputError, MissingInputError
 from edgeloom.functions.values import format_time, parse_date, parse_id, parse_time, parse_year
 from edgeloom.runtime.files import Location
+from edgeloom.runtime.session import session_settings
 from edgeloom.sources.indexes import index_runs, read_index
 from edgeloom.sources.text import read_numbered_lines
 from tests.support import assert_rows, frame, write_shards
@@ -110,6 +112,16 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, tiny_splits):
     )
 
 
+def test_changed_splits_fail_instead_of_misnumbering(spark, tmp_path):
+    write_shards(tmp_path, {f"{n}.csv": ["a", "b", "c"] for n in range(8)})
+    lines = read_numbered_lines(spark, tmp_path)
+    with (
+        session_settings(spark, {"spark.sql.files.minPartitionNum": 1}),
+        pytest.raises(PySparkException, match="split settings changed"),
+    ):
+        lines.collect()
+
+
 def test_runs_are_observed_and_not_sorted(spark, tmp_path, tiny_splits, tiny_tasks):
     runs = [(1, "9", 30), (2, "1", 1), (3, "", 2), (4, "9", 21), (5, "10", 3)]
     edges = [(run_no, f"{key}|5") for run_no, key, length in runs for _ in range(length)]
