@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.catalog import LIST_SEPARATOR, RELATIONS
+from edgeloom.catalog import EDGE_SHARDS, LIST_SEPARATOR
 from edgeloom.functions.fields import (
     count_fields,
     drop_trailing_empty_fields,
@@ -14,7 +14,7 @@ from edgeloom.functions.fields import (
     starts_with_digit,
 )
 from edgeloom.functions.relations import relation_header, relation_width, table_of_file
-from edgeloom.operators.joins import skew_join
+from edgeloom.operators.joins import lookup
 from edgeloom.runtime.scratch import checkpoint
 from edgeloom.runtime.session import rows_per_group
 from edgeloom.sources.edges import edge_lines
@@ -38,7 +38,7 @@ def audit_edge_files(lines: DataFrame) -> DataFrame:
     def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    tagged = shapes.withColumn("relation", table_of_file([r.shards for r in RELATIONS]))
+    tagged = shapes.withColumn("relation", table_of_file(EDGE_SHARDS))
     files = tagged.groupBy("file_name", "relation").agg(
         F.sum("count").alias("total_lines"),
         lines_where(is_data).alias("data_lines"),
@@ -106,17 +106,23 @@ def audit_source_order(lines: DataFrame) -> DataFrame:
 
 
 def report_merge_losses(lines: DataFrame, vertex_lines: DataFrame) -> DataFrame:
-    """The property lines that the person merge would lose, cut short or make ambiguous."""
-    persons = parse_vertices(vertex_lines, ["person"]).select("vertex_id").distinct()
-    values = skew_join(
-        property_lines(lines), persons.withColumn("is_person", F.lit(True)), "vertex_id", "left"
+    """The property lines that the person merge would lose, cut short or make ambiguous.
+
+    Ids of no person are found by aggregation. They are normally few, so no line is shuffled.
+    """
+    persons, values = parse_vertices(vertex_lines, ["person"]), property_lines(lines)
+    known, used = (
+        rows.select("vertex_id", F.lit(is_person).alias("is_person"))
+        for rows, is_person in ((persons, True), (values, False))
     )
+    ids = known.union(used).groupBy("vertex_id").agg((~F.bool_or("is_person")).alias("is_unknown"))
+    values = lookup(values, ids.where("is_unknown"), "vertex_id")
     line = F.col("line")
     fields = count_fields(drop_trailing_empty_fields(line))
     reason = (
         F.when(F.col("line_no") == 1, F.when(starts_with_digit(line), "taken_as_header"))
         .when(fields < 2, "malformed")
-        .when(F.col("is_person").isNull(), "no_person")
+        .when(F.col("is_unknown"), "no_person")
         .when(fields > 2, "surplus_fields")
         .when(F.col("val").contains(LIST_SEPARATOR), "separator_in_value")
     )

@@ -18,8 +18,8 @@ from edgeloom.sinks.tables import write_table
 
 # Label propagation steps between the labels that are kept, from the finest to the coarsest.
 _LABEL_STEPS = (3, 2, 3)
-# Moving ends once a pass has united no more than this share of the friendships.
-_WORTHWHILE_SHARE = 0.03
+# Moving ends once the uncut friendships no longer grow by this factor in a pass.
+_WORTHWHILE_GROWTH = 1.04
 _MAX_GAIN = 15
 _LOTS_PER_GAIN = 16
 _NOBODY = (_MAX_GAIN + 1) * _LOTS_PER_GAIN
@@ -41,7 +41,7 @@ def balanced_partition(
     with Graph(friend_arcs(knows_edges), with_loops=True) as graph:
         capacity = math.ceil(graph.source_count * (100 + slack_percent) / (100 * servers))
         placed, united = _cut_line_of_circles(graph, servers), []
-        while len(united) < 2 or united[-1] - united[-2] > _WORTHWHILE_SHARE * graph.arc_count:
+        while len(united) < 2 or united[-1] > united[-2] * _WORTHWHILE_GROWTH:
             wishes, uncut = _wishes(graph, placed, servers, seed=len(united))
             placed = _grant(wishes, servers, capacity)
             united.append(uncut)

@@ -82,7 +82,8 @@ def read_numbered_lines(
     measures = [F.min("position").alias("first"), F.max("position").alias("last")]
     facts = [first, last, (F.sum(last - first + 1).over(so_far) - last).alias("shift")]
     if headers:
-        measures.append(F.min_by("line", "position").alias("first_line"))
+        in_first_split = F.when(F.col("split") == 0, F.col("line"))
+        measures.append(F.min_by(in_first_split, "position").alias("first_line"))
         facts.append(F.first("first_line").over(so_far).alias("header"))
     split_id = ["file_name", "split"]
     splits = lines.groupBy(*split_id).agg(*measures).select(*split_id, *facts)
