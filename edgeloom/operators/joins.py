@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from edgeloom.runtime.scratch import checkpoint_measured
 
@@ -31,20 +32,19 @@ def skew_join(
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a flat ``table`` that is usually small, although nothing guarantees it."""
+    """Join ``rows`` to a ``table`` that is usually small, although nothing guarantees it."""
     return MeasuredTable(table).join_to(rows, on, how)
 
 
 class MeasuredTable:
-    """A flat table that is computed once and measured, to be joined any number of times.
+    """A table without maps that is computed once and measured, to be joined any number of times.
 
     If it proves small it is broadcast, and the other side is not shuffled at all. Adaptive
     execution would find that out only after both sides had been written to the shuffle.
     """
 
     def __init__(self, table: DataFrame) -> None:
-        texts = [F.col(name) for name, data_type in table.dtypes if data_type == "string"]
-        row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
+        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
         self._table, size = checkpoint_measured(table, F.sum(row_bytes))
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.is_empty = size is None
@@ -54,3 +54,18 @@ class MeasuredTable:
         if not self._is_small:
             return skew_join(rows, self._table, on, how)
         return rows.join(F.broadcast(self._table), on if isinstance(on, str) else list(on), how)
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """At least the space that a value takes in a row."""
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=element):
+            nothing = F.lit(0).cast("bigint")
+            content = F.aggregate(value, nothing, lambda size, x: size + _bytes_of(x, element))
+        case StructType():
+            content = sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+        case _:
+            content = F.lit(0)
+    return F.coalesce(content, F.lit(0)).cast("bigint") + _BYTES_PER_FIELD

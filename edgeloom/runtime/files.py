@@ -158,7 +158,11 @@ class Location:
         try:
             yield folder
         finally:
-            self._fs.delete(folder._path, True)
+            folder.remove()
+
+    def remove(self) -> None:
+        """Delete this folder. Only for one that this run created under a ``unique_name``."""
+        self._fs.delete(self._path, True)
 
 
 PathLike = str | os.PathLike | Location

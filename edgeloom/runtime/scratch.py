@@ -50,13 +50,42 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_measured(rows, F.count("*"))
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a compressed Parquet table whose readers can skip columns."""
+    return _write(rows, scratch_folder(rows.sparkSession, "step"))
+
+
 def store_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like ``checkpoint_measured``, but as a Parquet table, for loops that join rows to themselves.
+    """``store``, and the aggregate ``measure`` taken in the same pass."""
+    return Passes().store(rows, measure)
+
 
-    A checkpoint inherits its plan's size estimate, which such a loop squares on every pass until
-    the arithmetic takes longer than the job. A table starts afresh from its true size.
+class Passes:
+    """The tables that a loop stores, each of which can be removed once nothing reads it.
+
+    A checkpoint inherits its plan's size estimate, which a loop of self-joins squares on every
+    pass until the arithmetic takes longer than the job. A table starts afresh from its true size.
     """
-    observation, folder = Observation(), scratch_folder(rows.sparkSession, "step")
-    rows.observe(observation, measure.alias("measure")).write.parquet(str(folder))
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.for_reading)
-    return stored, observation.get["measure"]
+
+    def __init__(self) -> None:
+        self._stored: dict[int, tuple[DataFrame, Location]] = {}
+
+    def store(self, rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+        """``rows`` as a stored table, and their ``measure`` or else their number."""
+        observation = Observation()
+        measure = F.count("*") if measure is None else measure
+        folder = scratch_folder(rows.sparkSession, "step")
+        stored = _write(rows.observe(observation, measure.alias("measure")), folder)
+        self._stored[id(stored)] = stored, folder
+        return stored, observation.get["measure"]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove the files of those ``tables`` that ``store`` returned. Others are left alone."""
+        for table in tables:
+            if id(table) in self._stored:
+                self._stored.pop(id(table))[1].remove()
+
+
+def _write(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(str(folder), compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.for_reading)
