@@ -164,7 +164,7 @@ def _possible_windows(docs: DataFrame, item_terms: DataFrame, matching: Matching
         return F.struct(start.alias("start"), inside.alias("inside"))
 
     fitting = F.transform(F.filter("starts", lambda start: start <= last_start), window_at)
-    windows = found.select(*_DOCUMENT, "size", F.inline(fitting))
+    windows = found.select(*_DOCUMENT, "size", F.inline(fitting)).dropDuplicates(_WINDOW)
     return windows.select(*_WINDOW, F.explode("inside").alias("shingle"))
 
 

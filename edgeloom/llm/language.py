@@ -23,6 +23,7 @@ from edgeloom.llm.batches import Texts, chunks, expand, hash_spans, offsets_of
 from edgeloom.llm.columns import add_fields
 from edgeloom.operators.joins import lookup
 from edgeloom.runtime.scratch import store
+from edgeloom.runtime.session import broadcast
 
 UNDETERMINED = "und"
 _WHOLE_WORD = 0
@@ -135,7 +136,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score 0. A text that is null or has no letter is ``UNDETERMINED`` with score 0, as is every
     text if the model learned nothing. Each row gives one row and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:

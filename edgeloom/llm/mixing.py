@@ -98,8 +98,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None)
 
     A document appears once for each ``epoch``, from 0, that takes it. Documents are never cut, so
     a leaf exceeds its budget by less than its last document. A null or negative count is 0: such
-    documents, like null and empty texts, cost nothing and are taken as their turn comes. Rows of
-    a leaf that share an id, or have none, are taken or left together. No rows give no rows.
+    documents, like null and empty texts, cost nothing and are in every whole epoch. Rows of a
+    leaf that share an id, or have none, are taken or left together. No rows give no rows.
     """
     n_tokens = F.size(words("text")) if n_tokens is None else n_tokens
     keys = {"path": recipe.path(), "doc_id": F.col("doc_id").cast("bigint")}

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from edgeloom.llm.batches import Texts, chunks, expand, hash_spans, hash_windows, mix, opens_run
 from edgeloom.llm.columns import add_fields
 from edgeloom.operators.joins import lookup
+from edgeloom.runtime.session import broadcast
 
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
@@ -85,7 +86,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     The score rises with the margin and is not a calibrated probability. A null or empty text has
     no features and gets the score of the bias. Each row gives one row and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     @F.arrow_udf("score double, predicted int")
     def score(texts: pa.Array) -> pa.Array:

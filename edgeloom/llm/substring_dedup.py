@@ -70,7 +70,7 @@ def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = BUCKET_BYT
     if width < 1:
         raise ValueError("a window needs at least one word")
     texts = docs.select("text", *(key.alias(name) for name, key in identity().items()))
-    partitioner = _plan_buckets(texts, width, bucket_bytes)
+    partitioner = plan_buckets(texts, width, bucket_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(partitioner.blocks, chain.from_iterable(map(chunks, batches)))
@@ -85,7 +85,7 @@ def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = BUCKET_BYT
     return blocks.groupBy("bucket").applyInArrow(count, RUN_SCHEMA)
 
 
-def _plan_buckets(texts: DataFrame, width: int, bucket_bytes: int) -> Partitioner:
+def plan_buckets(texts: DataFrame, width: int, bucket_bytes: int) -> Partitioner:
     """Enough buckets for all text, and the hot minimisers, of which a bucket has four at most.
 
     Those are found in a sample, which decides only how windows travel and never a result.

@@ -21,6 +21,7 @@ from edgeloom.llm.batches import chunks
 from edgeloom.llm.columns import pack, unpack
 from edgeloom.llm.tokenizer import Tokenizer
 from edgeloom.runtime.files import PathLike
+from edgeloom.runtime.session import broadcast
 from edgeloom.sinks.tables import Versions, write_table
 
 GROUP = ("source", "lang", "tokenizer_version")
@@ -32,7 +33,7 @@ _SCHEMA = ", ".join([*(f"{key} string" for key in GROUP), *(f"{m} bigint" for m
 
 def token_count(spark: SparkSession, tokenizer: Tokenizer, text: Column | str = "text") -> Column:
     """The number of ids that ``tokenizer`` gives each whole text: 0 if it is null or empty."""
-    shared = spark.sparkContext.broadcast(tokenizer)
+    shared = broadcast(spark, tokenizer)
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:

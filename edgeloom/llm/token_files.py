@@ -35,6 +35,7 @@ from edgeloom.llm.tokenizer import Tokenizer
 from edgeloom.operators.numbering import running_totals
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
+from edgeloom.runtime.session import broadcast
 from edgeloom.sinks.tables import write_table
 
 _SEQUENCES, _MANIFEST = "sequences", "manifest"
@@ -80,7 +81,7 @@ def write_token_files(
         raise ValueError(f"the end id {layout.end_id} does not fit the tokenizer's ids")
     out = Location(docs.sparkSession, out).require_empty()
     folder = str((out / _SEQUENCES).make_folder())
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast(docs.sparkSession, tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
