@@ -7,6 +7,7 @@ get the same ones in every pass, so here a row's range is a plain function of it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,19 +15,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgeloom.errors import EdgeloomError
 from edgeloom.functions.constants import constant_rows
 from edgeloom.operators.projection import compute_once
-from edgeloom.runtime.session import tasks_for
+from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, tasks_for
 
 RANGE_NO = "_range_no"
+MAX_RANGES = 250_000
 _SAMPLES_PER_RANGE = 200
-_MAX_SAMPLES = 1_000_000
+_MAX_COLLECTED = 4 * MAX_RANGES
 _SEED = 17
 
 
 def sample_fraction(spark: SparkSession, total: int) -> float:
-    """The share of about ``total`` rows that is enough to cut them evenly: a bounded number."""
-    wanted = min(tasks_for(spark, total) * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
+    """The share of about ``total`` rows that is enough to cut them evenly."""
+    if (ranges := tasks_for(spark, total)) > MAX_RANGES:
+        raise EdgeloomError(
+            f"{total} rows would need {ranges} ranges and a plan holds {MAX_RANGES}: "
+            f"set {ROWS_PER_TASK_SETTING} to at least {math.ceil(total / MAX_RANGES)}"
+        )
+    wanted = ranges * _SAMPLES_PER_RANGE
     return wanted / max(total, wanted)
 
 
@@ -57,10 +65,18 @@ class Ranges:
 
     @classmethod
     def from_sample(cls, sample: Sample, order: Sequence[Column | str]) -> Ranges:
-        """Ranges of similar size. A cut may fall anywhere, so a hot leading key spans several."""
-        keys = sample.rows.select(*order)
-        drawn = sorted(map(tuple, keys.collect()), key=_nulls_first)
-        wanted = tasks_for(keys.sparkSession, round(len(drawn) / sample.fraction))
+        """Ranges of similar size. A cut may fall anywhere, so a hot leading key spans several.
+
+        A sample too large to collect is sorted by the cluster and thinned evenly.
+        """
+        keys, step = sample.rows.select(*order), 1
+        drawn = keys.orderBy(*keys.columns).limit(_MAX_COLLECTED).collect()
+        if len(drawn) == _MAX_COLLECTED:
+            step = math.ceil(keys.count() / _MAX_COLLECTED)
+            numbered = keys.orderBy(*keys.columns).select("*", F.monotonically_increasing_id())
+            drawn = numbered.where(numbered[-1] % step == 0).select(*keys.columns).collect()
+        drawn = list(map(tuple, drawn))
+        wanted = tasks_for(keys.sparkSession, round(len(drawn) * step / sample.fraction))
         cuts = [drawn[len(drawn) * n // wanted] for n in range(1, wanted)] if drawn else []
         return cls(keys.schema, list(dict.fromkeys(cuts)))
 
@@ -82,7 +98,3 @@ class Ranges:
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows that have ``RANGE_NO`` so that task n holds exactly range n."""
         return rows.repartitionById(len(self), RANGE_NO)
-
-
-def _nulls_first(values: tuple) -> list[tuple]:
-    return [(value is not None, value) for value in values]

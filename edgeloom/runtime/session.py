@@ -9,14 +9,13 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 ROWS_PER_TASK_SETTING = "spark.edgeloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 MIN_ROWS_PER_TASK = 25_000
-MAX_TASKS = 65_536
 _GROUPS_PER_TASK = 20
 
 
@@ -56,6 +55,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def child_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which no other job of the caller then sees."""
+    child = spark.newSession()
+    for key, value in [*(spark.conf.getAll.items() - child.conf.getAll.items()), *settings.items()]:
+        child.conf.set(key, value)
+    return child
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run by ``spark``: a union belongs to the session of its first side."""
+    if rows.sparkSession is spark:
+        return rows
+    return spark.range(0).limit(0).select().unionByName(rows, allowMissingColumns=True)
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows that one task should sort or write."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
@@ -70,7 +84,7 @@ def tasks_for(spark: SparkSession, total_rows: int) -> int:
     """Enough tasks to respect ``rows_per_task`` and to use every core that is worth starting."""
     needed = math.ceil(total_rows / rows_per_task(spark))
     worthwhile = min(spark.sparkContext.defaultParallelism, total_rows // MIN_ROWS_PER_TASK)
-    return min(max(needed, worthwhile, 2), MAX_TASKS)
+    return max(needed, worthwhile, 2)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import os
 from pathlib import Path
 
 import pytest
 
+from edgeloom.runtime import scratch
+from edgeloom.runtime.files import Location
 from edgeloom.runtime.scratch import CHECKPOINT_SETTING
 from edgeloom.runtime.session import build_session, session_settings
 from tests.support import TINY_TASKS
@@ -51,3 +54,39 @@ def tiny_splits(spark):
     """Files are read in splits of a few lines."""
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 48}):
         yield
+
+
+@pytest.fixture(params=["mounted", "other", "relinking"])
+def folder(request, spark, tmp_path, monkeypatch):
+    """``tmp_path`` as it is, through a file system that is not ``file:``, or able to join files."""
+    configuration = spark._jsc.hadoopConfiguration()
+    if request.param == "other":
+        table = f"test{abs(hash(tmp_path))}"
+        configuration.set(f"fs.viewfs.mounttable.{table}.link./in", tmp_path.as_uri())
+        return Location(spark, f"viewfs://{table}/in")
+    if request.param == "relinking":
+        # Below its checksums, Hadoop's local file system offers the same call as HDFS.
+        concatenate = Location.concatenate
+
+        def without_checksums(first, others):
+            Path(first.parent.mounted_path, f".{first.name}.crc").unlink()
+            raw = copy.copy(first)
+            raw._fs = first._fs.getRawFileSystem()
+            concatenate(raw, others)
+
+        monkeypatch.setattr(Location, "can_concatenate", lambda _: True)
+        monkeypatch.setattr(Location, "concatenate", without_checksums)
+    return Location(spark, tmp_path)
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """Gains an entry whenever a loop stores and measures a result."""
+    observed, observation = [], scratch.Observation
+
+    def noted() -> object:
+        observed.append(observation())
+        return observed[-1]
+
+    monkeypatch.setattr(scratch, "Observation", noted)
+    return observed

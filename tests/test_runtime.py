@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 from edgeloom import Layout, write_text_index
 from edgeloom.errors import EdgeloomError
+from edgeloom.operators.ranges import sample_fraction
 from edgeloom.runtime import scratch
-from edgeloom.runtime.session import MAX_TASKS, run_together, session_settings, tasks_for
+from edgeloom.runtime.session import (
+    child_session,
+    in_session,
+    run_together,
+    session_settings,
+    tasks_for,
+)
 from tests.support import read_shards
 
 TAGS = "post_hasTag_tag"
@@ -46,7 +53,28 @@ def test_settings_are_put_back(spark):
 
 
 def test_tasks_grow_with_the_rows(spark):
-    assert [tasks_for(spark, rows) for rows in (0, 10**9, 10**13)] == [2, 500, MAX_TASKS]
+    assert [tasks_for(spark, rows) for rows in (0, 10**9, 10**13)] == [2, 500, 5_000_000]
+    with pytest.raises(EdgeloomError, match="rowsPerTask to at least 40000000"):
+        sample_fraction(spark, 10**13)
+
+
+def test_child_session_inherits_settings_and_keeps_its_own(spark):
+    with session_settings(spark, {"spark.edgeloom.trial": 1}):
+        child = child_session(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
+    zones = spark.range(1).select(F.current_timezone())
+    assert child.conf.get("spark.edgeloom.trial") == "1"
+    assert (zones.first()[0], in_session(zones, child).first()[0]) == (
+        "America/New_York",
+        "Asia/Tokyo",
+    )
+
+
+def test_a_loop_releases_only_its_own_passes(spark):
+    passes, foreign = scratch.Passes(), scratch.store(spark.range(1))
+    tables = [passes.store(spark.range(1))[0] for _ in range(2)] + [foreign]
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    passes.release(tables[0], foreign)
+    assert [file.exists() for file in files] == [False, True, True]
 
 
 def test_jobs_that_run_together_all_end_before_a_failure_is_raised(spark):
