@@ -1,15 +1,12 @@
-"""Who matters in the graph: influence by likes, and brokerage between circles of friends."""
+"""Who matters in the graph: influence by likes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph.propagation import Graph
-from edgeloom.graph.views import MESSAGE, friend_arcs, likes, message_edges
+from edgeloom.graph.views import MESSAGE, likes, message_edges
 from edgeloom.operators.joins import skew_join
 
 
@@ -42,51 +39,3 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             state, flowed = graph.settle(received.groupBy("id").agg(*totals), F.sum("inflow"))
             state = state.withColumn("score", F.col("inflow") + (1 - flowed) / count)
     return state.select(F.col("id").alias("person_id"), "score")
-
-
-def approx_betweenness(knows_edges: DataFrame, pivots: int = 32, seed: int = 1) -> DataFrame:
-    """Estimate the number of pairs of other persons whose shortest paths lead through each person.
-
-    A pair with several shortest paths counts by the share that do. Path counts flow outwards from
-    ``pivots`` random persons through the whole graph, and credit flows back. A person is credited
-    in proportion to how far along a path they lie, so that a pivot's own friends are not
-    overrated (Geisberger et al., 2008). The estimate is unbiased, and exact if all are pivots.
-    """
-    with Graph(friend_arcs(knows_edges)) as graph:
-        chosen = graph.degrees.orderBy(F.xxhash64(F.lit(seed), "id")).limit(pivots)
-        levels = _count_paths(graph, chosen.select("id", F.col("id").alias("pivot")))
-        credits = list(_pass_back_credit(graph, levels))
-    nothing = graph.degrees.select("id", F.lit(0.0).alias("credit"))
-    scale = max(graph.source_count / pivots, 1)
-    per_person = reduce(DataFrame.union, credits, nothing).groupBy(F.col("id").alias("person_id"))
-    return per_person.agg((F.sum("credit") * scale).alias("betweenness"))
-
-
-def _count_paths(graph: Graph, pivots: DataFrame) -> list[DataFrame]:
-    """Level n holds each ``id`` that is n ``hops`` from a ``pivot``, and its ``paths`` there."""
-    measures = [F.sum("paths").alias("paths"), (F.max("hops") + 1).alias("hops")]
-    levels: list[DataFrame] = []
-    level, size = graph.settle(pivots.withColumns({"paths": F.lit(1.0), "hops": F.lit(0)}))
-    while size:
-        levels.append(level)
-        arrivals = graph.send(level).groupBy("id", "pivot").agg(*measures)
-        # In an undirected graph an arc leads at most one level back.
-        seen = reduce(DataFrame.union, levels[-2:])
-        level, size = graph.settle(arrivals.join(seen.hint("merge"), ["id", "pivot"], "left_anti"))
-    return levels
-
-
-def _pass_back_credit(graph: Graph, levels: list[DataFrame]) -> Iterator[DataFrame]:
-    """``id`` and ``credit`` of each level but the first and the last, from the outside in.
-
-    ``beyond`` adds up, for one path that reaches a vertex, the share of all shortest paths to
-    each vertex further out that it makes up, divided by that vertex's distance.
-    """
-    outer = levels[-1].withColumn("beyond", F.lit(0.0)) if levels else None
-    for hops in range(len(levels) - 2, 0, -1):
-        passed_back = F.col("beyond") + 1 / (F.col("paths") * F.col("hops"))
-        sent = graph.send(outer.select("id", "pivot", passed_back.alias("beyond")))
-        owed = sent.groupBy("id", "pivot").agg(F.sum("beyond").alias("beyond"))
-        credited = levels[hops].join(owed.hint("merge"), ["id", "pivot"], "left")
-        outer, _ = graph.settle(credited.fillna({"beyond": 0.0}))
-        yield outer.select("id", F.expr("hops * paths * beyond AS credit"))

@@ -5,19 +5,15 @@ from __future__ import annotations
 import math
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.graph.propagation import STEPS_PER_CHECKPOINT, Graph
+from edgeloom.graph.contraction import bridge_chains
+from edgeloom.graph.propagation import Graph
 from edgeloom.graph.views import friend_arcs, friendships
 from edgeloom.operators.edges import symmetrize_edges
 from edgeloom.operators.joins import skew_join
-from edgeloom.runtime.scratch import checkpoint, store_measured
-from edgeloom.runtime.session import rows_per_task
-
-_STEPS_BETWEEN_PEELS = 2
+from edgeloom.runtime.scratch import checkpoint, store
 
 
 def clustering_coefficients(knows_edges: DataFrame) -> DataFrame:
@@ -55,57 +51,30 @@ def clustering_coefficients(knows_edges: DataFrame) -> DataFrame:
 def core_numbers(knows_edges: DataFrame) -> DataFrame:
     """Each person's ``friends`` and ``core_number``, the largest k whose k-core holds them.
 
-    Everybody starts at their number of friends and falls to the largest k such that k friends
-    stand at k or more, until nobody moves (Montresor et al., 2013). That alone ends in long chain
-    reactions of one person a step. They run within one level, so in between the levels are peeled
-    in tasks, where such a chain takes no step at all.
+    Who has two arcs left once all dead ends are gone is in the 2-core, which settles chains and
+    trees of any length. Deeper cores hold only junctions. Each starts at its number of friends and
+    falls to the largest k such that k friends stand at k or more, until nobody moves (Montresor
+    et al., 2013).
     """
-    with Graph(friend_arcs(knows_edges)) as graph:
+    arcs = store(friend_arcs(knows_edges).withColumn("cost", F.lit(1)))
+    live = bridge_chains(arcs)
+    inflows = store(live.groupBy("dst").count())
+    unbridged = live.where(F.col("src") == F.col("via")).select("src", "dst")
+    with Graph(skew_join(unbridged, inflows.where("count > 2"), "dst", "left_semi")) as graph:
         # No core is deeper than the square root of the arcs.
         start = F.least("degree", F.lit(math.isqrt(graph.arc_count))).alias("level")
         step = partial(_level_among_friends, graph)
-        levels = graph.iterate(graph.degrees.select("id", start), step, STEPS_PER_CHECKPOINT)
-        while True:
-            peeled, falls = store_measured(_peel_levels(graph, levels), F.count_if("fell"))
-            if not falls:
-                break
-            levels = graph.iterate(peeled.drop("fell"), step, _STEPS_BETWEEN_PEELS)
-    return graph.degrees.join(levels, "id").toDF("person_id", "friends", "core_number")
+        levels, total, before = graph.degrees.select("id", start), math.inf, None
+        while total != before:
+            before, (levels, total) = total, graph.advance(levels, step, F.sum("level"))
+
+    known = inflows.join(levels.toDF("dst", "level"), "dst", "left")
+    core_number = F.greatest("level", F.when(F.col("count") >= 2, 2).otherwise(1))
+    persons = arcs.groupBy("dst").agg(F.count("*").alias("friends")).join(known, "dst", "left")
+    return persons.select("dst", "friends", core_number).toDF("person_id", "friends", "core_number")
 
 
 def _level_among_friends(graph: Graph, levels: DataFrame) -> DataFrame:
     at_least = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc("level")))
     backed = graph.tally(graph.send(levels), "level").withColumn("k", F.least("level", at_least))
     return backed.groupBy("id").agg(F.max("k").alias("level"))
-
-
-def _peel_levels(graph: Graph, levels: DataFrame) -> DataFrame:
-    """``id``, ``level`` and whether it ``fell`` by one for want of friends at that level or above.
-
-    A level is cut into slices that fit a task. Friends outside a slice are only counted.
-    """
-    limit = rows_per_task(levels.sparkSession)
-    slices = math.ceil(max(math.sqrt(graph.arc_count / limit), graph.source_count / limit, 1))
-    own_slice, their_slice = (F.pmod(F.xxhash64(end), slices) for end in ("id", "src"))
-    arcs = skew_join(graph.send(levels.toDF("id", "their_level")), levels, "id")
-    is_inside = (F.col("their_level") == F.col("level")) & (own_slice == their_slice)
-    mate = F.when(is_inside, F.col("src")).otherwise(F.col("id")).alias("mate")
-    backing = F.count_if(F.col("their_level") >= F.col("level")).alias("backing")
-    counted = arcs.groupBy("level", own_slice.alias("slice"), "id", mate).agg(backing)
-    return counted.groupBy("level", "slice").applyInArrow(
-        _peel, "id bigint, level bigint, fell boolean"
-    )
-
-
-def _peel(arcs: pa.Table) -> pa.Table:
-    arcs, level = arcs.sort_by("id"), arcs["level"][0].as_py()
-    ids, starts = np.unique(np.asarray(arcs["id"]), return_index=True)
-    backing = np.add.reduceat(np.asarray(arcs["backing"]), starts)
-    mates, ends = np.searchsorted(ids, np.asarray(arcs["mate"])), np.append(starts[1:], len(arcs))
-    falling = np.flatnonzero(backing < level).tolist()
-    while falling:
-        vertex = falling.pop()
-        friends = mates[starts[vertex] : ends[vertex]]
-        backing[friends] -= 1
-        falling += friends[backing[friends] == level - 1].tolist()
-    return pa.table({"id": ids, "level": level - (backing < level), "fell": backing < level})

@@ -18,8 +18,7 @@ from edgeloom.sinks.tables import write_table
 
 # Label propagation steps between the labels that are kept, from the finest to the coarsest.
 _LABEL_STEPS = (3, 2, 3)
-# Moving ends once the uncut friendships no longer grow by this factor in a pass.
-_WORTHWHILE_GROWTH = 1.04
+# Greater gains share the highest priority, which bounds the counts that a pass collects.
 _MAX_GAIN = 15
 _LOTS_PER_GAIN = 16
 _NOBODY = (_MAX_GAIN + 1) * _LOTS_PER_GAIN
@@ -30,18 +29,20 @@ def balanced_partition(
     out: PathLike,
     servers: int = 16,
     slack_percent: int = 10,
+    min_gain: float = 0.04,
 ) -> DataFrame:
     """Give each person with a friend a ``server_no``; no server gets over ``slack_percent`` extra.
 
     Persons are lined up circle by circle and the line is cut into equal parts. Pass by pass they
-    then move towards their friends as far as there is room (Ugander and Backstrom, 2013).
+    then move towards their friends as far as there is room (Ugander and Backstrom, 2013), until
+    a pass adds no more than the share ``min_gain`` to the friendships that are not cut.
     ``<out>/persons`` is the result and ``<out>/friendships`` has each server's arcs.
     """
     out = Location(knows_edges.sparkSession, out)
     with Graph(friend_arcs(knows_edges), with_loops=True) as graph:
         capacity = math.ceil(graph.source_count * (100 + slack_percent) / (100 * servers))
         placed, united = _cut_line_of_circles(graph, servers), []
-        while len(united) < 2 or united[-1] > united[-2] * _WORTHWHILE_GROWTH:
+        while len(united) < 2 or united[-1] > united[-2] * (1 + min_gain):
             wishes, uncut = _wishes(graph, placed, servers, seed=len(united))
             placed = _grant(wishes, servers, capacity)
             united.append(uncut)

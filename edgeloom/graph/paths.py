@@ -2,93 +2,42 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.graph.contraction import bridge_chains
 from edgeloom.graph.propagation import Graph, is_own, own
 from edgeloom.graph.views import friend_arcs, friendships, interest_sets
 from edgeloom.operators.edges import symmetrize_edges
-from edgeloom.operators.joins import lookup, skew_join
-from edgeloom.runtime.scratch import checkpoint
-from edgeloom.runtime.session import rows_per_group, rows_per_task
-
-# The unsettled arcs become a graph of their own once they are this many times fewer than all.
-_SHRINK_FACTOR = 10
-# A search that is still going after this many checkpoints is taken to be following chains.
-_PATIENCE = 4
+from edgeloom.operators.joins import skew_join
+from edgeloom.runtime.scratch import checkpoint, store
 
 
-def shortest_distances(graph: Graph, start: int | None) -> DataFrame:
-    """``id`` and ``distance`` of all that ``start`` reaches over arcs with a positive ``cost``.
+def shortest_distances(arcs: DataFrame, start: int | None) -> DataFrame:
+    """``id`` and ``distance`` of all that ``start`` reaches over stored arcs in both directions.
 
-    Without a ``start`` it is the vertex with the most arcs, the smallest id among equals. Only
-    vertices whose distance has just fallen send it on.
+    Every ``cost`` is positive. Without a ``start`` it is the vertex with the most arcs, the
+    smallest id among equals. The search runs from junction to junction, and only those whose
+    distance has just fallen send it on. Chains and trees get theirs in one last step.
     """
-    if start is None:
-        origin = graph.degrees.orderBy(F.desc("degree"), "id").limit(1)
-    else:
-        origin = graph.degrees.where(F.col("id") == start)
-    state = origin.select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("changed"))
-    return _relax(graph, state)
-
-
-def _relax(graph: Graph, state: DataFrame) -> DataFrame:
-    """Step until no distance falls, leaving behind the part of the graph that is settled.
+    ids = arcs.select(F.col("src").alias("id"))
+    candidates = ids if start is None else ids.where(F.col("id") == start)
+    origin = candidates.groupBy("id").count().orderBy(F.desc("count"), "id").limit(1)
+    origin = checkpoint(origin.select("id"))
 
-    Nothing nearer than the nearest change can change again. What stays open for long are chains,
-    which would cost a step for each hop, so a remainder that fits one task is searched there.
-    """
-    distance, spark = F.col("distance"), state.sparkSession
     known = own("distance")
-    best = F.least(known, F.min(distance + F.col("cost")))
+    best = F.least(known, F.min(F.col("distance") + F.col("cost")))
     measures = [best.alias("distance"), (~best.eqNullSafe(known)).alias("changed")]
-    worth_sending = is_own() | F.col("changed")
-
-    def step(state: DataFrame) -> DataFrame:
-        return graph.send(state).where(worth_sending).groupBy("id").agg(*measures)
-
-    for checkpoints in count(1):
-        state, nearest = graph.advance(state, step, F.min(F.when(F.col("changed"), distance)))
-        if nearest is None:
-            return state.drop("changed")
-        everybody = graph.degrees.join(state.hint("shuffle_hash"), "id", "left")
-        is_open = distance.isNull() | (distance >= nearest)
-        unsettled, open_arcs = graph.settle(everybody.where(is_open), F.sum("degree"))
-        is_crawling = checkpoints >= _PATIENCE and open_arcs <= rows_per_task(spark)
-        if is_crawling or open_arcs <= graph.arc_count // _SHRINK_FACTOR:
-            break
-
-    arcs = lookup(graph.arcs, unsettled.select(F.col("id").alias("src"), distance), "src", "inner")
-    if is_crawling or open_arcs <= rows_per_group(spark):
-        further = arcs.groupBy().applyInArrow(_search, "id bigint, distance double")
-    else:
-        with Graph(arcs.drop("distance"), with_loops=True) as remainder:
-            further = _relax(remainder, unsettled.drop("degree").dropna())
-    both = state.drop("changed").union(further)
-    return checkpoint(both.groupBy("id").agg(F.min(distance).alias("distance")))
+    bridged = bridge_chains(arcs, origin).where(F.col("src") != F.col("dst")).drop("via")
+    with Graph(bridged, with_loops=True) as graph:
 
+        def step(state: DataFrame) -> DataFrame:
+            return graph.send(state).where(is_own() | F.col("changed")).groupBy("id").agg(*measures)
 
-def _search(arcs: pa.Table) -> pa.Table:
-    """Dijkstra's search from all sources that already have a distance."""
-    onward, starts, settled = defaultdict(list), set(), {}
-    columns = (arcs[name].to_pylist() for name in ("src", "dst", "cost", "distance"))
-    for src, dst, cost, distance in zip(*columns, strict=True):
-        onward[src].append((dst, cost))
-        if distance is not None:
-            starts.add((distance, src))
-    queue = sorted(starts)
-    while queue:
-        distance, vertex = heapq.heappop(queue)
-        if vertex not in settled:
-            settled[vertex] = distance
-            for target, cost in onward[vertex]:
-                heapq.heappush(queue, (distance + cost, target))
-    return pa.table({"id": list(settled), "distance": list(settled.values())})
+        state, changes = origin.withColumns({"distance": F.lit(0.0), "changed": F.lit(True)}), 1
+        while changes:
+            state, changes = graph.advance(state, step, F.count_if("changed"))
+        return graph.iterate(state.withColumn("changed", F.lit(True)), step, 1).drop("changed")
 
 
 def hop_distances(knows_edges: DataFrame, start: int | None = None) -> DataFrame:
@@ -96,14 +45,14 @@ def hop_distances(knows_edges: DataFrame, start: int | None = None) -> DataFrame
 
     Both are null for persons who cannot be reached.
     """
-    # The hops of two friends differ by at most one, so their remainders by 3 tell who is nearer.
-    smallest = F.array(*(F.min(F.when(F.col("hops") % 3 == r, F.col("src"))) for r in range(3)))
-    measures = [own("hops").alias("hops"), F.get(smallest, (own("hops") + 2) % 3).alias("via_id")]
-    with Graph(friend_arcs(knows_edges).withColumn("cost", F.lit(1)), with_loops=True) as graph:
-        hops = shortest_distances(graph, start).selectExpr("id", "int(distance) AS hops")
-        reached, _ = graph.settle(graph.send(hops).groupBy("id").agg(*measures))
-    everybody = graph.degrees.select("id").join(reached, "id", "left")
-    return everybody.withColumnRenamed("id", "person_id")
+    arcs = store(friend_arcs(knows_edges).withColumn("cost", F.lit(1)))
+    hops = shortest_distances(arcs, start).selectExpr("id AS person_id", "int(distance) AS hops")
+    friends = skew_join(arcs, hops.toDF("src", "their_hops"), "src", "left")
+    nearest = friends.groupBy(F.col("dst").alias("person_id")).agg(
+        F.min(F.struct("their_hops", "src"))["src"].alias("via_id")
+    )
+    via_id = F.when(F.col("hops") > 0, F.col("via_id")).alias("via_id")
+    return nearest.join(hops, "person_id", "left").select("person_id", "hops", via_id)
 
 
 def weighted_distances(
@@ -116,5 +65,5 @@ def weighted_distances(
         edges = skew_join(edges, interests.toDF(side, f"{side}_tags"), side, "left")
     shared = F.coalesce(F.array_size(F.array_intersect("src_tags", "dst_tags")), F.lit(0))
     costed = edges.select("src", "dst", (1 / (1 + shared)).alias("cost"))
-    with Graph(symmetrize_edges(costed), with_loops=True) as graph:
-        return shortest_distances(graph, start).withColumnRenamed("id", "person_id")
+    distances = shortest_distances(store(symmetrize_edges(costed)), start)
+    return distances.withColumnRenamed("id", "person_id")

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from edgeloom.functions.constants import constant
 from edgeloom.graph.propagation import Graph
 from edgeloom.graph.views import friend_arcs
-from edgeloom.operators.ranking import top_k
+from edgeloom.operators.numbering import number_rows
 
 _WORD_BITS = 64
-_MAX_WORDS_PER_STRATUM = 15
 
 
 def approx_hop_reach(knows_edges: DataFrame, precision: int = 10) -> DataFrame:
@@ -41,17 +40,21 @@ def approx_hop_reach(knows_edges: DataFrame, precision: int = 10) -> DataFrame:
     )
 
 
-def approx_hop_plot(knows_edges: DataFrame, max_hops: int = 10, words: int = 16) -> DataFrame:
+def approx_hop_plot(
+    knows_edges: DataFrame, max_hops: int = 10, relative_error: float = 0.03
+) -> DataFrame:
     """The estimated ordered ``pairs`` of persons within each number of ``hops`` up to ``max_hops``.
 
-    Searches from over 64 * ``words`` persons run through the whole graph at once, one bit each.
-    The starts are drawn from strata of similar surroundings and weighted by them, so that a small
-    but far-reaching group is not missed. One hop is exact.
+    Searches from many persons run through the whole graph at once, one bit each. The starts are
+    drawn from strata of similar surroundings and weighted by them, so that a small but
+    far-reaching group is not missed. There are at least 1 / ``relative_error``² of them, which
+    bounds the standard error while reach varies by less than its mean within a stratum. One hop
+    is exact, and so is everything once all persons are starts.
     """
     with Graph(friend_arcs(knows_edges), with_loops=True) as graph:
         pairs = [graph.arc_count]
         if graph.arc_count:
-            state, weights = _start_searches(graph, words)
+            state, weights = _start_searches(graph, relative_error**-2 / _WORD_BITS)
             spread = [F.bit_or(word).alias(word) for word in weights]
             reached = F.sum(reduce(add, (F.bit_count(w) * weight for w, weight in weights.items())))
             totals = [0.0]
@@ -67,7 +70,7 @@ def approx_hop_plot(knows_edges: DataFrame, max_hops: int = 10, words: int = 16)
     return rows.select(hops.alias("hops"), F.element_at(plot, hops).alias("pairs"))
 
 
-def _start_searches(graph: Graph, words: int) -> tuple[DataFrame, dict[str, float]]:
+def _start_searches(graph: Graph, words: float) -> tuple[DataFrame, dict[str, float]]:
     """Start vertices with one bit set in one word, and per word how many a bit stands for."""
     walks = graph.send(graph.degrees).groupBy("id").agg(F.sum("degree").alias("walks"))
     vertices, all_walks = graph.settle(
@@ -76,14 +79,16 @@ def _start_searches(graph: Graph, words: int) -> tuple[DataFrame, dict[str, floa
     # There are at most 63 strata, one for each power of two.
     strata = vertices.groupBy("stratum").agg(F.count("*"), F.sum(F.col("walks") / all_walks))
 
-    columns, weights = [], {}
+    columns, is_start, weights = [], [], {}
     for stratum, size, walk_share in sorted(strata.collect()):
         deserved = math.ceil(words * (size / graph.source_count + walk_share) / 2)
-        starts = min(size, min(deserved, _MAX_WORDS_PER_STRATUM) * _WORD_BITS)
+        starts = min(size, deserved * _WORD_BITS)
         for first in range(1, starts + 1, _WORD_BITS):
             name = f"word_{len(weights)}"
             weights[name] = size / starts
             in_word = f"stratum = {stratum} AND rank_no - {first} BETWEEN 0 AND {_WORD_BITS - 1}"
-            columns.append(f"if({in_word}, shiftleft(1L, rank_no - {first}), 0L) AS {name}")
-    drawn = top_k(vertices, ["stratum"], [F.xxhash64("id")], _MAX_WORDS_PER_STRATUM * _WORD_BITS)
-    return drawn.selectExpr("id", *columns), weights
+            columns.append(f"if({in_word}, shiftleft(1L, int(rank_no - {first})), 0L) AS {name}")
+        is_start.append(f"stratum = {stratum} AND rank_no <= {starts}")
+    draws = vertices.select("id", "stratum", F.xxhash64("id").alias("draw"))
+    ranked = number_rows(draws, ["stratum"], ["draw"], "rank_no", graph.source_count)
+    return ranked.where(" OR ".join(is_start)).selectExpr("id", *columns), weights

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.catalog import RELATIONS, SIDES
 from edgeloom.functions.constants import translate_name
-from edgeloom.graph.chains import reply_thread_roots
+from edgeloom.graph.chains import descendants
 from edgeloom.operators.edges import edges_of
 from edgeloom.operators.joins import MeasuredTable, skew_join
 from edgeloom.runtime.files import PathLike
@@ -24,7 +24,8 @@ def sound_vertices(edges: DataFrame, persons: DataFrame) -> dict[str, DataFrame]
     """By label, the distinct ``id`` of each vertex that has all that it depends on.
 
     A person needs a row in ``persons``, a forum a sound moderator, and a post a sound creator and
-    forum. A comment needs a sound creator and parent, and so a sound chain up to a post.
+    forum. A comment needs a sound creator and parent, and so a sound chain up to a post. Where a
+    vertex has several of one kind, one sound one is enough.
     """
 
     def having(relation: str, ids: DataFrame, ends: tuple[str, str] = ("id", "other")) -> DataFrame:
@@ -36,10 +37,12 @@ def sound_vertices(edges: DataFrame, persons: DataFrame) -> dict[str, DataFrame]
     contained = having("forum_containerOf_post", forums, ("other", "id"))
     posts = checkpoint(having("post_hasCreator_person", people).join(contained, "id"))
 
-    written = having("comment_hasCreator_person", people).toDF("src")
-    threads = reply_thread_roots(skew_join(edges, written, "src", "left_semi"))
-    rooted = skew_join(threads, posts.toDF("root_post_id"), "root_post_id", "left_semi")
-    comments = rooted.select(F.col("comment_id").alias("id"))
+    written = checkpoint(having("comment_hasCreator_person", people))
+    replies = edges_of(edges, "comment_replyOf_comment", "id", "parent")
+    comments = descendants(
+        skew_join(replies, written, "id", "left_semi"),
+        having("comment_replyOf_post", posts).join(written, "id"),
+    )
     return {"Person": people, "Forum": forums, "Post": posts, "Comment": comments}
 
 

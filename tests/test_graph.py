@@ -12,12 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.graph import centrality, chains, cohesion, communities, paths, reach
+from edgeloom.graph import chains, cohesion, communities, paths, reach
+from edgeloom.graph.betweenness import approx_betweenness
 from edgeloom.graph.partitioning import balanced_partition
 from edgeloom.graph.propagation import Graph
 from edgeloom.graph.views import friend_arcs
 from edgeloom.learning.embeddings import person_embeddings
-from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
 from tests.support import adjacency, assert_rows, frame, hops_from, knows
 
 ODD_ROWS = [(None, 1), (2, None), (None, None), (3, 3), (999_999, 999_999)]
@@ -38,6 +38,15 @@ def ragged(chain: int = 25) -> list[tuple]:
     return [*pairs, *hub, *pairwise([5, *tail]), *islands]
 
 
+def stringy() -> list[tuple]:
+    """``ragged`` with 600 links that hang, and chains that bridge, loop, branch and stand alone."""
+    bridge, loop = [7, *range(4000, 4100), 500], [9, *range(5000, 5050), 9]
+    ring = [*range(6000, 6040), 6000, *range(6100, 6120)]
+    comb = [*pairwise([2, *range(7000, 7100)]), *((n, n + 100) for n in range(7000, 7100))]
+    tree = [(8000 + n, 8000 + n // 2) for n in range(2, 8)]
+    return [*ragged(600), *pairwise(bridge), *pairwise(loop), *pairwise(ring), *comb, *tree]
+
+
 def test_every_step_reads_the_arcs_from_the_cache(spark, tiny_tasks):
     with Graph(friend_arcs(knows(spark, ragged())), with_loops=True) as graph:
         state = graph.degrees
@@ -60,20 +69,21 @@ def test_connected_components(spark, tiny_tasks):
     assert_rows(found, [(person, *component) for person, component in expected.items()])
 
 
-def test_hop_distances_along_a_long_chain(spark):
-    pairs = ragged(chain=600)
+def test_hop_distances_along_long_chains(spark, tiny_tasks, passes):
+    pairs = stringy()
     friends = adjacency(pairs)
-    hops = hops_from(friends, 11)
+    hops = hops_from(friends, 7150)
 
     def via(person: int) -> int | None:
         nearer = [f for f in friends[person] if person in hops and hops[f] < hops[person]]
         return min(nearer, default=None)
 
-    found = paths.hop_distances(knows(spark, pairs), start=11)
+    found = paths.hop_distances(knows(spark, pairs), start=7150)
     assert_rows(found, [(person, hops.get(person), via(person)) for person in friends])
+    assert len(passes) <= 60
 
 
-def test_cheapest_paths_on_a_shrinking_graph(spark, tiny_tasks):
+def test_cheapest_paths_with_unequal_directions(spark, tiny_tasks):
     rng, friends = Random(3), adjacency(ragged())
     arcs = [(a, b, rng.choice([0.125, 0.5, 3.0])) for a in friends for b in friends[a]]
     best, before = {-7: 0.0}, None
@@ -82,22 +92,30 @@ def test_cheapest_paths_on_a_shrinking_graph(spark, tiny_tasks):
         for a, b, cost in arcs:
             if a in best:
                 best[b] = min(best.get(b, math.inf), best[a] + cost)
-    with Graph(frame(spark, arcs, "src bigint, dst bigint, cost double"), True) as graph:
-        assert_rows(paths.shortest_distances(graph, None), best.items())
+    costed = frame(spark, arcs, "src bigint, dst bigint, cost double")
+    assert_rows(paths.shortest_distances(costed, None), best.items())
 
 
-@pytest.mark.parametrize("task_rows", [500, 100_000], ids=["sliced levels", "whole levels"])
-def test_core_numbers(spark, task_rows):
-    pairs = ragged(chain=25 if task_rows == 500 else 600)
+def test_core_numbers(spark, tiny_tasks, passes):
+    pairs = stringy()
     friends, left, cores, k = adjacency(pairs), adjacency(pairs), {}, 0
     while left:
         person = min(left, key=lambda p: len(left[p]))
         k = cores[person] = max(k, len(left[person]))
         for friend in left.pop(person):
             left[friend].remove(person)
-    with session_settings(spark, {ROWS_PER_TASK_SETTING: task_rows}):
-        found = cohesion.core_numbers(knows(spark, pairs))
+    found = cohesion.core_numbers(knows(spark, pairs))
     assert_rows(found, [(person, len(friends[person]), cores[person]) for person in friends])
+    assert len(passes) <= 60
+
+
+def test_one_sound_parent_is_enough(spark):
+    links = [*pairwise(range(40, -1, -1)), (50, 99), (50, 40), (51, 50), (52, 51), (52, 53)]
+    links += [(53, 52), (60, 61), (61, 60), (62, 60), (62, 99), (0, 99)]
+    found = chains.descendants(
+        frame(spark, links, "id bigint, parent bigint"), frame(spark, [(0,), (70,)], "id bigint")
+    )
+    assert_rows(found, [(n,) for n in [*range(41), 50, 51, 52, 53, 70]])
 
 
 def test_reply_chains(spark, tiny_tasks):
@@ -134,16 +152,30 @@ def exact_betweenness(friends: dict[int, set[int]]) -> dict[int, float]:
 
 def test_betweenness_is_exact_when_all_are_pivots(spark):
     pairs = [*circles(3, 12), *pairwise([0, *range(100, 110)]), (50, 51), (51, 52)]
-    found = centrality.approx_betweenness(knows(spark, pairs), pivots=64)
-    assert_rows(found, exact_betweenness(adjacency(pairs)).items())
+    pairs += [(104, 200), (200, 201), (200, 202), *pairwise([60, 61, 62, 63, 64, 60])]
+    found = approx_betweenness(knows(spark, pairs), relative_error=0, batch_pivots=30)
+    assert_rows(found, [(*entry, 0.0) for entry in exact_betweenness(adjacency(pairs)).items()])
 
 
-def test_betweenness_estimate_follows_the_truth(spark):
-    pairs = circles(12, 20)
-    exact = exact_betweenness(adjacency(pairs))
-    found = dict(centrality.approx_betweenness(knows(spark, pairs)).collect())
-    assert correlation([found[person] for person in exact], [*exact.values()]) > 0.85
+@pytest.fixture(scope="module")
+def brokered_graph():
+    """Circles in which some persons have many more friends, and the exact betweenness."""
+    rng = Random(5)
+    pairs = circles(50, 20) + [(int(1000 * rng.random() ** 3), n) for n in range(1000)]
+    return pairs, exact_betweenness(adjacency(pairs))
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_betweenness_finds_the_top_persons(spark, brokered_graph, seed):
+    pairs, exact = brokered_graph
+    rows = approx_betweenness(knows(spark, pairs), seed=seed).collect()
+    found = {row.person_id: row.betweenness for row in rows}
+    ranked, truth = (sorted(values, key=values.get, reverse=True) for values in (found, exact))
+    assert all(len({*ranked[:k]} & {*truth[:k]}) >= 0.8 * k for k in (10, 100))
+    assert correlation([found[person] for person in exact], [*exact.values()]) > 0.95
     assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.1)
+    leaders = [row for row in rows if row.person_id in truth[:100]]
+    assert mean(abs(value - exact[person]) <= 3 * error for person, value, error in leaders) >= 0.9
 
 
 @pytest.fixture(scope="module")
