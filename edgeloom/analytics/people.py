@@ -51,9 +51,10 @@ def recent_likers(
     )
 
 
-def friends_of_friends(arcs: DataFrame, k: int) -> DataFrame:
-    """``friend_suggestions`` for a checkpoint of ``friend_arcs``."""
-    best = top_partners(arcs.toDF("group", "member"), k, excluded=arcs.toDF("member", "partner"))
+def friends_of_friends(arcs: DataFrame, k: int, appeals: DataFrame | None = None) -> DataFrame:
+    """``friend_suggestions`` for a checkpoint of ``friend_arcs``, and as in ``top_partners``."""
+    friends = arcs.toDF("member", "partner")
+    best = top_partners(arcs.toDF("group", "member"), k, excluded=friends, appeals=appeals)
     return best.toDF("person_id", "rank_no", "candidate_id", "mutual_friends")
 
 

@@ -1,4 +1,10 @@
-"""Recommending forums from the forums that people join together."""
+"""Recommending forums from the circles of persons who join the same ones.
+
+Persons and forums take each other's labels in turn until they form circles. A forum's score for a
+person is then the share of their circle that has joined it, times how fresh its memberships are.
+The score depends only on circle and forum, so the model is no larger than the memberships, and a
+person's best forums are exactly the first of their circle's list that they have not joined.
+"""
 
 from __future__ import annotations
 
@@ -9,29 +15,28 @@ from pyspark.sql import functions as F
 
 from edgeloom.catalog import MEMBERSHIP
 from edgeloom.functions.values import utc_time
+from edgeloom.graph.propagation import Graph
 from edgeloom.learning.shortlists import shortlists
-from edgeloom.operators.cooccurrence import top_partners
 from edgeloom.operators.edges import drop_null_ends
 from edgeloom.operators.joins import skew_join
+from edgeloom.operators.numbering import number_rows
+from edgeloom.operators.pairs import leading_seats
 from edgeloom.runtime.files import Location, PathLike
-from edgeloom.runtime.scratch import checkpoint
+from edgeloom.runtime.scratch import checkpoint, checkpoint_counted
 from edgeloom.sinks.tables import write_table
 
 _HALF_LIFE_DAYS = 180
-# Imagined members who joined nothing else; they keep a tiny forum from speaking too loudly.
-_PRIOR_MEMBERS = 5
 # Decimals add up exactly, so neither the model nor a tie depends on the order of the rows.
 _FRACTION = "decimal(8, 7)"
 
 
 def train_forum_model(
-    dated_edges: DataFrame, cutoff: datetime, model: PathLike, neighbours: int = 50
+    dated_edges: DataFrame, cutoff: datetime, model: PathLike, steps: int = 10
 ) -> None:
-    """Save an item-to-item model of the memberships made before ``cutoff``.
+    """Find circles in ``steps`` from the memberships made before ``cutoff``, and save the model.
 
-    ``<model>/links`` ties each forum to the ``neighbours`` that share the most members with it.
-    A link weighs the share of its members who joined the other forum, times how fresh the other
-    forum's memberships are. ``<model>/forums`` has every forum's size and freshness.
+    ``<model>/persons`` has each person's circle, ``<model>/lists`` every forum of every circle
+    with its score and rank, and ``<model>/forums`` every forum's size and freshness.
     """
     model = Location(dated_edges.sparkSession, model)
     memberships = checkpoint(_memberships_before(dated_edges, cutoff))
@@ -41,35 +46,63 @@ def train_forum_model(
         F.count("*").alias("members"), freshness.alias("freshness")
     )
     forums = write_table(forums, model / "forums")
+    persons = write_table(_circles(memberships, steps), model / "persons")
 
-    together = top_partners(memberships.drop("joined_at").toDF("group", "member"), neighbours)
-    links = together.drop("rank_no").toDF("forum_id", "item_id", "shared")
-    links = skew_join(links, forums.drop("freshness"), "forum_id")
-    links = skew_join(links, forums.drop("members").toDF("item_id", "freshness"), "item_id")
-    weight = F.col("shared") / (F.col("members") + _PRIOR_MEMBERS) * F.col("freshness")
-    weighted = links.select("forum_id", "item_id", weight.cast(_FRACTION).alias("weight"))
-    write_table(weighted, model / "links")
+    joined = skew_join(memberships, persons, "person_id").groupBy("circle", "forum_id").count()
+    sizes = persons.groupBy("circle").agg(F.count("*").alias("size"))
+    described = skew_join(skew_join(joined, forums, "forum_id"), sizes, "circle")
+    loss = (-F.col("count") / F.col("size") * F.col("freshness")).alias("loss")
+    scored, count = checkpoint_counted(described.select("circle", "forum_id", loss))
+    ranked = number_rows(scored, ["circle"], ["loss", "forum_id"], "seat_no", count)
+    write_table(ranked.withColumn("score", -F.col("loss")).drop("loss"), model / "lists")
 
 
 def recommend_forums(
     dated_edges: DataFrame, cutoff: datetime, model: PathLike, k: int = 10
 ) -> DataFrame:
-    """``k`` new forums for everybody with a membership before ``cutoff``, by the saved model."""
+    """The ``k`` new forums that the saved model scores highest, for everybody whom it knows.
+
+    Where a circle's forums run out, the most popular others follow with negative scores.
+    """
     model = Location(dated_edges.sparkSession, model)
-    links = model.spark.read.parquet((model / "links").for_reading)
-    forums = model.spark.read.parquet((model / "forums").for_reading)
-    memberships = checkpoint(_memberships_before(dated_edges, cutoff).drop("joined_at"))
-    taken = memberships.toDF("person_id", "item_id")
-    votes = skew_join(memberships, links, "forum_id").groupBy(*taken.columns)
-    scored = votes.agg(F.sum("weight").cast("double").alias("score"))
+    persons, lists, forums = (
+        model.spark.read.parquet((model / name).for_reading)
+        for name in ("persons", "lists", "forums")
+    )
+    memberships = _memberships_before(dated_edges, cutoff).drop("joined_at")
+    taken = checkpoint(memberships.toDF("person_id", "item_id"))
+    wanted = taken.groupBy("person_id").agg((F.count("*") + k).alias("wanted"))
+    offers = leading_seats(persons.join(wanted, "person_id"), lists, ["circle"])
     popularity = forums.select("forum_id", F.col("members") * F.col("freshness"))
-    lists = shortlists(
-        scored.join(taken, taken.columns, "left_anti"),
+    best = shortlists(
+        offers.withColumnRenamed("forum_id", "item_id").join(taken, taken.columns, "left_anti"),
         taken,
         popularity.toDF("item_id", "popularity"),
         k,
     )
-    return lists.withColumnRenamed("item_id", "forum_id")
+    return best.withColumnRenamed("item_id", "forum_id")
+
+
+def _circles(memberships: DataFrame, steps: int) -> DataFrame:
+    """Each person's ``circle``. A large forum says little about its members, so it weighs less."""
+    members = F.col("degree")
+    say = ((members - 1) / F.pow(members, 1.5)).cast(_FRACTION).alias("say")
+
+    def elect(graph: Graph, voters: DataFrame) -> DataFrame:
+        ballots = graph.send(voters).groupBy("id", "label")
+        tally = ballots.agg(F.sum("say").alias("say"), F.count("*").alias("votes"))
+        winner = F.min(F.struct(-F.col("say"), "label"))["label"].alias("label")
+        return tally.groupBy("id").agg(winner, F.sum("votes").alias("degree"))
+
+    arcs = memberships.select("forum_id", "person_id")
+    with Graph(arcs.toDF("src", "dst")) as down, Graph(arcs.toDF("dst", "src")) as up:
+
+        def step(persons: DataFrame) -> DataFrame:
+            forums = elect(up, persons.select("id", "label", F.lit(1).alias("say")))
+            return elect(down, forums.select("id", "label", say))
+
+        first = elect(down, down.degrees.select("id", F.col("id").alias("label"), say))
+        return down.iterate(first, step, steps - 1).drop("degree").toDF("person_id", "circle")
 
 
 def _memberships_before(dated_edges: DataFrame, cutoff: datetime) -> DataFrame:

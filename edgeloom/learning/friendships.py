@@ -1,4 +1,9 @@
-"""Predicting which friendships will form next."""
+"""Predicting which friendships will form next.
+
+The log odds of a friendship are a multiple of the logarithm of the mutual friends, plus a term for
+each of the two persons. A person's candidates therefore rank by their mutual friends times a
+factor of the candidate alone, and the best among all friends of friends can be found exactly.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.analytics.people import friends_of_friends
@@ -20,23 +25,27 @@ from edgeloom.runtime.scratch import checkpoint, checkpoint_measured
 from edgeloom.sinks.tables import write_table
 
 HORIZON = timedelta(days=180)
-FEATURES = ["mutual", "overlap", "own_friends", "their_friends", "own_pace", "their_pace"]
-_POOL_SIZE = 25
+FEATURES = ["mutual", "own_friends", "their_friends", "own_pace", "their_pace"]
+# More mutual friends must raise the odds, whatever a small training set suggests.
+_LEAST_MUTUAL_WEIGHT = 0.25
 _PAIR = ["person_id", "candidate_id"]
 
 
-def train_friendship_model(knows_edges: DataFrame, cutoff: datetime, model: PathLike) -> None:
+def train_friendship_model(
+    knows_edges: DataFrame, cutoff: datetime, model: PathLike, examples_per_person: int = 50
+) -> None:
     """Fit and save a logistic regression, from the friendships made before ``cutoff`` alone.
 
     The graph is wound back by ``HORIZON``, and the model learns which friends of friends of that
-    time have become friends since. Without both outcomes to learn from it ranks by mutual friends.
+    time have become friends since. ``examples_per_person`` bounds those labelled rows; it has no
+    part in scoring. Without both outcomes to learn from, the model ranks by mutual friends.
     """
     arcs = checkpoint(_arcs_before(knows_edges, cutoff))
     back_then = cutoff - HORIZON
     is_older = F.col("first_at") < utc_time(back_then)
     older = arcs.where(is_older)
     formed = arcs.where(~is_older).select("src", "dst", F.lit(1.0)).toDF(*_PAIR, "label")
-    candidates = _candidates(older, _activity(older, back_then), _POOL_SIZE)
+    candidates = _candidates(older, _activity(older, back_then), examples_per_person)
     examples, outcomes_differ = checkpoint_measured(
         candidates.join(formed, _PAIR, "left").select(*FEATURES, "label").fillna(0.0),
         F.max("label") != F.min("label"),
@@ -47,6 +56,7 @@ def train_friendship_model(knows_edges: DataFrame, cutoff: datetime, model: Path
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
         fitted = LogisticRegression(maxIter=15, regParam=1e-4, tol=1e-4).fit(vectors)
         weights = dict(zip(weights, [fitted.intercept, *fitted.coefficients], strict=True))
+        weights["mutual"] = max(weights["mutual"], _LEAST_MUTUAL_WEIGHT)
     row = [F.lit(float(weight)).alias(name) for name, weight in weights.items()]
     write_table(arcs.sparkSession.range(1, numPartitions=1).select(*row), model)
 
@@ -65,7 +75,8 @@ def predict_friendships(
 
     arcs = checkpoint(_arcs_before(knows_edges, cutoff))
     activity = _activity(arcs, cutoff)
-    candidates = _candidates(arcs, activity, max(k, _POOL_SIZE))
+    their_term = sum(weights[f"their_{name}"] * F.log1p(name) for name in ("friends", "pace"))
+    candidates = _candidates(arcs, activity, k, F.exp(their_term / weights.mutual))
     lists = shortlists(
         candidates.select(*_PAIR, 1 / (1 + F.exp(-log_odds))).toDF("person_id", "item_id", "score"),
         arcs.select("src", "dst").union(activity.select("src", "src")).toDF("person_id", "item_id"),
@@ -88,12 +99,13 @@ def _activity(arcs: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _candidates(arcs: DataFrame, activity: DataFrame, pool_size: int) -> DataFrame:
-    """Each person's closest strangers with their ``FEATURES``."""
-    pool = friends_of_friends(arcs.select("src", "dst"), pool_size)
+def _candidates(
+    arcs: DataFrame, activity: DataFrame, k: int, appeal: Column | None = None
+) -> DataFrame:
+    """The ``FEATURES`` of each person's ``k`` best strangers by mutual friends times ``appeal``."""
+    appeals = None if appeal is None else activity.select("src", appeal).toDF("member", "appeal")
+    best = friends_of_friends(arcs.select("src", "dst"), k, appeals)
     for key, whose in zip(_PAIR, ("own", "their"), strict=True):
-        pool = skew_join(pool, activity.toDF(key, f"{whose}_friends", f"{whose}_pace"), key)
-    mutual = F.col("mutual_friends")
-    overlap = mutual / (F.col("own_friends") + F.col("their_friends") - mutual)
-    counts = [F.log1p(name).alias(name) for name in FEATURES if name in pool.columns]
-    return pool.select(*_PAIR, F.log1p(mutual).alias("mutual"), overlap.alias("overlap"), *counts)
+        best = skew_join(best, activity.toDF(key, f"{whose}_friends", f"{whose}_pace"), key)
+    counts = [F.log1p(name).alias(name) for name in FEATURES if name in best.columns]
+    return best.select(*_PAIR, F.log("mutual_friends").alias("mutual"), *counts)

@@ -3,22 +3,21 @@
 No pairs are shuffled. Each member is sent the member lists of its groups, and one task counts them
 and keeps the best. A member with too much to count has its lists spread over all tasks instead.
 
-The largest groups, the hubs, are never listed:
+Large groups, the hubs, are never listed, however many there are:
 
-* Each member carries one bit per hub, so the hubs that two members share are a bitwise AND.
+* Each member carries the ascending numbers of its hubs, so shared hubs are an intersection.
 * What is left to find are partners met through hubs alone. Take such a partner and the smallest
   hub shared with it. All who sit in that hub and in the same larger hubs as the partner form a
-  class, and each of them shares at least as many groups with the member. Ties go to the smaller
-  id, so only the first few ids of each class can reach the top, and only they are offered.
+  class, and each of them shares at least as many groups with the member. So only the first few of
+  each class, by appeal and id, can reach the top, and only they are offered.
+* A class need not be offered to a member who is in none of its larger hubs. Its persons are no
+  better than anybody else in the hub, whose first few are offered to all its members.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,55 +29,60 @@ from edgeloom.runtime.scratch import checkpoint_counted, checkpoint_measured
 from edgeloom.runtime.session import rows_per_group, rows_per_task, tasks_for
 
 HUB_SIZE = 2000
-MAX_HUBS = 62
 
-# What a member is sent: ``partners``, the ``hubs`` of each, and the ``weight`` of being listed.
-_DELIVERY = ("member", "partners", "hubs", "weight")
+# What a member is sent: ``partners`` with their hubs and appeal, and the ``weight`` of a listing.
+_DELIVERY = ("member", "partners", "weight")
 _BARRING_WEIGHT = -(2**40)
 _SEATS_PER_OFFER = 16
+_WHOLE_HUB = 0
 
 
 def top_partners(
-    memberships: DataFrame, k: int, excluded: DataFrame | None = None, hub_size: int = HUB_SIZE
+    memberships: DataFrame,
+    k: int,
+    excluded: DataFrame | None = None,
+    hub_size: int = HUB_SIZE,
+    appeals: DataFrame | None = None,
 ) -> DataFrame:
     """``member``, ``rank_no``, ``partner`` and ``shared`` for each member's ``k`` best partners.
 
     ``memberships`` are distinct ``group``, ``member`` rows and ``excluded`` distinct ``member``,
     ``partner`` pairs that may not be returned. Both are read twice and should be checkpoints.
-
-    Groups above ``hub_size`` are hubs. Beyond the ``MAX_HUBS`` largest they are listed in parts of
-    that size, which is slower and as exact.
+    Groups above ``hub_size`` are hubs. If ``appeals`` gives every ``member`` a positive ``appeal``,
+    partners rank by the shared groups times their appeal. Ties go to the smaller id.
     """
     spark = memberships.sparkSession
-    is_listed = F.col("hub_bit") == 0
+    is_listed = F.col("hub_no").isNull()
     to_count = F.sum(F.when(is_listed, F.col("size")).otherwise(_SEATS_PER_OFFER))
     sizes, has_hubs = _group_sizes(memberships, hub_size)
-    sized, total = checkpoint_measured(skew_join(memberships, sizes, "group"), to_count)
-    total = total or 0
-    tasks = tasks_for(spark, total)
-    buckets = max(tasks, math.ceil(total / rows_per_task(spark)))
+    sized = skew_join(memberships, sizes, "group").withColumn("appeal", F.lit(1.0))
+    if appeals is not None:
+        sized = skew_join(sized.drop("appeal"), appeals, "member")
+    sized, total = checkpoint_measured(sized, to_count)
+    tasks = tasks_for(spark, total or 0)
 
     members = sized.groupBy("member").agg(
-        F.bit_or("hub_bit").alias("own_hubs"),
-        (to_count > max(total // buckets, rows_per_group(spark))).alias("is_busy"),
+        F.when(F.count("hub_no") > 0, F.sort_array(F.collect_list("hub_no"))).alias("own_hubs"),
+        (to_count > max((total or 0) // tasks, rows_per_group(spark))).alias("is_busy"),
     )
-    special = MeasuredTable(members.where("own_hubs != 0 OR is_busy"))
+    special = MeasuredTable(members.where("own_hubs IS NOT NULL OR is_busy"))
 
     def described(rows: DataFrame) -> DataFrame:
-        usual = {"own_hubs": F.lit(0).cast("bigint"), "is_busy": F.lit(False)}
         if special.is_empty:
-            return rows.withColumns(usual)
-        filled = {name: F.coalesce(name, value) for name, value in usual.items()}
-        return special.join_to(rows, "member").withColumns(filled)
+            nothing = F.lit(None).cast("array<int>")
+            return rows.withColumns({"own_hubs": nothing, "is_busy": F.lit(False)})
+        return special.join_to(rows, "member").fillna({"is_busy": False})
 
-    sent = _lists_of_groups(described(sized.where(is_listed)), hub_size)
+    lists = described(sized.where(is_listed)).groupBy("group").agg(*_partner_list(weight=1))
+    sent = lists.withColumn("member", F.explode("partners.member")).select(*_DELIVERY)
     if has_hubs:
-        sent = sent.union(_offers_through_hubs(described(sized.where(~is_listed)), excluded, k))
+        sent = sent.union(offers_through_hubs(described(sized.where(~is_listed)), excluded, k))
     if excluded is not None:
-        barred = [F.array("partner"), F.array(F.lit(0)), F.lit(_BARRING_WEIGHT)]
-        sent = sent.union(excluded.select("member", *barred))
+        barred = F.array(F.struct("partner", F.lit(None), F.lit(1.0)))
+        barred = barred.cast(sent.schema["partners"].dataType.toNullable())
+        sent = sent.union(excluded.select("member", barred, F.lit(_BARRING_WEIGHT)))
 
-    sent = described(sent).withColumn("bucket", F.pmod(F.hash("member"), buckets))
+    sent = described(sent).withColumn("bucket", F.pmod(F.hash("member"), tasks))
     dealt = sent.where("NOT is_busy").drop("is_busy").repartitionById(tasks, "bucket")
     best = dealt.groupBy("bucket").applyInArrow(
         lambda deliveries: _count_in_task(deliveries, k),
@@ -90,84 +94,82 @@ def top_partners(
 
 
 def _group_sizes(memberships: DataFrame, hub_size: int) -> tuple[DataFrame, bool]:
-    """``size`` and ``hub_bit`` of the groups of several members, and whether any is a hub.
+    """``size`` and ``hub_no`` of the groups of several members, and whether any is a hub.
 
-    The bit is 1 for the largest hub, 2 for the next, and so on, and 0 for all other groups.
+    Hubs are numbered from 1 by descending size, and other groups have no number.
     """
     counted = memberships.groupBy("group").agg(F.count("*").alias("size"))
     is_large = F.col("size") > hub_size
     sizes, hubs = checkpoint_measured(counted.where(F.col("size") > 1), F.count_if(is_large))
+    ordinary = sizes.where(~is_large).withColumn("hub_no", F.lit(None).cast("int"))
     if not hubs:
-        return sizes.withColumn("hub_bit", F.lit(0).cast("bigint")), False
-    largest = sizes.where(is_large).orderBy(F.desc("size"), "group").limit(MAX_HUBS)
-    by_size = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
-    numbered = largest.select(F.posexplode(by_size).alias("hub_no", "group"))
-    bit = F.expr("coalesce(shiftleft(1L, hub_no), 0) AS hub_bit")
-    return sizes.join(F.broadcast(numbered), "group", "left").select("group", "size", bit), True
-
-
-def _partner_list(is_partner: Column, weight: int) -> list[Column]:
-    """The aggregates that make a delivery of the members for whom ``is_partner`` holds."""
-    entries = F.collect_list(F.when(is_partner, F.struct("member", "own_hubs")))
-    return [
-        entries["member"].alias("partners"),
-        entries["own_hubs"].alias("hubs"),
-        F.lit(weight).cast("bigint").alias("weight"),
-    ]
-
-
-def _lists_of_groups(members: DataFrame, part_size: int) -> DataFrame:
-    """Each group's list for each of its members. In a large group each part sends to each part."""
-    parts = F.ceil(F.col("size") / part_size)
-    own = F.pmod(F.xxhash64("member"), parts)
-    turn = F.col("turn")
-    other = F.pmod(own + turn, parts)
-    sender, receiver = (F.when(is_other, other).otherwise(own) for is_other in (turn < 0, turn > 0))
-    turns = members.withColumn("turn", F.explode(F.sequence(1 - parts, parts - 1)))
-    lists = turns.groupBy("group", sender, receiver).agg(
-        F.collect_list(F.when(turn <= 0, F.col("member"))).alias("receivers"),
-        *_partner_list(turn >= 0, weight=1),
-    )
-    return lists.withColumn("member", F.explode("receivers")).select(*_DELIVERY)
+        return ordinary, False
+    large = sizes.where(is_large).withColumn("smallness", -F.col("size"))
+    numbered = number_rows(large, [], ["smallness", "group"], "hub_no", hubs)
+    return ordinary.union(numbered.select("group", "size", F.col("hub_no").cast("int"))), True
+
+
+def _partner_list(weight: int) -> list[Column]:
+    """The aggregates that make a delivery of some members."""
+    partners = F.collect_list(F.struct("member", "own_hubs", "appeal"))
+    return [partners.alias("partners"), F.lit(weight).cast("bigint").alias("weight")]
 
 
-def _offers_through_hubs(in_hubs: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
-    """The first ids of every class in a member's hubs: enough to leave ``k`` that are allowed."""
+def offers_through_hubs(in_hubs: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
+    """The first seats of a member's hubs and classes: enough to leave ``k`` that are allowed.
+
+    ``in_hubs`` has a row for each ``member`` and ``hub_no``, with ``own_hubs`` and ``appeal``.
+    """
 
     def offer_no(seat_no: Column) -> Column:
         return F.ceil(seat_no / _SEATS_PER_OFFER)
 
-    hub_class = F.col("own_hubs").bitwiseAND(2 * F.col("hub_bit") - 1).alias("class")
-    seats, count = checkpoint_counted(in_hubs.select("hub_bit", hub_class, "member", "own_hubs"))
-    numbered = number_rows(seats, ["class"], ["member"], "place", count)
-    rows_of_seats = numbered.groupBy("hub_bit", "class", offer_no(F.col("place")).alias("seat_no"))
+    larger = F.filter("own_hubs", lambda hub_no: hub_no < F.col("hub_no"))
+    whole = F.array(F.lit(_WHOLE_HUB))
+    classes = F.array_remove(F.array(F.array_join(whole, " "), F.array_join(larger, " ")), "")
+    members = in_hubs.select("hub_no", "member", "own_hubs", "appeal")
+    seats, count = checkpoint_counted(
+        members.withColumn("class", F.explode(classes)).withColumn("dullness", -F.col("appeal"))
+    )
+    numbered = number_rows(seats, ["hub_no", "class"], ["dullness", "member"], "place", count)
+    rows_of_seats = numbered.groupBy("hub_no", "class", offer_no(F.col("place")).alias("seat_no"))
+    offers = rows_of_seats.agg(*_partner_list(weight=0))
+    offers = offers.withColumn("also_in", F.explode(F.split("class", " ").cast("array<int>")))
 
-    requests, wanted = seats.select("hub_bit", "member"), F.lit(k + 1)
+    also_in = F.explode(F.concat(whole, larger)).alias("also_in")
+    requests, wanted = members.select("hub_no", "member", also_in), F.lit(k + 1)
     if excluded is not None:
-        requests = requests.join(excluded.groupBy("member").count(), "member", "left")
+        requests = skew_join(requests, excluded.groupBy("member").count(), "member", "left")
         wanted += F.coalesce("count", F.lit(0))
-    offers = rows_of_seats.agg(*_partner_list(F.lit(True), weight=0))
     requests = requests.withColumn("wanted", offer_no(wanted))
-    return leading_seats(requests, offers, ["hub_bit"]).select(*_DELIVERY)
+    return leading_seats(requests, offers.drop("class"), ["hub_no", "also_in"]).select(*_DELIVERY)
 
 
 def _count_in_task(deliveries: pa.Table, k: int) -> pa.Table:
     """The best partners of the members whose deliveries are all here."""
-    lengths = np.asarray(pc.list_value_length(deliveries["partners"]))
-    members, member_no = np.unique(np.asarray(deliveries["member"]), return_inverse=True)
-    listed = np.asarray(pc.list_flatten(deliveries["partners"]))
-    partners, partner_no = np.unique(listed, return_inverse=True)
-    meetings = np.repeat(member_no, lengths) * len(partners) + partner_no
-    pairs, pair_no = np.unique(meetings, return_inverse=True)
-
-    own_hubs = np.repeat(np.asarray(deliveries["own_hubs"]), lengths)
-    shared = np.empty(len(pairs), np.int64)
-    shared[pair_no] = np.bitwise_count(own_hubs & np.asarray(pc.list_flatten(deliveries["hubs"])))
-    np.add.at(shared, pair_no, np.repeat(np.asarray(deliveries["weight"]), lengths))
-
-    member, partner = members[pairs // len(partners)], partners[pairs % len(partners)]
+    lists = deliveries["partners"].combine_chunks()
+    listed, their_hubs, appeals = lists.flatten().flatten()
+    delivery_no = np.asarray(lists.value_parent_indices())
+    members, first_delivery, member_no, _ = np.unique_all(np.asarray(deliveries["member"]))
+    partners, partner_no = np.unique_inverse(np.asarray(listed))
+    pairs, pair_no = np.unique_inverse(member_no[delivery_no] * len(partners) + partner_no)
+    shared, entry = np.zeros(len(pairs), np.int64), np.empty(len(pairs), np.int64)
+    np.add.at(shared, pair_no, np.asarray(deliveries["weight"])[delivery_no])
+    entry[pair_no] = np.arange(len(pair_no))
+    member_no, partner_no = np.divmod(pairs, len(partners))
+
+    def hub_keys(hubs: pa.ListArray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.asarray(hubs.value_parent_indices())
+        return rows, owners[rows] << 32 | np.asarray(hubs.flatten())
+
+    own_hubs = deliveries["own_hubs"].combine_chunks().take(first_delivery)
+    rows, theirs = hub_keys(their_hubs.take(entry), member_no)
+    np.add.at(shared, rows[np.isin(theirs, hub_keys(own_hubs, np.arange(len(members)))[1])], 1)
+
+    member, partner = members[member_no], partners[partner_no]
     allowed = np.flatnonzero((shared > 0) & (member != partner))
-    ranked = allowed[np.lexsort((-shared[allowed], member[allowed]))]
+    scores = shared[allowed] * np.asarray(appeals)[entry[allowed]]
+    ranked = allowed[np.lexsort((-scores, member[allowed]))]
     rank_no = np.arange(1, len(ranked) + 1) - np.searchsorted(member[ranked], member[ranked])
     best = ranked[rank_no <= k]
     columns = [member[best], rank_no[rank_no <= k].astype(np.int32), partner[best], shared[best]]
@@ -176,8 +178,11 @@ def _count_in_task(deliveries: pa.Table, k: int) -> pa.Table:
 
 def _count_across_tasks(deliveries: DataFrame, k: int) -> DataFrame:
     """The best partners of busy members. Counts combine in every task before the shuffle."""
-    entry = F.inline(F.arrays_zip("partners", "hubs")).alias("partner", "their_hubs")
+    entry = F.inline("partners").alias("partner", "their_hubs", "appeal")
     met = deliveries.select("member", "own_hubs", "weight", entry).where("member != partner")
-    shared = F.expr("sum(weight) + max(bit_count(own_hubs & their_hubs)) AS shared")
-    allowed = met.groupBy("member", "partner").agg(shared).where("shared > 0")
-    return top_k(allowed, ["member"], [F.desc("shared"), "partner"], k)
+    in_both = F.coalesce(F.array_size(F.array_intersect("own_hubs", "their_hubs")), F.lit(0))
+    counted = met.groupBy("member", "partner").agg(
+        (F.sum("weight") + F.max(in_both)).alias("shared"), F.max("appeal").alias("appeal")
+    )
+    best_first = [(F.col("shared") * F.col("appeal")).desc(), "partner"]
+    return top_k(counted.where("shared > 0"), ["member"], best_first, k).drop("appeal")

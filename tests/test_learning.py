@@ -12,10 +12,11 @@ from statistics import mean
 import pytest
 
 from edgeloom.catalog import MEMBERSHIP
+from edgeloom.learning.friendships import FEATURES, predict_friendships
 from edgeloom.queries import learning
 from edgeloom.queries.learning import HELD_OUT_FROM
 from edgeloom.queries.sql_views import WITH_GRAPH
-from tests.support import assert_rows, sql_rows, write_tables
+from tests.support import assert_rows, frame, sql_rows, write_tables
 
 FRIENDSHIPS_SQL = """
 SELECT person_id, other, min(created_at) FROM (
@@ -132,3 +133,21 @@ def test_held_out_countries_reach_no_prediction(spark, tmp_path):
     }
     found = learning.infer_home_country(spark, str(write_tables(tmp_path, tables)))
     assert_rows(found, [(3, None, 1), (5, 2, 1), (10, 2, 1), (-15, 2, 1)])
+
+
+def test_best_scored_friend_is_found_behind_many_with_more_mutual_friends(spark, tmp_path):
+    pairs = [(hub, n) for hub in (1, 2) for n in [0, *range(10, 70)]]
+    pairs += [(1, 99), *((99, n) for n in range(100, 130))]
+    weights = dict.fromkeys(["intercept", *FEATURES], 0.0) | {"mutual": 1.0, "their_friends": 1.0}
+    spark.createDataFrame([weights]).write.parquet(str(tmp_path / "model"))
+    edges = frame(spark, [(*pair, EARLY, LATE) for pair in pairs], "knows_edges")
+    found = predict_friendships(edges, HELD_OUT_FROM, tmp_path / "model", k=2)
+    assert_rows(found.where("person_id = 0").select("rank_no", "candidate_id"), [(1, 99), (2, 10)])
+
+
+def test_best_forum_is_found_behind_many_that_are_taken(spark, tmp_path):
+    joined = [(forum, person) for forum in range(70) for person in range(4)] + [(70, 1), (70, 2)]
+    joined += [(71, person) for person in range(10, 30)]
+    tables = {"dated_edges": [(MEMBERSHIP, *pair, EARLY, LATE) for pair in joined]}
+    found = learning.recommend_forums(spark, str(write_tables(tmp_path, tables)))
+    assert_rows(found.where("person_id = 0").select("rank_no", "forum_id"), [(1, 70), (2, 71)])
