@@ -69,6 +69,13 @@ def edge_ends(edges: DataFrame) -> DataFrame:
     return edges.select(*others, ends.alias("direction", "vertex_id", "neighbour_id"))
 
 
+def sort_key(key: str, order: KeyOrder) -> Column:
+    """``text`` orders keys as UTF-8 bytes (1, 10, 2), and ``native`` by their own type."""
+    if order not in ("text", "native"):
+        raise ValueError(f"unknown key order {order!r}")
+    return F.col(key).cast("string") if order == "text" else F.col(key)
+
+
 def cluster_edges(
     edges: DataFrame,
     key: str = "src",
@@ -78,19 +85,14 @@ def cluster_edges(
 ) -> DataFrame:
     """Sort by ``key``, then by the other columns, so that each vertex's edges are contiguous.
 
-    ``text`` orders keys as UTF-8 bytes (1, 10, 2) and ``native`` by their own type. The columns
-    ``within``, such as the relation, come before the key. A hot key, even one of identical rows,
-    runs on over neighbouring partitions. The sinks in ``edgeloom.sinks.ordered`` also keep every
-    key within one file.
+    The columns ``within``, such as the relation, come before the key. No key spans two partitions,
+    so none spans two files of a write. To share a hot key among tasks, write it through
+    ``edgeloom.plans.table_index`` with ``Layout.EVEN_FILES``.
     """
-    if order not in ("text", "native"):
-        raise ValueError(f"unknown key order {order!r}")
-    sort_key = F.col(key).cast("string") if order == "text" else F.col(key)
-    ordering = [*within, "_key", *(name for name in edges.columns if name not in (key, *within))]
-    keyed = edges.withColumns({"_key": sort_key, "_spread": F.spark_partition_id()})
+    vertex = [*within, sort_key(key, order)]
+    others = [name for name in edges.columns if name not in (key, *within)]
     count = [] if partitions is None else [partitions]
-    spread = keyed.repartitionByRange(*count, *ordering, "_spread")
-    return spread.sortWithinPartitions(*ordering).select(*edges.columns)
+    return edges.repartitionByRange(*count, *vertex).sortWithinPartitions(*vertex, *others)
 
 
 def forward_index(edges: DataFrame, order: KeyOrder = "text") -> DataFrame:

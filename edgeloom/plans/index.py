@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.catalog import Relation, Relations
-from edgeloom.errors import OutputExistsError
+from edgeloom.errors import EdgeloomError, OutputExistsError
 from edgeloom.operators.index_lines import IndexKind, check_indexable, index_lines
 from edgeloom.operators.ranges import Sample, is_drawn, sample_fraction
 from edgeloom.runtime.files import Location, PathLike, move_files
@@ -22,8 +25,8 @@ from edgeloom.sources.text import read_lines, require_shards
 
 logger = logging.getLogger(__name__)
 
-# Consecutive relations share one sort up to this many source bytes, which bounds the work that a
-# failure can lose without paying for a separate sort of every small relation.
+# Consecutive relations share one sort up to this many source bytes. If it fails they are sorted
+# one by one, so this decides only how much work a failure wastes and never what it leaves.
 BATCH_BYTES = 16 * 1024**3
 TYPICAL_LINE_BYTES = 32
 
@@ -65,19 +68,28 @@ def index_dataset(
     shards = require_shards(source, [r.shards for r in pending])
     sizes = {name: sum(files.values()) for name, files in shards.items()}
 
-    for batch in [[r] for r in pending] if strict else _batches(pending, sizes):
+    batches = deque(_batches(pending, sizes))
+    while batches:
+        batch = batches.popleft()
         logger.info("sorting the %s index of %s", kind.value, ", ".join(r.name for r in batch))
         with out.staging() as staging:
             rejects = staging / "rejected"
-            files = stage_index(
-                read_lines(spark, source, [r.shards for r in batch]),
-                staging / "sorted",
-                kind,
-                batch,
-                on_malformed="error" if strict else Quarantine(rejects, ("relation",)),
-                layout=layout,
-                expected_bytes=sum(sizes[r.name] for r in batch),
-            )
+            try:
+                files = stage_index(
+                    read_lines(spark, source, [r.shards for r in batch]),
+                    staging / "sorted",
+                    kind,
+                    batch,
+                    on_malformed="error" if strict else Quarantine(rejects, ("relation",)),
+                    layout=layout,
+                    expected_bytes=sum(sizes[r.name] for r in batch),
+                )
+            except (EdgeloomError, PySparkException, Py4JJavaError, OSError) as error:
+                if len(batch) == 1:
+                    raise
+                logger.warning("sorting the relations one by one after: %.200s", error)
+                batches.extendleft([relation] for relation in reversed(batch))
+                continue
             for name in (r.name for r in batch):
                 _publish_rejects(rejects, out / QUARANTINE_FOLDER, name)
                 (out / name).set_aside()

@@ -11,6 +11,7 @@ from edgeloom.catalog import Relation, resolve_relations
 from edgeloom.errors import OutputExistsError
 from edgeloom.functions.fields import breaks_format, join_fields, second_field, starts_with_digit
 from edgeloom.functions.values import as_text
+from edgeloom.operators.edges import KeyOrder, sort_key
 from edgeloom.operators.index_lines import IndexKind, index_lines
 from edgeloom.plans.index import publish_relation
 from edgeloom.runtime.files import Location, PathLike, move_files
@@ -52,12 +53,16 @@ def write_text_index(
 
 
 def write_columnar_index(
-    edges: DataFrame, out: PathLike, key: str, layout: Layout = Layout.WHOLE_KEYS
+    edges: DataFrame,
+    out: PathLike,
+    key: str,
+    layout: Layout = Layout.WHOLE_KEYS,
+    order: KeyOrder = "native",
 ) -> Location:
     """Write typed ``edges`` to ``<out>/<relation>/`` as Parquet files that ascend by ``key``."""
     out = Location(edges.sparkSession, out).require_empty()
     with out.staging() as staging:
-        staged = stage_ordered_parquet(edges, staging / "sorted", key, layout)
+        staged = stage_ordered_parquet(edges, staging / "sorted", sort_key(key, order), layout)
         for relation, files in staged.items():
             folder = (out / quote(relation, safe="")).make_folder()
             move_files((file, folder / f"part-{n:05d}.parquet") for n, file in enumerate(files))

@@ -8,6 +8,7 @@ from edgeloom.catalog import RELATIONS
 from edgeloom.operators import edges as reshape
 from edgeloom.plans import clean, export, load, prune, upsert
 from edgeloom.plans.archive import unpack_delivery
+from edgeloom.plans.table_index import write_columnar_index
 from edgeloom.queries.sql_views import TIME_FORMAT, WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.sinks.quarantine import Quarantine
@@ -85,7 +86,7 @@ def cluster_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     edges = reshape.drop_null_ends(load_table(spark, sf_dir, "dated_edges"))
     out = scratch_folder(spark, "clustered-edges")
-    reshape.cluster_edges(edges, within=["relation"]).write.parquet(str(out))
+    write_columnar_index(edges, out, "src", order="text")
     return read_columnar_index(out, edges.schema, "src")
 
 
@@ -148,14 +149,12 @@ posts AS (
     SELECT src AS id FROM by_persons WHERE relation = 'post_hasCreator_person' AND src IN (
         SELECT dst FROM stored JOIN forums ON id = src WHERE relation = 'forum_containerOf_post')),
 parents AS (
-    SELECT src AS id, min(dst) FILTER (relation = 'comment_replyOf_post') AS post,
-        if(post IS NULL, min(dst), NULL) AS parent
+    SELECT src AS id, dst AS parent, relation = 'comment_replyOf_post' AS is_post
     FROM stored WHERE relation IN ('comment_replyOf_post', 'comment_replyOf_comment')
-        AND src IN (SELECT src FROM by_persons WHERE relation = 'comment_hasCreator_person')
-    GROUP BY src),
+        AND src IN (SELECT src FROM by_persons WHERE relation = 'comment_hasCreator_person')),
 replies AS (
-    SELECT id FROM parents WHERE post IN (SELECT id FROM posts)
-    UNION ALL SELECT parents.id FROM parents JOIN replies ON parent = replies.id),
+    SELECT id FROM parents WHERE is_post AND parent IN (SELECT id FROM posts)
+    UNION SELECT parents.id FROM parents JOIN replies ON parent = replies.id AND NOT is_post),
 sound AS (SELECT DISTINCT * FROM (
     SELECT 'Person' AS label, person_id AS id FROM persons UNION ALL SELECT 'Forum', id FROM forums
     UNION ALL SELECT 'Post', id FROM posts UNION ALL SELECT 'Comment', id FROM replies))

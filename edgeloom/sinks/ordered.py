@@ -1,8 +1,8 @@
 """Sorting relations into files that ascend by key, with one shuffle for all of them.
 
 Every task sorts one range of similar size. A cut inside an ordinary key is moved back to the start
-of that key and opens a new file. A key that fills several ranges is sorted by as many tasks, and
-its pieces are joined afterwards.
+of that key and opens a new file. A key that fills several ranges is sorted and written by as many
+tasks if their pieces can be joined for free, and else by one.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
 from edgeloom.runtime.files import Location
 from edgeloom.sinks.pieces import join_pieces, task_files, write_pieces
 
+# Cuts are collected and become part of the plan, so they hold only this much of any text.
+_CUT_CHARACTERS = 128
+
 
 class Layout(Enum):
     """How the sorted rows of a relation are divided into files."""
@@ -28,7 +31,7 @@ class Layout(Enum):
     WHOLE_KEYS = "whole-keys"
     """No key spans two files."""
     EVEN_FILES = "even-files"
-    """A hot key runs on into the next file. Nothing has to be joined, so this is the fastest."""
+    """A hot key runs on into the next file, so many tasks share it on any file system."""
     SINGLE_FILE = "single-file"
     """Exactly one file, for loaders that expect it."""
 
@@ -40,20 +43,18 @@ class _FilePlan:
     ranges: Ranges
     files: list[tuple[str, list[int]]]
 
-    def assemble(self, staging: Location, file_format: str) -> dict[str, list[Location]]:
+    def assemble(self, staging: Location) -> dict[str, list[Location]]:
         written = task_files(staging)
         by_relation: dict[str, list[Location]] = {relation: [] for relation, _ in self.files}
-        owners, pieces = [], []
         for relation, range_nos in self.files:
-            if found := [written[range_no] for range_no in range_nos if range_no in written]:
-                owners.append(relation)
-                pieces.append(found)
-        for relation, file in zip(owners, join_pieces(pieces, file_format), strict=True):
-            by_relation[relation].append(file)
+            if pieces := [written[range_no] for range_no in range_nos if range_no in written]:
+                by_relation[relation].append(join_pieces(pieces))
         return by_relation
 
 
-def _plan_files(sampled: Ranges, relations: Sequence[str], layout: Layout) -> _FilePlan:
+def _plan_files(
+    sampled: Ranges, relations: Sequence[str], layout: Layout, can_join: bool
+) -> _FilePlan:
     """Adjust sampled (relation, key, ...) cuts. Nulls move a cut to the start of its group."""
     starts = {relation: [((relation,), True)] for relation in sorted(relations)}
     for (relation, key), in_key in groupby(sampled.cuts, key=lambda cut: cut[:2]):
@@ -66,19 +67,36 @@ def _plan_files(sampled: Ranges, relations: Sequence[str], layout: Layout) -> _F
         for cut, opens_file in range_starts:
             if opens_file:
                 files.append((relation, []))
-            files[-1][1].append(len(cuts))
-            cuts.append(cut + (None,) * (len(sampled.schema) - len(cut)))
+            if opens_file or can_join:
+                files[-1][1].append(len(cuts))
+                cuts.append(cut + (None,) * (len(sampled.schema) - len(cut)))
     return _FilePlan(Ranges(sampled.schema, cuts[1:]), files)
 
 
 def _route(
-    rows: DataFrame, sample: Sample, relations: Sequence[str], key: Column, layout: Layout
+    rows: DataFrame,
+    sample: Sample,
+    relations: Sequence[str],
+    key: Column,
+    layout: Layout,
+    can_join: bool = False,
 ) -> tuple[DataFrame, _FilePlan]:
-    """Give every row its range. The input partition breaks ties among identical rows."""
-    others = [name for name in rows.columns if name != "relation"]
-    order = ["relation", key.alias("_key"), *others, F.spark_partition_id().alias("_spread")]
-    plan = _plan_files(Ranges.from_sample(sample, order), relations, layout)
-    return plan.ranges.assign(rows.select(*order)).drop("_key", "_spread"), plan
+    """Give every row its range. The input partition breaks ties among rows that start alike.
+
+    Keys that are too long for a cut stay together with all that start like them.
+    """
+
+    def shortened(value: Column) -> Column:
+        is_text = rows.select(value).dtypes[0][1] == "string"
+        return F.substring(value, 1, _CUT_CHARACTERS) if is_text else value
+
+    is_short = F.length(key.cast("string")) < _CUT_CHARACTERS
+    others = [shortened(F.col(name)) for name in rows.columns if name != "relation"]
+    ties = [F.when(is_short, tie) for tie in [*others, F.spark_partition_id()]]
+    place = {f"_place_{n}": column for n, column in enumerate([shortened(key), *ties])}
+    order = ["relation", *(column.alias(name) for name, column in place.items())]
+    plan = _plan_files(Ranges.from_sample(sample, order), relations, layout, can_join)
+    return plan.ranges.assign(rows.withColumns(place)).drop(*place), plan
 
 
 def stage_ordered_text(
@@ -96,7 +114,8 @@ def stage_ordered_text(
     """
     key = first_field(F.col("line"))
     lines = lines.select("relation", "line")
-    routed, plan = _route(lines, sample or Sample.of(lines), list(headers), key, layout)
+    sample = sample or Sample.of(lines)
+    routed, plan = _route(lines, sample, list(headers), key, layout, staging.can_concatenate())
     openings = constant(
         [{RANGE_NO: range_nos[0], "header": headers[name]} for name, range_nos in plan.files],
         f"array<struct<{RANGE_NO}: int, header: string>>",
@@ -109,19 +128,19 @@ def stage_ordered_text(
     write_pieces(text, staging, "text")
     return {
         name: [file for file in files if file.size() > len(headers[name].encode()) + 1] or files[:1]
-        for name, files in plan.assemble(staging, "text").items()
+        for name, files in plan.assemble(staging).items()
     }
 
 
 def stage_ordered_parquet(
-    rows: DataFrame, staging: Location, key: str, layout: Layout = Layout.WHOLE_KEYS
+    rows: DataFrame, staging: Location, key: Column, layout: Layout = Layout.WHOLE_KEYS
 ) -> dict[str, list[Location]]:
     """Sort each ``relation`` of ``rows`` by ``key`` into Parquet files, and list them in order."""
     sizes = dict(rows.groupBy("relation").count().collect())
     if not sizes:
         return {}
     sample = Sample.of(rows, sum(sizes.values()))
-    routed, plan = _route(rows, sample, list(sizes), F.col(key), layout)
+    routed, plan = _route(rows, sample, list(sizes), key, layout)
     ordered = plan.ranges.distribute(routed).drop(RANGE_NO).sortWithinPartitions(key)
     write_pieces(ordered, staging, "parquet")
-    return plan.assemble(staging, "parquet")
+    return plan.assemble(staging)

@@ -1,28 +1,16 @@
-"""Files that are too large for one task: sorted and written as pieces in parallel, then joined.
+"""Files that tasks write, and joining the pieces of a large one where that costs nothing.
 
-Joining never shuffles or sorts, and takes the cheapest way that the file system offers:
-
-* On a mounted file system, every text piece is copied to its offset by a task of its own.
-* HDFS relinks the blocks of text pieces.
-* Otherwise, and for Parquet, one task per file streams its pieces through a fixed buffer.
+Every byte is written once. A file system that relinks blocks, as HDFS does, lets many tasks write
+the pieces of one text file. Anywhere else, and for Parquet, a file is the work of one task.
 """
 
 from __future__ import annotations
 
-import shutil
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
-from itertools import accumulate
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow import parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from edgeloom.runtime.files import Location, unique_name
-from edgeloom.runtime.session import run_together
-
-Pieces = Sequence[Location]
-_COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
 
 def write_pieces(rows: DataFrame, folder: Location, file_format: str, *partition_by: str) -> None:
@@ -41,80 +29,12 @@ def task_files(folder: Location) -> dict[int, Location]:
     }
 
 
-def join_pieces(files: Sequence[Pieces], file_format: str) -> list[Location]:
-    """Turn each list of staged ``text`` or ``parquet`` pieces into one staged file."""
-    split = [pieces for pieces in files if len(pieces) > 1]
-    joined = iter(_join(split, file_format) if split else [])
-    return [next(joined) if len(pieces) > 1 else pieces[0] for pieces in files]
-
-
-def _join(files: Sequence[Pieces], file_format: str) -> list[Location]:
-    place = files[0][0]
-    if place.mounted_path:
-        return _copy_to_offsets(files) if file_format == "text" else _copy_row_groups(files)
-    if file_format == "text" and place.can_concatenate():
-        return [_relink(pieces) for pieces in files]
-    return run_together(place.spark, *(partial(_rewrite, pieces, file_format) for pieces in files))
-
-
-def _copy_to_offsets(files: Sequence[Pieces]) -> list[Location]:
-    targets = [pieces[0].parent / unique_name("joined") for pieces in files]
-    copies = []
-    for pieces, target in zip(files, targets, strict=True):
-        *offsets, size = accumulate((piece.size() for piece in pieces), initial=0)
-        with open(target.mounted_path, "xb") as file:
-            file.truncate(size)
-        paths = [piece.mounted_path for piece in pieces]
-        copies += [(path, target.mounted_path, at) for path, at in zip(paths, offsets, strict=True)]
-    _run_in_tasks(targets[0].spark, _copy_bytes, copies)
-    return targets
-
-
-def _copy_bytes(piece: str, target: str, offset: int) -> str:
-    # A retried task writes the same bytes to the same place.
-    with open(piece, "rb") as source, open(target, "r+b") as sink:
-        sink.seek(offset)
-        shutil.copyfileobj(source, sink, _COPY_BUFFER_BYTES)
-    return target
-
-
-def _copy_row_groups(files: Sequence[Pieces]) -> list[Location]:
-    spark = files[0][0].spark
-    paths = [[piece.mounted_path for piece in pieces] for pieces in files]
-    return [Location(spark, f"file:{path}") for path in _run_in_tasks(spark, _copy_parquet, paths)]
-
-
-def _copy_parquet(*pieces: str) -> str:
-    # Each attempt has a file of its own, so a retried task cannot damage another's.
-    target = unique_name(pieces[0])
-    with parquet.ParquetWriter(target, parquet.read_schema(pieces[0])) as sink:
-        for path in pieces:
-            with parquet.ParquetFile(path) as piece:
-                for row_group in range(piece.num_row_groups):
-                    sink.write_table(piece.read_row_group(row_group))
-    return target
-
-
-def _run_in_tasks(spark: SparkSession, work: Callable[..., str], calls: Sequence) -> list[str]:
-    """Call ``work`` in one task for each list of arguments in ``calls``, and list the results."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [work(*calls[call_no]) for call_no in batch["id"].to_pylist()]
-            yield batch.append_column("result", pa.array(results))
-
-    tasks = spark.range(len(calls), numPartitions=len(calls))
-    return [row.result for row in sorted(tasks.mapInArrow(run, "id long, result string").collect())]
-
-
-def _relink(pieces: Pieces) -> Location:
-    first, *others = pieces
-    first.concatenate([piece.move_to(first.parent / unique_name("piece")) for piece in others])
-    return first
-
-
-def _rewrite(pieces: Pieces, file_format: str) -> Location:
-    folder = pieces[0].parent / unique_name("joined")
-    scans = [folder.spark.read.load(piece.for_reading, file_format).coalesce(1) for piece in pieces]
-    write_pieces(reduce(DataFrame.union, scans).coalesce(1), folder, file_format)
-    return task_files(folder)[0]
+def join_pieces(pieces: Sequence[Location]) -> Location:
+    """Staged pieces as one staged file. Several need a file system that ``can_concatenate``."""
+    if len(pieces) == 1:
+        return pieces[0]
+    # Some file systems append to the target and others replace it; an empty one suits both.
+    joined = pieces[0].parent / unique_name("joined")
+    joined.write_text()
+    joined.concatenate([piece.move_to(joined.parent / unique_name("piece")) for piece in pieces])
+    return joined

@@ -27,7 +27,8 @@ _PIECES_PER_TASK = 4
 def write_line_files(lines: DataFrame, out: PathLike) -> None:
     """Write ``file_name``, ``line_no``, ``line`` rows as files of those names and line order.
 
-    A long file is written by several tasks. An existing file is never replaced.
+    It takes one job. Where pieces can be joined for free, a long file is written by several
+    tasks. An existing file is never replaced.
     """
     out = Location(lines.sparkSession, out)
     line = F.col("line")
@@ -35,6 +36,7 @@ def write_line_files(lines: DataFrame, out: PathLike) -> None:
     opens_with_mark = (F.col("line_no") == 1) & line.startswith(_BYTE_ORDER_MARK)
     text = F.when(opens_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
     piece_no = F.floor(F.col("line_no") * _PIECES_PER_TASK / rows_per_task(out.spark))
+    piece_no = piece_no if out.can_concatenate() else F.lit(0)
     piece = F.concat_ws("-", piece_no.cast("string"), "file_name")
     pieces = lines.select(piece.alias("piece"), "line_no", text.alias("line")).repartition("piece")
     ordered = pieces.sortWithinPartitions("piece", "line_no").drop("line_no")
@@ -47,7 +49,7 @@ def write_line_files(lines: DataFrame, out: PathLike) -> None:
                 raise ValueError(f"{file_name!r} is not the name of a file in a flat folder")
             files[file_name][int(number)] = file
         in_order = [[found[number] for number in sorted(found)] for found in files.values()]
-        move_files(zip(join_pieces(in_order, "text"), (out / name for name in files), strict=True))
+        move_files(zip(map(join_pieces, in_order), (out / name for name in files), strict=True))
 
 
 def write_vertex_shards(lines: DataFrame, out: PathLike, new_columns: Sequence[str] = ()) -> None:

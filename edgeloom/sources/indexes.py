@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgeloom.functions.fields import first_field, second_field, starts_with_digit
 from edgeloom.runtime.files import Location
 from edgeloom.sources.runs import SPLIT, number_runs, summarize_splits
-from edgeloom.sources.text import as_lines, pin_file_splits, source_split
+from edgeloom.sources.text import as_lines, source_split
 
 
 def _open(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
     """The lines of index folders and their ``SPLIT``. Each folder is named after its relation."""
-    pin_file_splits(spark)
     folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
     relation = F.substring_index(folder_and_file, "/", 1).alias("relation")
     return as_lines(spark.read.text([f.for_reading for f in folders]), relation, source_split())
@@ -28,25 +27,13 @@ def _is_edge() -> Column:
     return starts_with_digit(line) | starts_with_digit(second_field(line))
 
 
-def _edges(lines: DataFrame) -> DataFrame:
-    return lines.where(_is_edge()).withColumn("key", first_field(F.col("line")))
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per relation the ``header`` that opens each of its files, or null if none does."""
-    openings = lines.where(F.col("split") == 0)
-    located = openings.withColumn("position", F.monotonically_increasing_id())
-    text = F.when(~_is_edge(), F.col("line")).alias("text")
-    texts = located.groupBy("relation", "file_name", text)
-    firsts = texts.agg(F.min("position").alias("position")).groupBy("relation", "file_name")
-    files = firsts.agg(F.min_by("text", "position").alias("text"))
-    agreed = (F.count("text") == F.count("*")) & (F.min("text") == F.max("text"))
-    return files.groupBy("relation").agg(F.when(agreed, F.min("text")).alias("header"))
+def _keyed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("key", F.when(_is_edge(), first_field(F.col("line"))))
 
 
 def read_index_lines(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
     """``relation`` and ``line`` of every edge in text index folders, in one plain scan."""
-    return _edges(_open(spark, folders)).select("relation", "line")
+    return _open(spark, folders).where(_is_edge()).select("relation", "line")
 
 
 def read_index(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
@@ -54,7 +41,7 @@ def read_index(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
 
     Runs count from 1 in each relation, across its files in name order.
     """
-    return number_runs(_edges(_open(spark, folders))).select("relation", "run_no", "line")
+    return number_runs(_keyed(_open(spark, folders))).select("relation", "run_no", "line")
 
 
 def index_runs(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
@@ -62,7 +49,7 @@ def index_runs(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
 
     ``edges_before`` and ``bytes_before`` tell where it starts. Line ends count, and headers do not.
     """
-    sized = _edges(_open(spark, folders)).select(
+    sized = _keyed(_open(spark, folders)).select(
         *SPLIT, "key", F.lit(1).alias("edges"), (F.octet_length("line") + 1).alias("bytes")
     )
     amounts = ["edges", "bytes"]
@@ -81,38 +68,48 @@ def inspect_index(spark: SparkSession, folders: Iterable[Location]) -> DataFrame
 
     ``header`` is the first line of every file, or null if they disagree. ``order_faults`` counts
     the places where a key descends or goes on in another file. The rest are its ``edges``,
-    ``runs``, ``first_key``, ``last_key`` and ``edge_bytes`` with line ends.
+    ``runs``, ``longest_run`` in lines, ``first_key``, ``last_key`` and ``edge_bytes`` with line
+    ends. It takes one scan.
     """
-    lines = _open(spark, folders)
-    sized = _edges(lines).withColumn("bytes", F.octet_length("line") + 1)
+    lines = _keyed(_open(spark, folders)).withColumns(
+        {"bytes": F.octet_length("line") + 1, "header": F.when(F.isnull("key"), F.col("line"))}
+    )
+    splits, openings = summarize_splits(lines.drop("line"), ["bytes"])
+    agreed = (F.count("header") == F.count("*")) & (F.min("header") == F.max("header"))
+    headers = openings.groupBy("relation").agg(F.when(agreed, F.min("header")).alias("header"))
+
     first, previous, place = F.col("first_key"), F.col("previous_key"), F.struct(*SPLIT)
     spans_files = (first == previous) & (F.col("file_name") != F.col("previous_file"))
-    splits = summarize_splits(sized, ["bytes"]).groupBy("relation")
-    measures = splits.agg(
+    measures = _with_whole_first_run(splits).groupBy("relation").agg(
         F.sum("lines").alias("edges"),
         (F.sum("runs") - F.count_if(first == previous)).alias("runs"),
+        F.max(F.greatest("longest_run", "first_run")).alias("longest_run"),
         F.min_by(first, place).alias("first_key"),
         F.max_by("last_key", place).alias("last_key"),
         F.sum("bytes").alias("edge_bytes"),
         (F.sum("descents") + F.count_if((first < previous) | spans_files)).alias("order_faults"),
     )
-    return _headers(lines).join(measures, "relation", "left").fillna(0)
+    return headers.join(measures, "relation", "left").fillna(0)
+
+
+def _with_whole_first_run(splits: DataFrame) -> DataFrame:
+    """Lengthen each split's ``first_run`` by its lines in the splits before."""
+    in_order = Window.partitionBy("relation").orderBy("file_name", "split")
+    goes_on, end = F.col("first_key").eqNullSafe(F.col("previous_key")), F.col("end")
+    last_start = F.when(~goes_on | (F.col("runs") > 1), end - F.col("last_run"))
+    start = F.max(last_start).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.when(goes_on, end - F.col("lines") - start).otherwise(0)
+    ended = splits.withColumn("end", F.sum("lines").over(in_order))
+    return ended.withColumn("first_run", F.col("first_run") + earlier)
 
 
 def describe_index(spark: SparkSession, folders: Iterable[Location]) -> DataFrame:
-    """A manifest: ``inspect_index``, and as ``longest_run`` the lines of the commonest key."""
-    folders = list(folders)
-    keys = _edges(_open(spark, folders)).groupBy("relation", "key").count()
-    longest = keys.groupBy("relation").agg(F.max("count").alias("longest_run"))
-    manifest = inspect_index(spark, folders).join(longest, "relation", "left").fillna(0)
-    return manifest.select(
-        "relation", "header", "edges", "runs", "longest_run", "first_key", "last_key", "edge_bytes"
-    )
+    """A manifest: what ``inspect_index`` measures, without its count of faults."""
+    return inspect_index(spark, folders).drop("order_faults")
 
 
 def read_columnar_index(root: Location, schema: StructType | str, key: str) -> DataFrame:
     """The rows of a Parquet index with ``run_no``, which numbers each relation's runs of keys."""
-    pin_file_splits(root.spark)
     files = root.spark.read.schema(schema).parquet(root.for_reading, recursiveFileLookup=True)
     located = files.select("*", "_metadata.file_name", source_split())
     numbered = number_runs(located.withColumnRenamed(key, "key"))

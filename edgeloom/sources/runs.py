@@ -2,15 +2,15 @@
 
 A window function could look at the row before only after shuffling every row, although a scan has
 each file split in order already. So each task counts along its own splits, and Spark adds up the
-splits, one row for each.
+splits, one row for each. The files are scanned once.
 
-The rows must come straight from a scan. They need the columns of ``SPLIT`` and a non-null ``key``.
+The rows must come straight from a scan. They need the columns of ``SPLIT`` and a ``key``. Rows with
+a null key are skipped, except that the first row of a file is kept as its opening.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,30 +19,30 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from edgeloom.operators.joins import lookup
-from edgeloom.sources.text import from_first_pass
+from edgeloom.runtime.scratch import checkpoint, store
 
 SPLIT = ("relation", "file_name", "split")
 
 
-def summarize_splits(rows: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
-    """One row per split: its ``lines``, ``runs``, key ``descents`` and the sums of ``amounts``.
+def summarize_splits(rows: DataFrame, amounts: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """One row per split with keys, and the first row of each file.
 
-    It also has its ``first_key`` and ``last_key``, and the ``previous_key`` and ``previous_file``
-    that end the split before it in its relation.
+    A split has its ``lines``, ``runs``, key ``descents`` and the sums of ``amounts``; the lines of
+    its ``first_run``, ``last_run`` and ``longest_run``; its ``first_key`` and ``last_key``; and the
+    ``previous_key`` and ``previous_file`` that end the split before it in its relation.
     """
-    counts = ["lines", "runs", "descents", *amounts]
-    ends = _count_along(rows.select(*SPLIT, "key", *amounts), counts, ends_only=True)
-    splits = ends.groupBy(*SPLIT).agg(
-        *(F.max(f"{name}_so_far").alias(name) for name in counts),
+    counts = ["lines", "runs", "descents", "first_run", "last_run", "longest_run", *amounts]
+    ends = checkpoint(_count_along(rows, counts, ends_only=True))
+    splits = ends.dropna(subset="key").groupBy(*SPLIT).agg(
+        *(F.max_by(f"{name}_so_far", "lines_so_far").alias(name) for name in counts),
         F.min_by("key", "lines_so_far").alias("first_key"),
         F.max_by("key", "lines_so_far").alias("last_key"),
     )
-    return splits.withColumns(
-        {
-            "previous_key": F.lag("last_key").over(_in_relation()),
-            "previous_file": F.lag("file_name").over(_in_relation()),
-        }
-    )
+    previous = {
+        "previous_key": F.lag("last_key").over(_in_relation()),
+        "previous_file": F.lag("file_name").over(_in_relation()),
+    }
+    return splits.withColumns(previous), ends.where(F.isnull("key")).select(*rows.columns)
 
 
 def number_runs(rows: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
@@ -52,16 +52,22 @@ def number_runs(rows: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
     are columns of counts, ``<name>_so_far`` is the relation's sum up to and with the row.
     """
     counts = ["runs", *amounts]
-    goes_on = F.col("first_key").eqNullSafe(F.col("previous_key")).cast("int")
-    added = {name: F.col(name) for name in amounts} | {"runs": F.col("runs") - goes_on}
-    offsets = summarize_splits(rows, amounts).select(
+    counted = store(_count_along(rows, counts))
+    splits = counted.where("is_end").groupBy(*SPLIT).agg(
+        *(F.max(f"{name}_so_far").alias(name) for name in counts),
+        F.min_by("key", "runs_so_far").alias("first_key"),
+        F.max_by("key", "runs_so_far").alias("last_key"),
+    )
+    goes_on = F.col("first_key").eqNullSafe(F.lag("last_key").over(_in_relation())).cast("int")
+    added = {name: F.col(name) for name in amounts} | {"runs": F.col("runs") - F.col("goes_on")}
+    offsets = splits.withColumn("goes_on", goes_on).select(
         *SPLIT,
         *((F.sum(added[n]).over(_in_relation()) - F.col(n)).alias(f"{n}_before") for n in counts),
     )
     run_no, *sums = (F.col(f"{name}_before") + F.col(f"{name}_so_far") for name in counts)
-    return lookup(_count_along(rows, counts), offsets, SPLIT).select(
+    return lookup(counted, offsets, SPLIT).select(
         *rows.columns,
-        from_first_pass(run_no).alias("run_no"),
+        run_no.alias("run_no"),
         *(total.alias(f"{name}_so_far") for name, total in zip(amounts, sums, strict=True)),
     )
 
@@ -71,33 +77,93 @@ def _in_relation() -> WindowSpec:
 
 
 def _count_along(rows: DataFrame, counts: Sequence[str], ends_only: bool = False) -> DataFrame:
-    """Add ``<name>_so_far`` within the split. ``ends_only`` drops most rows between its ends."""
-    added = {f"{name}_so_far": F.lit(None).cast("bigint") for name in counts}
-    count = partial(_count_batches, counts=counts, ends_only=ends_only)
-    return rows.mapInArrow(count, rows.withColumns(added).schema)
-
-
-def _count_batches(
-    batches: Iterator[pa.RecordBatch], counts: Sequence[str], ends_only: bool
-) -> Iterator[pa.RecordBatch]:
-    last_row, carried = None, dict.fromkeys(counts, 0)
-    for batch in batches:
-        now = batch.select([*SPLIT, "key"])
-        before = pa.concat_batches([now[:1] if last_row is None else last_row, now[:-1]])
-        differs = [np.asarray(pc.not_equal(a, b)) for a, b in zip(now.columns, before.columns)]
-        opens_split = np.any(differs[:-1], axis=0)
-        opens_split[0] |= last_row is None
-        last_row = now[-1:]
-        steps = {
-            "lines": np.ones(len(batch), np.int64),
-            "runs": opens_split | differs[-1],
-            "descents": ~opens_split & np.asarray(pc.less(now["key"], before["key"])),
-        }
-        for name in counts:
-            step = steps[name] if name in steps else np.asarray(batch[name])
-            total = carried[name] + np.cumsum(step, dtype=np.int64)
-            total -= np.maximum.accumulate(np.where(opens_split, total - step, 0))
-            carried[name] = total[-1]
-            batch = batch.append_column(f"{name}_so_far", pa.array(total))
-        closes_split_or_batch = np.append(opens_split[1:], True)
-        yield batch.filter(opens_split | closes_split_or_batch) if ends_only else batch
+    """Add ``<name>_so_far`` within the split. A row ``is_end`` at least where it ends a split.
+
+    ``ends_only`` keeps just those rows, and adds each file's first row with a null key.
+    """
+    added = {f"{name}_so_far": "bigint" for name in counts} | {"is_end": "boolean"}
+    blanks = {name: F.lit(None).cast(data_type) for name, data_type in added.items()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, last_row = _SplitCounter(counts), None
+        for batch in batches:
+            if ends_only:
+                yield _file_openings(batch, last_row, counts)
+            if len(keyed := batch.filter(batch["key"].is_valid())):
+                counted = counter.count(keyed)
+                yield counted.filter(counted["is_end"]) if ends_only else counted
+            last_row = batch[-1:]
+
+    return rows.mapInArrow(count, rows.withColumns(blanks).schema.toNullable())
+
+
+def _file_openings(
+    batch: pa.RecordBatch, last_row: pa.RecordBatch | None, counts: Sequence[str]
+) -> pa.RecordBatch:
+    rows = batch.filter(_changes(batch, last_row, SPLIT) & (np.asarray(batch["split"]) == 0))
+    blanks = {"key": rows["key"].type, **{f"{name}_so_far": pa.int64() for name in counts}}
+    nulls = {name: pa.nulls(len(rows), data_type) for name, data_type in blanks.items()}
+    return _with_columns(rows, nulls, np.ones(len(rows), bool))
+
+
+def _with_columns(batch: pa.RecordBatch, added: dict, is_end: np.ndarray) -> pa.RecordBatch:
+    columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+    return pa.record_batch(columns | added | {"is_end": is_end})
+
+
+def _before(column: str, batch: pa.RecordBatch, last_row: pa.RecordBatch | None) -> pa.Array:
+    first = batch[:1] if last_row is None else last_row
+    return pa.concat_arrays([first[column], batch[column][:-1]])
+
+
+def _changes(
+    batch: pa.RecordBatch, last_row: pa.RecordBatch | None, columns: Sequence[str]
+) -> np.ndarray:
+    """True for each row that differs in ``columns`` from the row before it, or has none."""
+    differs = [pc.not_equal(batch[name], _before(name, batch, last_row)) for name in columns]
+    changes = np.any([np.asarray(column) for column in differs], axis=0)
+    changes[0] |= last_row is None
+    return changes
+
+
+class _SplitCounter:
+    """Running counts that go on from batch to batch and start afresh in every split."""
+
+    def __init__(self, counts: Sequence[str]) -> None:
+        self._carried = dict.fromkeys(counts, 0)
+        self._last_row: pa.RecordBatch | None = None
+
+    def count(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        opens_split = _changes(batch, self._last_row, SPLIT)
+        opens_run = opens_split | _changes(batch, self._last_row, ["key"])
+        so_far: dict[str, np.ndarray] = {}
+        for name, carried in self._carried.items():
+            if name == "longest_run":
+                # Raising each split above the one before keeps the maxima apart.
+                floor = np.cumsum(opens_split) << 40
+                highest = np.maximum.accumulate(floor + so_far["last_run"])
+                so_far[name] = np.maximum(highest, carried) - floor
+            else:
+                step = self._step(name, batch, opens_run, so_far)
+                total = carried + np.cumsum(step, dtype=np.int64)
+                restarts = opens_run if name == "last_run" else opens_split
+                so_far[name] = total - np.maximum.accumulate(np.where(restarts, total - step, 0))
+        self._carried = {name: totals[-1] for name, totals in so_far.items()}
+        self._last_row = batch[-1:]
+        added = {f"{name}_so_far": totals for name, totals in so_far.items()}
+        return _with_columns(batch, added, opens_split | np.append(opens_split[1:], True))
+
+    def _step(
+        self, name: str, batch: pa.RecordBatch, opens_run: np.ndarray, so_far: dict[str, np.ndarray]
+    ) -> np.ndarray:
+        match name:
+            case "lines" | "last_run":
+                return np.ones(len(batch), np.int64)
+            case "runs":
+                return opens_run
+            case "first_run":
+                return so_far["runs"] == 1
+            case "descents":
+                falls = pc.less(batch["key"], _before("key", batch, self._last_row))
+                return np.asarray(falls) & (so_far["lines"] > 1)
+        return np.asarray(batch[name])

@@ -13,8 +13,7 @@ from edgeloom.functions.relations import table_of_file
 from edgeloom.operators.joins import lookup
 from edgeloom.operators.projection import compute_once
 from edgeloom.runtime.files import Location, PathLike
-
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+from edgeloom.runtime.scratch import store
 
 
 def require_shards(folder: Location, shard_sets: Sequence[ShardSet]) -> dict[str, dict[str, int]]:
@@ -71,16 +70,15 @@ def read_numbered_lines(
 ) -> DataFrame:
     """Like ``read_lines``, with ``line_no`` from 1 and, if asked, the file's first line.
 
-    A first pass counts the lines of each split. Their running sum, one row per split, then turns
-    positions within a split into line numbers, so the lines themselves are not shuffled.
+    The text is scanned once, and stored with each line's position in its task. A running sum over
+    one row per split then turns positions into line numbers, so no line is shuffled, and whatever
+    reads the result again reads the columnar copy.
     """
-    pin_file_splits(spark)
     position = F.monotonically_increasing_id().alias("position")
-    lines = as_lines(_open(spark, folder, shard_sets), source_split(), position)
-    so_far = Window.partitionBy("file_name").orderBy("split")
-    first, last = F.col("first"), F.col("last")
-    measures = [F.min("position").alias("first"), F.max("position").alias("last")]
-    facts = [first, last, (F.sum(last - first + 1).over(so_far) - last).alias("shift")]
+    lines = store(as_lines(_open(spark, folder, shard_sets), source_split(), position))
+    so_far, last = Window.partitionBy("file_name").orderBy("split"), F.col("last")
+    measures = [F.count("*").alias("lines"), F.max("position").alias("last")]
+    facts = [(F.sum("lines").over(so_far) - last).alias("shift")]
     if headers:
         in_first_split = F.when(F.col("split") == 0, F.col("line"))
         measures.append(F.min_by(in_first_split, "position").alias("first_line"))
@@ -88,28 +86,9 @@ def read_numbered_lines(
     split_id = ["file_name", "split"]
     splits = lines.groupBy(*split_id).agg(*measures).select(*split_id, *facts)
 
-    line_no = F.when(F.col("position").between(first, last), F.col("position") + F.col("shift"))
-    return lookup(lines, splits, split_id).select(
-        "file_name",
-        from_first_pass(line_no).alias("line_no"),
-        "line",
-        *(["header"] if headers else []),
-    )
-
-
-def from_first_pass(number: Column) -> Column:
-    """Fail where ``number`` is null, which means that an earlier pass split the files elsewhere."""
-    return F.coalesce(number, F.raise_error("file split settings changed while reading"))
-
-
-def pin_file_splits(spark: SparkSession) -> None:
-    """Make every pass over the same files split them at the same offsets.
-
-    Unless ``spark.sql.files.minPartitionNum`` is set, Spark sizes splits by the cores that are
-    alive at that moment, so a lost executor would move them. This fixes it at its current value.
-    """
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    numbered = lookup(lines, splits, split_id)
+    return numbered.select("file_name", line_no, "line", *(["header"] if headers else []))
 
 
 def lines_of(lines: DataFrame, shard_sets: Sequence[ShardSet], column: str) -> DataFrame:

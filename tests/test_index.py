@@ -85,14 +85,14 @@ def test_irregular_lines(spark, tmp_path, kind, kept, set_aside):
 
 
 @pytest.mark.parametrize("layout", Layout)
-def test_hot_keys_are_sorted_by_many_tasks(spark, tmp_path, tiny_tasks, layout):
+def test_hot_keys_on_every_file_system(spark, folder, tmp_path, tiny_tasks, layout):
     rng = Random(1)
     lines = [f"{rng.randrange(300)}|{n}|d" for n in range(700)]
     lines += [f"15|{n}|d" for n in range(700)] + ["99|1|same"] * 700
     rng.shuffle(lines)
     shards = {f"{LIKES}_{n}.csv": lines[n::4] for n in range(4)}
-    source = write_shards(tmp_path / "source", shards)
-    index_dataset(spark, source, tmp_path / "out", "forward", [LIKES], layout=layout)
+    write_shards(tmp_path / "source", shards)
+    index_dataset(spark, folder / "source", folder / "out", "forward", [LIKES], layout=layout)
 
     files = list(read_shards(tmp_path / "out" / LIKES).values())
     assert {file[0] for file in files} == {LIKES_HEADER}
@@ -148,6 +148,23 @@ def test_strict_run_keeps_the_relations_before_its_failure(spark, source, tmp_pa
     assert (tmp_path / "out" / LIKES / "_SUCCESS").exists()
 
 
+def test_unreadable_shard_keeps_the_relations_before_it(spark, source, tmp_path):
+    # A made-up checksum file makes reading this shard fail.
+    (source / f".{TAGS}_0_0.csv.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    with pytest.raises(Exception, match=f"{TAGS}_0_0.csv"):
+        index_dataset(spark, source, tmp_path / "out", "reverse", [LIKES, TAGS, KNOWS])
+    assert [path.parent.name for path in (tmp_path / "out").rglob("_SUCCESS")] == [LIKES]
+
+
+def test_keys_longer_than_a_cut_stay_in_order(spark, tmp_path, tiny_tasks):
+    lines = [f"{n}|{'7' * 200 if n % 4 else ''}{n % 30}" for n in range(900)]
+    source = write_shards(tmp_path / "source", {f"{TAGS}_{n}.csv": lines[n::3] for n in range(3)})
+    index_dataset(spark, source, tmp_path / "out", "reverse", [TAGS], layout=Layout.EVEN_FILES)
+    files = read_shards(tmp_path / "out" / TAGS).values()
+    keys = [line.split("|")[0] for file in files for line in file[1:]]
+    assert len(files) > 1 and keys == sorted(line.split("|")[1] for line in lines)
+
+
 def test_resume_rebuilds_only_what_is_unfinished(spark, source, tmp_path):
     out, relations = tmp_path / "out", [LIKES, TAGS, KNOWS]
 
@@ -202,13 +219,21 @@ def test_text_index_of_a_typed_table(spark, tmp_path):
     assert read_shards(tmp_path / KNOWS) == {f"{KNOWS}-r-00000": lines}
 
 
-def test_columnar_index_keeps_a_hot_vertex_in_one_file(spark, tmp_path, tiny_tasks):
+def test_columnar_index_keeps_a_hot_vertex_in_one_file(spark, folder, tmp_path, tiny_tasks):
     edges = [("a", n % 40 - 3, n) for n in range(400)] + [("a", 10, n) for n in range(700)]
     edges += [("b/c", 1, 1)]
-    write_columnar_index(frame(spark, edges, "plain_edges"), tmp_path / "out", "src")
+    write_columnar_index(frame(spark, edges, "plain_edges"), folder / "out", "src")
 
     files = [parquet.read_table(f) for f in sorted((tmp_path / "out" / "a").glob("*.parquet"))]
     keys = [file["src"].to_pylist() for file in files]
     assert len(files) > 1 and all(before[-1] < after[0] for before, after in pairwise(keys))
     assert [*chain(*keys)] == sorted(src for relation, src, _ in edges if relation == "a")
     assert_rows(spark.read.parquet(str(tmp_path / "out"), recursiveFileLookup=True), edges)
+
+
+def test_no_source_of_a_text_ordered_index_spans_two_files(spark, tmp_path, tiny_tasks):
+    edges = frame(spark, [("a", n % 23, n) for n in range(1000)], "plain_edges")
+    write_columnar_index(edges, tmp_path, "src", order="text")
+    files = sorted((tmp_path / "a").glob("*.parquet"))
+    runs = [key for file in files for key in parquet.read_table(file)["src"].unique().to_pylist()]
+    assert len(files) > 1 and runs == sorted(range(23), key=str)

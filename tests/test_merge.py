@@ -147,3 +147,15 @@ def test_lost_person_is_found_out(spark, source, tmp_path):
     merged = write_shards(tmp_path / "merged", {**MERGED, "person_0_0.csv": [HEADER]})
     with pytest.raises(VerificationError):
         verify_merge(spark, source, merged)
+
+
+def test_merge_of_a_long_shard_on_every_file_system(spark, folder, tmp_path, tiny_tasks):
+    shards = {
+        "person_0_0.csv": ["id", *map(str, range(300))],
+        "person_email_emailaddress_0_0.csv": ["id|email", "299|b", "299|a"],
+        "person_speaks_language_0_0.csv": ["id|language"],
+    }
+    write_shards(tmp_path / "source", shards)
+    merge_vertex_properties(spark, folder / "source", folder / "out")
+    merged = ["id|email|language", *(f"{n}||" for n in range(299)), "299|b;a|"]
+    assert read_shards(tmp_path / "out") == {"person_0_0.csv": merged}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import groupby, pairwise, permutations
 from random import Random
 
 import pytest
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from edgeloom.layouts.adjacency import adjacency_segments
 from edgeloom.layouts.compressed_rows import write_compressed_rows
 from edgeloom.operators import edges as reshape
-from edgeloom.operators.cooccurrence import top_partners
+from edgeloom.operators import ranges
+from edgeloom.operators.components import component_labels
+from edgeloom.operators.cooccurrence import offers_through_hubs, top_partners
 from edgeloom.operators.joins import BROADCAST_BYTES_SETTING, lookup, skew_join
 from edgeloom.operators.numbering import running_totals
 from edgeloom.operators.properties import collect_properties
@@ -51,10 +53,31 @@ def test_indexes_of_a_table(spark, index, order, keys):
     assert [row.src for row in index(frame(spark, EDGES, EDGE_SCHEMA), order).collect()] == keys
 
 
-def test_clustering_spreads_identical_rows(spark):
-    edges = spark.range(6000, numPartitions=12).selectExpr("if(id % 2 = 0, 7, id) src", "1 dst")
-    sizes = reshape.cluster_edges(edges, partitions=6).groupBy(F.spark_partition_id()).count()
-    assert max(row["count"] for row in sizes.collect()) < 1500
+@pytest.mark.parametrize(
+    "index", [reshape.forward_index, reshape.reverse_index, reshape.dual_index]
+)
+def test_no_key_of_an_index_spans_two_files(spark, tmp_path, index):
+    edges = spark.range(6000).selectExpr("if(id % 3 = 0, 7, id % 41) src", "id % 37 dst", "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        index(edges).write.parquet(str(tmp_path / "out"))
+    files = [parquet.read_table(file) for file in sorted((tmp_path / "out").glob("*.parquet"))]
+    runs = [key for file in files for key, _ in groupby(file["src"].to_pylist())]
+    assert len(files) > 1 and runs == sorted(set(runs), key=str)
+
+
+def test_a_sample_too_large_to_collect_is_thinned(spark, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(ranges, "_MAX_COLLECTED", 500)
+    cuts = Ranges.from_sample(Sample.of(spark.range(3000)), ["id"]).cuts
+    assert [cut for (cut,) in cuts[:14]] == pytest.approx(range(200, 3000, 200), rel=0.1)
+
+
+def test_component_labels_of_chains_and_stars(spark, passes):
+    chain, star = Random(5).sample(range(10_000), 300), range(20_000, 20_300)
+    links = [*pairwise(chain), *((star[-1], n) for n in star), (-1, -2), (-2, -1), (-5, -5)]
+    expected = [(n, min(group)) for group in (chain, star, (-1, -2)) for n in sorted(group)[1:]]
+    assert_rows(component_labels(frame(spark, links, "a bigint, b bigint")), expected)
+    rounds = len(passes) // 3
+    assert rounds <= 2 * len(chain).bit_length()
 
 
 def test_ranges_are_even_and_ascending_within_a_hot_key(spark, tiny_tasks):
@@ -133,10 +156,10 @@ def test_offsets_point_at_the_written_edges(spark, tmp_path, tiny_tasks):
         assert parquet.read_table(files)["src"].slice(first_edge, degree).unique().tolist() == [src]
 
 
-@pytest.mark.parametrize("hub_size", [1000, 25, 3], ids=["no hubs", "few hubs", "too many hubs"])
+@pytest.mark.parametrize("hub_size", [1000, 25, 3], ids=["no hubs", "few hubs", "200 hubs"])
 def test_top_partners_are_exact(spark, tiny_tasks, hub_size):
     rng, people = Random(4), [-(2**63), 2**63 - 1, *range(-5, 85)]
-    sizes = [70, 50, 30, *(rng.randrange(1, 8) for _ in range(150))]
+    sizes = [70, 50, 30, *(rng.randrange(1, 8) for _ in range(400))]
     groups = [rng.sample(people, size) for size in sizes] + [[100 + n] for n in range(20)]
     groups[0] += range(100, 120)
     excluded = {(100, other) for other in people[:60]} | {(n, n + 1) for n in range(80)}
@@ -157,6 +180,30 @@ def test_top_partners_are_exact(spark, tiny_tasks, hub_size):
     assert_rows(found, best)
 
 
+def test_members_of_many_hubs_are_sent_little(spark):
+    hubs_of = {n: sorted({1 + n % 200, 1 + n % (200 if n % 7 else 199)}) for n in range(60_000)}
+    rows = [(hub, n, " ".join(map(str, hubs))) for n, hubs in hubs_of.items() for hub in hubs]
+    in_hubs = frame(spark, rows, "hub_no int, member bigint, own_hubs string").withColumns(
+        {"own_hubs": F.split("own_hubs", " ").cast("array<int>"), "appeal": F.lit(1.0)}
+    )
+    entries = offers_through_hubs(in_hubs, None, 10).agg(F.sum(F.size("partners"))).first()[0]
+    # Listing a hub would send each of its members over 300 entries.
+    assert entries <= 20 * len(rows)
+
+
+@pytest.mark.parametrize("hub_size", [1000, 3], ids=["listed", "hubs"])
+def test_appeal_lifts_a_partner_from_any_rank(spark, hub_size):
+    memberships = [(group, n) for group in (1, 2) for n in range(60)] + [(1, 60)]
+    appeals = [(n, {60: 3.0, 59: 1.2}.get(n, 1.0)) for n in range(61)]
+    found = top_partners(
+        frame(spark, memberships, "group int, member bigint"),
+        3,
+        hub_size=hub_size,
+        appeals=frame(spark, appeals, "member bigint, appeal double"),
+    )
+    assert_rows(found.where("member = 0"), [(0, 1, 60, 1), (0, 2, 59, 2), (0, 3, 1, 2)])
+
+
 def test_busy_member_is_counted_across_tasks(spark, tiny_tasks):
     memberships = [(n, member) for n in range(300) for member in (0, 1 + n % 70)]
     found = top_partners(frame(spark, memberships, "group int, member bigint"), 2)
@@ -164,8 +211,9 @@ def test_busy_member_is_counted_across_tasks(spark, tiny_tasks):
     assert_rows(found, [(0, 1, 1, 5), (0, 2, 2, 5), *others])
 
 
-def test_lookup_broadcasts_only_what_it_has_measured(spark):
-    rows, table = spark.range(100), spark.range(10).selectExpr("id", "repeat('x', 100) AS text")
+@pytest.mark.parametrize("value", ["repeat('x', 100)", "array(struct(sequence(1, 12)))"])
+def test_lookup_broadcasts_only_what_it_has_measured(spark, value):
+    rows, table = spark.range(100), spark.range(10).selectExpr("id", f"{value} AS value")
     for limit, is_broadcast in ((10_000, True), (1000, False)):
         limits = {BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}
         with session_settings(spark, limits):

@@ -6,7 +6,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyarrow import parquet
 
 from edgeloom.catalog import RELATIONS
 from edgeloom.errors import MalformedInputError, MissingInputError, OutputExistsError
@@ -14,14 +13,11 @@ from edgeloom.plans import upsert
 from edgeloom.plans.archive import archive_delivery, unpack_delivery
 from edgeloom.plans.clean import clean_edge_shards, find_edge_faults
 from edgeloom.plans.export import export_edges, export_persons
-from edgeloom.runtime.files import Location
-from edgeloom.sinks.pieces import join_pieces
 from edgeloom.sinks.shards import write_edge_shards, write_line_files
 from edgeloom.sinks.tables import Versions
 from edgeloom.sources.tables import load_edges
 from edgeloom.sources.text import read_numbered_lines
 from tests.support import (
-    arrow_table,
     assert_rows,
     bare_delivery,
     frame,
@@ -39,32 +35,10 @@ def numbered(spark, shards):
     return frame(spark, rows[::-1], "edge_lines")
 
 
-@pytest.fixture(params=["mounted", "other"])
-def folder(request, spark, tmp_path):
-    """``tmp_path`` as it is, and seen through a file system that is not ``file:``."""
-    if request.param == "mounted":
-        return Location(spark, tmp_path)
-    table = f"test{abs(hash(tmp_path))}"
-    link = f"fs.viewfs.mounttable.{table}.link./in"
-    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
-    return Location(spark, f"viewfs://{table}/in")
-
-
-def test_text_pieces_are_joined_in_order(folder, tmp_path):
-    pieces = {"z": ["head", "é"], "m": [str(n) for n in range(5000)], "a": ["", " x"], "b": ["1"]}
-    write_shards(tmp_path, pieces)
-    files = [[folder / "z", folder / "m", folder / "a"], [folder / "b"]]
-    joined, alone = join_pieces(files, "text")
-    assert joined.read_text().splitlines() == pieces["z"] + pieces["m"] + pieces["a"]
-    assert alone.name == "b"
-
-
-def test_parquet_pieces_are_joined_in_order(spark, folder, tmp_path):
-    for name, numbers in {"z": range(3), "a": range(3, 5000)}.items():
-        table = arrow_table([(n,) for n in numbers], "n bigint")
-        parquet.write_table(table, tmp_path / name, row_group_size=1000)
-    (joined,) = join_pieces([[folder / "z", folder / "a"]], "parquet")
-    assert [row.n for row in spark.read.parquet(str(joined)).collect()] == [*range(5000)]
+def test_long_files_keep_their_order(spark, folder, tmp_path, tiny_tasks):
+    shards = {"a.csv": ["head", "é", *map(str, range(400)), "", " x"], "b.csv": ["1"]}
+    write_line_files(numbered(spark, shards), folder / "out")
+    assert read_shards(tmp_path / "out") == shards
 
 
 def test_line_files_replace_nothing_and_stay_in_their_folder(spark, tmp_path):

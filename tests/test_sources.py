@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from edgeloom import Quarantine, Relation, scan_edges, scan_persons, scan_properties, scan_vertices
@@ -13,7 +12,7 @@ from edgeloom.errors import MalformedInputError, MissingInputError
 from edgeloom.functions.values import format_time, parse_date, parse_id, parse_time, parse_year
 from edgeloom.runtime.files import Location
 from edgeloom.runtime.session import session_settings
-from edgeloom.sources.indexes import index_runs, read_index
+from edgeloom.sources.indexes import index_runs, inspect_index, read_index
 from edgeloom.sources.text import read_numbered_lines
 from tests.support import assert_rows, frame, write_shards
 
@@ -112,14 +111,12 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, tiny_splits):
     )
 
 
-def test_changed_splits_fail_instead_of_misnumbering(spark, tmp_path):
-    write_shards(tmp_path, {f"{n}.csv": ["a", "b", "c"] for n in range(8)})
-    lines = read_numbered_lines(spark, tmp_path)
-    with (
-        session_settings(spark, {"spark.sql.files.minPartitionNum": 1}),
-        pytest.raises(PySparkException, match="split settings changed"),
-    ):
-        lines.collect()
+def test_numbered_lines_are_read_only_once(spark, tmp_path):
+    names = [f"{n}.csv" for n in range(8)]
+    lines = read_numbered_lines(spark, write_shards(tmp_path, dict.fromkeys(names, "abc")))
+    write_shards(tmp_path, dict.fromkeys(names, "x"))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        assert_rows(lines, [(name, *line) for name in names for line in enumerate("abc", 1)])
 
 
 def test_runs_are_observed_and_not_sorted(spark, tmp_path, tiny_splits, tiny_tasks):
@@ -132,3 +129,25 @@ def test_runs_are_observed_and_not_sorted(spark, tmp_path, tiny_splits, tiny_tas
     assert_rows(read_index(spark, folders), [(f.name, *edge) for f in folders for edge in edges])
     starts = index_runs(spark, folders[:1]).select("run_no", "edges_before", "bytes_before")
     assert_rows(starts, [(1, 0, 0), (2, 30, 120), (3, 31, 124), (4, 33, 130), (5, 54, 214)])
+
+
+@pytest.mark.parametrize("split_bytes", [48, 10**6])
+def test_manifest_is_taken_in_one_scan(spark, tmp_path, tiny_tasks, split_bytes):
+    lines = [f"{key}|5" for key, length in enumerate([3, 50, 20, 1], 1) for _ in range(length)]
+    relations = {
+        "sound": {"r-0": ["A|B", *lines[:53]], "r-1": ["A|B", *lines[53:]]},
+        "torn": {"r-0": ["A|B", *lines[:30], "A|B"], "r-1": [*lines[30:], "0|5"]},
+        "bare": {"r-0": ["A|B"]},
+    }
+    folders = [Location(spark, write_shards(tmp_path / n, files)) for n, files in relations.items()]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        manifest = inspect_index(spark, folders)
+    assert not manifest.inputFiles()
+    assert_rows(
+        manifest,
+        [
+            ("sound", "A|B", 74, 4, 50, "1", "4", 296, 0),
+            ("torn", None, 75, 5, 50, "1", "0", 300, 2),
+            ("bare", "A|B", 0, 0, 0, None, None, 0, 0),
+        ],
+    )
