@@ -1,19 +1,20 @@
-"""A table that a stream updates without rewriting it for every batch."""
+"""A table that a stream updates without rewriting it, or reading all of it, for every batch."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.runtime.files import Location
-from edgeloom.sinks.tables import Versions
+from edgeloom.runtime.scratch import checkpoint
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _BATCH_ID = "batch_id"
-_SNAPSHOT_MARKER = "_SNAPSHOT"
+_FOLDER_PREFIX = "batch-"
+_COMMIT_MARKER = "_COMMITTED"
 
 
 def add_up(*amounts: str) -> Transform:
@@ -38,50 +39,82 @@ def keep_latest(*keys: str) -> Transform:
 
 
 class BatchTable:
-    """Each batch commits only its changes, and ``combine`` folds them together on reading.
+    """Each batch commits a folder of its changes, and ``combine`` folds them together on reading.
 
-    Once ``max_changes`` batches have piled up, the next is stored as a full snapshot and reading
-    starts there. Without ``combine`` the table only grows, by the rows of each batch.
+    Folders are merged like the digits of a counter: every ``fan_in``-th batch takes in the last
+    ``fan_in``, every ``fan_in``²-th the last ``fan_in``², and so on. After n batches a row has been
+    rewritten, and a reader opens folders, a number of times logarithmic in n. Without ``combine``
+    the table only grows, by the rows of each batch.
+
+    With ``clustered_by``, files and their pages cover narrow ranges of that column, so that
+    ``matching`` skips nearly all of them.
     """
 
     def __init__(
-        self, root: Location, schema: str, combine: Transform | None = None, max_changes: int = 20
+        self,
+        root: Location,
+        schema: str,
+        combine: Transform | None = None,
+        fan_in: int = 8,
+        clustered_by: str | None = None,
     ) -> None:
-        self._versions = Versions(root.spark, root)
+        self._root = root
         self._schema = f"{schema}, {_BATCH_ID} bigint"
-        self._combine = combine
-        self._max_changes = max_changes
+        self._combine = combine or (lambda changes: changes.drop(_BATCH_ID))
+        self._fan_in = fan_in
+        self._cluster = clustered_by
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changes of a batch, unless an earlier attempt already has."""
-        if batch_id in self._versions.committed():
+        if self._is_committed(batch_id):
             # The batch must run all the same, or the stream's state would fall behind.
             changes.write.format("noop").mode("append").save()
             return
-        stamp = F.lit(batch_id).cast("bigint")
-        rows, earlier = changes.withColumn(_BATCH_ID, stamp), self._folders(batch_id)
-        is_snapshot = self._combine is not None and len(earlier) >= self._max_changes
-        if is_snapshot:
-            rows = self._combine(rows.unionByName(self._scan(earlier))).withColumn(_BATCH_ID, stamp)
-        with self._versions.writing(batch_id) as folder:
-            rows.write.parquet(str(folder))
-            if is_snapshot:
-                (folder / _SNAPSHOT_MARKER).write_text()
+        stamp, folder = F.lit(batch_id).cast("bigint"), self._folder(batch_id)
+        rows = changes.withColumn(_BATCH_ID, stamp)
+        if taken_in := self._folders(batch_id, since=batch_id + 1 - self._span(batch_id)):
+            merged = self._combine(rows.unionByName(self._scan(taken_in)))
+            rows = merged.withColumn(_BATCH_ID, stamp)
+        if self._cluster:
+            rows = checkpoint(rows).orderBy(self._cluster, F.xxhash64(*rows.columns))
+        folder.set_aside()
+        rows.write.parquet(str(folder))
+        (folder / _COMMIT_MARKER).write_text()
 
     def read(self, before: int | None = None, narrow: Transform = lambda rows: rows) -> DataFrame:
         """The table now, or ``before`` a batch. ``narrow`` picks keys ahead of any shuffle."""
-        changes = narrow(self._scan(self._folders(before)))
-        return self._combine(changes) if self._combine else changes.drop(_BATCH_ID)
-
-    def _folders(self, before: int | None) -> list[Location]:
-        folders = []
-        for batch_id, folder in reversed(self._versions.committed().items()):
-            if before is None or batch_id < before:
-                folders.append(folder)
-                if self._combine and (folder / _SNAPSHOT_MARKER).exists():
-                    break
+        if before is None:
+            newest = self._root.find(f"{_FOLDER_PREFIX}*")[-1:]
+            before = 1 + int(newest[0].name.removeprefix(_FOLDER_PREFIX)) if newest else 0
+        return self._combine(narrow(self._scan(self._folders(before))))
+
+    def matching(self, values: DataFrame) -> Column:
+        """A filter for the clusters in the one column of ``values``: integers of a small range."""
+        wanted = ", ".join(str(value) for (value,) in values.distinct().collect())
+        return F.expr(f"{self._cluster} IN ({wanted})") if wanted else F.lit(False)
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches the folder of this one covers."""
+        span = 1
+        while (batch_id + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return span
+
+    def _folder(self, batch_id: int) -> Location:
+        return self._root / f"{_FOLDER_PREFIX}{batch_id:012d}"
+
+    def _is_committed(self, batch_id: int) -> bool:
+        return (self._folder(batch_id) / _COMMIT_MARKER).exists()
+
+    def _folders(self, before: int, since: int = 0) -> list[Location]:
+        folders, batch_id = [], before - 1
+        while batch_id >= since:
+            is_committed = self._is_committed(batch_id)
+            if is_committed:
+                folders.append(self._folder(batch_id))
+            batch_id -= self._span(batch_id) if is_committed else 1
         return folders
 
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
-        reader = self._versions.spark.read.schema(self._schema)
+        reader = self._root.spark.read.schema(self._schema)
         return reader.parquet(*(folder.for_reading for folder in folders))

@@ -6,6 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.session import session_settings
 
+# Spark tells every task of a stream the number of its batch, which a second attempt keeps.
+_BATCH_ID_PROPERTY = "streaming.sql.batchId"
+
 # State grows with the graph and never expires, so it belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,9 +33,13 @@ def group_across_batches(stream: DataFrame, *keys: str) -> tuple[GroupedData, Co
 
     Unlike ``dropDuplicates``, this combines the copies of a hot key before the shuffle.
     """
-    # The current time is fixed for a batch, and kept in the checkpoint for a second attempt.
-    groups = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
-    return groups, F.min("batch_time") == F.max("batch_time")
+
+    @F.arrow_udf("bigint")
+    def batch_id(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty(_BATCH_ID_PROPERTY)), len(rows))
+
+    groups = stream.withColumn("batch_id", batch_id(F.lit(True))).groupBy(*keys)
+    return groups, F.min("batch_id") == F.max("batch_id")
 
 
 class StreamJob(ABC):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.values import utc_time
@@ -17,8 +17,10 @@ from edgeloom.streaming.job import StreamJob, group_across_batches
 GAP = timedelta(minutes=30)
 _SCHEMA = (
     "person_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, likes bigint, "
-    "present bigint"
+    "day int, present bigint"
 )
+# Sessions are filed under the day on which they end, but under this one if they last over a day.
+_LONG = -(2**31)
 
 
 class LikeSessions(StreamJob):
@@ -26,7 +28,8 @@ class LikeSessions(StreamJob):
 
     A batch withdraws the sessions that its likes may touch and commits them merged anew, so a late
     like can extend or join sessions. Likes are first summed per slot of ``GAP``, within which no
-    session can end; the calendar therefore bounds the rows of the busiest person.
+    session can end; the calendar therefore bounds the rows of the busiest person. A batch reads
+    only the sessions around the days of its own likes.
     """
 
     def run(self, dated_edges: DataFrame) -> None:
@@ -36,25 +39,35 @@ class LikeSessions(StreamJob):
         self._drain(sessions=self._for_each_batch(new_likes, self._add))
 
     def read(self) -> DataFrame:
-        return self._table().read().drop("present")
+        return self._table().read().drop("day", "present")
 
     def _table(self) -> BatchTable:
-        return BatchTable(self.root / "sessions", _SCHEMA, add_up("present"))
+        return BatchTable(self.root / "sessions", _SCHEMA, add_up("present"), clustered_by="day")
 
     def _add(self, new_likes: DataFrame, batch_id: int) -> None:
-        slots = checkpoint(_slots(new_likes))
+        table, slots = self._table(), checkpoint(_slots(new_likes))
         reach = slots.groupBy("person_id").agg(
             (F.min("started_at") - GAP).alias("after"), (F.max("ended_at") + GAP).alias("before")
         )
 
+        around = F.sequence(_day(F.col("started_at") - GAP), _day(F.col("ended_at") + GAP) + 1)
+        days = slots.select(F.explode(F.array_append(around, _LONG)))
+
         def within_reach(sessions: DataFrame) -> DataFrame:
+            of_persons = lookup(sessions.where(table.matching(days)), reach, "person_id", "inner")
             near = (F.col("ended_at") > F.col("after")) & (F.col("started_at") < F.col("before"))
-            return lookup(sessions, reach, "person_id", "inner").where(near).drop("after", "before")
+            return of_persons.where(near).drop("after", "before")
 
-        touched = self._table().read(batch_id, within_reach).drop("present")
+        touched = table.read(batch_id, within_reach).drop("day", "present")
         merged = _merge_close_spans(touched.unionByName(slots)).withColumn("present", F.lit(1))
         changes = merged.unionByName(touched.withColumn("present", F.lit(-1)))
-        self._table().commit(add_up("present")(changes), batch_id)
+        is_long = F.col("ended_at") - F.col("started_at") > timedelta(days=1)
+        day = F.when(is_long, _LONG).otherwise(_day(F.col("ended_at")))
+        table.commit(add_up("present")(changes.withColumn("day", day)), batch_id)
+
+
+def _day(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
 
 
 def _slots(new_likes: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ from edgeloom.sources.vertices import parse_vertices
 from edgeloom.streaming.batch_table import BatchTable, keep_latest
 from edgeloom.streaming.job import StreamJob
 
+_ID_CLUSTERS = 4096
+
 
 class _LineJob(StreamJob):
     """A job that sets malformed lines aside."""
@@ -79,7 +81,8 @@ class PersonMergeStream(_LineJob):
     """Keeps merged person lines current while person and property lines arrive in any order.
 
     All lines are logged. A batch merges afresh the ids that it mentions, from their logged lines,
-    so the order of a list does not depend on arrival.
+    so the order of a list does not depend on arrival. The log is clustered by a hash of the id,
+    and a batch reads only the clusters of its own ids.
     """
 
     def run(self, lines: DataFrame) -> None:
@@ -94,12 +97,17 @@ class PersonMergeStream(_LineJob):
         return BatchTable(self.root / "merged", LINES_SCHEMA, keep_latest("file_name", "line_no"))
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        log = BatchTable(self.root / "lines", f"{LINES_SCHEMA}, vertex_id string")
+        schema = f"{LINES_SCHEMA}, vertex_id string, cluster int"
+        log = BatchTable(self.root / "lines", schema, clustered_by="cluster")
+        vertex_id = first_field(F.col("line"))
         of_persons = batch.where(F.col("file_name").startswith("person_"))
-        keyed = of_persons.withColumn("vertex_id", first_field(F.col("line")))
+        keyed = of_persons.withColumns(
+            {"vertex_id": vertex_id, "cluster": F.pmod(F.hash(vertex_id), _ID_CLUSTERS)}
+        )
         log.commit(keyed, batch_id)
+        nearby = log.read(batch_id + 1).where(log.matching(keyed.select("cluster")))
         mentioned = keyed.select("vertex_id").distinct()
-        lines = checkpoint(lookup(log.read(), mentioned, "vertex_id", "left_semi"))
+        lines = checkpoint(lookup(nearby, mentioned, "vertex_id", "left_semi"))
         merged = append_lists(
             parse_vertices(lines, ["person"]),
             accepted(parse_properties(lines)),

@@ -124,12 +124,40 @@ def test_reversed_edges_are_readable_before_they_are_published(spark, tmp_path):
     assert [line for file in files for line in file[1:]] == ["10|2", "9|1"]
 
 
-def test_batch_table_folds_its_changes_into_snapshots(spark, tmp_path):
+def test_batch_table_merges_its_folders_in_tiers(spark, tmp_path):
     schema = "key string, n bigint"
-    table = BatchTable(Location(spark, tmp_path), schema, add_up("n"), max_changes=2)
-    for batch_id, changes in enumerate([[("a", 1), ("b", 1)], [("b", -1)], [("a", 2)], [("c", 5)]]):
+    table = BatchTable(Location(spark, tmp_path), schema, add_up("n"), fan_in=2)
+    batches = [[("a", 1), ("b", 1)], [("b", -1)], [("a", 2)], [("c", 5)], [("c", 1)]]
+    for batch_id, changes in enumerate(batches):
         table.commit(frame(spark, changes, schema), batch_id)
     table.commit(frame(spark, [("c", 5)], schema), 3)
-    assert_rows(table.read(), [("a", 3), ("c", 5)])
+    assert_rows(table.read(), [("a", 3), ("c", 6)])
     assert_rows(table.read(before=1), [("a", 1), ("b", 1)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def rows_scanned(spark) -> dict[int, int]:
+    """The rows that each of the latest stages has read from storage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(100)
+    return {s.stageId(): s.inputRecords() for s in map(stages.apply, range(stages.size()))}
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "row"),
+    [
+        (LikeSessions, "dated_edges", lambda n: (LIKES, n % 500, n, at(n), at(0))),
+        (PersonMergeStream, "vertex_lines", lambda n: ("person_0_0.csv", n + 2, str(n))),
+    ],
+    ids=["sessions", "merge"],
+)
+def test_small_late_batch_reads_little_of_the_history(spark, tmp_path, job_type, table, row):
+    inbox, history = write_shards(tmp_path / "inbox", {}), 200_000
+    for name, numbers in {"history": range(1, history), "late": [0]}.items():
+        parquet.write_table(arrow_table(map(row, numbers), SCHEMAS[table]), inbox / name)
+        last_stage = max(rows_scanned(spark), default=0)
+        job_type(spark, tmp_path / "job", 2).run(watch_table(spark, inbox, SCHEMAS[table]))
+    scanned = sum(rows for stage, rows in rows_scanned(spark).items() if stage > last_stage)
+    assert 0 < scanned < history / 4
