@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from edgeloom.catalog import EDGE_SHARDS, VERTEX_SHARDS
 from edgeloom.errors import EdgeloomError
 from edgeloom.operators.index_lines import IndexKind
-from edgeloom.plans import archive, audit, clean, export, index, load, merge, prepare
+from edgeloom.plans import archive, audit, clean, export, index, load, merge, prepare, reshard
 from edgeloom.plans.incremental_index import IncrementalIndex
 from edgeloom.queries.registry import all_queries
 from edgeloom.runtime.files import Location
@@ -40,6 +40,7 @@ _ARGUMENTS = {
         "default": Layout.WHOLE_KEYS.value,
         "help": "how a relation is divided into files",
     },
+    "--pieces": {"type": int, "default": 16, "help": "the most files for each table and header"},
     "--strict": {"action": "store_true", "help": "fail on malformed input, do not quarantine it"},
     "--resume": {"action": "store_true", "help": "finish an earlier run that was stopped"},
     "--overwrite": {"action": "store_true", "help": "replace an earlier result"},
@@ -85,6 +86,11 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     clean.clean_edge_shards(edges, vertices, args.out)
 
 
+def _reshard(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite all shards as files of equal size, keeping lines, order and headers."""
+    reshard.reshard_delivery(spark, args.source, args.out, args.pieces)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Convert the edge and person shards to typed Parquet tables."""
     load.load_typed_edges(spark, args.source, args.out, strict=args.strict)
@@ -127,6 +133,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "prepare": (_prepare, "source out --strict --resume"),
     "audit": (_audit, "source out"),
     "clean": (_clean, "source out"),
+    "reshard": (_reshard, "source out --pieces"),
     "load": (_load, "source out --strict"),
     "archive": (_archive, "source data"),
     "ingest": (_ingest, "source out"),

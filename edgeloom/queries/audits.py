@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.audits import changes, files, identities, stored
+from edgeloom.audits import changes, columns, files, identities, stored
+from edgeloom.catalog import VERTEX_SHARDS
 from edgeloom.plans import audit
 from edgeloom.plans.archive import unpack_delivery
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
 from edgeloom.sources.tables import load_edges, load_table, load_tables
+from edgeloom.sources.text import read_numbered_lines
 
 
 def edge_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -143,6 +145,30 @@ FROM delivered_ends WHERE regexp_full_match(vertex_id, '[0-9]+')
 GROUP BY ALL HAVING count(DISTINCT vertex_id) > 1"""
 
 
+def vertex_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every column of the delivered vertex shards with its presence, types, variety and size.
+
+    It tells which type and width each column needs in the store that is to be loaded.
+    """
+    source = unpack_delivery(spark, sf_dir, ["vertex_lines"])
+    lines = read_numbered_lines(spark, source, VERTEX_SHARDS, headers=True)
+    return columns.profile_vertex_columns(lines)
+
+
+VERTEX_COLUMN_PROFILE_SQL = f"""{WITH_DELIVERY},
+cells AS (SELECT * FROM vertex_fields WHERE line_no > 1),
+named AS (
+    SELECT vertex_label, name, count(*) AS shards FROM vertex_fields WHERE line_no = 1 GROUP BY ALL)
+SELECT vertex_label, name AS column_name, shards,
+    (SELECT count(*) FROM cells AS c WHERE c.is_leading AND c.vertex_label = named.vertex_label)
+        - count(val) AS absent_rows,
+    count(*) FILTER (val = '') AS empty_rows, count(as_id) AS integer_rows,
+    count(as_date) AS date_rows, count(as_time) AS time_rows,
+    count(val) - empty_rows - integer_rows - date_rows - time_rows AS text_rows,
+    count(DISTINCT nullif(val, '')) AS distinct_values, coalesce(max(strlen(val)), 0) AS max_bytes
+FROM named LEFT JOIN cells USING (vertex_label, name) GROUP BY named.vertex_label, name, shards"""
+
+
 def audit_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All audits of the delivery, run on its text files and stored: the size of each report.
 

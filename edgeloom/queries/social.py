@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.analytics import content, people, similarity
-from edgeloom.queries.sql_views import WITH_GRAPH
+from edgeloom.analytics import content, feeds, people, similarity
+from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
 from edgeloom.sources.tables import load_table, load_tables
 
 
@@ -31,6 +31,33 @@ FROM latest AS l LEFT JOIN arcs ON arcs.person_id = l.person_id AND friend_id =
 QUALIFY rank_no <= 20"""
 
 
+def friend_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty newest delivered posts and comments by each person's friends.
+
+    This fills the home pages of all persons at once.
+    """
+    return feeds.friend_feeds(*load_tables(spark, sf_dir, "edge_lines", "vertex_lines"))
+
+
+FRIEND_FEEDS_SQL = f"""{WITH_DELIVERY},
+friends AS (
+    SELECT unnest([src, dst]) AS person_id, unnest([dst, src]) AS friend_id FROM delivered_edges
+    WHERE relation = 'person_knows_person' AND dst NOT IN ('', src)),
+messages AS (
+    SELECT vertex_label AS kind, vertex_id AS message_id, min(as_time) AS created_at
+    FROM vertex_fields WHERE line_no > 1 AND name = 'creationDate' AND as_time IS NOT NULL
+    GROUP BY ALL)
+SELECT person_id,
+    (row_number() OVER (PARTITION BY person_id ORDER BY created_at DESC, kind, message_id))::INT
+        AS rank_no,
+    kind, message_id, created_at
+FROM (
+    SELECT DISTINCT person_id, messages.* FROM messages
+    JOIN delivered_edges ON relation = kind || '_hasCreator_person' AND src = message_id
+    JOIN friends ON friend_id = dst)
+QUALIFY rank_no <= 20"""
+
+
 def friend_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every person, the ten strangers with whom they share the most friends.
 

@@ -78,6 +78,16 @@ vertex_shard_lines AS (
     FROM vertex_lines
     WHERE regexp_full_match(file_name, '(person|forum|post|comment)_[0-9]+_[0-9]+[.]csv')),
 vertices AS (SELECT * FROM vertex_shard_lines WHERE line_no > 1),
+vertex_fields AS (
+    SELECT *, {_id("val")} AS as_id, {_date("val")} AS as_date, {_time("val")} AS as_time
+    FROM (
+        SELECT vertex_label, vertex_id, line_no, fields[list_position(labels, name)] AS val, name,
+            name = labels[1] AS is_leading
+        FROM (
+            SELECT *, string_split(line, '|') AS fields, string_split(header, '|') AS labels,
+                unnest(list_distinct(labels)) AS name
+            FROM vertex_shard_lines)
+        WHERE len(fields) = len(labels))),
 person_fields AS (
     SELECT file_name, line_no, {_id("vertex_id")} AS person_id,
         {_headed("firstName")} AS first_name, {_headed("lastName")} AS last_name,

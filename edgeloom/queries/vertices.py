@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.catalog import LIST_SEPARATOR, PERSON_PROPERTIES, PROPERTY_SHARDS, vertex_shards
 from edgeloom.functions.fields import first_field
 from edgeloom.operators import properties as lists
-from edgeloom.plans import export, load, merge, upsert
+from edgeloom.plans import export, load, merge, reshard, upsert
 from edgeloom.plans.archive import unpack_delivery
 from edgeloom.queries.sql_views import TIME_FORMAT, WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.files import Location
@@ -220,3 +220,24 @@ firsts AS (
 SELECT property, person_id, list(val ORDER BY file_name, ord, val) AS vals,
     count(*) FILTER (file_name <> '') AS added
 FROM firsts GROUP BY ALL"""
+
+
+def reshard_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The delivered lines after each table is rewritten as up to sixteen files of equal size.
+
+    Sixteen loaders then finish together, however uneven the delivered shards were.
+    """
+    out = scratch_folder(spark, "resharded")
+    reshard.reshard_delivery(spark, unpack_delivery(spark, sf_dir), out, pieces=16)
+    return reshard.read_pieces(spark, out)
+
+
+LINES_IN_GROUP_ORDER_SQL = f"""{WITH_DELIVERY}
+SELECT stem, header, row_number() OVER (PARTITION BY stem, header ORDER BY file_name, line_no), line
+FROM (
+    SELECT relation AS stem, header, file_name, line_no, line FROM digit_lines
+    UNION ALL SELECT vertex_label, header, file_name, line_no, line FROM vertices
+    UNION ALL
+    SELECT regexp_replace(file_name, '_[0-9].*', ''), 'Person.id|' || property, file_name, line_no,
+        line
+    FROM property_shard_lines WHERE line_no > 1)"""
