@@ -25,14 +25,15 @@ from edgeloom.llm.batches import (
     opens_run,
     slices_of,
 )
-from edgeloom.llm.columns import ROW, attach, identity, unpack
-from edgeloom.llm.super_kmers import BLOCK_SCHEMA, PLACE, RUN_SCHEMA, Partitioner
+from edgeloom.llm.columns import ROW, identity, pack, unpack
+from edgeloom.llm.super_kmers import BLOCK_SCHEMA, PLACE, RUN_SCHEMA, Partitioner, fit_dictionary
 
 BUCKET_BYTES = 12 * 1024 * 1024
 _BUCKETS_PER_TASK = 8
 # A minimiser is hot if it alone would fill this share of a bucket.
 _HOT_SHARE = 0.25
 _SAMPLED_BYTES_OF_HOT = 64 * 1024
+_EXAMPLES, _EXAMPLE_BYTES = 20_000, 512
 _SEED = 7
 _CUT_SCHEMA = (
     "text string, n_words bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>"
@@ -58,10 +59,10 @@ def remove_repeated_passages(
         ranges = slices_of(Texts.of(texts).sizes, CHUNK_BYTES)
         return pa.concat_arrays([_cut(texts[a:b], runs[a:b], width) for a, b in ranges])
 
-    by_document = repeated_windows(docs, width, bucket_bytes).distinct().groupBy(*identity())
-    runs = by_document.agg(F.collect_list(F.struct("start", "n_windows")).alias("runs"))
-    result = cut(F.col(ROW)["text"], F.sort_array("runs"))
-    rows = attach(docs, runs).select(ROW, F.inline(F.array(result)))
+    by_document = repeated_windows(docs, width, bucket_bytes).groupBy(*identity())
+    runs = by_document.agg(F.collect_set(F.struct("start", "n_windows")).alias("runs"))
+    result = F.inline(F.array(cut(F.col(ROW)["text"], F.sort_array("runs"))))
+    rows = pack(docs, identity()).join(runs, list(identity()), "left").select(ROW, result)
     return unpack(rows, {name: F.col(name) for name in rows.columns[1:]})
 
 
@@ -88,24 +89,25 @@ def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = BUCKET_BYT
 def plan_buckets(texts: DataFrame, width: int, bucket_bytes: int) -> Partitioner:
     """Enough buckets for all text, and the hot minimisers, of which a bucket has four at most.
 
-    Those are found in a sample, which decides only how windows travel and never a result.
+    They and the dictionary come from a sample, which decides how windows travel and never a result.
     """
     plain = Partitioner(width)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(math.ceil(total * plain.expansion / bucket_bytes), 1)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chain.from_iterable(map(chunks, batches)):
-            found, keys = plain.cut(chunk)
-            sizes = Texts.of(found.strings).sizes
-            yield pa.record_batch({"minimiser": keys.view(np.int64), "size": sizes})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, keys in map(plain.cut, chain.from_iterable(map(chunks, batches))):
+            strings = found.strings.cast(pa.binary())
+            yield pa.record_batch({"minimiser": keys.view(np.int64), "string": strings})
 
     hot_bytes = _HOT_SHARE * bucket_bytes
     fraction = min(_SAMPLED_BYTES_OF_HOT / hot_bytes, 1.0)
-    sampled = texts.sample(fraction, _SEED).mapInArrow(weigh, "minimiser bigint, size bigint")
-    sizes = sampled.groupBy("minimiser").agg(F.sum("size").alias("size"))
+    sampled = texts.sample(fraction, _SEED).mapInArrow(cut, "minimiser bigint, string binary")
+    sizes = sampled.groupBy("minimiser").agg(F.sum(F.length("string")).alias("size"))
     hot = sizes.where(F.col("size") > fraction * hot_bytes).toArrow()["minimiser"]
-    return Partitioner(width, n_buckets, hot.to_numpy().view(np.uint64))
+    examples = sampled.select(F.substring("string", 1, _EXAMPLE_BYTES)).take(_EXAMPLES)
+    dictionary = fit_dictionary([bytes(example) for (example,) in examples])
+    return Partitioner(width, n_buckets, hot.to_numpy().view(np.uint64), dictionary)
 
 
 def _cut(texts: pa.Array, runs: pa.Array, width: int) -> pa.StructArray:

@@ -31,6 +31,8 @@ RUN_SCHEMA = ", ".join(f"{name} bigint" for name in PLACE)
 BLOCK_SCHEMA = "bucket int, places binary, strings binary"
 _DOC_KEY, _TEXT_HASH, _START, _N_WINDOWS = range(len(PLACE))
 _MINIMISER_WORDS = 4
+_ZSTD_LEVEL = 5
+_DICTIONARY_BYTES = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -65,11 +67,13 @@ class Partitioner:
     """Sends each window of ``width`` words to one of ``n_buckets``, by its words alone.
 
     The windows of a ``hot`` minimiser go by their own hash instead, which spreads them out.
+    A zstd ``dictionary`` keeps blocks small even when many buckets leave each only a few strings.
     """
 
     width: int
     n_buckets: int = 1
     hot: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    dictionary: bytes = b""
 
     @property
     def expansion(self) -> float:
@@ -117,7 +121,8 @@ class Partitioner:
         strings = Texts.of(sent.strings)
         places = np.column_stack([sent.places, strings.sizes])
         borders = np.append(np.flatnonzero(opens_run(buckets)), len(buckets))
-        compress = zstandard.ZstdCompressor().compress
+        dictionary = zstandard.ZstdCompressionDict(self.dictionary)
+        compress = zstandard.ZstdCompressor(_ZSTD_LEVEL, dictionary).compress
 
         def compressed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
             return pa.array([compress(values[a:b].tobytes()) for a, b in pairwise(cuts)], "binary")
@@ -132,7 +137,7 @@ class Partitioner:
         """
         held, size = [], 0
         for batch in blocks:
-            arrived = _decompress(batch)
+            arrived = _decompress(batch, self.dictionary)
             is_blank = Texts.of(arrived.strings).sizes == 0
             yield arrived.places[is_blank]
             held.append(arrived.take(np.flatnonzero(~is_blank)))
@@ -171,6 +176,15 @@ class Partitioner:
         return places
 
 
+def fit_dictionary(examples: list[bytes]) -> bytes:
+    """A zstd dictionary for strings like these, or none if they are too few to learn from."""
+    try:
+        fitted = zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=200, d=6)
+    except zstandard.ZstdError:
+        return b""
+    return fitted.as_bytes()
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     if width == 1:
         return values
@@ -188,8 +202,8 @@ def _word_codes(texts: Texts, words: Words) -> np.ndarray:
     return only_words.dictionary_encode().indices.to_numpy()
 
 
-def _decompress(blocks: pa.RecordBatch) -> SuperKmers:
-    decompress = zstandard.ZstdDecompressor().decompress
+def _decompress(blocks: pa.RecordBatch, dictionary: bytes) -> SuperKmers:
+    decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
     places, strings = (
         b"".join(map(decompress, blocks[name].to_pylist())) for name in ("places", "strings")
     )
