@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import tokenizers
 
-from edgeloom.llm.batches import Texts, binary_array, offsets_of, slices_of
+from edgeloom.llm.batches import Texts, binary_array, chunks, offsets_of, slices_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-_CACHE_BYTES = 160 * 1024 * 1024
+_CHUNK_BYTES = 1024 * 1024
+_CACHE_BYTES = 80 * 1024 * 1024
 _BYTES_PER_ENTRY = 120
 # The library keeps some hundred bytes for each token of a call.
 _BYTES_PER_CALL = 64 * 1024
@@ -54,7 +55,11 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets between the texts. Null is empty."""
-        texts = Texts.of(texts)
+        parts = [self._encode_chunk(Texts.of(chunk)) for chunk in chunks(texts, _CHUNK_BYTES)]
+        ids, counts = zip((np.empty(0, self.id_type), np.empty(0, np.int64)), *parts, strict=True)
+        return np.concatenate(ids), offsets_of(np.concatenate(counts))
+
+    def _encode_chunk(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         is_cut = np.zeros(len(texts.data) + 1, bool)
         is_cut[texts.offsets] = True
         if self._works_by_word:
@@ -64,7 +69,7 @@ class Tokenizer:
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = Texts.of(pa.array(self._ids_of(distinct), pa.large_binary()).take(pieces.indices))
         offsets = encoded.offsets[np.searchsorted(cuts, texts.offsets)] // self.id_type.itemsize
-        return encoded.data.view(self.id_type), offsets
+        return encoded.data.view(self.id_type), np.diff(offsets)
 
     @cached_property
     def _backend(self) -> tokenizers.Tokenizer:
