@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from edgeloom.errors import MalformedInputError
 from edgeloom.functions.constants import translate_name
 from edgeloom.llm.batches import chunks
-from edgeloom.llm.columns import pack, unpack
+from edgeloom.llm.columns import ROW, unpack
 from edgeloom.llm.tokenizer import Tokenizer
 from edgeloom.runtime.files import PathLike
 from edgeloom.runtime.session import broadcast
@@ -51,8 +51,9 @@ def count_tokens(docs: DataFrame, counters: Mapping[str, Column]) -> DataFrame:
     entries = [(F.lit(version), count.cast("bigint")) for version, count in counters.items()]
     counts = F.create_map(*(part for entry in entries for part in entry))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    counted = pack(docs, {"counts": counts, "n_bytes": size})
-    rows = counted.select("*", F.explode("counts").alias("tokenizer_version", "n_tokens"))
+    # Exploding the map as a column of its own would make Spark encode every text twice.
+    by_version = F.explode(counts).alias("tokenizer_version", "n_tokens")
+    rows = docs.select(F.struct("*").alias(ROW), size.alias("n_bytes"), by_version)
     return unpack(rows, {name: F.col(name) for name in ("tokenizer_version", *MEASURES[1:])})
 
 

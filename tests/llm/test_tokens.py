@@ -23,7 +23,7 @@ from edgeloom.llm.token_files import (
 )
 from edgeloom.llm.tokenizer import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, collect, documents, in_order, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 # "#" is id 2, so the end id also occurs inside texts.
 LAYOUT = SequenceFormat(end_id=2, sequence_length=16, sequences_per_batch=3)
@@ -105,6 +105,7 @@ def test_counts_by_version(spark, tokenizer, plain_ids):
         for doc_id, text in ROWS
         for version, count in (("bpe", len(plain_ids(text))), ("one", 1))
     )
+    assert plan_of(found).count("ArrowEvalPython") == 1
     assert collect(count_tokens(documents(spark, []), counters), "n_tokens") == []
 
 
