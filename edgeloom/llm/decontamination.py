@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.columns import attach, identity, let, positions, unpack, words
 from edgeloom.llm.simhash import MultiIndex, simhash
-from edgeloom.operators.joins import MeasuredTable, lookup
+from edgeloom.operators.joins import lookup
 from edgeloom.operators.projection import compute_once
 from edgeloom.runtime.scratch import store
 
@@ -65,7 +65,7 @@ class Matching:
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Add whether each document is ``contaminated`` by an ``item_id`` and ``text`` of ``benchmark``.
+    """Add whether a document is ``contaminated`` by an ``item_id`` and ``text`` of ``benchmark``.
 
     ``n_items`` counts the items found. ``item_id``, ``similarity`` and ``start_word`` describe the
     best match and are null in a clean document; ties go to the smaller id and the earlier start.
@@ -153,9 +153,9 @@ def _possible_windows(docs: DataFrame, item_terms: DataFrame, matching: Matching
     listed = F.sort_array(F.collect_set(F.struct("place", "weight"))).alias("hits")
     by_size = hits.groupBy(*_DOCUMENT, "size", "need").agg(listed)
     starts = compute_once(by_size, {"starts": _starts(*map(F.col, ("hits", "size", "need")))})
-    suspects = MeasuredTable(starts.where(F.size("starts") > 0).select(*_DOCUMENT, "size", "starts"))
+    suspects = starts.where(F.size("starts") > 0).select(*_DOCUMENT, "size", "starts")
 
-    found = suspects.join_to(texts, _DOCUMENT, "inner")
+    found = lookup(texts, suspects, _DOCUMENT, "inner")
     found = compute_once(found, {"shingles": matching.shingles()})
     last_start = F.greatest(F.size("shingles") - F.col("size"), F.lit(0))
 

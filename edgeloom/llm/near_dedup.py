@@ -89,7 +89,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     keys = [key.alias(name) for name, key in identity().items()]
     load = F.greatest(F.octet_length(text), F.lit(similarity.tile_bytes // _TEXTS_PER_TILE))
     described = F.unhex(F.md5(text)).alias("digest"), load.alias("load")
-    signed = store(docs.select("doc_id", *keys, *described, _bands(text, similarity).alias("bands")))
+    bands = _bands(text, similarity).alias("bands")
+    signed = store(docs.select("doc_id", *keys, *described, bands))
 
     distinct = signed.groupBy("digest").agg(
         F.min(F.struct(*identity(), "doc_id")).alias("first"),

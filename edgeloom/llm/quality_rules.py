@@ -127,7 +127,7 @@ def calibrate(
         raise ValueError("the tolerated share and the confidence must lie between 0 and 1")
     choices = [[*sorted(rule.cutoffs), None] for rule in rules]
     candidates = [
-        {rule.name: cutoff for rule, cutoff in zip(rules, chosen, strict=True) if cutoff is not None}
+        {rule.name: limit for rule, limit in zip(rules, chosen, strict=True) if limit is not None}
         for chosen in product(*choices)
     ]
     cells = store(_holdout_cells(signals, labels, stratum, rules))

@@ -40,7 +40,9 @@ def test_index_finds_each_pair_within_the_radius_once(spark, index):
         frame(spark, enumerate(map(signed, values)), f"{name} int, fingerprint bigint")
         for name, values in (("probe", probes), ("centre", centres))
     )
-    pairs = [(p, c, (a ^ b).bit_count()) for p, a in enumerate(probes) for c, b in enumerate(centres)]
+    pairs = [
+        (p, c, (a ^ b).bit_count()) for p, a in enumerate(probes) for c, b in enumerate(centres)
+    ]
     assert_rows(index.join(left, right, []), [pair for pair in pairs if pair[2] <= index.radius])
 
 
@@ -50,7 +52,7 @@ def plain_best_match(text: str) -> tuple:
         return [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))]
 
     def mass(bag: Counter) -> int:
-        return sum(n * math.ceil(FULL_WEIGHT / (holders[shingle] or 1)) for shingle, n in bag.items())
+        return sum(n * math.ceil(FULL_WEIGHT / (holders[term] or 1)) for term, n in bag.items())
 
     items = {item_id: Counter(shingles(item)) for item_id, item in ITEMS}
     holders, own, matches = Counter(s for bag in items.values() for s in bag), shingles(text), []

@@ -72,6 +72,6 @@ def test_every_quoted_item_is_found(spark, data_dir, sql):
 
 
 def test_exact_copies_share_a_class(spark, data_dir, sql):
-    classes = {row.doc_id: row.class_id for row in queries.near_duplicates(spark, data_dir).collect()}
+    classes = dict(queries.near_duplicates(spark, data_dir).select("doc_id", "class_id").collect())
     copies = sql("SELECT doc_id, min(doc_id) OVER (PARTITION BY text) FROM documents").fetchall()
     assert len(classes) == len(copies) and all(classes[a] == classes[b] for a, b in copies)

@@ -29,7 +29,9 @@ def plain_result(rows: list[tuple], width: int) -> list[tuple]:
     return in_order(results[row] for row in rows)
 
 
-@pytest.mark.parametrize(("width", "bucket_bytes"), [(20, 10**7), (20, 20_000), (3, 9000), (1, 9000)])
+@pytest.mark.parametrize(
+    ("width", "bucket_bytes"), [(20, 10**7), (20, 20_000), (3, 9000), (1, 9000)]
+)
 def test_against_all_windows(spark, tiny_tasks, width, bucket_bytes):
     rng, passage = Random(1), prose("passage", 70).split()
 
@@ -47,13 +49,16 @@ def test_against_all_windows(spark, tiny_tasks, width, bucket_bytes):
     result = remove_repeated_passages(docs, width, bucket_bytes)
     found = [
         (*counts, [place for span in spans for place in range(*span)], split_words(text))
-        for *counts, spans, text in collect(result, "doc_id", "n_words", "n_removed", "removed", "text")
+        for *counts, spans, text in collect(
+            result, "doc_id", "n_words", "n_removed", "removed", "text"
+        )
     ]
     assert found == plain_result(rows, width)
 
 
 def test_all_but_the_cut_stays_as_it_was(spark):
-    rows = [(1, "a b c"), (2, " x\n\na  b\tc\ny \n"), (3, "é a b c"), (4, None), (4, ""), (5, "a b")]
+    rows = [(1, "a b c"), (2, " x\n\na  b\tc\ny \n"), (3, "é a b c")]
+    rows += [(4, None), (4, ""), (5, "a b")]
     found = collect(remove_repeated_passages(documents(spark, rows), 3), "doc_id", "text")
     assert found == [(1, "a b c"), (2, " x\n\ny \n"), (3, "é "), (4, None), (4, ""), (5, "a b")]
 
