@@ -52,7 +52,8 @@ def test_line_files_replace_nothing_and_stay_in_their_folder(spark, tmp_path):
 
 
 def test_archive_restores_the_delivery(spark, tmp_path):
-    shards = bare_delivery() | {"post_1_0.csv": ["", ' "é|', ""], "post_hasTag_tag 1%.csv": ["1|2"]}
+    shards = bare_delivery() | {"post_1_0.csv": ["", ' "é|', ""]}
+    shards["post_hasTag_tag 1%.csv"] = ["1|2"]
     archive_delivery(spark, write_shards(tmp_path / "source", shards), tmp_path / "data")
     assert read_shards(Path(unpack_delivery(spark, tmp_path / "data").mounted_path)) == shards
 
