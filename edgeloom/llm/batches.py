@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import TypeVar
@@ -15,6 +15,8 @@ Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 # Working arrays take ten to thirty times the text that they come from.
 CHUNK_BYTES = 4 * 1024 * 1024
+# The partial counts that a task holds before it hands them to the shuffle.
+COUNT_BYTES = 24 * 1024 * 1024
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -142,3 +144,28 @@ def chunks(batch: Batch, limit: int = CHUNK_BYTES, per_text: int = 0) -> Iterato
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for start, end in slices_of(sizes + per_text, limit):
         yield batch.slice(start, end - start)
+
+
+def add_up(counts: Iterable[pa.Table], limit: int = COUNT_BYTES) -> Iterator[pa.RecordBatch]:
+    """Sum the last column by the others, holding about ``limit`` bytes of rows at a time.
+
+    Sums are handed on once they fill half of that room, so a key may come more than once.
+    """
+
+    def sums_of(tables: list[pa.Table]) -> pa.Table:
+        *keys, count = tables[0].column_names
+        groups = pa.concat_tables(tables).group_by(keys, use_threads=False)
+        return groups.aggregate([(count, "sum")]).rename_columns({f"{count}_sum": count})
+
+    held, size = [], 0
+    for table in counts:
+        held.append(table)
+        size += table.nbytes
+        if size >= limit:
+            sums = sums_of(held)
+            held, size = [sums], sums.nbytes
+            if 2 * size >= limit:
+                yield from sums.to_batches()
+                held, size = [], 0
+    if held:
+        yield from sums_of(held).to_batches()

@@ -9,8 +9,9 @@ A feature that a language lacks costs a fixed penalty, and a text takes the chea
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyarrow import compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.llm.batches import Texts, chunks, expand, hash_spans, offsets_of
+from edgeloom.llm.batches import Texts, add_up, chunks, expand, hash_spans, offsets_of
 from edgeloom.llm.columns import add_fields
 from edgeloom.operators.joins import lookup
 from edgeloom.runtime.scratch import store
@@ -33,6 +34,36 @@ _LONGEST_WORD = 48
 _UNSEEN_DISCOUNT = 10
 
 
+@dataclass(frozen=True)
+class Spellings:
+    """Words between two spaces: their bytes, where characters start, and each word's first one."""
+
+    data: np.ndarray
+    characters: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: pa.Array) -> Spellings:
+        padded = Texts.of(pc.binary_join_element_wise(" ", vocabulary.cast(pa.string()), " ", ""))
+        is_character = (padded.data & 0xC0) != 0x80
+        characters = np.append(np.flatnonzero(is_character), len(padded.data))
+        return cls(padded.data, characters, np.searchsorted(characters, padded.offsets))
+
+    def features(self, words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The word and the hash of each feature of this order. A space alone is no feature."""
+        starts, ends = self.firsts[words], self.firsts[words + 1]
+        if order == _WHOLE_WORD:
+            is_short = ends - starts <= _LONGEST_WORD + 2
+            words, starts, ends = words[is_short], starts[is_short], ends[is_short]
+        else:
+            if order == 1:
+                starts, ends = starts + 1, ends - 1
+            word, place = expand(np.maximum(ends - starts - order + 1, 0))
+            words, starts = words[word], starts[word] + place
+            ends = starts + order
+        return words, hash_spans(self.data, self.characters[starts], self.characters[ends])
+
+
 @dataclass(frozen=True)
 class Features:
     """The known features of one order. Each has entries for only the languages that have it.
@@ -85,19 +116,10 @@ class LanguageModel:
 
     def _word_gains(self, vocabulary: pa.Array) -> np.ndarray:
         gains = np.zeros((len(vocabulary), len(self.languages)))
-        padded = Texts.of(pc.binary_join_element_wise(" ", vocabulary, " ", ""))
-        is_character = (padded.data & 0xC0) != 0x80
-        characters = np.append(np.flatnonzero(is_character), len(padded.data))
-        firsts = np.searchsorted(characters, padded.offsets)
+        spellings = Spellings.of(vocabulary)
         for order in sorted(self.features, key=lambda order: (order != _WHOLE_WORD, -order)):
-            words = np.flatnonzero(~gains.any(axis=1))
-            starts, ends = firsts[words], firsts[words + 1]
-            if order != _WHOLE_WORD:
-                word, place = expand(np.maximum(ends - starts - order + 1, 0))
-                words, starts = words[word], starts[word] + place
-                ends = starts + order
-            hashes = hash_spans(padded.data, characters[starts], characters[ends])
-            self.features[order].add_mean_gains(gains, words, hashes)
+            unknown = np.flatnonzero(~gains.any(axis=1))
+            self.features[order].add_mean_gains(gains, *spellings.features(unknown, order))
         return gains
 
 
@@ -110,11 +132,11 @@ def train_language_model(
     and order an equal part, the most frequent first. A rarer word is left to its n-grams. Rows
     without a language or without letters teach nothing, and repeated rows count each time.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    in_tasks = labelled.mapInArrow(_count_words, "lang string, word string, seen bigint")
-    words = in_tasks.groupBy("lang", "word").agg(F.sum("seen").alias("seen"))
-    features = _features_of(words, max_order).groupBy("lang", "order", "feature")
-    counts = store(features.agg(F.sum("seen").alias("seen")))
+    words = store(_word_counts(docs.where(F.col("lang").isNotNull())))
+    grams = _feature_counts(words, range(1, max_order + 1)).groupBy("lang", "order", "feature")
+    # Each word of a language is one row already, so only the n-grams are shuffled again.
+    whole = _feature_counts(words, [_WHOLE_WORD])
+    counts = store(whole.unionByName(grams.agg(F.sum("seen").alias("seen"))))
 
     group = ["lang", "order"]
     by_frequency = store(counts.groupBy(*group, "seen").count())
@@ -164,7 +186,9 @@ def _letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return tokens.value_parent_indices().to_numpy()[token], codes, words.dictionary
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` is ``seen`` in each ``lang``."""
+
     def count(chunk: pa.RecordBatch) -> pa.Table:
         rows, codes, vocabulary = _letter_words(chunk["text"])
         langs = chunk["lang"].dictionary_encode()
@@ -173,27 +197,31 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [langs.dictionary.take(lang), vocabulary.take(word), pairs.field("counts")]
         return pa.table(columns, ["lang", "word", "seen"])
 
-    for batch in batches:
-        counts = pa.concat_tables([count(chunk) for chunk in chunks(batch)])
-        sums = counts.group_by(["lang", "word"], use_threads=False).aggregate([("seen", "sum")])
-        yield from sums.rename_columns({"seen_sum": "seen"}).to_batches()
-
-
-def _features_of(words: DataFrame, max_order: int) -> DataFrame:
-    """Each word between two spaces, whole and as all its n-grams."""
-    order, length = F.col("order"), F.length("word") + 2
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    orders = F.sequence(F.lit(_WHOLE_WORD), F.least(length, F.lit(max_order)))
-    # A look-ahead yields the overlapping n-grams in one scan of the word.
-    grams = [
-        F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}})).")) for n in range(1, max_order + 1)
-    ]
-    of_order = F.when(order == _WHOLE_WORD, F.when(length <= _LONGEST_WORD + 2, F.array(padded)))
-    for n, found in enumerate(grams, 1):
-        of_order = of_order.when(order == n, found)
-    by_order = words.withColumn("order", F.explode(orders))
-    features = by_order.select("lang", "order", "seen", F.explode(of_order).alias("feature"))
-    return features.where(F.col("feature") != " ")
+    in_tasks = docs.select("lang", "text").mapInArrow(
+        lambda batches: add_up(count(chunk) for batch in batches for chunk in chunks(batch)),
+        "lang string, word string, seen bigint",
+    )
+    return in_tasks.groupBy("lang", "word").agg(F.sum("seen").alias("seen"))
+
+
+def _feature_counts(words: DataFrame, orders: Sequence[int]) -> DataFrame:
+    """Partial sums of how often each hashed ``feature`` of an ``order`` is ``seen`` in ``lang``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for chunk in (chunk for batch in batches for chunk in chunks(batch)):
+            spellings, langs = Spellings.of(chunk["text"]), chunk["lang"].dictionary_encode()
+            codes, seen = langs.indices.to_numpy(), chunk["seen"].to_numpy()
+            for (code, lang), order in product(enumerate(langs.dictionary), orders):
+                owners, hashes = spellings.features(np.flatnonzero(codes == code), order)
+                numbers, features = pd.factorize(hashes.view(np.int64))
+                sums = np.bincount(numbers, seen[owners]).astype(np.int64)
+                group = [pa.repeat(value, len(features)) for value in (lang, order)]
+                yield pa.table([*group, features, sums], ["lang", "order", "feature", "seen"])
+
+    return words.withColumnRenamed("word", "text").mapInArrow(
+        lambda batches: add_up(count(batches)),
+        "lang string, order bigint, feature bigint, seen bigint",
+    )
 
 
 def _model_of(table: pa.Table) -> LanguageModel:
@@ -204,8 +232,7 @@ def _model_of(table: pa.Table) -> LanguageModel:
     languages = pc.index_in(table["lang"], names.combine_chunks()).to_numpy()
     orders, seen, totals = (table[name].to_numpy() for name in ("order", "seen", "total"))
     gains = np.log(seen / totals) + math.log(_UNSEEN_DISCOUNT * totals.max())
-    features = Texts.of(table["feature"].combine_chunks())
-    hashes = hash_spans(features.data, features.offsets[:-1], features.offsets[1:])
+    hashes = table["feature"].to_numpy().view(np.uint64)
     by_order = {
         order: Features.of(*(column[orders == order] for column in (hashes, languages, gains)))
         for order in np.unique(orders).tolist()

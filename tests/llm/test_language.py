@@ -6,10 +6,12 @@ import math
 from collections import Counter, defaultdict
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from edgeloom.llm.batches import add_up
 from edgeloom.llm.language import UNDETERMINED, identify_language, train_language_model
 from edgeloom.llm.queries import document_languages
 from edgeloom.llm.tables import load_table
@@ -85,6 +87,23 @@ def test_model_stays_within_its_size(spark):
     assert all(lang == predicted for lang, predicted in found)
 
 
+def test_a_script_without_spaces_is_learned_from_its_grams(spark):
+    training = [*TRAINING, (90, "山川日月" * 500, "zz")]
+    model = train_language_model(documents(spark, training))
+    found = identify_language(documents(spark, [(1, "日月山川日")]), model)
+    assert collect(found, "lang_pred") == [("zz",)]
+
+
+@pytest.mark.parametrize(("limit", "n_rows"), [(1, 500), (400, 10), (10**6, 10)])
+def test_counts_are_added_up_as_far_as_the_room_allows(limit, n_rows):
+    tables = (pa.table({"word": range(10), "seen": [n] * 10}) for n in range(50))
+    rows = pa.Table.from_batches(add_up(tables, limit)).to_pylist()
+    totals = Counter()
+    for row in rows:
+        totals[row["word"]] += row["seen"]
+    assert len(rows) == n_rows and totals == dict.fromkeys(range(10), sum(range(50)))
+
+
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     found = document_languages(spark, data_dir).where("held_out")
