@@ -48,18 +48,18 @@ class Matching:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1:
             raise ValueError("a shingle needs a word, and the similarity must be in (0, 1]")
 
-    def shingles(self) -> Column:
-        """The hashed shingles of ``text``. One shorter than a shingle is a shingle by itself."""
-
-        def of(tokens: Column) -> Column:
-            def shingle_at(start: Column) -> Column:
-                return F.xxhash64(F.slice(tokens, start + 1, self.shingle_words))
+    def runs(self, tokens: Column) -> Column:
+        """Each shingle of ``tokens`` as a struct of words. Fewer words than one make a short one.
 
-            n_words = F.size(tokens)
-            count = F.greatest(n_words - self.shingle_words + 1, F.least(n_words, F.lit(1)))
-            return F.transform(positions(count), shingle_at)
+        Shifted copies are zipped, since a lambda over positions would not be compiled.
+        """
+        n_words = F.size(tokens)
+        count = F.greatest(n_words - self.shingle_words + 1, F.least(n_words, F.lit(1)))
+        return F.arrays_zip(*(F.slice(tokens, n + 1, count) for n in range(self.shingle_words)))
 
-        return let(words(F.lower("text"), _WORD), of)
+    def shingles(self) -> Column:
+        """The hashes of the ``runs`` of ``text``."""
+        return F.transform(let(_tokens(), self.runs), lambda run: F.xxhash64(run))
 
 
 def mark_contaminated(
@@ -95,6 +95,10 @@ def drop_contaminated(
     return unpack(attach(docs, found, "left_anti"))
 
 
+def _tokens() -> Column:
+    return words(F.lower("text"), _WORD)
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Every ``_WINDOW`` that matches an ``item``, with its ``item_id`` and their ``similarity``."""
     item_terms = _item_terms(benchmark, matching)
@@ -147,8 +151,9 @@ def _possible_windows(docs: DataFrame, item_terms: DataFrame, matching: Matching
         F.ceil(F.min("total") * matching.similarity - _ROUNDING).alias("need")
     )
 
-    shingled = compute_once(texts, {"shingles": matching.shingles()})
-    placed = shingled.select(*_DOCUMENT, F.posexplode("shingles").alias("place", "shingle"))
+    each_run = F.posexplode(matching.runs(F.col("tokens"))).alias("place", "run")
+    runs = compute_once(texts, {"tokens": _tokens()}).select(*_DOCUMENT, each_run)
+    placed = runs.select(*_DOCUMENT, "place", F.xxhash64("run").alias("shingle"))
     hits = lookup(placed, lookup(known, needs, "size"), "shingle", "inner")
     listed = F.sort_array(F.collect_set(F.struct("place", "weight"))).alias("hits")
     by_size = hits.groupBy(*_DOCUMENT, "size", "need").agg(listed)
