@@ -144,6 +144,7 @@ def chunks(batch: Batch, limit: int = CHUNK_BYTES, per_text: int = 0) -> Iterato
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for start, end in slices_of(sizes + per_text, limit):
         yield batch.slice(start, end - start)
+    _return_free_memory()
 
 
 def add_up(counts: Iterable[pa.Table], limit: int = COUNT_BYTES) -> Iterator[pa.RecordBatch]:
@@ -169,3 +170,10 @@ def add_up(counts: Iterable[pa.Table], limit: int = COUNT_BYTES) -> Iterator[pa.
                 held, size = [], 0
     if held:
         yield from sums_of(held).to_batches()
+    held.clear()
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and NumPy cannot reuse the pages that Arrow has freed."""
+    pa.default_memory_pool().release_unused()
