@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.graph.blocks import KEPT, Block, BlockGraph, Parcel, offsets, pack, spans, unpack
 from edgeloom.graph.contraction import bridge_chains
-from edgeloom.graph.propagation import Graph
 from edgeloom.graph.views import friend_arcs, friendships
 from edgeloom.operators.edges import symmetrize_edges
 from edgeloom.operators.joins import skew_join
-from edgeloom.runtime.scratch import checkpoint, store
+from edgeloom.runtime.scratch import Passes, checkpoint, store
+
+_STEPS_PER_PASS = 8
 
 
 def clustering_coefficients(knows_edges: DataFrame) -> DataFrame:
@@ -54,19 +59,16 @@ def core_numbers(knows_edges: DataFrame) -> DataFrame:
     Who has two arcs left once all dead ends are gone is in the 2-core, which settles chains and
     trees of any length. Deeper cores hold only junctions. Each starts at its number of friends and
     falls to the largest k such that k friends stand at k or more, until nobody moves (Montresor
-    et al., 2013).
+    et al., 2013). Only a level that has fallen is sent, and only those whom it backed count again.
     """
     arcs = store(friend_arcs(knows_edges).withColumn("cost", F.lit(1)))
     live = bridge_chains(arcs)
     inflows = store(live.groupBy("dst").count())
     unbridged = live.where(F.col("src") == F.col("via")).select("src", "dst")
-    with Graph(skew_join(unbridged, inflows.where("count > 2"), "dst", "left_semi")) as graph:
-        # No core is deeper than the square root of the arcs.
-        start = F.least("degree", F.lit(math.isqrt(graph.arc_count))).alias("level")
-        step = partial(_level_among_friends, graph)
-        levels, total, before = graph.degrees.select("id", start), math.inf, None
-        while total != before:
-            before, (levels, total) = total, graph.advance(levels, step, F.sum("level"))
+    junctions = inflows.where("count > 2").select("dst")
+    for side in ("src", "dst"):
+        unbridged = skew_join(unbridged, junctions.toDF(side), side, "left_semi")
+    levels = _settled_levels(unbridged)
 
     known = inflows.join(levels.toDF("dst", "level"), "dst", "left")
     core_number = F.greatest("level", F.when(F.col("count") >= 2, 2).otherwise(1))
@@ -74,7 +76,66 @@ def core_numbers(knows_edges: DataFrame) -> DataFrame:
     return persons.select("dst", "friends", core_number).toDF("person_id", "friends", "core_number")
 
 
-def _level_among_friends(graph: Graph, levels: DataFrame) -> DataFrame:
-    at_least = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc("level")))
-    backed = graph.tally(graph.send(levels), "level").withColumn("k", F.least("level", at_least))
-    return backed.groupBy("id").agg(F.max("k").alias("level"))
+def _settled_levels(arcs: DataFrame) -> DataFrame:
+    """The core ``level`` of each ``id`` in the graph of ``arcs``."""
+    passes, is_kept = Passes(), F.col("sender") == KEPT
+    with BlockGraph(arcs) as graph:
+        # No core is deeper than the square root of the arcs.
+        step = partial(_lower_levels, math.isqrt(graph.arc_count))
+        parcels, in_transit = graph.no_parcels(), True
+        while in_transit:
+            earlier = parcels
+            for _ in range(_STEPS_PER_PASS):
+                parcels = graph.step(step, parcels)
+            parcels, in_transit = passes.store(parcels, F.count_if(~is_kept))
+            passes.release(earlier)
+        levels = store(graph.apply(_level_rows, parcels, "id bigint, level bigint"))
+    passes.release(parcels)
+    return levels
+
+
+def _lower_levels(top: int, number: int, block: Block, parcels: list[Parcel]) -> Iterator[Parcel]:
+    """Take in the levels that fell in the halo, and send those that fall here from ``top`` on."""
+    kept = [parcel for parcel in parcels if parcel.sender == KEPT]
+    if not kept:
+        before = np.full(len(block.ids), top, np.min_scalar_type(top))
+        halo = np.full(block.halo_starts[-1], top, before.dtype)
+        levels = np.minimum(block.degrees, top).astype(before.dtype)
+    elif len(parcels) == 1:
+        yield kept[0]._replace(payload=bytes(kept[0].payload))
+        return
+    else:
+        before, halo_before = unpack(kept[0].payload)
+        levels, halo = before.copy(), halo_before.copy()
+        for _, sender, _, payload in parcels:
+            if sender != KEPT:
+                places, fallen = unpack(payload)
+                halo[block.halo_starts[sender] + places] = fallen
+        arcs = np.flatnonzero((halo != halo_before)[block.friends])
+        own = np.searchsorted(np.cumsum(block.degrees), arcs, "right")
+        friend, is_shaken = block.friends[arcs], np.zeros(len(levels), bool)
+        is_shaken[own[(halo[friend] < levels[own]) & (levels[own] <= halo_before[friend])]] = True
+        levels[is_shaken] = _level_among_friends(block, halo, is_shaken, levels[is_shaken])
+
+    yield Parcel(number, KEPT, 0, pack(levels, halo))
+    has_fallen = levels != before
+    for other, border in block.borders():
+        if len(places := np.flatnonzero(has_fallen[border])):
+            yield Parcel(other, number, 0, pack(places.astype(np.int32), levels[border[places]]))
+
+
+def _level_among_friends(
+    block: Block, halo: np.ndarray, chosen: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """For each ``chosen`` vertex the largest k, up to its limit, with k friends at k or more."""
+    degrees = block.degrees[chosen]
+    owners = np.repeat(np.arange(len(degrees)), degrees)
+    theirs = halo[block.friends[spans(offsets(block.degrees)[chosen], degrees)]]
+    descending = (owners << 32) - np.sort((owners << 32) - theirs)
+    backed = descending >= spans(np.ones_like(degrees), degrees)
+    return np.minimum(np.bincount(owners[backed], minlength=len(degrees)), limits)
+
+
+def _level_rows(number: int, block: Block, kept: pa.Table) -> pa.Table:
+    levels, _ = unpack(kept["payload"][0].as_buffer())
+    return pa.table({"id": block.ids, "level": levels.astype(np.int64)})

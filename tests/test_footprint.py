@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph.betweenness import approx_betweenness
+from edgeloom.graph.cohesion import core_numbers
+from tests.support import knows
 
 
 class Footprint(NamedTuple):
@@ -50,3 +52,11 @@ def test_betweenness_shuffles_no_row_per_person_and_team(spark):
     found = footprint(spark, lambda: approx_betweenness(edges, relative_error=0))
     assert len(found.rows) == 1000 and not any(row.standard_error for row in found.rows)
     assert found.shuffled_rows < 300_000
+
+
+def test_a_chain_reaction_does_not_send_the_settled_levels_again(spark):
+    strip = [(n, n + step) for n in range(60) for step in (1, 2, 3) if n + step < 60]
+    clique = [(a, b) for a in range(100, 250) for b in range(100, a)]
+    found = footprint(spark, lambda: core_numbers(knows(spark, strip + clique)))
+    assert {(row.person_id < 100, row.core_number) for row in found.rows} == {(1, 3), (0, 149)}
+    assert found.shuffled_rows < 16 * len(clique)
