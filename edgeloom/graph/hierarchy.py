@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import edges_of
-from edgeloom.operators.joins import lookup
-from edgeloom.runtime.scratch import checkpoint_counted
+from edgeloom.operators.joins import MeasuredTable
+from edgeloom.runtime.scratch import checkpoint_counted, store
+from edgeloom.runtime.session import in_small_tasks, tasks_for
 
 
 def transitive_closure(pairs: DataFrame) -> DataFrame:
@@ -33,7 +34,12 @@ def tag_class_rollup(catalog_edges: DataFrame, plain_edges: DataFrame) -> DataFr
 
     tags = types.join(families, "lower").select("upper", "tag_id").distinct()
     tagged_posts = edges_of(plain_edges, "post_hasTag_tag", "post_id", "tag_id")
-    posts = lookup(tagged_posts, tags, "tag_id", "inner").select("upper", "post_id").distinct()
+    # A post meets its classes only after the shuffle, in tasks that are sized for those meetings.
+    above = MeasuredTable(tags)
+    meetings = above.join_to(tagged_posts, "tag_id", "inner").count()
+    tasks = tasks_for(plain_edges.sparkSession, meetings)
+    by_post = in_small_tasks(tagged_posts).distinct().repartition(tasks, "post_id")
+    posts = above.join_to(by_post, "tag_id", "inner").select("upper", "post_id").distinct()
 
     def count(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(F.col("upper").alias("class_id")).agg(F.count("*").alias(name))
@@ -41,6 +47,6 @@ def tag_class_rollup(catalog_edges: DataFrame, plain_edges: DataFrame) -> DataFr
     return (
         count(families, "classes")
         .join(count(tags, "tags"), "class_id", "left")
-        .join(count(posts, "posts"), "class_id", "left")
+        .join(store(count(posts, "posts")), "class_id", "left")
         .fillna(0)
     )

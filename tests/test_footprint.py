@@ -6,11 +6,16 @@ from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
+import pytest
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph.betweenness import approx_betweenness
 from edgeloom.graph.cohesion import core_numbers
-from tests.support import knows
+from edgeloom.queries.registry import all_queries
+from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
+from edgeloom.sources.tables import SCHEMAS
+from tests.support import arrow_table, knows, write_tables
 
 
 class Footprint(NamedTuple):
@@ -60,3 +65,40 @@ def test_a_chain_reaction_does_not_send_the_settled_levels_again(spark):
     found = footprint(spark, lambda: core_numbers(knows(spark, strip + clique)))
     assert {(row.person_id < 100, row.core_number) for row in found.rows} == {(1, 3), (0, 149)}
     assert found.shuffled_rows < 16 * len(clique)
+
+
+IN_SMALL_TASKS = [
+    "tag_class_rollup",
+]
+
+
+@pytest.fixture(scope="module")
+def many_keys(tmp_path_factory):
+    """A data folder with 30,000 stored and as many delivered edges, each of another post."""
+    posts = range(30_000)
+    tables = {
+        "plain_edges": [("post_hasTag_tag", n, n % 50) for n in posts],
+        "catalog_edges": [("tag_hasType_tagclass", tag, tag % 3) for tag in range(50)],
+        "edge_lines": [
+            (f"post_hasTag_tag_{n // 1000}_0.csv", 1 + n % 1000, f"{n}|{n % 50}") for n in posts
+        ],
+    }
+    folder = write_tables(tmp_path_factory.mktemp("keys"), {})
+    for name, rows in tables.items():
+        table = arrow_table(rows, SCHEMAS[name])
+        parquet.write_table(table, folder / f"{name}.parquet", row_group_size=1000)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", IN_SMALL_TASKS)
+def test_keys_are_shared_among_tasks_of_the_set_size(spark, many_keys, name):
+    limits = {
+        "spark.edgeloom.smallTaskBytes": 50_000,
+        ROWS_PER_TASK_SETTING: 10_000,
+        "parquet.block.size": 10_000,
+    }
+    with session_settings(spark, limits):
+        before = spark.conf.getAll
+        found = footprint(spark, lambda: all_queries()[name].run(spark, many_keys))
+        assert spark.conf.getAll == before
+    assert found.rows and found.most_rows_per_task <= 20_000
