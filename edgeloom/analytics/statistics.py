@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import drop_null_ends, edge_ends
 from edgeloom.operators.ranking import top_k
+from edgeloom.runtime.session import in_small_tasks
 
 
 def relation_statistics(edges: DataFrame) -> DataFrame:
     """Per relation its rows, distinct pairs, distinct ends and largest distinct degrees."""
+    edges = in_small_tasks(edges)
     totals = edges.groupBy("relation").agg(
         F.count("*").alias("total_rows"),
         F.count_if(F.isnull("src") | F.isnull("dst")).alias("null_rows"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.analytics import estimates, statistics
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
+from edgeloom.runtime.session import small_task_session
 from edgeloom.sinks.tables import write_table
 from edgeloom.sources.edges import well_formed_edges
 from edgeloom.sources.tables import load_edges, load_table
@@ -17,7 +18,7 @@ def relation_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     These are the figures for sizing a load and choosing which indexes to build.
     """
-    return statistics.relation_statistics(load_edges(spark, sf_dir))
+    return statistics.relation_statistics(load_edges(small_task_session(spark), sf_dir))
 
 
 RELATION_STATISTICS_SQL = f"""{WITH_GRAPH}

@@ -69,6 +69,7 @@ def test_a_chain_reaction_does_not_send_the_settled_levels_again(spark):
 
 IN_SMALL_TASKS = [
     "tag_class_rollup",
+    "relation_statistics",
 ]
 
 
