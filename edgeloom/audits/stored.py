@@ -12,6 +12,7 @@ from edgeloom.functions.relations import by_relation_no
 from edgeloom.graph.communities import connected_components
 from edgeloom.operators.edges import compact_edges, drop_null_ends
 from edgeloom.operators.joins import skew_join
+from edgeloom.runtime.session import in_small_tasks
 
 # Each rule names a label, and the relation ends that must add up to exactly one per vertex.
 Rule = tuple[str, Sequence[tuple[str, str]]]
@@ -47,7 +48,7 @@ def cardinality_violations(
         return [label_no, F.col(side), rule_no]
 
     stacked = F.stack(F.lit(2), *end("src"), *end("dst")).alias("label_no", "vertex_id", "rule_no")
-    ends = compact_edges(plain_edges, relations).distinct().select(stacked)
+    ends = compact_edges(in_small_tasks(plain_edges), relations).distinct().select(stacked)
     vertices = ends.where(F.col("label_no").isNotNull()).groupBy("label_no", "vertex_id")
     counts = vertices.agg(
         *(

@@ -10,6 +10,7 @@ from edgeloom.plans import audit
 from edgeloom.plans.archive import unpack_delivery
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
+from edgeloom.runtime.session import small_task_session
 from edgeloom.sources.tables import load_edges, load_table, load_tables
 from edgeloom.sources.text import read_numbered_lines
 
@@ -220,7 +221,8 @@ def cardinality_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Layouts with one column for each of these would lose or lack a value there.
     """
-    return stored.cardinality_violations(load_table(spark, sf_dir, "plain_edges"))
+    edges = load_table(small_task_session(spark), sf_dir, "plain_edges")
+    return stored.cardinality_violations(edges)
 
 
 CARDINALITY_VIOLATIONS_SQL = f"""{WITH_GRAPH},

@@ -70,6 +70,7 @@ def test_a_chain_reaction_does_not_send_the_settled_levels_again(spark):
 IN_SMALL_TASKS = [
     "tag_class_rollup",
     "relation_statistics",
+    "cardinality_violations",
 ]
 
 
