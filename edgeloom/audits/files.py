@@ -16,7 +16,7 @@ from edgeloom.functions.fields import (
 from edgeloom.functions.relations import relation_header, relation_width, table_of_file
 from edgeloom.operators.joins import lookup
 from edgeloom.runtime.scratch import checkpoint
-from edgeloom.runtime.session import rows_per_group
+from edgeloom.runtime.session import in_small_tasks, rows_per_group
 from edgeloom.sources.edges import edge_lines
 from edgeloom.sources.properties import property_lines
 from edgeloom.sources.vertices import parse_vertices
@@ -67,6 +67,7 @@ def audit_source_order(lines: DataFrame) -> DataFrame:
     ``split_sources`` have more than one run, and a relation with any ``needs_index``. Runs are
     counted in blocks of bounded size, less one wherever a block ends as the next one starts.
     """
+    lines = in_small_tasks(lines)
     block_id, src = ["relation", "file_name", "block"], F.col("src")
     edges = edge_lines(lines.where(has_two_fields(F.col("line")))).withColumns(
         {

@@ -45,7 +45,7 @@ def source_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Those that do can be loaded as they are, which saves building their forward index.
     """
-    return files.audit_source_order(load_table(spark, sf_dir, "edge_lines"))
+    return files.audit_source_order(load_table(small_task_session(spark), sf_dir, "edge_lines"))
 
 
 SOURCE_ORDER_AUDIT_SQL = f"""{WITH_DELIVERY},

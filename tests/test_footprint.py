@@ -71,6 +71,7 @@ IN_SMALL_TASKS = [
     "tag_class_rollup",
     "relation_statistics",
     "cardinality_violations",
+    "source_order_audit",
 ]
 
 
