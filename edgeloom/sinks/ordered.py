@@ -2,7 +2,8 @@
 
 Every task sorts one range of similar size. A cut inside an ordinary key is moved back to the start
 of that key and opens a new file. A key that fills several ranges is sorted and written by as many
-tasks if their pieces can be joined for free, and else by one.
+tasks if their pieces can be joined for free, and else by one. A single file is always sorted range
+by range; where its pieces cannot be joined for free, one task copies them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,8 @@ from edgeloom.functions.constants import constant
 from edgeloom.functions.fields import first_field
 from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
 from edgeloom.runtime.files import Location
-from edgeloom.sinks.pieces import join_pieces, task_files, write_pieces
+from edgeloom.runtime.session import run_together
+from edgeloom.sinks.pieces import copy_as_text, join_pieces, task_files, write_pieces
 
 # Cuts are collected and become part of the plan, so they hold only this much of any text.
 _CUT_CHARACTERS = 128
@@ -51,6 +54,13 @@ class _FilePlan:
                 by_relation[relation].append(join_pieces(pieces))
         return by_relation
 
+    def copy_single_files(self, staging: Location) -> dict[str, list[Location]]:
+        written = task_files(staging)
+        pieces = {name: [written[n] for n in nos if n in written] for name, nos in self.files}
+        jobs = [partial(copy_as_text, own) for own in pieces.values()]
+        files = run_together(staging.spark, *jobs) if jobs else []
+        return {name: [file] for name, file in zip(pieces, files, strict=True)}
+
 
 def _plan_files(
     sampled: Ranges, relations: Sequence[str], layout: Layout, can_join: bool
@@ -115,7 +125,9 @@ def stage_ordered_text(
     key = first_field(F.col("line"))
     lines = lines.select("relation", "line")
     sample = sample or Sample.of(lines)
-    routed, plan = _route(lines, sample, list(headers), key, layout, staging.can_concatenate())
+    relinks = staging.can_concatenate()
+    copies = layout is Layout.SINGLE_FILE and not relinks
+    routed, plan = _route(lines, sample, list(headers), key, layout, relinks or copies)
     openings = constant(
         [{RANGE_NO: range_nos[0], "header": headers[name]} for name, range_nos in plan.files],
         f"array<struct<{RANGE_NO}: int, header: string>>",
@@ -125,10 +137,11 @@ def stage_ordered_text(
     rows = routed.select(RANGE_NO, "line").unionByName(header_rows, allowMissingColumns=True)
     ordered = plan.ranges.distribute(rows).withColumn("_key", key)
     text = ordered.sortWithinPartitions("_key", "line").select(F.coalesce("line", "header"))
-    write_pieces(text, staging, "text")
+    write_pieces(text.toDF("line"), staging, "parquet" if copies else "text")
+    staged = plan.copy_single_files(staging) if copies else plan.assemble(staging)
     return {
         name: [file for file in files if file.size() > len(headers[name].encode()) + 1] or files[:1]
-        for name, files in plan.assemble(staging).items()
+        for name, files in staged.items()
     }
 
 

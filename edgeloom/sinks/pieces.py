@@ -1,16 +1,18 @@
 """Files that tasks write, and joining the pieces of a large one where that costs nothing.
 
-Every byte is written once. A file system that relinks blocks, as HDFS does, lets many tasks write
-the pieces of one text file. Anywhere else, and for Parquet, a file is the work of one task.
+A file system that relinks blocks, as HDFS does, lets many tasks write the pieces of one text file.
+Anywhere else, and for Parquet, one task writes a file, though many may have sorted its pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from edgeloom.runtime.files import Location, unique_name
+from edgeloom.runtime.session import child_session
 
 
 def write_pieces(rows: DataFrame, folder: Location, file_format: str, *partition_by: str) -> None:
@@ -38,3 +40,13 @@ def join_pieces(pieces: Sequence[Location]) -> Location:
     joined.write_text()
     joined.concatenate([piece.move_to(joined.parent / unique_name("piece")) for piece in pieces])
     return joined
+
+
+def copy_as_text(pieces: Sequence[Location]) -> Location:
+    """Staged Parquet pieces of ``line`` rows as one staged text file, streamed in their order."""
+    unsplit = {"spark.sql.files.maxPartitionBytes": 2**60, "spark.sql.files.minPartitionNum": 1}
+    spark, folder = child_session(pieces[0].spark, unsplit), pieces[0].parent / unique_name("text")
+    tables = [spark.read.schema("line string").parquet(p.for_reading).coalesce(1) for p in pieces]
+    write_pieces(reduce(DataFrame.union, tables).coalesce(1), folder, "text")
+    (file,) = task_files(folder).values()
+    return file

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.graph.betweenness import approx_betweenness
 from edgeloom.graph.cohesion import core_numbers
 from edgeloom.queries.registry import all_queries
+from edgeloom.runtime.files import Location
 from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
+from edgeloom.sinks.ordered import Layout, stage_ordered_text
 from edgeloom.sources.tables import SCHEMAS
 from tests.support import arrow_table, knows, write_tables
 
@@ -23,6 +25,7 @@ class Footprint(NamedTuple):
     shuffled_rows: int
     largest_shuffle_bytes: int
     most_rows_per_task: float
+    most_shuffled_rows_per_task: float
 
 
 def footprint(spark: SparkSession, job: Callable[[], DataFrame]) -> Footprint:
@@ -44,6 +47,7 @@ def footprint(spark: SparkSession, job: Callable[[], DataFrame]) -> Footprint:
         sum(stage.shuffleWriteRecords() for stage in stages),
         max(stage.shuffleWriteBytes() for stage in stages),
         max((s.inputRecords() + s.shuffleReadRecords()) / s.numTasks() for s in working),
+        max(s.shuffleReadRecords() / s.numTasks() for s in working),
     )
 
 
@@ -105,3 +109,18 @@ def test_keys_are_shared_among_tasks_of_the_set_size(spark, many_keys, name):
         found = footprint(spark, lambda: all_queries()[name].run(spark, many_keys))
         assert spark.conf.getAll == before
     assert found.rows and found.most_rows_per_task <= 20_000
+
+
+def test_a_single_file_is_sorted_by_many_tasks(spark, tmp_path):
+    lines = spark.range(60_000).selectExpr("'r' AS relation", "concat(id, '|1') AS line")
+
+    def write() -> DataFrame:
+        staging = Location(spark, tmp_path / "staging")
+        (file,) = stage_ordered_text(lines, staging, {"r": "a|b"}, Layout.SINGLE_FILE)["r"]
+        return spark.read.text(file.for_reading, wholetext=True)
+
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: 5000}):
+        found = footprint(spark, write)
+    expected = ["a|b", *(f"{key}|1" for key in sorted(map(str, range(60_000))))]
+    assert found.rows[0].value.splitlines() == expected
+    assert found.most_shuffled_rows_per_task < 2 * 5000
