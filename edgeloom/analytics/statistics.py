@@ -66,7 +66,10 @@ def degree_quantiles(edges: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
 
 
 def top_degree_vertices(edges: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` ids with the most ``edges`` per relation and side, and their ``edge_share``."""
+    """The ``k`` ids with the most ``edges`` per relation and side, and their ``edge_share``.
+
+    Parse a large delivery from lines that are ``in_small_tasks``; parsed edges are costly to count.
+    """
     # Each edge also counts once under no side, which gives the total in the same pass.
     ends = F.expr("stack(3, 'src', src, 'dst', dst) AS (side, vertex_id)")
     sides = edges.select("relation", ends).groupBy("relation", "side", "vertex_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.analytics import estimates, statistics
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
-from edgeloom.runtime.session import small_task_session
+from edgeloom.runtime.session import in_small_tasks, small_task_session
 from edgeloom.sinks.tables import write_table
 from edgeloom.sources.edges import well_formed_edges
 from edgeloom.sources.tables import load_edges, load_table
@@ -82,8 +82,8 @@ def top_degree_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     These keys decide how uneven the files of an index will be.
     """
-    edges = well_formed_edges(load_table(spark, sf_dir, "edge_lines"))
-    return statistics.top_degree_vertices(edges)
+    lines = in_small_tasks(load_table(small_task_session(spark), sf_dir, "edge_lines"))
+    return statistics.top_degree_vertices(well_formed_edges(lines))
 
 
 TOP_DEGREE_VERTICES_SQL = f"""{WITH_DELIVERY}

@@ -76,6 +76,7 @@ IN_SMALL_TASKS = [
     "relation_statistics",
     "cardinality_violations",
     "source_order_audit",
+    "top_degree_vertices",
 ]
 
 
