@@ -41,7 +41,7 @@ def degree_histogram(edges: DataFrame) -> DataFrame:
     running sum sees one row per distinct degree: at most the square root of twice the rows.
     """
     direction = F.when(F.col("stored_in") == "knows_edges", "both").otherwise(F.col("direction"))
-    ends = edge_ends(drop_null_ends(edges)).withColumn("direction", direction)
+    ends = edge_ends(drop_null_ends(in_small_tasks(edges))).withColumn("direction", direction)
     degrees = ends.groupBy("vertex_id", "relation", "direction").agg(F.count("*").alias("degree"))
     counts = degrees.groupBy("relation", "direction", "degree").agg(F.count("*").alias("vertices"))
     from_the_top = Window.partitionBy("relation", "direction").orderBy(F.desc("degree"))

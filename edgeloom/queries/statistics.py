@@ -41,8 +41,8 @@ def degree_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Degrees are the lengths of the runs in an index, so this shows its skew in advance.
     """
-    edges = load_edges(spark, sf_dir, ["plain_edges", "dated_edges", "knows_edges"])
-    return statistics.degree_histogram(edges)
+    tables = ["plain_edges", "dated_edges", "knows_edges"]
+    return statistics.degree_histogram(load_edges(small_task_session(spark), sf_dir, tables))
 
 
 _WITH_VERTEX_DEGREES = f"""{WITH_GRAPH},

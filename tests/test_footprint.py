@@ -77,6 +77,7 @@ IN_SMALL_TASKS = [
     "cardinality_violations",
     "source_order_audit",
     "top_degree_vertices",
+    "degree_histogram",
 ]
 
 
