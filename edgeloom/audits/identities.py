@@ -12,6 +12,7 @@ from edgeloom.functions.values import is_digits
 from edgeloom.operators.edges import orient_edges
 from edgeloom.operators.joins import lookup
 from edgeloom.operators.skew import mark_repeats
+from edgeloom.runtime.session import in_small_tasks
 from edgeloom.sources.edges import well_formed_edges
 from edgeloom.sources.vertices import parse_vertices
 
@@ -40,7 +41,7 @@ def dangling_edges(edge_lines: DataFrame, vertex_lines: DataFrame) -> DataFrame:
 
     Only labels that are delivered as shards are checked.
     """
-    return unknown_ends(well_formed_edges(edge_lines), vertex_lines)
+    return unknown_ends(well_formed_edges(in_small_tasks(edge_lines, vertex_lines)), vertex_lines)
 
 
 def duplicate_edges(edge_lines: DataFrame) -> DataFrame:

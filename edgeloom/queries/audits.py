@@ -87,7 +87,8 @@ def dangling_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A loader would refuse their edges or invent empty vertices for them.
     """
-    return identities.dangling_edges(*load_tables(spark, sf_dir, "edge_lines", "vertex_lines"))
+    tables = load_tables(small_task_session(spark), sf_dir, "edge_lines", "vertex_lines")
+    return identities.dangling_edges(*tables)
 
 
 DANGLING_EDGES_SQL = f"""{WITH_DELIVERY}

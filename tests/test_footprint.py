@@ -78,6 +78,7 @@ IN_SMALL_TASKS = [
     "source_order_audit",
     "top_degree_vertices",
     "degree_histogram",
+    "dangling_edges",
 ]
 
 
