@@ -65,7 +65,8 @@ def approx_degree_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     They tell what size of neighbour list suits most vertices.
     """
-    return statistics.degree_quantiles(load_edges(spark, sf_dir, ["plain_edges", "dated_edges"]))
+    edges = load_edges(small_task_session(spark), sf_dir, ["plain_edges", "dated_edges"])
+    return statistics.degree_quantiles(edges)
 
 
 APPROX_DEGREE_QUANTILES_SQL = f"""{_WITH_VERTEX_DEGREES}

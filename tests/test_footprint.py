@@ -79,6 +79,7 @@ IN_SMALL_TASKS = [
     "top_degree_vertices",
     "degree_histogram",
     "dangling_edges",
+    "approx_degree_quantiles",
 ]
 
 
