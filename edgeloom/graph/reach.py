@@ -13,8 +13,12 @@ from edgeloom.functions.constants import constant
 from edgeloom.graph.propagation import Graph
 from edgeloom.graph.views import friend_arcs
 from edgeloom.operators.numbering import number_rows
+from edgeloom.operators.sketches import shuffle_sketches
+from edgeloom.runtime.session import tasks_for
 
 _WORD_BITS = 64
+# In sizing tasks, this many registers of a sketch count as one row.
+_REGISTERS_PER_ROW = 128
 
 
 def approx_hop_reach(knows_edges: DataFrame, precision: int = 10) -> DataFrame:
@@ -29,7 +33,7 @@ def approx_hop_reach(knows_edges: DataFrame, precision: int = 10) -> DataFrame:
         neighbours = graph.send(graph.degrees.select("id")).groupBy("id")
         one_hop = neighbours.agg(F.hll_sketch_agg("src", precision).alias("ball"))
         two_hops, _ = graph.settle(graph.send(one_hop).groupBy("id").agg(merged))
-        three_hops = graph.send(two_hops).groupBy("id").agg(merged)
+        three_hops = _send_full_sketches(graph, two_hops, precision).groupBy("id").agg(merged)
         three_hops, _ = graph.settle(three_hops.select("id", others.alias("three")))
     sizes = graph.degrees.join(two_hops.select("id", others.alias("two")), "id")
     return sizes.join(three_hops, "id").select(
@@ -40,6 +44,21 @@ def approx_hop_reach(knows_edges: DataFrame, precision: int = 10) -> DataFrame:
     )
 
 
+def _send_full_sketches(graph: Graph, balls: DataFrame, precision: int) -> DataFrame:
+    """Every ``ball`` as each friend's ``id`` gets it, in tasks that can merge them in memory.
+
+    Merging them where they are sent from would sort a kilobyte for every arc, on disk. Somebody
+    with more friends than suit one task is sent theirs in several.
+    """
+    spark, sent = balls.sparkSession, graph.arc_count + graph.source_count
+    tasks = tasks_for(spark, sent * max(2**precision // _REGISTERS_PER_ROW, 1))
+    lanes = F.ceil(F.col("degree") * tasks / max(sent, 1)).alias("lanes")
+    hubs = F.broadcast(graph.degrees.select("id", lanes).where("lanes > 1"))
+    lane = F.coalesce(F.pmod(F.xxhash64("src"), "lanes"), F.lit(0))
+    task = (F.pmod(F.xxhash64("id"), tasks) + lane) % tasks
+    return shuffle_sketches(graph.send(balls).join(hubs, "id", "left"), "ball", task, tasks)
+
+
 def approx_hop_plot(
     knows_edges: DataFrame, max_hops: int = 10, relative_error: float = 0.03
 ) -> DataFrame:

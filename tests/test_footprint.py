@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph.betweenness import approx_betweenness
 from edgeloom.graph.cohesion import core_numbers
+from edgeloom.graph.reach import approx_hop_reach
 from edgeloom.queries.registry import all_queries
 from edgeloom.runtime.files import Location
 from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
@@ -128,3 +129,11 @@ def test_a_single_file_is_sorted_by_many_tasks(spark, tmp_path):
     expected = ["a|b", *(f"{key}|1" for key in sorted(map(str, range(60_000))))]
     assert found.rows[0].value.splitlines() == expected
     assert found.most_shuffled_rows_per_task < 2 * 5000
+
+
+def test_full_sketches_are_shuffled_compressed(spark):
+    edges = random_friends(spark, 3000, 24_000)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: 4000}):
+        found = footprint(spark, lambda: approx_hop_reach(edges))
+    assert len(found.rows) == 3000
+    assert found.largest_shuffle_bytes < 300 * sum(row.friends for row in found.rows)
