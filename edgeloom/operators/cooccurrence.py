@@ -30,8 +30,11 @@ from edgeloom.runtime.session import rows_per_group, rows_per_task, tasks_for
 
 HUB_SIZE = 2000
 
-# What a member is sent: ``partners`` with their hubs and appeal, and the ``weight`` of a listing.
-_DELIVERY = ("member", "partners", "weight")
+# What a member is sent: the ids of ``partners``, ``their_hubs`` unless none has any, their
+# ``appeals`` unless all are 1, and the ``weight`` of a listing.
+_DELIVERY = ("member", "partners", "their_hubs", "appeals", "weight")
+# Sending an entry takes so much less memory than counting it.
+_COUNTERS_PER_SENDER = 4
 _BARRING_WEIGHT = -(2**40)
 _SEATS_PER_OFFER = 16
 _WHOLE_HUB = 0
@@ -73,14 +76,16 @@ def top_partners(
             return rows.withColumns({"own_hubs": nothing, "is_busy": F.lit(False)})
         return special.join_to(rows, "member").fillna({"is_busy": False})
 
-    lists = described(sized.where(is_listed)).groupBy("group").agg(*_partner_list(weight=1))
-    sent = lists.withColumn("member", F.explode("partners.member")).select(*_DELIVERY)
+    # Lists grow with the square of their size when sent, which adaptive execution cannot foresee.
+    senders = tasks_for(spark, (total or 0) // _COUNTERS_PER_SENDER)
+    listed = described(sized.where(is_listed)).select("group", "member", "own_hubs", "appeal")
+    lists = listed.repartition(senders, "group").groupBy("group").agg(*_partner_list(weight=1))
+    sent = lists.withColumn("member", F.explode("partners")).select(*_DELIVERY)
     if has_hubs:
         sent = sent.union(offers_through_hubs(described(sized.where(~is_listed)), excluded, k))
     if excluded is not None:
-        barred = F.array(F.struct("partner", F.lit(None), F.lit(1.0)))
-        barred = barred.cast(sent.schema["partners"].dataType.toNullable())
-        sent = sent.union(excluded.select("member", barred, F.lit(_BARRING_WEIGHT)))
+        barred = [F.array("partner"), F.lit(None), F.lit(None), F.lit(_BARRING_WEIGHT)]
+        sent = sent.union(excluded.select("member", *barred))
 
     sent = described(sent).withColumn("bucket", F.pmod(F.hash("member"), tasks))
     dealt = sent.where("NOT is_busy").drop("is_busy").repartitionById(tasks, "bucket")
@@ -111,8 +116,13 @@ def _group_sizes(memberships: DataFrame, hub_size: int) -> tuple[DataFrame, bool
 
 def _partner_list(weight: int) -> list[Column]:
     """The aggregates that make a delivery of some members."""
-    partners = F.collect_list(F.struct("member", "own_hubs", "appeal"))
-    return [partners.alias("partners"), F.lit(weight).cast("bigint").alias("weight")]
+    entries = F.sort_array(F.collect_list(F.struct("member", "own_hubs", "appeal")))
+    return [
+        entries["member"].alias("partners"),
+        F.when(F.count("own_hubs") > 0, entries["own_hubs"]).alias("their_hubs"),
+        F.when(F.bool_or(F.col("appeal") != 1), entries["appeal"]).alias("appeals"),
+        F.lit(weight).cast("bigint").alias("weight"),
+    ]
 
 
 def offers_through_hubs(in_hubs: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
@@ -148,27 +158,33 @@ def offers_through_hubs(in_hubs: DataFrame, excluded: DataFrame | None, k: int)
 def _count_in_task(deliveries: pa.Table, k: int) -> pa.Table:
     """The best partners of the members whose deliveries are all here."""
     lists = deliveries["partners"].combine_chunks()
-    listed, their_hubs, appeals = lists.flatten().flatten()
     delivery_no = np.asarray(lists.value_parent_indices())
     members, first_delivery, member_no, _ = np.unique_all(np.asarray(deliveries["member"]))
-    partners, partner_no = np.unique_inverse(np.asarray(listed))
+    partners, partner_no = np.unique_inverse(np.asarray(lists.flatten()))
     pairs, pair_no = np.unique_inverse(member_no[delivery_no] * len(partners) + partner_no)
     shared, entry = np.zeros(len(pairs), np.int64), np.empty(len(pairs), np.int64)
     np.add.at(shared, pair_no, np.asarray(deliveries["weight"])[delivery_no])
     entry[pair_no] = np.arange(len(pair_no))
     member_no, partner_no = np.divmod(pairs, len(partners))
 
+    def of_partners(column: str) -> pa.Array:
+        """Each pair's entry in a list that goes with ``partners``, or null if that is left out."""
+        values, delivery = deliveries[column].combine_chunks(), delivery_no[entry]
+        shifts = np.asarray(values.offsets) - np.asarray(lists.offsets) + lists.offsets[0].as_py()
+        is_left_out = np.asarray(values.is_null())[delivery]
+        return values.values.take(pa.array(entry + shifts[delivery], mask=is_left_out))
+
     def hub_keys(hubs: pa.ListArray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = np.asarray(hubs.value_parent_indices())
         return rows, owners[rows] << 32 | np.asarray(hubs.flatten())
 
     own_hubs = deliveries["own_hubs"].combine_chunks().take(first_delivery)
-    rows, theirs = hub_keys(their_hubs.take(entry), member_no)
+    rows, theirs = hub_keys(of_partners("their_hubs"), member_no)
     np.add.at(shared, rows[np.isin(theirs, hub_keys(own_hubs, np.arange(len(members)))[1])], 1)
 
     member, partner = members[member_no], partners[partner_no]
     allowed = np.flatnonzero((shared > 0) & (member != partner))
-    scores = shared[allowed] * np.asarray(appeals)[entry[allowed]]
+    scores = shared[allowed] * np.asarray(of_partners("appeals").fill_null(1))[allowed]
     ranked = allowed[np.lexsort((-scores, member[allowed]))]
     rank_no = np.arange(1, len(ranked) + 1) - np.searchsorted(member[ranked], member[ranked])
     best = ranked[rank_no <= k]
@@ -178,8 +194,13 @@ def _count_in_task(deliveries: pa.Table, k: int) -> pa.Table:
 
 def _count_across_tasks(deliveries: DataFrame, k: int) -> DataFrame:
     """The best partners of busy members. Counts combine in every task before the shuffle."""
-    entry = F.inline("partners").alias("partner", "their_hubs", "appeal")
-    met = deliveries.select("member", "own_hubs", "weight", entry).where("member != partner")
+    entries = deliveries.select("*", F.posexplode("partners").alias("place", "partner"))
+    met = entries.where("member != partner").withColumns(
+        {
+            "their_hubs": F.get("their_hubs", "place"),
+            "appeal": F.coalesce(F.get("appeals", "place"), F.lit(1.0)),
+        }
+    )
     in_both = F.coalesce(F.array_size(F.array_intersect("own_hubs", "their_hubs")), F.lit(0))
     counted = met.groupBy("member", "partner").agg(
         (F.sum("weight") + F.max(in_both)).alias("shared"), F.max("appeal").alias("appeal")

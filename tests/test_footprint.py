@@ -10,6 +10,7 @@ import pytest
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.analytics.people import friend_suggestions
 from edgeloom.graph.betweenness import approx_betweenness
 from edgeloom.graph.cohesion import core_numbers
 from edgeloom.graph.reach import approx_hop_reach
@@ -137,3 +138,19 @@ def test_full_sketches_are_shuffled_compressed(spark):
         found = footprint(spark, lambda: approx_hop_reach(edges))
     assert len(found.rows) == 3000
     assert found.largest_shuffle_bytes < 300 * sum(row.friends for row in found.rows)
+
+
+def test_friend_lists_are_shuffled_as_bare_ids(spark):
+    stars = knows(spark, [(-1 - n // 100, n) for n in range(2000)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        suggested = friend_suggestions(stars)
+        assert len(suggested.collect()) == 20_000
+    assert last_shuffle_bytes(suggested) < 12 * 20 * 100 * 100
+
+
+def last_shuffle_bytes(collected: DataFrame) -> int:
+    """The size of the rows before compression, which decides whether their senders spill."""
+    node = collected._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    return node.metrics().apply("dataSize").value()
