@@ -11,6 +11,7 @@ from edgeloom.catalog import EDGE_SHARDS, PROPERTY_SHARDS, VERTEX_SHARDS, ShardS
 from edgeloom.functions.relations import table_of_file
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import scratch_folder
+from edgeloom.runtime.session import in_small_tasks, small_task_session
 from edgeloom.sinks.shards import write_line_files
 from edgeloom.sinks.tables import write_table
 from edgeloom.sources.tables import load_tables
@@ -42,7 +43,8 @@ def unpack_delivery(
     archive, so a shard set without any comes back as one empty shard.
     """
     out = scratch_folder(spark, "delivery")
-    lines = reduce(DataFrame.unionByName, load_tables(spark, data_dir, *names))
+    tables = load_tables(small_task_session(spark), data_dir, *names)
+    lines = in_small_tasks(reduce(DataFrame.unionByName, tables))
     write_line_files(lines.where(table_of_file(only) != "") if only else lines, out)
     restored = out.names()
     for shards in only or [shards for name in names for shards in ARCHIVED_SHARDS[name]]:

@@ -13,11 +13,12 @@ from edgeloom.functions.relations import table_of_file
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.session import run_together
 from edgeloom.sinks.tables import write_table
-from edgeloom.sources.text import read_lines, read_numbered_lines
+from edgeloom.sources.text import read_lines, read_numbered_lines, session_for_text
 
 
 def audit_delivery(spark: SparkSession, source: PathLike, out: PathLike) -> DataFrame:
     """Store each audit of the folder ``source`` as ``<out>/<audit>``, and return their sizes."""
+    spark = session_for_text(spark, source)
     out = Location(spark, out).require_empty()
     read = partial(read_numbered_lines, spark, source)
     everything, vertices, values = run_together(

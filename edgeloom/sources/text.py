@@ -14,6 +14,7 @@ from edgeloom.operators.joins import lookup
 from edgeloom.operators.projection import compute_once
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import store
+from edgeloom.runtime.session import small_task_session
 
 
 def require_shards(folder: Location, shard_sets: Sequence[ShardSet]) -> dict[str, dict[str, int]]:
@@ -28,6 +29,11 @@ def require_shards(folder: Location, shard_sets: Sequence[ShardSet]) -> dict[str
     return found
 
 
+def session_for_text(spark: SparkSession, folder: PathLike) -> SparkSession:
+    """A ``small_task_session`` that has room to shuffle all lines of ``folder``."""
+    return small_task_session(spark, sum(Location(spark, folder).file_sizes().values()))
+
+
 def shard_filter(shard_sets: Sequence[ShardSet]) -> str:
     """A ``pathGlobFilter`` that keeps the files of other tables from being opened."""
     return "{" + ",".join(shards.glob for shards in shard_sets) + "}"

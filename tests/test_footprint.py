@@ -82,6 +82,7 @@ IN_SMALL_TASKS = [
     "degree_histogram",
     "dangling_edges",
     "approx_degree_quantiles",
+    "audit_delivery",
 ]
 
 
