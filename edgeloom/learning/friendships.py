@@ -22,6 +22,7 @@ from edgeloom.operators.edges import symmetrize_edges
 from edgeloom.operators.joins import skew_join
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint, checkpoint_measured
+from edgeloom.runtime.session import child_session, in_session
 from edgeloom.sinks.tables import write_table
 
 HORIZON = timedelta(days=180)
@@ -46,8 +47,11 @@ def train_friendship_model(
     older = arcs.where(is_older)
     formed = arcs.where(~is_older).select("src", "dst", F.lit(1.0)).toDF(*_PAIR, "label")
     candidates = _candidates(older, _activity(older, back_then), examples_per_person)
+    labelled = candidates.join(formed, _PAIR, "left").select(*FEATURES, "label").fillna(0.0)
+    # The candidates lie by person already, so only the far fewer labels have to move.
+    in_place = {"spark.sql.requireAllClusterKeysForCoPartition": False}
     examples, outcomes_differ = checkpoint_measured(
-        candidates.join(formed, _PAIR, "left").select(*FEATURES, "label").fillna(0.0),
+        in_session(labelled, child_session(arcs.sparkSession, in_place)),
         F.max("label") != F.min("label"),
     )
 
@@ -105,7 +109,9 @@ def _candidates(
     """The ``FEATURES`` of each person's ``k`` best strangers by mutual friends times ``appeal``."""
     appeals = None if appeal is None else activity.select("src", appeal).toDF("member", "appeal")
     best = friends_of_friends(arcs.select("src", "dst"), k, appeals)
-    for key, whose in zip(_PAIR, ("own", "their"), strict=True):
-        best = skew_join(best, activity.toDF(key, f"{whose}_friends", f"{whose}_pace"), key)
+    theirs = activity.toDF("candidate_id", "their_friends", "their_pace")
+    best = skew_join(best, theirs, "candidate_id")
+    # Nobody has more than ``k`` rows, so this join has no hot key.
+    best = best.join(activity.toDF("person_id", "own_friends", "own_pace"), "person_id")
     counts = [F.log1p(name).alias(name) for name in FEATURES if name in best.columns]
     return best.select(*_PAIR, F.log("mutual_friends").alias("mutual"), *counts)

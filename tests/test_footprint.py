@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ from edgeloom.analytics.people import friend_suggestions
 from edgeloom.graph.betweenness import approx_betweenness
 from edgeloom.graph.cohesion import core_numbers
 from edgeloom.graph.reach import approx_hop_reach
+from edgeloom.learning.friendships import train_friendship_model
 from edgeloom.queries.registry import all_queries
 from edgeloom.runtime.files import Location
 from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
@@ -155,3 +157,16 @@ def last_shuffle_bytes(collected: DataFrame) -> int:
     while node.nodeName() != "Exchange":
         node = node.children().head()
     return node.metrics().apply("dataSize").value()
+
+
+def test_training_examples_are_shuffled_only_twice(spark, tmp_path):
+    pairs = [(-1 - n // 201, n) for n in range(402)] + [(0, 401)]
+    time = "make_timestamp_ntz(if(src < 0, 2020, 2023), 6, 1, 0, 0, 0) AS created_at"
+    stars = knows(spark, pairs).selectExpr("*", time)
+
+    def train() -> DataFrame:
+        train_friendship_model(stars, datetime(2023, 7, 1), tmp_path / "model", 200)
+        return spark.read.parquet(str(tmp_path / "model"))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert footprint(spark, train).shuffled_rows < 2.5 * 402 * 200
