@@ -20,7 +20,7 @@ from edgeloom.runtime.files import Location, PathLike, move_files
 from edgeloom.runtime.scratch import store
 from edgeloom.runtime.session import rows_per_group
 from edgeloom.sinks.shards import write_line_files
-from edgeloom.sources.text import lines_of, read_numbered_lines
+from edgeloom.sources.text import lines_of, read_numbered_lines, session_for_text
 
 _SHARD_SETS = (*EDGE_SHARDS, *VERTEX_SHARDS, *PROPERTY_SHARDS)
 # Vertex shards bring their own headers; these are the others.
@@ -69,7 +69,8 @@ def read_pieces(spark: SparkSession, folder: PathLike) -> DataFrame:
 
 
 def _read_shards(folder: Location) -> DataFrame:
-    lines = read_numbered_lines(folder.spark, folder, _SHARD_SETS, headers=True)
+    spark = session_for_text(folder.spark, folder)
+    lines = read_numbered_lines(spark, folder, _SHARD_SETS, headers=True)
     return lines_of(lines, _SHARD_SETS, "stem")
 
 

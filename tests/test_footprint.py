@@ -85,6 +85,7 @@ IN_SMALL_TASKS = [
     "dangling_edges",
     "approx_degree_quantiles",
     "audit_delivery",
+    "reshard_delivery",
 ]
 
 
