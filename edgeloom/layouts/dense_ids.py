@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.catalog import RELATIONS, SIDES
+from edgeloom.catalog import RELATIONS, SIDES, VERTEX_LABELS
 from edgeloom.functions.constants import constant, translate_name
 from edgeloom.functions.relations import by_relation_no
 from edgeloom.operators.edges import compact_edges
-from edgeloom.operators.joins import skew_join
+from edgeloom.operators.joins import lookup, skew_join
 from edgeloom.operators.numbering import number_rows
+from edgeloom.operators.skew import split_hot_keys
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
+from edgeloom.runtime.session import in_small_tasks
 from edgeloom.sinks.tables import write_table
 
 _LABELS = sorted({relation.label(side) for relation in RELATIONS for side in SIDES})
 _LABEL_NOS = {label: number for number, label in enumerate(_LABELS)}
+_CATALOG_LABEL_NOS = [n for label, n in _LABEL_NOS.items() if label.lower() not in VERTEX_LABELS]
 
 
 def _label_no(side: str) -> Column:
@@ -36,20 +39,37 @@ def vertex_dictionary(edges: DataFrame) -> DataFrame:
 
 
 def renumber_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The distinct edges with ``src_no`` and ``dst_no`` from ``dictionary``."""
+    """The distinct edges with ``src_no`` and ``dst_no`` from ``dictionary``.
+
+    One shuffle by source both drops repeats and numbers the sources, except for hot ones. Targets
+    in the catalog, such as tags and places, are few and are looked up without a second shuffle.
+    """
     label_no = translate_name(F.col("vertex_label"), _LABEL_NOS, "int")
     numbers = dictionary.select(label_no, "vertex_id", "vertex_no")
-    renumbered = compact_edges(edges).distinct()
-    for side in SIDES:
-        labelled = renumbered.withColumn("label_no", _label_no(side))
-        own_numbers = numbers.toDF("label_no", side, f"{side}_no")
-        renumbered = skew_join(labelled, own_numbers, [side, "label_no"])
+    # The dictionary is small on disk, but too large in memory to be worth a broadcast.
+    sources, targets = (numbers.toDF("label_no", s, f"{s}_no").hint("merge") for s in SIDES)
+    source, target = (["label_no", side] for side in SIDES)
+
+    labelled = compact_edges(edges).withColumn("label_no", _label_no("src"))
+    ordinary, hot = split_hot_keys(labelled, source)
+
+    def with_sources(chosen: Column) -> DataFrame:
+        found = ordinary.where(chosen).join(sources, source).distinct()
+        if hot is not None:
+            found = found.unionByName(skew_join(hot.where(chosen).distinct(), sources, source))
+        return found.withColumn("label_no", _label_no("dst"))
+
+    into_catalog = _label_no("dst").isin(_CATALOG_LABEL_NOS)
+    catalog = targets.where(F.col("label_no").isin(_CATALOG_LABEL_NOS))
+    renumbered = skew_join(with_sources(~into_catalog), targets, target).unionByName(
+        lookup(with_sources(into_catalog), catalog, target, "inner")
+    )
     relation = by_relation_no([relation.name for relation in RELATIONS], "string")
     return renumbered.select(relation.alias("relation"), "src", "dst", "src_no", "dst_no")
 
 
 def write_dense_graph(edges: DataFrame, out: PathLike) -> DataFrame:
     """Write ``<out>/vertices`` and ``<out>/edges``, and return the latter."""
-    out = Location(edges.sparkSession, out)
-    dictionary = write_table(vertex_dictionary(edges), out / "vertices")
-    return write_table(renumber_edges(edges, dictionary), out / "edges")
+    out, edges = Location(edges.sparkSession, out), in_small_tasks(edges)
+    dictionary = write_table(vertex_dictionary(edges), out / "vertices", compression="zstd")
+    return write_table(renumber_edges(edges, dictionary), out / "edges", compression="zstd")

@@ -14,10 +14,12 @@ from edgeloom.runtime.files import Location, PathLike, unique_name
 logger = logging.getLogger(__name__)
 
 
-def write_table(rows: DataFrame, out: PathLike, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, out: PathLike, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     out = Location(rows.sparkSession, out)
-    rows.write.partitionBy(*partition_by).parquet(str(out))
+    rows.write.partitionBy(*partition_by).parquet(str(out), compression=compression)
     return out.spark.read.schema(rows.schema).parquet(out.for_reading).select(*rows.columns)
 
 

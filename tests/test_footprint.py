@@ -15,6 +15,7 @@ from edgeloom.analytics.people import friend_suggestions
 from edgeloom.graph.betweenness import approx_betweenness
 from edgeloom.graph.cohesion import core_numbers
 from edgeloom.graph.reach import approx_hop_reach
+from edgeloom.layouts.dense_ids import write_dense_graph
 from edgeloom.learning.friendships import train_friendship_model
 from edgeloom.queries.registry import all_queries
 from edgeloom.runtime.files import Location
@@ -171,3 +172,14 @@ def test_training_examples_are_shuffled_only_twice(spark, tmp_path):
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert footprint(spark, train).shuffled_rows < 2.5 * 402 * 200
+
+
+@pytest.mark.parametrize("repeats", [0, 5000], ids=["even", "hot source"])
+def test_edges_into_the_catalog_are_renumbered_in_one_shuffle(spark, tmp_path, repeats):
+    pairs = [(post, tag) for post in range(200) for tag in range(100)]
+    edges = knows(spark, pairs + [(7, 7)] * repeats).selectExpr("'post_hasTag_tag' relation", "*")
+    limits = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_TASK_SETTING: 20_000}
+    with session_settings(spark, limits):
+        found = footprint(spark, lambda: write_dense_graph(edges, tmp_path))
+    assert sorted(row[1:] for row in found.rows) == [(a, b, a, 200 + b) for a, b in pairs]
+    assert found.shuffled_rows < 1.5 * len(pairs)
