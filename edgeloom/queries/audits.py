@@ -9,8 +9,8 @@ from edgeloom.catalog import VERTEX_SHARDS
 from edgeloom.plans import audit
 from edgeloom.plans.archive import unpack_delivery
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
-from edgeloom.runtime.scratch import scratch_folder
-from edgeloom.runtime.session import small_task_session
+from edgeloom.runtime.scratch import scratch_folder, store
+from edgeloom.runtime.session import in_session, small_task_session
 from edgeloom.sources.tables import load_edges, load_table, load_tables
 from edgeloom.sources.text import read_numbered_lines
 
@@ -45,7 +45,8 @@ def source_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Those that do can be loaded as they are, which saves building their forward index.
     """
-    return files.audit_source_order(load_table(small_task_session(spark), sf_dir, "edge_lines"))
+    found = files.audit_source_order(load_table(small_task_session(spark), sf_dir, "edge_lines"))
+    return in_session(store(found), spark)
 
 
 SOURCE_ORDER_AUDIT_SQL = f"""{WITH_DELIVERY},
@@ -88,7 +89,8 @@ def dangling_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     A loader would refuse their edges or invent empty vertices for them.
     """
     tables = load_tables(small_task_session(spark), sf_dir, "edge_lines", "vertex_lines")
-    return identities.dangling_edges(*tables)
+    found = identities.dangling_edges(*tables)
+    return in_session(store(found), spark)
 
 
 DANGLING_EDGES_SQL = f"""{WITH_DELIVERY}
@@ -177,7 +179,8 @@ def audit_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     One run gives a team all it needs to accept a delivery or send it back.
     """
     source = unpack_delivery(spark, sf_dir)
-    return audit.audit_delivery(spark, source, scratch_folder(spark, "audits"))
+    found = audit.audit_delivery(spark, source, scratch_folder(spark, "audits"))
+    return in_session(found, spark)
 
 
 AUDIT_DELIVERY_SQL = f"""{WITH_DELIVERY}
@@ -223,7 +226,8 @@ def cardinality_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     Layouts with one column for each of these would lose or lack a value there.
     """
     edges = load_table(small_task_session(spark), sf_dir, "plain_edges")
-    return stored.cardinality_violations(edges)
+    found = stored.cardinality_violations(edges)
+    return in_session(found, spark)
 
 
 CARDINALITY_VIOLATIONS_SQL = f"""{WITH_GRAPH},

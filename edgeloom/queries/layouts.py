@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.layouts import adjacency, compressed_rows, dense_ids, records, subsets
 from edgeloom.queries.sql_views import WITH_GRAPH
 from edgeloom.runtime.scratch import scratch_folder
-from edgeloom.runtime.session import small_task_session
+from edgeloom.runtime.session import in_session, small_task_session
 from edgeloom.sinks.tables import write_table
 from edgeloom.sources.tables import load_edges, load_table, load_tables
 
@@ -74,7 +74,8 @@ def dense_vertex_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     Graph engines use ids as array positions, and need them unique across labels.
     """
     edges = load_edges(small_task_session(spark), sf_dir)
-    return dense_ids.write_dense_graph(edges, scratch_folder(spark, "dense"))
+    found = dense_ids.write_dense_graph(edges, scratch_folder(spark, "dense"))
+    return in_session(found, spark)
 
 
 DENSE_VERTEX_IDS_SQL = f"""{WITH_GRAPH},

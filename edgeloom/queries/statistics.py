@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.analytics import estimates, statistics
 from edgeloom.queries.sql_views import WITH_DELIVERY, WITH_GRAPH
-from edgeloom.runtime.scratch import scratch_folder
-from edgeloom.runtime.session import in_small_tasks, small_task_session
+from edgeloom.runtime.scratch import scratch_folder, store
+from edgeloom.runtime.session import in_session, in_small_tasks, small_task_session
 from edgeloom.sinks.tables import write_table
 from edgeloom.sources.edges import well_formed_edges
 from edgeloom.sources.tables import load_edges, load_table
@@ -18,7 +18,8 @@ def relation_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     These are the figures for sizing a load and choosing which indexes to build.
     """
-    return statistics.relation_statistics(load_edges(small_task_session(spark), sf_dir))
+    found = statistics.relation_statistics(load_edges(small_task_session(spark), sf_dir))
+    return in_session(store(found), spark)
 
 
 RELATION_STATISTICS_SQL = f"""{WITH_GRAPH}
@@ -42,7 +43,8 @@ def degree_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     Degrees are the lengths of the runs in an index, so this shows its skew in advance.
     """
     tables = ["plain_edges", "dated_edges", "knows_edges"]
-    return statistics.degree_histogram(load_edges(small_task_session(spark), sf_dir, tables))
+    found = statistics.degree_histogram(load_edges(small_task_session(spark), sf_dir, tables))
+    return in_session(store(found), spark)
 
 
 _WITH_VERTEX_DEGREES = f"""{WITH_GRAPH},
@@ -66,7 +68,8 @@ def approx_degree_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     They tell what size of neighbour list suits most vertices.
     """
     edges = load_edges(small_task_session(spark), sf_dir, ["plain_edges", "dated_edges"])
-    return statistics.degree_quantiles(edges)
+    found = statistics.degree_quantiles(edges)
+    return in_session(store(found), spark)
 
 
 APPROX_DEGREE_QUANTILES_SQL = f"""{_WITH_VERTEX_DEGREES}
@@ -84,7 +87,8 @@ def top_degree_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
     These keys decide how uneven the files of an index will be.
     """
     lines = in_small_tasks(load_table(small_task_session(spark), sf_dir, "edge_lines"))
-    return statistics.top_degree_vertices(well_formed_edges(lines))
+    found = statistics.top_degree_vertices(well_formed_edges(lines))
+    return in_session(found, spark)
 
 
 TOP_DEGREE_VERTICES_SQL = f"""{WITH_DELIVERY}

@@ -13,6 +13,7 @@ from edgeloom.plans.archive import unpack_delivery
 from edgeloom.queries.sql_views import TIME_FORMAT, WITH_DELIVERY, WITH_GRAPH
 from edgeloom.runtime.files import Location
 from edgeloom.runtime.scratch import scratch_folder
+from edgeloom.runtime.session import in_session
 from edgeloom.sinks import shards
 from edgeloom.sinks.quarantine import Quarantine
 from edgeloom.sinks.tables import Versions
@@ -229,7 +230,8 @@ def reshard_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     out = scratch_folder(spark, "resharded")
     reshard.reshard_delivery(spark, unpack_delivery(spark, sf_dir), out, pieces=16)
-    return reshard.read_pieces(spark, out)
+    found = reshard.read_pieces(spark, out)
+    return in_session(found, spark)
 
 
 LINES_IN_GROUP_ORDER_SQL = f"""{WITH_DELIVERY}
