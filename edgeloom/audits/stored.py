@@ -12,7 +12,7 @@ from edgeloom.functions.relations import by_relation_no
 from edgeloom.graph.communities import connected_components
 from edgeloom.operators.edges import compact_edges, drop_null_ends
 from edgeloom.operators.joins import skew_join
-from edgeloom.runtime.session import in_small_tasks
+from edgeloom.runtime.session import tasks_for
 
 # Each rule names a label, and the relation ends that must add up to exactly one per vertex.
 Rule = tuple[str, Sequence[tuple[str, str]]]
@@ -48,8 +48,10 @@ def cardinality_violations(
         return [label_no, F.col(side), rule_no]
 
     stacked = F.stack(F.lit(2), *end("src"), *end("dst")).alias("label_no", "vertex_id", "rule_no")
-    ends = compact_edges(in_small_tasks(plain_edges), relations).distinct().select(stacked)
-    vertices = ends.where(F.col("label_no").isNotNull()).groupBy("label_no", "vertex_id")
+    tasks = tasks_for(plain_edges.sparkSession, 2 * plain_edges.count())
+    edges = compact_edges(plain_edges, relations).repartition(tasks, "src", "dst", "relation_no")
+    ends = edges.distinct().select(stacked).where(F.col("label_no").isNotNull())
+    vertices = ends.repartition(tasks, "label_no", "vertex_id").groupBy("label_no", "vertex_id")
     counts = vertices.agg(
         *(
             F.when(F.col("label_no") == label_nos[label], F.count_if(F.col("rule_no") == number))
