@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import drop_null_ends, edge_ends
 from edgeloom.operators.ranking import top_k
+from edgeloom.runtime.scratch import store
 from edgeloom.runtime.session import in_small_tasks
 
 
@@ -73,7 +74,7 @@ def top_degree_vertices(edges: DataFrame, k: int = 20) -> DataFrame:
     # Each edge also counts once under no side, which gives the total in the same pass.
     ends = F.expr("stack(3, 'src', src, 'dst', dst) AS (side, vertex_id)")
     sides = edges.select("relation", ends).groupBy("relation", "side", "vertex_id")
-    counts = sides.agg(F.count("*").alias("edges"))
+    counts = store(sides.agg(F.count("*").alias("edges")))
     heaviest = top_k(counts, ["relation", "side"], [F.desc("edges"), "vertex_id"], k)
     share = F.col("edges") / F.max("edges").over(Window.partitionBy("relation"))
     return heaviest.select(
