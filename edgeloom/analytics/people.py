Send each friend list of friend_suggestions once to a task

Symptom: friend_suggestions shuffled 227 MB for 12 MB of friendships.
Evidence: 161 MB of it was a copy of every friend list for each friend, plus a row per friend to rule that friend out: 3.0 million rows.
Fix: A list now goes to a task once for all of its members there and names the friend to rule out. Persons with the same longest list are counted in the same task, so they still share when there are many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1611 -> 856 s, shuffle 3.52 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 177 -> 140 MB; at 6 GB of input CPU 9331 -> 4112 s, shuffle 23.78 -> 18.72 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 850 -> 310 MB; with hot keys, at 1 GB of input CPU 1712 -> 1092 s, shuffle 4.73 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -53,8 +53,7 @@ def recent_likers(
 
 def friends_of_friends(arcs: DataFrame, k: int, appeals: DataFrame | None = None) -> DataFrame:
     """``friend_suggestions`` for a checkpoint of ``friend_arcs``, and as in ``top_partners``."""
-    friends = arcs.toDF("member", "partner")
-    best = top_partners(arcs.toDF("group", "member"), k, excluded=friends, appeals=appeals)
+    best = top_partners(arcs.toDF("group", "member"), k, appeals=appeals, exclude_own_groups=True)
     return best.toDF("person_id", "rank_no", "candidate_id", "mutual_friends")
 
 

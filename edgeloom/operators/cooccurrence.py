@@ -3,6 +3,10 @@
 No pairs are shuffled. Each member is sent the member lists of its groups, and one task counts them
 and keeps the best. A member with too much to count has its lists spread over all tasks instead.
 
+A list travels to a task once, as a parcel for all of its members there. Members whose longest list
+is the same are counted in the same task, so they share that parcel and any others that they have in
+common, however many tasks there are.
+
 Large groups, the hubs, are never listed, however many there are:
 
 * Each member carries the ascending numbers of its hubs, so shared hubs are an intersection.
@@ -18,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +30,23 @@ from edgeloom.operators.joins import MeasuredTable, skew_join
 from edgeloom.operators.numbering import number_rows
 from edgeloom.operators.pairs import leading_seats
 from edgeloom.operators.ranking import top_k
-from edgeloom.runtime.scratch import checkpoint_counted, checkpoint_measured
+from edgeloom.runtime.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 from edgeloom.runtime.session import rows_per_group, rows_per_task, tasks_for
 
 HUB_SIZE = 2000
 
 # What a member is sent: the ids of ``partners``, ``their_hubs`` unless none has any, their
 # ``appeals`` unless all are 1, and the ``weight`` of a listing.
-_DELIVERY = ("member", "partners", "their_hubs", "appeals", "weight")
+_LIST = ("partners", "their_hubs", "appeals", "weight")
+_DELIVERY = ("member", *_LIST)
 # Sending an entry takes so much less memory than counting it.
 _COUNTERS_PER_SENDER = 4
+# Telling a list where a member is counted shuffles as much as some eight ids. Sharing spares the
+# member perhaps half of the list, so it does not pay for shorter lists than this.
+_LONG_LIST = 16
+# A task unpacks its parcels for a part of its members at a time.
+_PARTS_PER_TASK = 4
+_BUSY_BUCKET = -1
 _BARRING_WEIGHT = -(2**40)
 _SEATS_PER_OFFER = 16
 _WHOLE_HUB = 0
@@ -46,6 +58,7 @@ def top_partners(
     excluded: DataFrame | None = None,
     hub_size: int = HUB_SIZE,
     appeals: DataFrame | None = None,
+    exclude_own_groups: bool = False,
 ) -> DataFrame:
     """``member``, ``rank_no``, ``partner`` and ``shared`` for each member's ``k`` best partners.
 
@@ -53,6 +66,9 @@ def top_partners(
     ``partner`` pairs that may not be returned. Both are read twice and should be checkpoints.
     Groups above ``hub_size`` are hubs. If ``appeals`` gives every ``member`` a positive ``appeal``,
     partners rank by the shared groups times their appeal. Ties go to the smaller id.
+
+    Where groups are members too, as in a graph, ``exclude_own_groups`` keeps a member's groups out
+    of its partners. That shuffles far less than listing those pairs in ``excluded``.
     """
     spark = memberships.sparkSession
     is_listed = F.col("hub_no").isNull()
@@ -61,41 +77,68 @@ def top_partners(
     sized = skew_join(memberships, sizes, "group").withColumn("appeal", F.lit(1.0))
     if appeals is not None:
         sized = skew_join(sized.drop("appeal"), appeals, "member")
-    sized, total = checkpoint_measured(sized, to_count)
-    tasks = tasks_for(spark, total or 0)
-
-    members = sized.groupBy("member").agg(
-        F.when(F.count("hub_no") > 0, F.sort_array(F.collect_list("hub_no"))).alias("own_hubs"),
-        (to_count > max((total or 0) // tasks, rows_per_group(spark))).alias("is_busy"),
+    sized, (total, count) = checkpoint_measured(
+        sized, F.struct(F.coalesce(to_count, F.lit(0)), F.count("*"))
     )
-    special = MeasuredTable(members.where("own_hubs IS NOT NULL OR is_busy"))
+    tasks = tasks_for(spark, total)
+
+    # Excluded pairs must find their member's bucket from its id alone.
+    by_longest_list = excluded is None and total > _LONG_LIST * count
+    bucket = own_bucket = F.pmod(F.hash("member"), tasks)
+    if by_longest_list:
+        bucket = F.coalesce(_bucket_of_longest_list(to_count, tasks, rows_per_group(spark)), bucket)
+    has_too_much = to_count > max(total // tasks, rows_per_group(spark))
+    hubs = F.when(F.count("hub_no") > 0, F.sort_array(F.collect_list("hub_no")))
+    no_hubs = F.lit(None).cast("array<int>")
+    members = checkpoint(
+        sized.groupBy("member").agg(
+            (hubs if has_hubs else no_hubs).alias("own_hubs"),
+            F.when(has_too_much, _BUSY_BUCKET).otherwise(bucket).alias("bucket"),
+        )
+    )
+    is_busy = F.col("bucket") == _BUSY_BUCKET
+    busy = MeasuredTable(members.where(is_busy))
+    special = MeasuredTable(members.where(F.col("own_hubs").isNotNull() | is_busy))
 
     def described(rows: DataFrame) -> DataFrame:
+        """Add ``own_hubs`` and ``bucket``, for members that are special or in their own bucket."""
         if special.is_empty:
-            nothing = F.lit(None).cast("array<int>")
-            return rows.withColumns({"own_hubs": nothing, "is_busy": F.lit(False)})
-        return special.join_to(rows, "member").fillna({"is_busy": False})
+            return rows.withColumns({"own_hubs": no_hubs, "bucket": own_bucket})
+        found = special.join_to(rows, "member")
+        return found.withColumn("bucket", F.coalesce("bucket", own_bucket))
 
+    listed = sized.where(is_listed).select("group", "member", "appeal")
+    listed = _join_members(listed, members, busy, tasks) if by_longest_list else described(listed)
     # Lists grow with the square of their size when sent, which adaptive execution cannot foresee.
-    senders = tasks_for(spark, (total or 0) // _COUNTERS_PER_SENDER)
-    listed = described(sized.where(is_listed)).select("group", "member", "own_hubs", "appeal")
-    lists = listed.repartition(senders, "group").groupBy("group").agg(*_partner_list(weight=1))
-    sent = lists.withColumn("member", F.explode("partners")).select(*_DELIVERY)
-    if has_hubs:
-        sent = sent.union(offers_through_hubs(described(sized.where(~is_listed)), excluded, k))
-    if excluded is not None:
-        barred = [F.array("partner"), F.lit(None), F.lit(None), F.lit(_BARRING_WEIGHT)]
-        sent = sent.union(excluded.select("member", *barred))
+    senders = tasks_for(spark, total // _COUNTERS_PER_SENDER)
+    unused = [] if has_hubs else ["own_hubs", "their_hubs"]
+    unused += ["appeal", "appeals"] if appeals is None else []
+    parcels = _list_parcels(listed.drop(*unused).repartition(senders, "group"), exclude_own_groups)
 
-    sent = described(sent).withColumn("bucket", F.pmod(F.hash("member"), tasks))
-    dealt = sent.where("NOT is_busy").drop("is_busy").repartitionById(tasks, "bucket")
+    own_group = ["member", F.col("group").alias("partner")]
+    personal = [] if excluded is None else [_barring(excluded)]
+    if has_hubs:
+        in_hubs = sized.where(~is_listed)
+        if exclude_own_groups:
+            personal.append(_barring(in_hubs.select(*own_group)))
+            own_groups = memberships.select(*own_group)
+            excluded = own_groups if excluded is None else excluded.unionByName(own_groups)
+        personal.append(offers_through_hubs(described(in_hubs), excluded, k))
+    for deliveries in personal:
+        addressed = described(deliveries).withColumn("members", F.array("member")).drop("member")
+        parcels = parcels.unionByName(addressed, allowMissingColumns=True)
+
+    dealt = parcels.where(~is_busy).drop(*unused).repartitionById(tasks, "bucket")
     best = dealt.groupBy("bucket").applyInArrow(
-        lambda deliveries: _count_in_task(deliveries, k),
+        lambda arrived: _count_parcels(arrived, k),
         "member bigint, rank_no int, partner bigint, shared bigint",
     )
-    if special.is_empty:
+    if busy.is_empty:
         return best
-    return best.unionByName(_count_across_tasks(sent.where("is_busy"), k))
+    to_busy = parcels.where(is_busy).select(F.explode("members").alias("member"), *_LIST)
+    if exclude_own_groups:
+        to_busy = to_busy.union(_barring(memberships.select(*own_group)))
+    return best.unionByName(_count_across_tasks(busy.join_to(to_busy, "member", "inner"), k))
 
 
 def _group_sizes(memberships: DataFrame, hub_size: int) -> tuple[DataFrame, bool]:
@@ -114,13 +157,65 @@ def _group_sizes(memberships: DataFrame, hub_size: int) -> tuple[DataFrame, bool
     return ordinary.union(numbered.select("group", "size", F.col("hub_no").cast("int"))), True
 
 
-def _partner_list(weight: int) -> list[Column]:
-    """The aggregates that make a delivery of some members."""
-    entries = F.sort_array(F.collect_list(F.struct("member", "own_hubs", "appeal")))
+def _bucket_of_longest_list(to_count: Column, tasks: int, limit: int) -> Column:
+    """An aggregate: the bucket of a member's largest listed group, or null if it has none.
+
+    A group's members take as many buckets as leave about ``limit`` entries to count in each.
+    """
+    length = F.when(F.col("hub_no").isNull(), F.col("size"))
+    first = F.max_by(F.pmod(F.hash("group"), tasks), length)
+    lane = F.pmod(F.hash("member"), F.ceil(F.max(length) * to_count / limit))
+    return F.pmod(first + lane, tasks).cast("int")
+
+
+def _join_members(
+    rows: DataFrame, members: DataFrame, busy: MeasuredTable, tasks: int
+) -> DataFrame:
+    """Join ``rows`` to all ``members``. The hot keys are the ``busy``, fewer than the tasks."""
+    calm = rows if busy.is_empty else busy.join_to(rows, "member", "left_anti")
+    found = calm.repartition(tasks, "member").join(
+        members.repartition(tasks, "member").hint("merge"), "member"
+    )
+    return found if busy.is_empty else found.unionByName(busy.join_to(rows, "member", "inner"))
+
+
+def _list_parcels(listed: DataFrame, bars_group: bool) -> DataFrame:
+    """Each group's list once for each ``bucket``, with its ``members`` there.
+
+    ``barred`` is a partner that those may not have: the group if ``bars_group``, or else null.
+    """
+    entries = _entries(listed).alias("entries")
+    lists = listed.groupBy("group").agg(*_partner_list(listed, weight=1), entries)
+    copies = lists.withColumn("bucket", F.explode(F.array_distinct("entries.bucket")))
+    here = F.filter("entries", lambda entry: entry["bucket"] == F.col("bucket"))
+    barred = (F.col("group") if bars_group else F.lit(None)).cast("bigint")
+    return copies.select("bucket", barred.alias("barred"), *_LIST, here["member"].alias("members"))
+
+
+def _barring(pairs: DataFrame) -> DataFrame:
+    """Deliveries that keep each ``partner`` from its ``member``."""
+    barred = [F.array("partner"), F.lit(None), F.lit(None), F.lit(_BARRING_WEIGHT)]
+    return pairs.select("member", *barred).toDF(*_DELIVERY)
+
+
+def _entries(members: DataFrame) -> Column:
+    """An aggregate: what is known of each of some ``members``, by ascending id."""
+    known = [name for name in ("own_hubs", "appeal", "bucket") if name in members.columns]
+    return F.sort_array(F.collect_list(F.struct("member", *known)))
+
+
+def _partner_list(members: DataFrame, weight: int) -> list[Column]:
+    """The aggregates that make a delivery of some ``members``."""
+    entries = _entries(members)
+    their_hubs = appeals = F.lit(None)
+    if "own_hubs" in members.columns:
+        their_hubs = F.when(F.count("own_hubs") > 0, entries["own_hubs"])
+    if "appeal" in members.columns:
+        appeals = F.when(F.bool_or(F.col("appeal") != 1), entries["appeal"])
     return [
         entries["member"].alias("partners"),
-        F.when(F.count("own_hubs") > 0, entries["own_hubs"]).alias("their_hubs"),
-        F.when(F.bool_or(F.col("appeal") != 1), entries["appeal"]).alias("appeals"),
+        their_hubs.cast("array<array<int>>").alias("their_hubs"),
+        appeals.cast("array<double>").alias("appeals"),
         F.lit(weight).cast("bigint").alias("weight"),
     ]
 
@@ -143,7 +238,7 @@ def offers_through_hubs(in_hubs: DataFrame, excluded: DataFrame | None, k: int)
     )
     numbered = number_rows(seats, ["hub_no", "class"], ["dullness", "member"], "place", count)
     rows_of_seats = numbered.groupBy("hub_no", "class", offer_no(F.col("place")).alias("seat_no"))
-    offers = rows_of_seats.agg(*_partner_list(weight=0))
+    offers = rows_of_seats.agg(*_partner_list(numbered, weight=0))
     offers = offers.withColumn("also_in", F.explode(F.split("class", " ").cast("array<int>")))
 
     also_in = F.explode(F.concat(whole, larger)).alias("also_in")
@@ -155,13 +250,26 @@ def offers_through_hubs(in_hubs: DataFrame, excluded: DataFrame | None, k: int)
     return leading_seats(requests, offers.drop("class"), ["hub_no", "also_in"]).select(*_DELIVERY)
 
 
+def _count_parcels(parcels: pa.Table, k: int) -> pa.Table:
+    """Deliver each parcel to all of its ``members``, and find their best partners."""
+    addressed, contents = parcels["members"].combine_chunks(), parcels.drop_columns("members")
+    member, parcel_no = addressed.flatten(), addressed.value_parent_indices()
+    part_no = np.unique_inverse(np.asarray(member)).inverse_indices % _PARTS_PER_TASK
+
+    def best_of(part: np.ndarray) -> pa.Table:
+        deliveries = contents.take(parcel_no.filter(part))
+        return _count_in_task(deliveries.append_column("member", member.filter(part)), k)
+
+    return pa.concat_tables(best_of(part_no == n) for n in np.unique(part_no))
+
+
 def _count_in_task(deliveries: pa.Table, k: int) -> pa.Table:
     """The best partners of the members whose deliveries are all here."""
     lists = deliveries["partners"].combine_chunks()
     delivery_no = np.asarray(lists.value_parent_indices())
-    members, first_delivery, member_no, _ = np.unique_all(np.asarray(deliveries["member"]))
+    members, receiver_no = np.unique_inverse(np.asarray(deliveries["member"]))
     partners, partner_no = np.unique_inverse(np.asarray(lists.flatten()))
-    pairs, pair_no = np.unique_inverse(member_no[delivery_no] * len(partners) + partner_no)
+    pairs, pair_no = np.unique_inverse(receiver_no[delivery_no] * len(partners) + partner_no)
     shared, entry = np.zeros(len(pairs), np.int64), np.empty(len(pairs), np.int64)
     np.add.at(shared, pair_no, np.asarray(deliveries["weight"])[delivery_no])
     entry[pair_no] = np.arange(len(pair_no))
@@ -178,13 +286,20 @@ def _count_in_task(deliveries: pa.Table, k: int) -> pa.Table:
         rows = np.asarray(hubs.value_parent_indices())
         return rows, owners[rows] << 32 | np.asarray(hubs.flatten())
 
-    own_hubs = deliveries["own_hubs"].combine_chunks().take(first_delivery)
-    rows, theirs = hub_keys(of_partners("their_hubs"), member_no)
-    np.add.at(shared, rows[np.isin(theirs, hub_keys(own_hubs, np.arange(len(members)))[1])], 1)
+    # A member's own hubs come with its offers, of which it gets at least one from each hub.
+    if "their_hubs" in deliveries.column_names:
+        _, own = hub_keys(deliveries["own_hubs"].combine_chunks(), receiver_no)
+        rows, theirs = hub_keys(of_partners("their_hubs"), member_no)
+        np.add.at(shared, rows[np.isin(theirs, own)], 1)
+
+    barred_no = np.asarray(pc.index_in(deliveries["barred"], pa.array(partners)).fill_null(-1))
+    shared[np.isin(pairs, (receiver_no * len(partners) + barred_no)[barred_no >= 0])] = 0
 
     member, partner = members[member_no], partners[partner_no]
     allowed = np.flatnonzero((shared > 0) & (member != partner))
-    scores = shared[allowed] * np.asarray(of_partners("appeals").fill_null(1))[allowed]
+    scores = shared[allowed]
+    if "appeals" in deliveries.column_names:
+        scores = scores * np.asarray(of_partners("appeals").fill_null(1))[allowed]
     ranked = allowed[np.lexsort((-scores, member[allowed]))]
     rank_no = np.arange(1, len(ranked) + 1) - np.searchsorted(member[ranked], member[ranked])
     best = ranked[rank_no <= k]

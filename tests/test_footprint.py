@@ -153,6 +153,15 @@ def test_friend_lists_are_shuffled_as_bare_ids(spark):
     assert last_shuffle_bytes(suggested) < 12 * 20 * 100 * 100
 
 
+def test_friends_of_one_person_share_a_copy_of_the_list(spark):
+    stars = spark.range(100_000).selectExpr("xxhash64(-1 - id div 50) src", "xxhash64(id) dst")
+    # More tasks than a list has members, so that few of those meet in a task by chance.
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: 80_000}):
+        found = footprint(spark, lambda: friend_suggestions(stars, k=1))
+    assert len(found.rows) == 100_000
+    assert found.largest_shuffle_bytes < 100_000 * 50
+
+
 def last_shuffle_bytes(collected: DataFrame) -> int:
     """The size of the rows before compression, which decides whether their senders spill."""
     node = collected._jdf.queryExecution().executedPlan()

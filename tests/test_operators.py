@@ -10,6 +10,7 @@ import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
+from edgeloom.graph.views import friend_arcs
 from edgeloom.layouts.adjacency import adjacency_segments
 from edgeloom.layouts.compressed_rows import write_compressed_rows
 from edgeloom.operators import edges as reshape
@@ -21,8 +22,9 @@ from edgeloom.operators.numbering import running_totals
 from edgeloom.operators.properties import collect_properties
 from edgeloom.operators.ranges import RANGE_NO, Ranges, Sample
 from edgeloom.operators.skew import split_hot_keys
+from edgeloom.runtime.scratch import checkpoint
 from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
-from tests.support import assert_rows, frame, plan_of
+from tests.support import adjacency, assert_rows, frame, knows, plan_of
 
 EDGES = [(2, 10, "a"), (10, 1, "b"), (1, 1, "c"), (2, 10, "a"), (None, 3, None)]
 EDGE_SCHEMA = "src bigint, dst bigint, note string"
@@ -180,6 +182,32 @@ def test_top_partners_are_exact(spark, tiny_tasks, hub_size):
     assert_rows(found, best)
 
 
+@pytest.mark.parametrize(
+    ("circle", "hub_size", "task_rows"),
+    [(30, 1000, 10**6), (30, 1000, 3000), (30, 100, 3000), (4, 100, 500)],
+    ids=["long lists", "a busy person", "a busy hub", "short lists"],
+)
+def test_own_groups_are_never_partners(spark, tiny_tasks, circle, hub_size, task_rows):
+    rng, people = Random(6), [-(2**63), 2**63 - 1, *range(-8, 170)]
+    pairs = [
+        (people[a], people[b])
+        for a, b in permutations(range(len(people)), 2)
+        if rng.random() < (0.5 if a // circle == b // circle else 0.003)
+    ]
+    pairs += [(1000, person) for person in people[:160]] + [(2000, 2001), (2002, 5)]
+    pairs += [*pairs[:50], (None, 3), (3, None), (None, None), (4, 4)]
+
+    friends, expected = adjacency(pairs), []
+    for person, own in friends.items():
+        shared = Counter(other for friend in own for other in friends[friend] - own - {person})
+        best = sorted(shared.items(), key=lambda entry: (-entry[1], entry[0]))[:5]
+        expected += [(person, rank_no, *entry) for rank_no, entry in enumerate(best, start=1)]
+    arcs = checkpoint(friend_arcs(knows(spark, pairs))).toDF("group", "member")
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: task_rows}):
+        found = top_partners(arcs, 5, hub_size=hub_size, exclude_own_groups=True)
+    assert_rows(found, expected)
+
+
 def test_members_of_many_hubs_are_sent_little(spark):
     hubs_of = {n: sorted({1 + n % 200, 1 + n % (200 if n % 7 else 199)}) for n in range(60_000)}
     rows = [(hub, n, " ".join(map(str, hubs))) for n, hubs in hubs_of.items() for hub in hubs]
