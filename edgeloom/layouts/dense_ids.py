@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from edgeloom.catalog import RELATIONS, SIDES, VERTEX_LABELS
 from edgeloom.functions.constants import constant, translate_name
-from edgeloom.functions.relations import by_relation_no
-from edgeloom.operators.edges import compact_edges
+from edgeloom.functions.relations import by_relation_no, end_label
+from edgeloom.operators.edges import compact_edges, drop_null_ends
 from edgeloom.operators.joins import lookup, skew_join
 from edgeloom.operators.numbering import number_rows
-from edgeloom.operators.skew import split_hot_keys
+from edgeloom.operators.skew import KeyProfile, split_hot_keys
 from edgeloom.runtime.files import Location, PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
 from edgeloom.runtime.session import in_small_tasks
@@ -19,13 +19,20 @@ from edgeloom.sinks.tables import write_table
 
 _LABELS = sorted({relation.label(side) for relation in RELATIONS for side in SIDES})
 _LABEL_NOS = {label: number for number, label in enumerate(_LABELS)}
-_CATALOG_LABEL_NOS = [n for label, n in _LABEL_NOS.items() if label.lower() not in VERTEX_LABELS]
+_CATALOG_LABELS = [label for label in _LABELS if label.lower() not in VERTEX_LABELS]
+_INTO_CATALOG = [r.name for r in RELATIONS if r.label("dst") in _CATALOG_LABELS]
+_INTO_OTHERS = [r.name for r in RELATIONS if r.name not in _INTO_CATALOG]
+_SOURCE = ["src_label", "src"]
 
 
 def _label_no(side: str) -> Column:
     return by_relation_no([_LABEL_NOS[relation.label(side)] for relation in RELATIONS], "int")
 
 
+def _with_source_label(edges: DataFrame) -> DataFrame:
+    return drop_null_ends(edges).withColumn("src_label", end_label("src"))
+
+
 def vertex_dictionary(edges: DataFrame) -> DataFrame:
     """``vertex_no`` from 0 for every ``vertex_label`` and ``vertex_id`` in use, in that order."""
     ends = F.stack(F.lit(2), _label_no("src"), "src", _label_no("dst"), "dst")
@@ -38,31 +45,41 @@ def vertex_dictionary(edges: DataFrame) -> DataFrame:
     )
 
 
-def renumber_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
+def renumber_edges(
+    edges: DataFrame, dictionary: DataFrame, source_profile: KeyProfile | None = None
+) -> DataFrame:
     """The distinct edges with ``src_no`` and ``dst_no`` from ``dictionary``.
 
     One shuffle by source both drops repeats and numbers the sources, except for hot ones. Targets
     in the catalog, such as tags and places, are few and are looked up without a second shuffle.
+    Edges and vertices are chosen by the names of their relation and label, so that a scan can skip
+    the tables and row groups that hold none.
     """
-    label_no = translate_name(F.col("vertex_label"), _LABEL_NOS, "int")
-    numbers = dictionary.select(label_no, "vertex_id", "vertex_no")
-    # The dictionary is small on disk, but too large in memory to be worth a broadcast.
-    sources, targets = (numbers.toDF("label_no", s, f"{s}_no").hint("merge") for s in SIDES)
     source, target = (["label_no", side] for side in SIDES)
 
-    labelled = compact_edges(edges).withColumn("label_no", _label_no("src"))
-    ordinary, hot = split_hot_keys(labelled, source)
-
-    def with_sources(chosen: Column) -> DataFrame:
-        found = ordinary.where(chosen).join(sources, source).distinct()
-        if hot is not None:
-            found = found.unionByName(skew_join(hot.where(chosen).distinct(), sources, source))
-        return found.withColumn("label_no", _label_no("dst"))
-
-    into_catalog = _label_no("dst").isin(_CATALOG_LABEL_NOS)
-    catalog = targets.where(F.col("label_no").isin(_CATALOG_LABEL_NOS))
-    renumbered = skew_join(with_sources(~into_catalog), targets, target).unionByName(
-        lookup(with_sources(into_catalog), catalog, target, "inner")
+    def numbers(vertices: DataFrame, side: str) -> DataFrame:
+        label_no = translate_name(F.col("vertex_label"), _LABEL_NOS, "int")
+        numbered = vertices.select(label_no, "vertex_id", "vertex_no")
+        # The dictionary is small on disk, but too large in memory to be worth a broadcast.
+        return numbered.toDF("label_no", side, f"{side}_no").hint("merge")
+
+    def labelled(compact: DataFrame, side: str) -> DataFrame:
+        return compact.withColumn("label_no", _label_no(side))
+
+    sources, targets = (numbers(dictionary, side) for side in SIDES)
+    catalog = numbers(dictionary.where(F.col("vertex_label").isin(_CATALOG_LABELS)), "dst")
+    ordinary, hot = split_hot_keys(_with_source_label(edges), _SOURCE, source_profile)
+
+    def with_sources(relations: list[str]) -> DataFrame:
+        chosen = compact_edges(ordinary.where(F.col("relation").isin(relations)))
+        return labelled(chosen, "src").join(sources, source).distinct()
+
+    into_catalog, others = with_sources(_INTO_CATALOG), with_sources(_INTO_OTHERS)
+    if hot is not None:
+        from_hot = labelled(compact_edges(hot), "src").distinct()
+        others = others.unionByName(skew_join(from_hot, sources, source))
+    renumbered = skew_join(labelled(others, "dst"), targets, target).unionByName(
+        lookup(labelled(into_catalog, "dst"), catalog, target, "inner")
     )
     relation = by_relation_no([relation.name for relation in RELATIONS], "string")
     return renumbered.select(relation.alias("relation"), "src", "dst", "src_no", "dst_no")
@@ -70,6 +87,8 @@ def renumber_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def write_dense_graph(edges: DataFrame, out: PathLike) -> DataFrame:
     """Write ``<out>/vertices`` and ``<out>/edges``, and return the latter."""
-    out, edges = Location(edges.sparkSession, out), in_small_tasks(edges)
+    profile = KeyProfile(_with_source_label(edges), _SOURCE)
+    out, edges = Location(edges.sparkSession, out), in_small_tasks(edges, total=profile.total)
     dictionary = write_table(vertex_dictionary(edges), out / "vertices", compression="zstd")
-    return write_table(renumber_edges(edges, dictionary), out / "edges", compression="zstd")
+    renumbered = renumber_edges(edges, dictionary, profile)
+    return write_table(renumbered, out / "edges", compression="zstd")

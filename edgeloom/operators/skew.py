@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgeloom.operators.joins import MeasuredTable, lookup
@@ -14,21 +14,39 @@ _SAMPLES_PER_HOT_KEY = 50
 _SEED = 29
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("_key_hash")
+
+
+class KeyProfile:
+    """What one pass tells about a table: hashes of its ``hot_keys``, and about its ``total`` rows.
+
+    A key is hot if a sample shows it to exceed ``rows_per_group``.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        fraction = min(_SAMPLES_PER_HOT_KEY / rows_per_group(rows.sparkSession), 1.0)
+        sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(_key_hash(keys)).count()
+        drawn = Observation()
+        sizes = sizes.observe(drawn, F.sum("count").alias("rows"))
+        too_large = F.col("count") > fraction * rows_per_group(rows.sparkSession)
+        self.hot_keys = MeasuredTable(sizes.where(too_large).drop("count"))
+        self.total = round((drawn.get["rows"] or 0) / fraction)
+
+
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], profile: KeyProfile | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any.
 
-    A key is hot if a sample shows it to exceed ``rows_per_group``. The sample only chooses the way
-    that a key takes: every row is in exactly one of the two parts, along with all of its key.
+    A ``profile`` of the same keys spares a pass. It only chooses the way that a key takes: every
+    row is in exactly one of the two parts, along with all of its key.
     """
-    fraction = min(_SAMPLES_PER_HOT_KEY / rows_per_group(rows.sparkSession), 1.0)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(key_hash).count()
-    too_large = F.col("count") > fraction * rows_per_group(rows.sparkSession)
-    hot_keys = MeasuredTable(sizes.where(too_large).drop("count"))
+    hot_keys = (profile or KeyProfile(rows, keys)).hot_keys
     if hot_keys.is_empty:
         return rows, None
     ordinary, hot = (
-        hot_keys.join_to(rows.select("*", key_hash), "_key_hash", how).drop("_key_hash")
+        hot_keys.join_to(rows.select("*", _key_hash(keys)), "_key_hash", how).drop("_key_hash")
         for how in ("left_anti", "left_semi")
     )
     return ordinary, hot

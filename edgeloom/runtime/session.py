@@ -96,12 +96,13 @@ def small_task_session(spark: SparkSession, shuffled_bytes: int = 0) -> SparkSes
     return child_session(spark, settings)
 
 
-def in_small_tasks(rows: DataFrame, *others: DataFrame) -> DataFrame:
+def in_small_tasks(rows: DataFrame, *others: DataFrame, total: int | None = None) -> DataFrame:
     """``rows`` in a ``small_task_session`` that has room for them and for any ``others``.
 
-    All are counted, so they should be plain scans.
+    All are counted unless their ``total`` is known, so they should be plain scans.
     """
-    total = sum(table.count() for table in (rows, *others))
+    if total is None:
+        total = sum(table.count() for table in (rows, *others))
     return in_session(rows, small_task_session(rows.sparkSession, total * _SHUFFLED_ROW_BYTES))
 
 

@@ -22,11 +22,12 @@ from edgeloom.runtime.files import Location
 from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
 from edgeloom.sinks.ordered import Layout, stage_ordered_text
 from edgeloom.sources.tables import SCHEMAS
-from tests.support import arrow_table, knows, write_tables
+from tests.support import arrow_table, knows, sql_rows, write_tables
 
 
 class Footprint(NamedTuple):
     rows: list
+    read_rows: int
     shuffled_rows: int
     largest_shuffle_bytes: int
     most_rows_per_task: float
@@ -49,6 +50,7 @@ def footprint(spark: SparkSession, job: Callable[[], DataFrame]) -> Footprint:
     working = [s for s in stages if s.shuffleWriteRecords() != s.numTasks() > 0]
     return Footprint(
         rows,
+        sum(stage.inputRecords() for stage in stages),
         sum(stage.shuffleWriteRecords() for stage in stages),
         max(stage.shuffleWriteBytes() for stage in stages),
         max((s.inputRecords() + s.shuffleReadRecords()) / s.numTasks() for s in working),
@@ -192,3 +194,17 @@ def test_edges_into_the_catalog_are_renumbered_in_one_shuffle(spark, tmp_path, r
         found = footprint(spark, lambda: write_dense_graph(edges, tmp_path))
     assert sorted(row[1:] for row in found.rows) == [(a, b, a, 200 + b) for a, b in pairs]
     assert found.shuffled_rows < 1.5 * len(pairs)
+
+
+@pytest.mark.parametrize(("of_one_post", "scans"), [(0, 3), (2000, 4)], ids=["even", "hot source"])
+def test_renumbering_scans_the_edges_few_times(spark, tmp_path, of_one_post, scans):
+    tagged = [("post_hasTag_tag", n % 200, n % 7) for n in range(10_000)]
+    tagged += [("post_hasTag_tag", 7, n % 30) for n in range(of_one_post)]
+    tagged += [("post_hasTag_tag", None, 99), ("post_hasTag_tag", 999, None), ("unknown", 1, 2)]
+    friends = [(n % 100, n % 3, None, None) for n in range(10_000)] + [(None, None, None, None)]
+    folder = write_tables(tmp_path, {"plain_edges": tagged, "knows_edges": friends})
+    query = all_queries()["dense_vertex_ids"]
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: 20_000}):
+        found = footprint(spark, lambda: query.run(spark, str(folder)))
+    assert sorted(map(tuple, found.rows)) == sorted(sql_rows(folder, query.sql))
+    assert found.read_rows < (scans + 0.5) * (len(tagged) + len(friends))
