@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import drop_null_ends, edge_ends
 from edgeloom.operators.numbering import running_totals
-from edgeloom.operators.skew import split_hot_keys
+from edgeloom.operators.skew import KeyProfile, split_hot_keys
 from edgeloom.runtime.files import PathLike
 from edgeloom.runtime.scratch import checkpoint_counted
+from edgeloom.runtime.session import (
+    ROWS_PER_TASK_SETTING,
+    child_session,
+    in_session,
+    in_small_tasks,
+    rows_per_task,
+    session_settings,
+    small_task_session,
+    tasks_for,
+)
 from edgeloom.sinks.tables import write_table
 
 _VERTEX = ["vertex_id", "relation", "direction"]
+# A task holds its rows in three sorts at once, two to gather them and one to write them, and each
+# row carries two names. So it gets only this share of the usual number.
+_SHARE_OF_ROWS = 1 / 5
+_SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def adjacency_segments(edges: DataFrame, segment_size: int = 1000) -> DataFrame:
@@ -20,11 +36,16 @@ def adjacency_segments(edges: DataFrame, segment_size: int = 1000) -> DataFrame:
 
     Repeats stay, and ``segment_no`` counts from 0. An ordinary vertex is gathered and sliced. A
     hot one is never gathered: its neighbours learn their segment from a distributed running count.
+    Either way the number of tasks follows the number of edges, whatever the session's partitions.
     """
     ends = edge_ends(drop_null_ends(edges).select("relation", "src", "dst"))
-    ordinary, hot = split_hot_keys(ends, _VERTEX)
-    segments = _slice_lists(ordinary, segment_size)
+    profile = KeyProfile(ends, _VERTEX)
+    ordinary, hot = split_hot_keys(ends, _VERTEX, profile)
+    task_rows = math.ceil(rows_per_task(edges.sparkSession) * _SHARE_OF_ROWS)
+    packing = child_session(edges.sparkSession, {ROWS_PER_TASK_SETTING: task_rows})
+    segments = _slice_lists(ordinary, segment_size, tasks_for(packing, profile.total))
     if hot is not None:
+        hot = in_small_tasks(in_session(hot, packing), total=profile.total)
         segments = segments.unionByName(_fill_by_position(hot, segment_size))
     return segments.select("relation", "direction", "vertex_id", "segment_no", "neighbours")
 
@@ -33,11 +54,17 @@ def write_adjacency_segments(
     edges: DataFrame, out: PathLike, segment_size: int = 1000
 ) -> DataFrame:
     """Store ``adjacency_segments`` partitioned by relation and direction, and return the table."""
-    return write_table(adjacency_segments(edges, segment_size), out, ["relation", "direction"])
+    spark = edges.sparkSession
+    # A scan holds all ends of its split for the shuffle, and the session that opened it sizes that.
+    split_bytes = small_task_session(spark).conf.get(_SPLIT_BYTES_SETTING)
+    with session_settings(spark, {_SPLIT_BYTES_SETTING: split_bytes}):
+        return write_table(adjacency_segments(edges, segment_size), out, ["relation", "direction"])
 
 
-def _slice_lists(ends: DataFrame, size: int) -> DataFrame:
-    lists = ends.groupBy(*_VERTEX).agg(F.sort_array(F.collect_list("neighbour_id")).alias("all"))
+def _slice_lists(ends: DataFrame, size: int, tasks: int) -> DataFrame:
+    """Shuffling first spares each scan a sort of its split. Ranges leave a task few folders."""
+    dealt = ends.repartitionByRange(tasks, "relation", "direction", "vertex_id")
+    lists = dealt.groupBy(*_VERTEX).agg(F.sort_array(F.collect_list("neighbour_id")).alias("all"))
     numbered = lists.withColumn(
         "segment_no", F.explode(F.expr(f"sequence(0L, (size(all) - 1) div {size})"))
     )
@@ -54,7 +81,9 @@ def _fill_by_position(ends: DataFrame, size: int) -> DataFrame:
     )
     segment_start = F.col("segment_no") * size
     copies = F.least("stop", segment_start + size) - F.greatest("start", segment_start)
-    entry = F.struct("neighbour_id", copies.cast("int").alias("copies"))
-    entries = F.sort_array(F.collect_list(entry))
+    segment = [*_VERTEX, "segment_no"]
+    parts = spans.select(*segment, "neighbour_id", copies.cast("int").alias("copies"))
+    dealt = parts.repartition(tasks_for(ends.sparkSession, rows), *segment)
+    entries = F.sort_array(F.collect_list(F.struct("neighbour_id", "copies")))
     repeated = F.transform(entries, lambda e: F.array_repeat(e.neighbour_id, e.copies))
-    return spans.groupBy(*_VERTEX, "segment_no").agg(F.flatten(repeated).alias("neighbours"))
+    return dealt.groupBy(*segment).agg(F.flatten(repeated).alias("neighbours"))

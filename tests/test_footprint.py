@@ -15,12 +15,14 @@ from edgeloom.analytics.people import friend_suggestions
 from edgeloom.graph.betweenness import approx_betweenness
 from edgeloom.graph.cohesion import core_numbers
 from edgeloom.graph.reach import approx_hop_reach
+from edgeloom.layouts.adjacency import write_adjacency_segments
 from edgeloom.layouts.dense_ids import write_dense_graph
 from edgeloom.learning.friendships import train_friendship_model
 from edgeloom.queries.registry import all_queries
 from edgeloom.runtime.files import Location
 from edgeloom.runtime.session import ROWS_PER_TASK_SETTING, session_settings
 from edgeloom.sinks.ordered import Layout, stage_ordered_text
+from edgeloom.sinks.tables import write_table
 from edgeloom.sources.tables import SCHEMAS
 from tests.support import arrow_table, knows, sql_rows, write_tables
 
@@ -208,3 +210,14 @@ def test_renumbering_scans_the_edges_few_times(spark, tmp_path, of_one_post, sca
         found = footprint(spark, lambda: query.run(spark, str(folder)))
     assert sorted(map(tuple, found.rows)) == sorted(sql_rows(folder, query.sql))
     assert found.read_rows < (scans + 0.5) * (len(tagged) + len(friends))
+
+
+@pytest.mark.parametrize("target", ["id div 3", "7L"], ids=["even", "hot target"])
+def test_neighbours_are_gathered_in_tasks_of_the_set_size(spark, tmp_path, target):
+    rows = spark.range(60_000).selectExpr("'r' AS relation", "id AS src", f"{target} AS dst")
+    edges = write_table(rows, tmp_path / "edges")
+    limits = {"spark.edgeloom.smallTaskBytes": 50_000, ROWS_PER_TASK_SETTING: 40_000}
+    with session_settings(spark, limits):
+        found = footprint(spark, lambda: write_adjacency_segments(edges, tmp_path / "out"))
+    assert sum(len(row.neighbours) for row in found.rows) == 2 * 60_000
+    assert found.most_shuffled_rows_per_task <= 10_000

@@ -149,6 +149,22 @@ def test_segments_of_a_hot_vertex(spark, tiny_tasks):
     )
 
 
+def test_segments_keep_repeats_loops_and_unnamed_relations(spark):
+    low, high = -(2**63), 2**63 - 1
+    edges = [("r", 1, high), ("r", 1, low), ("r", 1, low), (None, 2, 2), ("r", 3, None)]
+    assert_rows(
+        adjacency_segments(frame(spark, edges, "plain_edges"), 2),
+        [
+            ("r", "out", 1, 0, [low, low]),
+            ("r", "out", 1, 1, [high]),
+            ("r", "in", low, 0, [1, 1]),
+            ("r", "in", high, 0, [1]),
+            (None, "out", 2, 0, [2]),
+            (None, "in", 2, 0, [2]),
+        ],
+    )
+
+
 def test_offsets_point_at_the_written_edges(spark, tmp_path, tiny_tasks):
     edges = [("r", 7 if n % 2 else n % 50, n) for n in range(900)] + [("q", 1, 1), ("r", None, 1)]
     offsets = write_compressed_rows(frame(spark, edges, "plain_edges"), tmp_path).collect()
